@@ -1,0 +1,165 @@
+"""What one forest task does with its bounded block of rows: grow trees, or walk them."""
+
+from __future__ import annotations
+
+import math
+from typing import NamedTuple
+
+import numpy as np
+
+# A batch of n trees is one array of nodes, with the roots first. An inner node sends a row to
+# ``child`` when its ``feature`` is at most ``value``, otherwise to ``child + 1``. A leaf is its
+# own child, and its ``value`` is the probability of class 1.
+NODE = np.dtype([("feature", "<i2"), ("child", "<i4"), ("value", "<f8")])
+
+# A sampled row's tag is twice the number of times it was drawn, plus its class.
+_TAG_BITS = 6
+_MAX_TAG = (1 << _TAG_BITS) - 1
+# Negatives count in the low half of a word and positives in the high half, to share one sum.
+_HALF_BITS = 32
+_TAG_COUNTS = np.array([tag // 2 << _HALF_BITS * (tag % 2) for tag in range(_MAX_TAG + 1)])
+# Row visits handled at once: enough to amortize NumPy's calls, few enough to stay in cache.
+_VISITS_PER_BLOCK = 1 << 15
+
+
+class RankedRows(NamedTuple):
+    """Training rows as a (features x rows) matrix of indexes into the sorted ``values``."""
+
+    ranks: np.ndarray
+    values: np.ndarray
+
+
+class _Sample(NamedTuple):
+    """The sampled rows of all trees, each with the node of the current level that it is in."""
+
+    row: np.ndarray
+    node: np.ndarray
+    tag: np.ndarray
+
+    def within(self, chosen: np.ndarray) -> _Sample:
+        """The rows in the chosen nodes, with those nodes numbered anew from 0."""
+        inside = np.flatnonzero(chosen.take(self.node))
+        row, node, tag = (column.take(inside) for column in self)
+        return _Sample(row, (chosen.cumsum() - 1).take(node), tag)
+
+
+def rank_rows(matrix: np.ndarray) -> RankedRows:
+    """Rank a (rows x features) matrix once, for all the trees that are grown from it."""
+    values, ranks = zip(*(np.unique(column, return_inverse=True) for column in matrix.T))
+    offsets = np.cumsum([0, *map(len, values[:-1])])
+    return RankedRows((np.stack(ranks) + offsets[:, None]).astype(np.int32), np.concatenate(values))
+
+
+def _gini(counts: np.ndarray, odds: np.ndarray) -> np.ndarray:
+    negatives, positives = counts & ((1 << _HALF_BITS) - 1), (counts >> _HALF_BITS) * odds
+    return negatives * positives / (negatives + positives)
+
+
+def _best_cuts(
+    rows: RankedRows, sample: _Sample, features: np.ndarray, odds: np.ndarray, min_leaf: int
+) -> tuple[np.ndarray, ...]:
+    """The nodes that one of their ``features`` can split, that feature, and the ranks at the cut.
+
+    Sorting keys of (node, feature, rank, tag) lines up every possible cut of the whole level, and
+    a running sum of the tags then gives the class counts on its left.
+    """
+    width = features.shape[1]
+    rank_bits = len(rows.values).bit_length()
+    cells = (features.T * rows.ranks.shape[1]).take(sample.node, axis=1) + sample.row
+    keys = rows.ranks.take(cells).astype(np.int64) << _TAG_BITS
+    keys += (sample.node * width << rank_bits + _TAG_BITS) + sample.tag
+    keys += np.arange(width)[:, None] << rank_bits + _TAG_BITS
+    keys = keys.ravel()
+    keys.sort()
+    running = np.concatenate([[0], _TAG_COUNTS.take(keys & _MAX_TAG).cumsum()])
+    keys >>= _TAG_BITS
+
+    edges = keys.searchsorted(np.arange(features.size + 1) << rank_bits)
+    allowed = np.concatenate([[False], keys[1:] != keys[:-1], [False]])
+    for step in range(min_leaf):
+        allowed[edges[:-1] + step] = allowed[edges[1:] - step] = False
+    cuts = np.flatnonzero(allowed)
+    per_feature = np.diff(cuts.searchsorted(edges))
+    per_node = per_feature.reshape(-1, width).sum(axis=1)
+
+    so_far, weight = running.take(cuts), odds.repeat(per_node)
+    impurity = _gini(so_far - running[edges[:-1]].repeat(per_feature), weight)
+    impurity += _gini(running[edges[1:]].repeat(per_feature) - so_far, weight)
+
+    nodes = np.flatnonzero(per_node)
+    firsts = (per_node.cumsum() - per_node)[nodes]
+    purest = np.minimum.reduceat(impurity, firsts).repeat(per_node[nodes])
+    winners = np.flatnonzero(impurity == purest)
+    best = cuts[winners[winners.searchsorted(firsts)]]
+    below, above = keys[[best - 1, best]] % (1 << rank_bits)
+    return nodes, features.ravel()[keys[best] >> rank_bits], below, above
+
+
+def grow(
+    rows: RankedRows, labels: np.ndarray, n_trees: int, min_leaf: int, rng: np.random.Generator
+) -> np.ndarray:
+    """Grow Gini trees to full depth, level by level, each on a class-balanced bootstrap.
+
+    A node tries a random square root of the features, and further ones only if none can split it.
+    """
+    n_features, n_rows = rows.ranks.shape
+    width = math.isqrt(n_features)
+    picks = rng.integers(n_rows, size=(n_trees, n_rows))
+    draws = np.stack([np.bincount(tree, minlength=n_rows) for tree in picks]).clip(0, _MAX_TAG // 2)
+    tree, row = np.nonzero(draws)
+    sample = _Sample(row, tree, 2 * draws[tree, row] + labels[row])
+    odds = np.maximum(draws @ (1 - labels), 1) / np.maximum(draws @ labels, 1)
+
+    levels, first = [], 0
+    while n_nodes := len(odds):
+        counts = np.bincount(2 * sample.node + (sample.tag & 1), sample.tag >> 1, 2 * n_nodes)
+        negatives, positives = counts[0::2], counts[1::2] * odds
+        level = np.zeros(n_nodes, NODE)
+        level["value"] = positives / (negatives + positives)
+        cut = np.full(n_nodes, -1)
+        mixed = (negatives * positives > 0) & (np.bincount(sample.node) >= 2 * min_leaf)
+        shuffled = rng.random((n_nodes, n_features)).argsort(axis=1)
+        for start in range(0, n_features, width):
+            waiting = mixed & (cut < 0)
+            if not waiting.any():
+                break
+            tried = shuffled[waiting, start : start + width]
+            found = _best_cuts(rows, sample.within(waiting), tried, odds[waiting], min_leaf)
+            nodes, feature, below, above = found
+            nodes, low, high = np.flatnonzero(waiting)[nodes], rows.values[below], rows.values[above]
+            cut[nodes], level["feature"][nodes] = below, feature
+            level["value"][nodes] = np.clip(low / 2 + high / 2, low, np.nextafter(high, low))
+
+        inner = cut >= 0
+        level["child"] = first + np.where(inner, n_nodes + 2 * inner.cumsum() - 2, range(n_nodes))
+        levels.append(level)
+        row, node, tag = sample.within(inner)
+        column = level["feature"][inner].astype(np.intp) * n_rows
+        goes_right = rows.ranks.take(column.take(node) + row) > cut[inner].take(node)
+        sample = _Sample(row, 2 * node + goes_right, tag)
+        odds, first = odds[inner].repeat(2), first + n_nodes
+    return np.concatenate(levels)
+
+
+def total_votes(nodes: np.ndarray, n_trees: int, matrix: np.ndarray) -> np.ndarray:
+    """For each row of a (rows x features) matrix, the sum of the trees' probabilities."""
+    feature, child = nodes["feature"].astype(np.intp), nodes["child"].astype(np.intp)
+    is_leaf, value = child == np.arange(len(nodes)), nodes["value"].copy()
+    limit = np.where(is_leaf, np.inf, value)
+    n_rows, n_features = matrix.shape
+    votes = np.zeros(n_rows)
+    step = max(1, _VISITS_PER_BLOCK // n_trees)
+    for start in range(0, n_rows, step):
+        cells, tally = matrix[start : start + step].ravel(), votes[start : start + step]
+        node = np.arange(n_trees).repeat(len(tally))
+        origin = np.tile(np.arange(0, len(cells), n_features), n_trees)
+        while len(node):
+            # A leaf keeps its rows, so they need only be taken out every few steps.
+            for _ in range(3):
+                goes_right = cells.take(origin + feature.take(node)) > limit.take(node)
+                node = child.take(node) + goes_right
+            arrived = is_leaf.take(node)
+            done, going = np.flatnonzero(arrived), np.flatnonzero(~arrived)
+            tally += np.bincount(origin[done] // n_features, value[node[done]], len(tally))
+            node, origin = node.take(going), origin.take(going)
+    return votes

@@ -1,0 +1,36 @@
+"""What a job tells its operator."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Iterable, Mapping
+from typing import Any, NamedTuple
+
+from pyspark.sql import DataFrame
+
+from fieldcast.concurrency import map_concurrently
+
+log = logging.getLogger(__name__)
+
+
+class Report(dict[str, list[dict[str, Any]]]):
+    """Named sections of a few rows each, logged as they are added."""
+
+    def add(self, name: str, rows: Iterable[Mapping[str, Any]]) -> None:
+        self[name] = [dict(row) for row in rows]
+        lines = [", ".join(f"{key}={value}" for key, value in row.items()) for row in self[name]]
+        log.info("%s:\n  %s", name, "\n  ".join(lines or ["none"]))
+
+    def add_tables(self, **tables: DataFrame) -> None:
+        """Compute sections side by side. Their size must not grow with the data."""
+        spark = next(iter(tables.values())).sparkSession
+        results = map_concurrently(spark, lambda table: table.collect(), tables.values())
+        for name, rows in zip(tables, results, strict=True):
+            self.add(name, (row.asDict() for row in rows))
+
+
+class JobResult(NamedTuple):
+    """A job's main output as it was stored, and its report."""
+
+    table: DataFrame
+    report: Report
