@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fieldcast.functions.sql_text import quoted
+
 # The whole years that nanosecond timestamps can hold, so that any consumer can read the output.
 FIRST_YEAR, LAST_YEAR = 1678, 2261
 
@@ -12,26 +14,20 @@ _PADDING = r"[\p{IsWhite_Space}\x1c-\x1f]*+"
 _ISO_OR_COMPACT = rf"\A{_PADDING}(\d{{4}})(?:-(\d\d?)-(\d\d?)|(\d\d)(\d\d)){_PADDING}\z"
 
 
-def day_number(key: Column) -> Column:
-    """An eight-byte day key as an integer, or null."""
-    return F.when(F.octet_length(key) == 8, key.try_cast("int"))
-
-
-def date_from_number(number: Column) -> Column:
-    """The day that an integer YYYYMMDD stands for, or null if there is no such day."""
-    year, month, day = (number / 10_000).cast("int"), (number / 100).cast("int") % 100, number % 100
-    plausible = year.between(FIRST_YEAR, LAST_YEAR) & month.between(1, 12) & (day >= 1)
-    in_month = (day <= 28) | (day <= F.day(F.last_day(F.make_date(year, month, F.lit(1)))))
-    return F.when(plausible, F.when(in_month, F.make_date(year, month, day)))
-
-
-def parse_day_key(key: Column) -> Column:
-    """Exactly eight ASCII digits YYYYMMDD as a date.
+def parse_day_key(name: str) -> Column:
+    """A column of exactly eight ASCII digits YYYYMMDD as a date.
 
     This runs on every reading, so it uses arithmetic, which is several times faster than a date
     format. A sign or a space leaves at most seven digits and so falls before the first year.
     """
-    return date_from_number(day_number(key))
+    number = f"try_cast({quoted(name)} AS int)"
+    year, month, day = f"int({number} div 10000)", f"int({number} div 100) % 100", f"{number} % 100"
+    return F.expr(
+        f"""CASE WHEN octet_length({quoted(name)}) = 8
+            AND {year} BETWEEN {FIRST_YEAR} AND {LAST_YEAR} AND {month} BETWEEN 1 AND 12
+            AND {day} >= 1 AND ({day} <= 28 OR {day} <= day(last_day(make_date({year}, {month}, 1))))
+        THEN make_date({year}, {month}, {day}) END"""
+    )
 
 
 def parse_date(text: Column) -> Column:

@@ -2,31 +2,25 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fieldcast.functions.sql_text import finite, quoted
+
 # Sums of doubles differ in their last digits, so a value this close to a bound is on it.
 TOLERANCE = 1e-9
 
 _DECIMAL = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 
-def nan_to_null(value: Column | str) -> Column:
-    """NaN as null. Spark ranks NaN above every number, so it would pass any threshold."""
-    return F.nanvl(value, F.lit(None))
-
+def nan_to_null(name: str) -> Column:
+    """A column with null for NaN, which Spark ranks above every number and so every threshold."""
+    return F.expr(f"nanvl({quoted(name)}, NULL)")
 
-def is_finite(value: Column) -> Column:
-    """Whether a double is neither NaN nor infinite; null for null."""
-    return F.abs(value) < math.inf
 
-
-def finite_or_null(value: Column) -> Column:
-    """The value as a double, or null if it is NaN or infinite."""
-    number = value.cast("double")
-    return F.when(is_finite(number), number)
+def finite_or_null(name: str) -> Column:
+    """A numeric column as a double, with null for NaN and both infinities."""
+    return F.expr(finite(name))
 
 
 def not_below_zero(value: Column) -> Column:
@@ -34,18 +28,6 @@ def not_below_zero(value: Column) -> Column:
     return F.when(value < 0, 0.0).otherwise(value)
 
 
-def at_least(value: Column, bound: Column | float) -> Column:
-    return value >= bound - TOLERANCE
-
-
-def at_most(value: Column, bound: Column | float) -> Column:
-    return value <= bound + TOLERANCE
-
-
-def within(value: Column, low: Column | float, high: Column | float) -> Column:
-    return at_least(value, low) & at_most(value, high)
-
-
 def as_flag(condition: Column) -> Column:
     """1 where the condition holds, 0 where it is false or null."""
     return F.when(condition, 1).otherwise(0)

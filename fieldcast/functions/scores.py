@@ -8,21 +8,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fieldcast.functions.numbers import nan_to_null
+from fieldcast.functions.sql_text import double, quoted
 
 _BANDS_PER_LOG_ODDS = 128
 
 
-def reaches(prob: Column | str, threshold: Column | float) -> Column:
+def reaches(prob: str, threshold: Column | float) -> Column:
     """Whether a probability is at least the threshold; false for null and NaN."""
     return F.coalesce(nan_to_null(prob) >= threshold, F.lit(False))
 
 
-def thresholds_reached(prob: Column, thresholds: Sequence[float]) -> Column:
+def thresholds_reached(prob: str, thresholds: Sequence[float]) -> Column:
     """How many of the ascending ``thresholds`` a probability reaches; 0 for null and NaN."""
-    reached = F.when(prob.isNull() | F.isnan(prob), 0)
-    for count, threshold in enumerate(thresholds):
-        reached = reached.when(prob < threshold, count)
-    return reached.otherwise(len(thresholds))
+    value = quoted(prob)
+    steps = " ".join(f"WHEN {value} < {double(t)} THEN {n}" for n, t in enumerate(thresholds))
+    missing = f"{value} IS NULL OR isnan({value})"
+    return F.expr(f"CASE WHEN {missing} THEN 0 {steps} ELSE {len(thresholds)} END")
 
 
 def f1_score(true_positives: Column, predicted: Column, positives: Column) -> Column:

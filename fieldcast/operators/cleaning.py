@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from fieldcast.functions.dates import parse_date
 from fieldcast.functions.numbers import finite_or_null, nan_to_null, total
-from fieldcast.operators.reshape import stack, with_costly_column
-from fieldcast.schema import KEY, PANEL_COLUMNS, require_columns
+from fieldcast.functions.sql_text import quoted
+from fieldcast.operators.reshape import with_costly_column
+from fieldcast.schema import KEY, LOCATION, PANEL_COLUMNS, require_columns
 
 COPIES = "copies"
 
@@ -22,15 +23,18 @@ def normalize_dates(table: DataFrame, column: str = "date") -> DataFrame:
     return with_costly_column(table, column, parse_date(F.col(column).cast("string")))
 
 
-def nans_to_nulls(table: DataFrame) -> DataFrame:
-    """Make null the only missing value of every floating-point column."""
+def nans_to_nulls(table: DataFrame, skip: Sequence[str] = LOCATION) -> DataFrame:
+    """Make null the only missing value of the floating-point columns.
+
+    Coordinates are skipped by default: rewriting them would hide a partitioning by location.
+    """
     floats = [name for name, kind in table.dtypes if kind in ("double", "float")]
-    return table.withColumns({name: nan_to_null(name) for name in floats})
+    return table.withColumns({name: nan_to_null(name) for name in floats if name not in skip})
 
 
 def nonfinite_to_null(table: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Make the columns doubles in which NaN and both infinities are null."""
-    return table.withColumns({name: finite_or_null(F.col(name)) for name in columns})
+    return table.withColumns({name: finite_or_null(name) for name in columns})
 
 
 def drop_null_rows(table: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
@@ -41,7 +45,7 @@ def drop_null_rows(table: DataFrame, subset: Sequence[str] | None = None) -> Dat
 def parse_panel(panel: DataFrame) -> DataFrame:
     """The seven panel columns, with parsed dates and with null for NaN."""
     columns = require_columns(panel, PANEL_COLUMNS).select(*PANEL_COLUMNS)
-    return nans_to_nulls(normalize_dates(columns))
+    return nans_to_nulls(normalize_dates(columns), skip=())
 
 
 def dedupe_rows(table: DataFrame) -> DataFrame:
@@ -54,24 +58,20 @@ def table_profile(table: DataFrame, weight: str | None = None) -> DataFrame:
 
     ``weight`` names a column that says how many rows each row stands for.
     """
-    rows = F.lit(1) if weight is None else F.col(weight)
-    columns = [(name, kind) for name, kind in table.dtypes if name != weight]
-    counts = nans_to_nulls(table).agg(
-        total(rows).alias("n_rows"),
-        F.array(*(total(F.when(F.isnull(name), rows)) for name, _ in columns)).alias("missing"),
+    rows = "1" if weight is None else quoted(weight)
+    names, kinds = zip(*((name, kind) for name, kind in table.dtypes if name != weight))
+    missing = [total(F.expr(f"if({quoted(name)} IS NULL, {rows}, 0)")) for name in names]
+    counts = nans_to_nulls(table, skip=()).agg(
+        total(F.expr(rows)).alias("n_rows"), F.array(*missing).alias("missing")
+    )
+    index, n_missing = F.col("index"), F.col("n_missing")
+    return counts.select("n_rows", F.posexplode("missing").alias("index", "n_missing")).select(
+        F.lit(list(names))[index].alias("column_name"),
+        F.lit(list(kinds))[index].alias("data_type"),
+        "n_rows",
+        (F.col("n_rows") - n_missing).alias("n_present"),
+        n_missing,
     )
-    n_rows, missing = F.col("n_rows"), F.col("missing")
-    per_column = [
-        {
-            "column_name": name,
-            "data_type": kind,
-            "n_rows": n_rows,
-            "n_present": n_rows - missing[index],
-            "n_missing": missing[index],
-        }
-        for index, (name, kind) in enumerate(columns)
-    ]
-    return stack(counts, per_column)
 
 
 def duplicate_count(distinct_rows: DataFrame) -> DataFrame:

@@ -22,9 +22,17 @@ from fieldcast.functions.series import cumulative_by_year, rolling_mean, rolling
 from fieldcast.operators.cleaning import nans_to_nulls
 from fieldcast.schema import LOCATION
 
+_DERIVED_FROM_DATE = {"derived_from": "date"}
+
 
 def with_year(table: DataFrame) -> DataFrame:
-    return table.withColumn("year", F.year("date"))
+    """Add the ``year`` of each date, replacing one of unknown origin.
+
+    A year that was added here before is kept: a new column would make Spark sort by it again.
+    """
+    if "year" in table.columns and table.schema["year"].metadata == _DERIVED_FROM_DATE:
+        return table
+    return table.withColumn("year", F.year("date")).withMetadata("year", _DERIVED_FROM_DATE)
 
 
 def calendar_parts(table: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,9 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from fieldcast.functions.locations import location_key
-from fieldcast.functions.numbers import finite_or_null, total
+from fieldcast.functions.numbers import total
+from fieldcast.functions.sql_text import double, finite
+from fieldcast.operators.cleaning import nonfinite_to_null
 from fieldcast.operators.medians import Span, exact_medians
-from fieldcast.schema import KEY, LABELS, TARGETS, Target
+from fieldcast.schema import KEY, LABELS, TARGETS, Target, require_columns
 
 
 class FeatureStats(NamedTuple):
@@ -53,20 +54,12 @@ def select_features(table: DataFrame, exclude: Sequence[str] = (*KEY, *LABELS))
 
 def feature_array(features: Sequence[str]) -> Column:
     """The features as an array of doubles, with null for NaN and infinite values."""
-    return F.array(*(finite_or_null(F.col(name)) for name in features))
-
-
-def feature_values(table: DataFrame, features: Sequence[str]) -> DataFrame:
-    """One ``feature`` and ``value`` per row and feature; the value is finite or null."""
-    cells = table.select(*features).unpivot([], None, "feature", "value")
-    return cells.withColumn("value", finite_or_null(F.col("value")))
+    return F.expr(f"array({', '.join(map(finite, features))})")
 
 
 def is_complete(features: Sequence[str]) -> Column:
     """Whether none of the features is null, NaN or infinite."""
-    # Times zero, a finite number gives 0, an infinite one NaN, and null stays null.
-    residue = reduce(lambda left, right: left + right, (F.col(name) * 0.0 for name in features))
-    return residue.eqNullSafe(0.0)
+    return F.expr(" AND ".join(f"{finite(name)} IS NOT NULL" for name in features))
 
 
 def complete_rows(table: DataFrame) -> DataFrame:
@@ -88,23 +81,22 @@ def feature_matrix(labeled: DataFrame) -> DataFrame:
 
 def learn_feature_stats(train: DataFrame, features: Sequence[str]) -> dict[str, FeatureStats]:
     """The exact statistics of each feature; one without any finite value is left out."""
+    figures = [F.avg, F.stddev_pop, F.min, F.max, F.count]
     summaries = (
-        feature_values(train, features)
-        .filter(F.isnotnull("value"))
-        .groupBy("feature")
-        .agg(*(figure("value") for figure in (F.avg, F.stddev_pop, F.min, F.max, F.count)))
+        train.select(F.posexplode(feature_array(features)).alias("index", "value"))
+        .groupBy("index")
+        .agg(F.count("*"), *(figure("value") for figure in figures))
     )
-    observed = {name: (mean, sd, Span(*span)) for name, mean, sd, *span in summaries.collect()}
-    medians = exact_medians(train, {name: span for name, (*_, span) in observed.items()})
-    n_rows = train.count()
-    return {
-        name: _after_imputation(*observed[name], medians[name], n_rows)
-        for name in features
-        if name in observed
+    observed = {
+        features[index]: (n_rows, mean, sd, Span(low, high, n_values))
+        for index, n_rows, mean, sd, low, high, n_values in sorted(summaries.collect())
+        if n_values
     }
+    medians = exact_medians(train, {name: span for name, (*_, span) in observed.items()})
+    return {name: _after_imputation(*summary, medians[name]) for name, summary in observed.items()}
 
 
-def _after_imputation(mean: float, sd: float, span: Span, median: float, n: int) -> FeatureStats:
+def _after_imputation(n: int, mean: float, sd: float, span: Span, median: float) -> FeatureStats:
     """Pool the observed values with the imputed ones, which saves a pass over the table."""
     if span.low == span.high:
         return FeatureStats(median, median, 1.0)
@@ -114,26 +106,32 @@ def _after_imputation(mean: float, sd: float, span: Span, median: float, n: int)
     return FeatureStats(median, mean + (1 - observed) * shift, scale or 1.0)
 
 
-def imputed(name: str, stats: FeatureStats) -> Column:
-    return F.coalesce(finite_or_null(F.col(name)), F.lit(stats.median))
+def imputed_sql(name: str, stats: FeatureStats) -> str:
+    return f"coalesce({finite(name)}, {double(stats.median)})"
+
+
+def standardized_sql(name: str, stats: FeatureStats) -> str:
+    return f"({imputed_sql(name, stats)} - {double(stats.center)}) / {double(stats.scale)}"
 
 
-def standardized(name: str, stats: FeatureStats) -> Column:
-    return (imputed(name, stats) - stats.center) / stats.scale
+def fill_medians(table: DataFrame, stats: Mapping[str, FeatureStats]) -> DataFrame:
+    """Fill missing features with medians that were learned before."""
+    filled = {name: F.expr(imputed_sql(name, feature)) for name, feature in stats.items()}
+    return require_columns(table, stats).withColumns(filled)
 
 
 def impute_median(train: DataFrame, table: DataFrame, features: Sequence[str]) -> DataFrame:
     """Fill the missing features of ``table`` with their medians in ``train``, if there are any."""
     learned = learn_feature_stats(train, features)
-    unknown = {name: finite_or_null(F.col(name)) for name in features if name not in learned}
-    return table.withColumns(unknown | {name: imputed(name, s) for name, s in learned.items()})
+    unknown = [name for name in features if name not in learned]
+    return nonfinite_to_null(fill_medians(table, learned), unknown)
 
 
 def standardize(train: DataFrame, table: DataFrame, features: Sequence[str]) -> DataFrame:
     """Impute, centre and scale ``table`` by ``train``. A feature unknown there becomes null."""
     learned = learn_feature_stats(train, features)
-    unknown = dict.fromkeys(features, F.lit(None).cast("double"))
-    return table.withColumns(unknown | {name: standardized(name, s) for name, s in learned.items()})
+    scaled = {name: F.expr(standardized_sql(name, stats)) for name, stats in learned.items()}
+    return table.withColumns(dict.fromkeys(features, F.lit(None).cast("double")) | scaled)
 
 
 def count_classes(

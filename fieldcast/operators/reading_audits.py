@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from fieldcast.functions.dates import days_in_year, period_name, year_and_overall
 from fieldcast.operators.readings import (
-    READING_KEY,
     has_location,
     has_value,
     parse_compact_dates,
@@ -66,12 +65,12 @@ def reading_conflicts(readings: DataFrame) -> DataFrame:
 
     A fetch has one value for a reading, so fetches counted per value add up without overlap.
     """
-    value, copies = F.col("value"), F.col("count")
-    per_fetch = usable_readings(readings).groupBy(*READING_KEY, "value", "fetch_id").count()
-    per_value = per_fetch.groupBy(*READING_KEY, "value").agg(
+    reading, value, copies = [*KEY, "variable"], F.col("value"), F.col("count")
+    per_fetch = usable_readings(readings).groupBy(*reading, "value", "fetch_id").count()
+    per_value = per_fetch.groupBy(*reading, "value").agg(
         F.sum(copies).alias("count"), F.count("*").alias("n_fetches")
     )
-    per_reading = per_value.groupBy(*READING_KEY).agg(
+    per_reading = per_value.groupBy(*reading).agg(
         F.sum(copies).alias("n_readings"),
         F.sum("n_fetches").alias("n_fetches"),
         F.count("*").alias("n_values"),

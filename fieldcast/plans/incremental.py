@@ -30,7 +30,7 @@ class CurrentReadings:
             f"{stage_schema(KEY)}, variable string, value double, fetch_id bigint, "
             "fetched_at timestamp_ntz"
         )
-        self._table = IncrementalTable(spark, path, schema, key=[*PANEL_ORDER, "variable"])
+        self._table = IncrementalTable(spark, path, schema, key=READING_KEY)
 
     def merge(self, readings: DataFrame) -> None:
         """Insert new readings and replace older ones. Batches may come in any order, or twice."""
@@ -76,22 +76,18 @@ class FeatureStore:
             self._table.commit(_with_features(days, batch), batch)
             return
         with cached(daily_totals(readings)) as arrived:
-            content = F.struct(*STORED_FEATURES, *TOTAL_COLUMNS)
-            history = self._table.read(arrived).select(
-                *KEY, *TOTAL_COLUMNS, "complete_since", content.alias("stored")
+            entries = self._table.read(arrived).unionByName(
+                arrived.withColumn("has_news", F.lit(True)), allowMissingColumns=True
             )
-            days = (
-                history.unionByName(arrived, allowMissingColumns=True)
-                .repartition(*LOCATION)
-                .groupBy(*KEY)
-                .agg(
-                    *(F.sum(name).alias(name) for name in TOTAL_COLUMNS),
-                    F.min("complete_since").alias("complete_since"),
-                    F.first("stored", ignorenulls=True).alias("stored"),
-                )
+            carried = (*STORED_FEATURES, "complete_since", "has_news")
+            days = entries.groupBy(*KEY).agg(
+                *(F.expr(f"sum({name}) AS {name}") for name in TOTAL_COLUMNS),
+                *(F.expr(f"max({name}) AS {name}") for name in carried),
             )
-            changed = _with_features(days, batch).filter(~content.eqNullSafe(F.col("stored")))
-            self._table.commit(changed, batch)
+            features = F.struct(*STORED_FEATURES)
+            refreshed = _with_features(days.withColumn("stored", features), batch)
+            changed = F.col("has_news") | (features != F.col("stored"))
+            self._table.commit(refreshed.filter(changed), batch)
 
     def read(self) -> DataFrame:
         """The complete days with their features, and the batch they have been complete since."""

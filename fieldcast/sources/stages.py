@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcast.functions.dates import parse_date
-from fieldcast.schema import LOCATION, STAGE_TYPES
+from fieldcast.functions.sql_text import quoted
+from fieldcast.schema import STAGE_TYPES
 from fieldcast.sources.storage import Folder
 
 # Standard quoting, and text kept exactly as it is.
@@ -19,6 +20,8 @@ _CSV = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# By default Spark reads a quoted empty text as null too, not only a field with nothing in it.
+_CSV_READING = _CSV | {"nullValue": "\0"}
 # Bounds the work of a task that has to read one file from its start.
 MAX_ROWS_PER_FILE = 2_000_000
 
@@ -27,11 +30,6 @@ def is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def _column(name: str) -> Column:
-    """A column by its literal name, which may hold dots or back quotes."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def read_stage(spark: SparkSession, path: str) -> DataFrame:
     """Read a stage table, with known columns under their lower-case names and declared types.
 
@@ -41,31 +39,30 @@ def read_stage(spark: SparkSession, path: str) -> DataFrame:
     if is_parquet(path):
         table = spark.read.parquet(path)
     else:
-        table = spark.read.options(**_CSV).csv(path)
+        table = spark.read.options(**_CSV_READING).csv(path)
         types = {STAGE_TYPES.get(name.lower()) for name in table.columns}
         if types & {None, "string"}:
-            reader = spark.read.options(**_CSV, multiLine="string" in types)
+            reader = spark.read.options(**_CSV_READING, multiLine="string" in types)
             table = reader.csv(path, inferSchema=None in types)
+    if all(_is_as_declared(name, found) for name, found in table.dtypes):
+        return table
     return table.select(*(_as_declared(name, found) for name, found in table.dtypes))
 
 
+def _is_as_declared(name: str, found: str) -> bool:
+    return name.lower() not in STAGE_TYPES or STAGE_TYPES.get(name) == found
+
+
 def _as_declared(name: str, found: str) -> Column:
-    column, declared = _column(name), STAGE_TYPES.get(name.lower())
-    if declared is None:
+    column, declared = F.col(quoted(name)), STAGE_TYPES.get(name.lower())
+    if _is_as_declared(name, found):
         return column
     if declared == "date" and not found.startswith(("date", "timestamp")):
         column = parse_date(column.cast("string"))
     elif declared == "int" and found == "string":
         # Tools without nullable integers write 1 as 1.0.
-        column = column.try_cast("double").try_cast("int")
-    elif declared != found:
-        column = column.try_cast(declared)
-    return column.alias(name.lower())
-
-
-def in_location_ranges(panel: DataFrame) -> DataFrame:
-    """Partition a panel so that its windows and its ordered output share a single shuffle."""
-    return panel.repartitionByRange(*LOCATION)
+        column = column.try_cast("double")
+    return column.try_cast(declared).alias(name.lower())
 
 
 def write_stage(table: DataFrame, path: str) -> DataFrame:
@@ -83,4 +80,4 @@ def write_stage(table: DataFrame, path: str) -> DataFrame:
         writer.parquet(path)
         return reader.parquet(path)
     writer.options(**_CSV, maxRecordsPerFile=MAX_ROWS_PER_FILE).csv(path)
-    return reader.options(**_CSV, multiLine=True, lineSep="\n").csv(path)
+    return reader.options(**_CSV_READING, multiLine=True, lineSep="\n").csv(path)
