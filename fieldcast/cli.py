@@ -55,10 +55,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fieldcast", description="Run one fieldcast job.")
     commands = parser.add_subparsers(required=True, metavar="job")
     for job in JOBS:
-        description = inspect.getdoc(job)
-        command = commands.add_parser(
-            job.__name__.replace("_", "-"), help=description.splitlines()[0], description=description
-        )
+        title, text = job.__name__.replace("_", "-"), inspect.getdoc(job)
+        command = commands.add_parser(title, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
         for parameter in _parameters(job):
             name, default = parameter.name, parameter.default

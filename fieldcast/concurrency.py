@@ -11,7 +11,9 @@ from pyspark.sql import SparkSession
 MAX_CONCURRENT_JOBS = 8
 
 
-def map_concurrently[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
+def map_concurrently[T, R](
+    spark: SparkSession, job: Callable[[T], R], items: Iterable[T]
+) -> list[R]:
     """``job`` of each item, in order. The jobs keep the caller's job group, tags and pool."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         # Each job needs a wrapper of its own, or all would share one set of local properties.

@@ -22,19 +22,28 @@ def parse_day_key(name: str) -> Column:
     """
     number = f"try_cast({quoted(name)} AS int)"
     year, month, day = f"int({number} div 10000)", f"int({number} div 100) % 100", f"{number} % 100"
+    month_length = f"day(last_day(make_date({year}, {month}, 1)))"
     return F.expr(
         f"""CASE WHEN octet_length({quoted(name)}) = 8
             AND {year} BETWEEN {FIRST_YEAR} AND {LAST_YEAR} AND {month} BETWEEN 1 AND 12
-            AND {day} >= 1 AND ({day} <= 28 OR {day} <= day(last_day(make_date({year}, {month}, 1))))
+            AND {day} >= 1 AND ({day} <= 28 OR {day} <= {month_length})
         THEN make_date({year}, {month}, {day}) END"""
     )
 
 
-def parse_date(text: Column) -> Column:
-    """``Y-M-D`` or ``YYYYMMDD``, with any Unicode white space around it, as a date."""
-    hyphenated = F.regexp_replace(text, _ISO_OR_COMPACT, "$1-$2$4-$3$5")
-    day = F.when(text.rlike(_ISO_OR_COMPACT), hyphenated.try_cast("date"))
-    return F.when(F.year(day).between(FIRST_YEAR, LAST_YEAR), day)
+def parse_date(name: str) -> Column:
+    """A column of ``Y-M-D`` or ``YYYYMMDD``, with any Unicode white space around it, as a date.
+
+    Nearly all dates are spelled in full and without padding; only the others meet the pattern.
+    """
+    text = quoted(name)
+    in_full = f"""octet_length({text}) = 10 AND substr({text}, 5, 1) = '-'
+        AND substr({text}, 8, 1) = '-' AND substr({text}, 10) BETWEEN '0' AND '9'"""
+    hyphenated = f"""CASE WHEN {in_full} THEN {text} WHEN {text} RLIKE r'{_ISO_OR_COMPACT}'
+        THEN regexp_replace({text}, r'{_ISO_OR_COMPACT}', '$1-$2$4-$3$5') END"""
+    in_range = f"left({hyphenated}, 4) BETWEEN '{FIRST_YEAR}' AND '{LAST_YEAR}'"
+    spelled_out = F.expr(f"CASE WHEN {in_range} THEN try_cast({hyphenated} AS date) END")
+    return F.coalesce(parse_day_key(name), spelled_out)
 
 
 def date_form(text: Column, parsed: Column) -> Column:

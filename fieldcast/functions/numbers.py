@@ -38,6 +38,16 @@ def total(count: Column | str) -> Column:
     return F.coalesce(F.sum(count), F.lit(0))
 
 
+def ordinal(name: str) -> Column:
+    """A finite double's place among all doubles: an integer that sorts and compares as it does."""
+    size = f"abs({quoted(name)})"
+    nearest_power = f"greatest(rint(log2({size})), -1021)"
+    exponent = f"({nearest_power} - int({size} < pow(2, {nearest_power})))"
+    significand = f"bigint({size} / pow(2, {exponent}) * {1 << 52})"
+    place = f"bigint({exponent} + 1022) * {1 << 52} + {significand}"
+    return F.expr(f"bigint(sign({quoted(name)})) * ({place})")
+
+
 def parse_decimal(text: Column) -> Column:
     """A decimal number with optional exponent; null for anything else, ``NaN`` included."""
     return F.when(text.rlike(_DECIMAL), text.cast("double"))

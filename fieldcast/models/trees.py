@@ -125,8 +125,9 @@ def grow(
                 break
             tried = shuffled[waiting, start : start + width]
             found = _best_cuts(rows, sample.within(waiting), tried, odds[waiting], min_leaf)
-            nodes, feature, below, above = found
-            nodes, low, high = np.flatnonzero(waiting)[nodes], rows.values[below], rows.values[above]
+            split, feature, below, above = found
+            nodes = np.flatnonzero(waiting)[split]
+            low, high = rows.values[below], rows.values[above]
             cut[nodes], level["feature"][nodes] = below, feature
             level["value"][nodes] = np.clip(low / 2 + high / 2, low, np.nextafter(high, low))
 

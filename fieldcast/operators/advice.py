@@ -44,8 +44,7 @@ def advises(target: Target, thresholds: Thresholds) -> Column:
 def recommend(scored: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """Each day's two probabilities with their advice. A missing probability advises waiting."""
     texts = {
-        target.recommendation: F.when(advises(target, thresholds), target.act).otherwise(target.wait)
-        for target in TARGETS
+        t.recommendation: F.when(advises(t, thresholds), t.act).otherwise(t.wait) for t in TARGETS
     }
     return nans_to_nulls(scored.select(*KEY, *PROBS)).withColumns(texts)
 
@@ -179,9 +178,9 @@ def latest_per_location(advice: DataFrame, n: int = 5) -> DataFrame:
 def top_days(advice: DataFrame, k: int = 10, targets: Sequence[Target] = TARGETS) -> DataFrame:
     """The ``k`` rows of highest probability for each kind, whatever their advice."""
 
-    def top(target: Target) -> DataFrame:
+    def likeliest(target: Target) -> DataFrame:
         scored = advice.select(*KEY, F.col(target.prob).alias("prob")).na.drop(subset=["prob"])
         ranked = top_rows(scored, [F.desc("prob"), *panel_order()], k)
         return ranked.select(F.lit(target.kind).alias("kind"), "*")
 
-    return union_parts(map(top, targets))
+    return union_parts(map(likeliest, targets))

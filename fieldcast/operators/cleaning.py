@@ -20,7 +20,8 @@ def normalize_dates(table: DataFrame, column: str = "date") -> DataFrame:
     """Make a column of ISO or compact text, of YYYYMMDD numbers or of timestamps into dates."""
     if dict(table.dtypes)[column].startswith(("date", "timestamp")):
         return table.withColumn(column, F.col(column).cast("date"))
-    return with_costly_column(table, column, parse_date(F.col(column).cast("string")))
+    as_text = table.withColumn(column, F.col(column).cast("string"))
+    return with_costly_column(as_text, column, parse_date(column))
 
 
 def nans_to_nulls(table: DataFrame, skip: Sequence[str] = LOCATION) -> DataFrame:

@@ -26,9 +26,10 @@ def parse_panel_lines(lines: DataFrame) -> DataFrame:
     return (
         lines.filter(_fits_header() & (F.col("line") != F.col("header")))
         .withColumns({"names": F.split(F.lower("header"), ","), "fields": F.split("line", ",")})
+        .withColumn("date", field("date"))
         .select(
             "file",
-            parse_date(field("date")).alias("date"),
+            parse_date("date").alias("date"),
             *(parse_decimal(field(name)).alias(name) for name in (*LOCATION, *MEASURES)),
         )
     )

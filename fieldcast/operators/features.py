@@ -1,6 +1,7 @@
 """Trailing and agronomic features. All operators expect one row per location and date.
 
-Unless it says otherwise, an "n-day" figure covers n rows, so it reaches across gaps.
+Unless it says otherwise, an "n-day" figure covers n rows, so it reaches across gaps. ``by``
+names the columns that tell series apart.
 """
 
 from __future__ import annotations
@@ -69,17 +70,17 @@ def add_evapotranspiration(panel: DataFrame) -> DataFrame:
     return panel.withColumn("et0_mm", evapotranspiration(F.col("t2m"), F.col("allsky_sfc_sw_dwn")))
 
 
-def add_agro_features(panel: DataFrame) -> DataFrame:
+def add_agro_features(panel: DataFrame, by: Sequence[str] = LOCATION) -> DataFrame:
     """Add vapour pressure deficit and ET0 with their weekly figures, and 14- and 3-day rain."""
     daily = with_year(nans_to_nulls(panel)).withColumn(
         "vpd_kpa", vapor_pressure_deficit(F.col("t2m"), F.col("rh2m"))
     )
     return add_evapotranspiration(daily).withColumns(
         {
-            "rain_14d_sum": rolling_sum("prectotcorr", 14),
-            "rain_3d_sum": rolling_sum("prectotcorr", 3),
-            "et0_7d_sum": rolling_sum("et0_mm", 7),
-            "vpd_7d_avg": rolling_mean("vpd_kpa", 7),
+            "rain_14d_sum": rolling_sum("prectotcorr", 14, by),
+            "rain_3d_sum": rolling_sum("prectotcorr", 3, by),
+            "et0_7d_sum": rolling_sum("et0_mm", 7, by),
+            "vpd_7d_avg": rolling_mean("vpd_kpa", 7, by),
         }
     )
 
@@ -112,7 +113,7 @@ def add_calendar_features(panel: DataFrame) -> DataFrame:
     )
 
 
-def ensure_features(table: DataFrame) -> DataFrame:
+def ensure_features(table: DataFrame, by: Sequence[str] = LOCATION) -> DataFrame:
     """Complete a feature table of any age, so that the labelling rules can run on it.
 
     Columns that it has are kept, except ``year`` and the degree-day sums, which older tables
@@ -123,23 +124,23 @@ def ensure_features(table: DataFrame) -> DataFrame:
     def stored_or(name: str, derived: Column) -> Column:
         return F.col(name) if name in present else derived
 
-    weekly_rain = stored_or("prectotcorr_7d_sum_recalc", rolling_sum("prectotcorr", 7))
-    weekly_temperature = stored_or("t2m_7d_avg_recalc", rolling_mean("t2m", 7))
+    weekly_rain = stored_or("prectotcorr_7d_sum_recalc", rolling_sum("prectotcorr", 7, by))
+    weekly_temperature = stored_or("t2m_7d_avg_recalc", rolling_mean("t2m", 7, by))
     degree_days = stored_or("gdd", growing_degree_days(F.col("t2m")))
     derivable = {
-        "allsky_7d_avg": rolling_mean("allsky_sfc_sw_dwn", 7),
-        "rh2m_7d_avg": rolling_mean("rh2m", 7),
+        "allsky_7d_avg": rolling_mean("allsky_sfc_sw_dwn", 7, by),
+        "rh2m_7d_avg": rolling_mean("rh2m", 7, by),
         "prectotcorr_7d_sum_recalc": weekly_rain,
         "t2m_7d_avg_recalc": weekly_temperature,
         "t2m_7d_avg": weekly_temperature,
         "prectotcorr_7d_sum": weekly_rain,
         "gdd": degree_days,
-        "rain_3d_sum": rolling_sum("prectotcorr", 3),
-        "et0_7d_sum": rolling_sum("et0_mm", 7) if "et0_mm" in present else F.lit(0.0),
+        "rain_3d_sum": rolling_sum("prectotcorr", 3, by),
+        "et0_7d_sum": rolling_sum("et0_mm", 7, by) if "et0_mm" in present else F.lit(0.0),
     }
     absent = {name: feature for name, feature in derivable.items() if name not in present}
     return (
         with_year(nans_to_nulls(table))
-        .withColumns(absent | {"cumulative_gdd_year": cumulative_by_year(degree_days)})
+        .withColumns(absent | {"cumulative_gdd_year": cumulative_by_year(degree_days, by)})
         .withColumn("cumulative_gdd", F.col("cumulative_gdd_year"))
     )

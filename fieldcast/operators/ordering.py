@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldcast.schema import PANEL_ORDER
+from fieldcast.functions.numbers import ordinal
+from fieldcast.schema import LOCATION, PANEL_ORDER
 from fieldcast.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
+PLACE = ("_latitude_place", "_longitude_place")
 # The largest group that one task may rank on its own.
 MAX_WINDOW_ROWS = 250_000
 
@@ -26,6 +28,24 @@ def sort_panel(table: DataFrame, *extra: Column | str) -> DataFrame:
     return _with_tie_breaker(table).sort(*panel_order(*extra), "_input").drop("_input")
 
 
+def with_places(table: DataFrame) -> DataFrame:
+    """Add the ``PLACE`` columns, which name and order locations just as their coordinates do.
+
+    Spark normalizes doubles before it groups by them, and then no longer recognizes a
+    partitioning or an order on them. On these integers it does.
+    """
+    return table.withColumns({place: ordinal(name) for place, name in zip(PLACE, LOCATION)})
+
+
+def in_panel_order(panel: DataFrame, steps: Callable[..., DataFrame]) -> DataFrame:
+    """Run ``steps(panel, by=...)``, which windows along each series, and sort its result.
+
+    Locations are dealt into ordered ranges first, so both need just one shuffle and one sort.
+    """
+    ranges = with_places(panel).repartitionByRange(*PLACE)
+    return steps(ranges, by=PLACE).sort(*PLACE, "year", "date").drop(*PLACE)
+
+
 def top_rows(table: DataFrame, order: Order, k: int) -> DataFrame:
     """The first ``k`` rows, numbered from 1 in ``position``. No task keeps more than ``k``."""
     position = F.row_number().over(Window.orderBy(*order))

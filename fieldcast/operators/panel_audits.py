@@ -69,7 +69,7 @@ def fill_value_audit(panel: DataFrame, window_rows: int = 7) -> DataFrame:
 def identical_series(panel: DataFrame) -> DataFrame:
     """Group the locations that have the very same series; the lowest member leads each group.
 
-    A series is known by its length and by 256 bits, the XOR of seeded hashes of its days. That
+    A series is known by a fingerprint of 256 bits, the XOR of seeded hashes of its days. That
     doesn't depend on row order, so tasks combine it before the shuffle and no series is moved.
     """
     words = [
@@ -82,5 +82,6 @@ def identical_series(panel: DataFrame) -> DataFrame:
         F.count("*").alias("group_size"), F.min(F.struct(*LOCATION)).alias("leader")
     )
     leader = [F.col("leader")[name].alias(f"leader_{name}") for name in LOCATION]
-    members = series.join(groups, ["n_days", "fingerprint"])
+    # The join key is not the grouping key, or adaptive execution could not split a huge group.
+    members = series.join(groups.drop("n_days"), "fingerprint")
     return members.select(*LOCATION, "n_days", "group_size", *leader)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcast.operators.features import add_weather_features
+from fieldcast.operators.ordering import PLACE, with_places
 from fieldcast.operators.readings import READING_KEY, TOTAL_COLUMNS, daily_totals, latest_readings
-from fieldcast.schema import KEY, LOCATION, MEASURES, PANEL_ORDER, stage_schema
+from fieldcast.schema import KEY, MEASURES, PANEL_ORDER, stage_schema
 from fieldcast.sources.incremental import IncrementalTable
 from fieldcast.sources.scratch import cached
 
@@ -72,7 +73,7 @@ class FeatureStore:
         if batch <= last:
             return
         if last < 0:
-            days = daily_totals(readings).withColumn("complete_since", F.lit(None))
+            days = with_places(daily_totals(readings)).withColumn("complete_since", F.lit(None))
             self._table.commit(_with_features(days, batch), batch)
             return
         with cached(daily_totals(readings)) as arrived:
@@ -80,7 +81,8 @@ class FeatureStore:
                 arrived.withColumn("has_news", F.lit(True)), allowMissingColumns=True
             )
             carried = (*STORED_FEATURES, "complete_since", "has_news")
-            days = entries.groupBy(*KEY).agg(
+            series = with_places(entries).repartition(*PLACE)
+            days = series.groupBy(*PLACE, *KEY).agg(
                 *(F.expr(f"sum({name}) AS {name}") for name in TOTAL_COLUMNS),
                 *(F.expr(f"max({name}) AS {name}") for name in carried),
             )
@@ -102,4 +104,4 @@ def _with_features(days: DataFrame, batch: int) -> DataFrame:
     }
     since = F.when(complete, F.coalesce("complete_since", F.lit(batch)).cast("bigint"))
     panel = days.withColumns(means | {"complete": complete, "complete_since": since})
-    return add_weather_features(panel, by=[*LOCATION, "complete"])
+    return add_weather_features(panel, by=[*PLACE, "complete"])

@@ -58,7 +58,8 @@ SELECT kind, action, count(*) AS n_rows FROM ({_BY_KIND}) WHERE action IS NOT NU
 """
 
 MONTHLY_MEANS = f"""
-SELECT month(date)::INT AS month, count(*) AS n_rows, {each("round_even(avg({0}), 3) AS {0}", PROBS)}
+SELECT month(date)::INT AS month, count(*) AS n_rows,
+    {each("round_even(avg({0}), 3) AS {0}", PROBS)}
 FROM ({_ISSUED}) WHERE date IS NOT NULL GROUP BY ALL
 """
 

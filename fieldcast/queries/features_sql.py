@@ -63,7 +63,8 @@ WITH daily AS (
     FROM ({_DAYS_WITH_ET0})
 )
 SELECT date, latitude, longitude, vpd_kpa, et0_mm,
-    sum(prectotcorr) {last_rows(14)} AS rain_14d_sum, sum(prectotcorr) {last_rows(3)} AS rain_3d_sum,
+    sum(prectotcorr) {last_rows(14)} AS rain_14d_sum,
+    sum(prectotcorr) {last_rows(3)} AS rain_3d_sum,
     sum(et0_mm) {last_rows(7)} AS et0_7d_sum, avg(vpd_kpa) {last_rows(7)} AS vpd_7d_avg
 FROM daily
 """
@@ -79,7 +80,8 @@ WHERE t2m IS NOT NULL AND allsky_sfc_sw_dwn IS NOT NULL
 
 CALENDAR_WINDOWS = f"""
 SELECT date, latitude, longitude, avg(t2m) OVER w7 AS t2m_7d_avg, avg(t2m) OVER w30 AS t2m_30d_avg,
-    sum(prectotcorr) OVER w7 AS prectotcorr_7d_sum, sum(prectotcorr) OVER w30 AS prectotcorr_30d_sum,
+    sum(prectotcorr) OVER w7 AS prectotcorr_7d_sum,
+    sum(prectotcorr) OVER w30 AS prectotcorr_30d_sum,
     count(t2m) OVER w30 AS t2m_30d_count, count(prectotcorr) OVER w30 AS prectotcorr_30d_count
 FROM ({_EXPORTS})
 WINDOW w7 AS (PARTITION BY latitude, longitude ORDER BY date RANGE INTERVAL 6 DAYS PRECEDING),
@@ -115,7 +117,8 @@ WITH days AS (
     GROUP BY ALL
 )
 SELECT latitude, longitude, year, count(*) AS n_days, cutoff AS cutoff_all, cutoff_past,
-    count(*) FILTER (sunny) AS sunny_all, sum((sun >= cutoff_past - 1e-9)::INT)::BIGINT AS sunny_past
+    count(*) FILTER (sunny) AS sunny_all,
+    sum((sun >= cutoff_past - 1e-9)::INT)::BIGINT AS sunny_past
 FROM days LEFT JOIN past USING (latitude, longitude, year) GROUP BY ALL
 """
 
@@ -137,7 +140,8 @@ SELECT rule_set_id, rule_name, year(date)::INT AS year, count(*) AS n_days,
         AND rain_3d_sum <= rain3_max + 1e-9) AS planting_days,
     count(*) FILTER (prectotcorr_7d_sum <= dry_rain7_max + 1e-9
         AND t2m_7d_avg >= warm_t7_min - 1e-9
-        AND (deficit_mm >= deficit_min - 1e-9 OR allsky_7d_avg >= sun_min - 1e-9)) AS irrigation_days
+        AND (deficit_mm >= deficit_min - 1e-9 OR allsky_7d_avg >= sun_min - 1e-9)
+    ) AS irrigation_days
 FROM days JOIN cutoffs USING (latitude, longitude) GROUP BY ALL
 """
 

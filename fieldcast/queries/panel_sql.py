@@ -68,7 +68,8 @@ FROM cells GROUP BY ALL HAVING n_spoiled > 0
 """
 
 IDENTICAL_SERIES = f"""
-SELECT latitude, longitude, len(series) AS n_days, count(*) OVER (PARTITION BY series) AS group_size,
+SELECT latitude, longitude, len(series) AS n_days,
+    count(*) OVER (PARTITION BY series) AS group_size,
     first(latitude) OVER twins AS leader_latitude, first(longitude) OVER twins AS leader_longitude
 FROM (
     SELECT latitude, longitude, list((date, {", ".join(MEASURES)}) ORDER BY date) AS series

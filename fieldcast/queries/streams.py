@@ -46,7 +46,8 @@ def stream_advice_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored monthly confusion counts and F1 of the advice against the labels."""
-    scores, labels = (stream_table(spark, data_dir, name) for name in ("day_scores", "labeled_days"))
+    scores = stream_table(spark, data_dir, "day_scores")
+    labels = stream_table(spark, data_dir, "labeled_days")
     return ScoreMonitor(spark, scratch_folder(spark, "stream")).catch_up(scores, labels)
 
 

@@ -12,7 +12,9 @@ SELECT latitude, longitude, variable, count(DISTINCT file_id) AS n_files, count(
 FROM ({POINT_READINGS}) GROUP BY ALL
 """
 
-DAILY_PANEL = daily_means(extra=", count(*) AS n_readings, count(DISTINCT variable) = 4 AS complete")
+DAILY_PANEL = daily_means(
+    extra=", count(*) AS n_readings, count(DISTINCT variable) = 4 AS complete"
+)
 
 PLANTING_LABELS = f"""
 SELECT date, latitude, longitude, t2m_7d_avg, prectotcorr_7d_sum, rain_3d_sum, cumulative_gdd_year,

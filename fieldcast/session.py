@@ -1,7 +1,10 @@
-"""The Spark session of the command line."""
+"""Spark session settings."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # Neither changes a result. The first lets Spark split a hot join key even when a later step needs
@@ -15,3 +18,16 @@ RECOMMENDED_SETTINGS = {
 def session_builder(app_name: str = "fieldcast") -> SparkSession.Builder:
     """A builder with the recommended settings. Master and sizes come from ``spark-submit``."""
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the user has left open, for the length of a block."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -51,7 +51,8 @@ def _lines_of_splits(splits: DataFrame) -> DataFrame:
     headers = (
         lines.filter(F.col("split") == 0)
         .withColumn("place", F.monotonically_increasing_id())
-        .groupBy("file")
+        .groupBy("file", "split")
         .agg(F.min_by("line", "place").alias("header"))
     )
+    # The join key is not the grouping key, or adaptive execution could not split a huge file.
     return lines.join(headers, "file").select("file", "header", "line")

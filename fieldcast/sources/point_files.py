@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcast.schema import POINT_FILE_NAME
+from fieldcast.session import defaults
 from fieldcast.sources.tables import local_table
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _MATCHING_FILES = {
     "pathGlobFilter": POINT_FILE_NAME.format(latitude="*", longitude="*"),
     "recursiveFileLookup": True,
@@ -36,7 +38,9 @@ def scan_point_json(spark: SparkSession, folder: str) -> DataFrame:
     Spark's scan passes over files of no bytes, which are just what a stopped download leaves.
     They are added from the scan's own list of names, so that they get a verdict too.
     """
-    files = spark.read.format("binaryFile").options(**_MATCHING_FILES).load(folder)
+    # Left alone, Spark starts a task for each of thousands of run folders just to list it.
+    with defaults(spark, {_LISTING_TASKS: str(2 * spark.sparkContext.defaultParallelism)}):
+        files = spark.read.format("binaryFile").options(**_MATCHING_FILES).load(folder)
     filled = _with_bodies(files)
     names = local_table(spark, zip(files.inputFiles()), "uri string")
     listed = names.select(_describe(F.col("uri"), F.lit("")))

@@ -7,7 +7,6 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,7 +23,7 @@ def shared_root(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    return Path(tempfile.gettempdir()).as_uri()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

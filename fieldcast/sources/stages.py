@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcast.functions.dates import parse_date
-from fieldcast.functions.sql_text import quoted
 from fieldcast.schema import STAGE_TYPES
 from fieldcast.sources.storage import Folder
 
@@ -44,25 +43,20 @@ def read_stage(spark: SparkSession, path: str) -> DataFrame:
         if types & {None, "string"}:
             reader = spark.read.options(**_CSV_READING, multiLine="string" in types)
             table = reader.csv(path, inferSchema=None in types)
-    if all(_is_as_declared(name, found) for name, found in table.dtypes):
-        return table
-    return table.select(*(_as_declared(name, found) for name, found in table.dtypes))
-
-
-def _is_as_declared(name: str, found: str) -> bool:
-    return name.lower() not in STAGE_TYPES or STAGE_TYPES.get(name) == found
-
-
-def _as_declared(name: str, found: str) -> Column:
-    column, declared = F.col(quoted(name)), STAGE_TYPES.get(name.lower())
-    if _is_as_declared(name, found):
-        return column
-    if declared == "date" and not found.startswith(("date", "timestamp")):
-        column = parse_date(column.cast("string"))
-    elif declared == "int" and found == "string":
-        # Tools without nullable integers write 1 as 1.0.
-        column = column.try_cast("double")
-    return column.try_cast(declared).alias(name.lower())
+    known = {name: name.lower() for name in table.columns if name.lower() in STAGE_TYPES}
+    table = table.withColumnsRenamed(known)
+    mistyped = {name: kind for name, kind in table.dtypes if kind != STAGE_TYPES.get(name, kind)}
+    if "date" in mistyped and not mistyped["date"].startswith("timestamp"):
+        as_text = table.withColumn("date", F.col("date").cast("string"))
+        table = as_text.withColumn("date", parse_date("date"))
+    return table.withColumns({name: _as_declared(name) for name in mistyped})
+
+
+def _as_declared(name: str) -> Column:
+    declared = STAGE_TYPES[name]
+    # Tools without nullable integers write 1 as 1.0.
+    value = f"try_cast({name} AS double)" if declared == "int" else name
+    return F.expr(f"try_cast({value} AS {declared})")
 
 
 def write_stage(table: DataFrame, path: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from fieldcast.operators.cleaning import drop_null_rows, parse_panel
 from fieldcast.operators.documents import flatten_point_json, parse_point_files, unsound_files
 from fieldcast.operators.readings import pivot_mean
-from fieldcast.schema import LOCATION, MEASURES, PANEL_COLUMNS, PANEL_ORDER, stage_schema
+from fieldcast.schema import MEASURES, PANEL_COLUMNS, PANEL_ORDER, stage_schema
 from fieldcast.sources.incremental import IncrementalTable
 from fieldcast.sources.scratch import cached
 from fieldcast.streaming.job import StreamingJob, store_in
@@ -59,17 +59,20 @@ class DailyPanel(StreamingJob):
 
 
 class CleanRows(StreamingJob):
-    """Passes on each distinct complete panel row once, however late its repeats come."""
+    """Passes on each distinct complete panel row once, however late its repeats come.
+
+    It aggregates, since a streaming ``dropDuplicates`` sends every copy of a row to one task.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.clean = IncrementalTable(spark, self.path("clean"), stage_schema(PANEL_COLUMNS))
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        # State keys are compared bit by bit, so -0.0 has to become 0.0.
-        unsigned_zeros = {name: F.col(name) + 0.0 for name in (*LOCATION, *MEASURES)}
-        complete = drop_null_rows(parse_panel(rows)).withColumns(unsigned_zeros)
-        return store_in(self.clean, complete.dropDuplicates())
+        # In a stream, this is the time of the batch, and the same when that batch is replayed.
+        stamped = drop_null_rows(parse_panel(rows)).withColumn("seen", F.current_timestamp())
+        is_new = (F.min("seen") == F.max("seen")).alias("is_new")
+        return store_in(self.clean, stamped.groupBy(*PANEL_COLUMNS).agg(is_new).filter("is_new"))
 
     def result(self) -> DataFrame:
         return self.clean.read()

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import posixpath
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fieldcast.session import defaults
 from fieldcast.sources.incremental import IncrementalTable
 
 # State that is never evicted has to live on disk, and to be checkpointed by its changes.
@@ -41,7 +40,8 @@ class StreamingJob(ABC):
         """Run a batch ``every`` interval, such as ``5 minutes``, or stop once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(*streams).option("checkpointLocation", self.path("checkpoint"))
-        with _state_defaults(self.spark):
+        # A query copies the session's settings as it starts.
+        with defaults(self.spark, _STATE_DEFAULTS):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
@@ -66,16 +66,3 @@ def store_in(table: IncrementalTable, stream: DataFrame) -> DataStreamWriter:
             changed.write.format("noop").mode("overwrite").save()
 
     return stream.writeStream.outputMode("update").foreachBatch(store)
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so the session is left as it was."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -51,7 +51,8 @@ def labeled_rows(n_locations: int = 6, n_years: int = 5, per_year: int = 24) ->
 
 
 def document(series: dict, coordinates: Sequence = (2.0, 1.0)) -> str:
-    return json.dumps({"geometry": {"coordinates": coordinates}, "properties": {"parameter": series}})
+    geometry = {"coordinates": coordinates}
+    return json.dumps({"geometry": geometry, "properties": {"parameter": series}})
 
 
 def land_weather(folder: Path, rows: Sequence[tuple]) -> None:

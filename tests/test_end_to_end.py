@@ -12,7 +12,8 @@ from tests.builders import PANEL, land_weather, weather
 
 
 def test_a_stopped_run_resumes_without_its_half_written_stage(spark, table, tmp_path, monkeypatch):
-    series = {1.0: weather(range(1400), 1.0), 2.0: weather(range(1400), 2.0), 3.0: weather([5], 3.0)}
+    lengths = {1.0: 1400, 2.0: 1400, 3.0: 1}
+    series = {latitude: weather(range(n), latitude) for latitude, n in lengths.items()}
     for rows in series.values():
         land_weather(tmp_path / "landing", rows)
     folders = str(tmp_path / "landing"), str(tmp_path / "out")

@@ -56,7 +56,8 @@ def test_planting_bounds_are_inclusive_and_a_missing_input_fails_them(table):
     ]
     inputs = ["cumulative_gdd_year", "t2m_7d_avg", "prectotcorr_7d_sum", "rain_3d_sum"]
     schema = ", ".join(f"{name} double" for name in inputs) + ", expected int"
-    assert labels.label_planting(table(cases, schema)).filter("planting_window <> expected").isEmpty()
+    weeks = table(cases, schema)
+    assert labels.label_planting(weeks).filter("planting_window <> expected").isEmpty()
 
 
 def test_irrigation_needs_a_dry_warm_week_with_sun_or_a_deficit(table):
@@ -82,15 +83,13 @@ def test_rule_sets_beyond_one_pass_count_as_their_own_labels_do(table, n_rule_se
         (PlantingRule(gdd_max=100.0 * (n + 1)), IrrigationRule(sun_quantile=0.45 * n))
         for n in range(n_rule_sets)
     ]
-    bounds = ", ".join(f"{name} double" for name in asdict(PlantingRule()) | asdict(IrrigationRule()))
+    names = asdict(PlantingRule()) | asdict(IrrigationRule())
+    bounds = ", ".join(f"{name} double" for name in names)
     rows = [(n, f"set {n}", *(asdict(p) | asdict(i)).values()) for n, (p, i) in enumerate(rules)]
     rule_sets = table(rows, f"rule_set_id bigint, rule_name string, {bounds}")
     compared = labels.compare_rule_sets(features.ensure_features(panel), rule_sets, per_pass=2)
-    expected = [
-        (n, f"set {n}", 2020, 190, *labels.add_labels(panel, *pair).agg(*map(F.sum, LABELS)).first())
-        for n, pair in enumerate(rules)
-    ]
-    assert_same_rows(compared, expected)
+    days = [labels.add_labels(panel, *pair).agg(*map(F.sum, LABELS)).first() for pair in rules]
+    assert_same_rows(compared, [(n, f"set {n}", 2020, 190, *both) for n, both in enumerate(days)])
 
 
 @pytest.fixture

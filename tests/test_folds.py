@@ -6,6 +6,7 @@ import pytest
 
 from fieldcast.operators import folds
 from fieldcast.queries import training
+from fieldcast.schema import TARGETS
 from fieldcast.settings import FoldSettings
 from tests.builders import LABELED, labeled_rows
 from tests.sql_comparison import assert_same_rows
@@ -68,10 +69,11 @@ def test_a_fold_with_one_class_on_a_side_is_unusable(table):
 def test_stratified_folds_cut_each_class_into_consecutive_blocks(table, settings, n_rows):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = labeled_rows(n_locations=30, n_years=1)[:n_rows]
-    folded = folds.stratified_folds(table(rows[::-1], LABELED)).orderBy("latitude", "date").collect()
+    assigned = folds.stratified_folds(table(rows[::-1], LABELED))
+    folded = assigned.orderBy("latitude", "date").collect()
     assert [row[:7] for row in folded] == rows
-    for label, fold in [("planting_window", "planting_fold"), ("irrigation_flag", "irrigation_fold")]:
+    for target in TARGETS:
         for value in (0, 1):
-            found = [row[fold] for row in folded if row[label] == value]
+            found = [row[f"{target.kind}_fold"] for row in folded if row[target.label] == value]
             blocks = np.array_split(found, 5)
             assert found == [number for number, block in enumerate(blocks) for _ in block]

@@ -1,120 +1,130 @@
-import\u00a0random
-from\u00a0datetime\u00a0import\u00a0date
+import random
+from datetime import date
 
-import\u00a0numpy\u00a0as\u00a0np
-import\u00a0pytest
-from\u00a0pyspark.sql\u00a0import\u00a0functions\u00a0as\u00a0F
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
-from\u00a0fieldcast.functions\u00a0import\u00a0agronomy
-from\u00a0fieldcast.functions.dates\u00a0import\u00a0parse_date,\u00a0parse_day_key
-from\u00a0fieldcast.functions.locations\u00a0import\u00a0is_point_file_name,\u00a0location_key
-from\u00a0fieldcast.functions.numbers\u00a0import\u00a0parse_decimal,\u00a0plain_decimal
-from\u00a0fieldcast.functions.scores\u00a0import\u00a0reaches,\u00a0score_band,\u00a0thresholds_reached
-from\u00a0tests.builders\u00a0import\u00a0INF,\u00a0NAN
+from fieldcast.functions import agronomy
+from fieldcast.functions.dates import parse_date, parse_day_key
+from fieldcast.functions.locations import is_point_file_name, location_key
+from fieldcast.functions.numbers import ordinal, parse_decimal, plain_decimal
+from fieldcast.functions.scores import reaches, score_band, thresholds_reached
+from tests.builders import INF, NAN
 
 
 @pytest.fixture
-def\u00a0evaluate(table):
-\u00a0\u00a0\u00a0\u00a0"""Applies\u00a0an\u00a0expression\u00a0over\u00a0the\u00a0column\u00a0``x``\u00a0to\u00a0each\u00a0of\u00a0some\u00a0values."""
+def evaluate(table):
+    """Applies an expression over the column ``x`` to each of some values."""
 
-\u00a0\u00a0\u00a0\u00a0def\u00a0apply(expression,\u00a0values,\u00a0kind="string"):
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0return\u00a0[row[0]\u00a0for\u00a0row\u00a0in\u00a0table(zip(values),\u00a0f"x\u00a0{kind}").select(expression).collect()]
+    def apply(expression, values, kind="string"):
+        return [row[0] for row in table(zip(values), f"x {kind}").select(expression).collect()]
 
-\u00a0\u00a0\u00a0\u00a0return\u00a0apply
+    return apply
 
 
-def\u00a0test_dates_are_read_in_both_spellings_and_with_any_padding(evaluate):
-\u00a0\u00a0\u00a0\u00a0texts\u00a0=\u00a0["2015-01-05",\u00a0"2015-1-5",\u00a0"20150105",\u00a0"\t20150105\t",\u00a0" 2015-01-5\u3000\n"]
-\u00a0\u00a0\u00a0\u00a0assert\u00a0evaluate(parse_date(F.col("x")),\u00a0texts)\u00a0==\u00a0[date(2015,\u00a01,\u00a05)]\u00a0*\u00a0len(texts)
+def test_dates_are_read_in_both_spellings_and_with_any_padding(evaluate):
+    texts = ["2015-01-05", "2015-1-5", "20150105", "\t20150105\t", "\u00a02015-01-5\u3000\n"]
+    assert evaluate(parse_date("x"), texts) == [date(2015, 1, 5)] * len(texts)
 
 
-def\u00a0test_unreadable_dates_are_null(evaluate):
-\u00a0\u00a0\u00a0\u00a0#\u00a0Made-up\u00a0corrupt\u00a0dates.
-\u00a0\u00a0\u00a0\u00a0texts\u00a0=\u00a0[None,\u00a0"",\u00a0"20150230",\u00a0"2015-13-01",\u00a0"2015/01/05",\u00a0"2015-01-05\u00a000:00:00",\u00a0"2015-01"]
-\u00a0\u00a0\u00a0\u00a0texts\u00a0+=\u00a0["201501051",\u00a0"150105",\u00a0"20150105.0",\u00a0"２０１５０１０５",\u00a0"2015-0105",\u00a0"2015-001-05"]
-\u00a0\u00a0\u00a0\u00a0texts\u00a0+=\u00a0["1677-12-31",\u00a0"22620101",\u00a0"0015-01-05",\u00a0"2015-01-05\u00a0ok",\u00a0"2015\u00a00105",\u00a0"1420416000"]
-\u00a0\u00a0\u00a0\u00a0assert\u00a0evaluate(parse_date(F.col("x")),\u00a0texts)\u00a0==\u00a0[None]\u00a0*\u00a0len(texts)
+def test_unreadable_dates_are_null(evaluate):
+    # Made-up corrupt dates.
+    texts = [None, "", "20150230", "2015-13-01", "2015/01/05", "2015-01-05 00:00:00", "2015-01"]
+    texts += ["201501051", "150105", "20150105.0", "２０１５０１０５", "2015-0105", "2015-001-05"]
+    texts += ["1677-12-31", "22620101", "0015-01-05", "2015-01-05 ok", "2015 0105", "1420416000"]
+    texts += ["2015-01-5T", "2015-01-T5", "2015-01- 5", "2015- 1-05", "+015-01-05", "20x5-01-05"]
+    assert evaluate(parse_date("x"), texts) == [None] * len(texts)
 
 
-def\u00a0test_day_keys_agree_with_the_calendar(evaluate):
-\u00a0\u00a0\u00a0\u00a0def\u00a0expected(year,\u00a0month,\u00a0day):
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0try:
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0return\u00a0date(year,\u00a0month,\u00a0day)\u00a0if\u00a01678\u00a0<=\u00a0year\u00a0<=\u00a02261\u00a0else\u00a0None
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0except\u00a0ValueError:
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0return\u00a0None
+def test_day_keys_agree_with_the_calendar(evaluate):
+    def expected(year, month, day):
+        try:
+            return date(year, month, day) if 1678 <= year <= 2261 else None
+        except ValueError:
+            return None
 
-\u00a0\u00a0\u00a0\u00a0years\u00a0=\u00a0(0,\u00a01677,\u00a01678,\u00a01900,\u00a02000,\u00a02023,\u00a02024,\u00a02261,\u00a02262)
-\u00a0\u00a0\u00a0\u00a0parts\u00a0=\u00a0[(year,\u00a0month,\u00a0day)\u00a0for\u00a0year\u00a0in\u00a0years\u00a0for\u00a0month\u00a0in\u00a0range(14)\u00a0for\u00a0day\u00a0in\u00a0range(33)]
-\u00a0\u00a0\u00a0\u00a0keys\u00a0=\u00a0[f"{year:04d}{month:02d}{day:02d}"\u00a0for\u00a0year,\u00a0month,\u00a0day\u00a0in\u00a0parts]
-\u00a0\u00a0\u00a0\u00a0assert\u00a0evaluate(parse_day_key("x"),\u00a0keys)\u00a0==\u00a0[expected(*part)\u00a0for\u00a0part\u00a0in\u00a0parts]
+    years = (0, 1677, 1678, 1900, 2000, 2023, 2024, 2261, 2262)
+    parts = [(year, month, day) for year in years for month in range(14) for day in range(33)]
+    keys = [f"{year:04d}{month:02d}{day:02d}" for year, month, day in parts]
+    assert evaluate(parse_day_key("x"), keys) == [expected(*part) for part in parts]
 
 
-def\u00a0test_day_keys_take_nothing_but_eight_digits(evaluate):
-\u00a0\u00a0\u00a0\u00a0#\u00a0Made-up\u00a0corrupt\u00a0day\u00a0keys.
-\u00a0\u00a0\u00a0\u00a0keys\u00a0=\u00a0[None,\u00a0"",\u00a0"ANN",\u00a0"\u00a020150105",\u00a0"020150105",\u00a0"+20150105",\u00a0"-2015010",\u00a0"2015-1-5"]
-\u00a0\u00a0\u00a0\u00a0keys\u00a0+=\u00a0["20150105\n",\u00a0"2.015e07",\u00a0"２０１５０１０５"]
-\u00a0\u00a0\u00a0\u00a0assert\u00a0evaluate(parse_day_key("x"),\u00a0keys)\u00a0==\u00a0[None]\u00a0*\u00a0len(keys)
+def test_day_keys_take_nothing_but_eight_digits(evaluate):
+    # Made-up corrupt day keys.
+    keys = [None, "", "ANN", " 20150105", "020150105", "+20150105", "-2015010", "2015-1-5"]
+    keys += ["20150105\n", "2.015e07", "２０１５０１０５"]
+    assert evaluate(parse_day_key("x"), keys) == [None] * len(keys)
 
 
-def\u00a0test_plain_decimals_are_the_shortest_that_read_back(evaluate):
-\u00a0\u00a0\u00a0\u00a0rng\u00a0=\u00a0random.Random(1)
-\u00a0\u00a0\u00a0\u00a0values\u00a0=\u00a0[-3.0,\u00a041.35,\u00a00.0,\u00a00.001,\u00a00.0005,\u00a0-1.25e-7,\u00a01e7,\u00a0-123456789.5,\u00a02.5e10,\u00a00.1\u00a0+\u00a00.2]
-\u00a0\u00a0\u00a0\u00a0values\u00a0+=\u00a0[round(rng.uniform(-180,\u00a0180),\u00a0rng.randrange(16))\u00a0for\u00a0_\u00a0in\u00a0range(2000)]
-\u00a0\u00a0\u00a0\u00a0values\u00a0+=\u00a0[round(rng.uniform(1e-6,\u00a01e-3),\u00a0rng.randrange(6,\u00a014))\u00a0for\u00a0_\u00a0in\u00a0range(500)]
-\u00a0\u00a0\u00a0\u00a0expected\u00a0=\u00a0[np.format_float_positional(value\u00a0+\u00a00.0,\u00a0trim="0")\u00a0for\u00a0value\u00a0in\u00a0values]
-\u00a0\u00a0\u00a0\u00a0assert\u00a0evaluate(plain_decimal(F.col("x")),\u00a0values,\u00a0"double")\u00a0==\u00a0expected
+def test_plain_decimals_are_the_shortest_that_read_back(evaluate):
+    rng = random.Random(1)
+    values = [-3.0, 41.35, 0.0, 0.001, 0.0005, -1.25e-7, 1e7, -123456789.5, 2.5e10, 0.1 + 0.2]
+    values += [round(rng.uniform(-180, 180), rng.randrange(16)) for _ in range(2000)]
+    values += [round(rng.uniform(1e-6, 1e-3), rng.randrange(6, 14)) for _ in range(500)]
+    expected = [np.format_float_positional(value + 0.0, trim="0") for value in values]
+    assert evaluate(plain_decimal(F.col("x")), values, "double") == expected
 
 
-def\u00a0test_both_zeros_give_one_location_key(table):
-\u00a0\u00a0\u00a0\u00a0places\u00a0=\u00a0table([(0.0,\u00a0-3.0),\u00a0(-0.0,\u00a0-3.0)],\u00a0"latitude\u00a0double,\u00a0longitude\u00a0double")
-\u00a0\u00a0\u00a0\u00a0assert\u00a0[row[0]\u00a0for\u00a0row\u00a0in\u00a0places.select(location_key()).collect()]\u00a0==\u00a0["0.0_-3.0"]\u00a0*\u00a02
+def test_ordinals_count_through_the_doubles(evaluate):
+    powers = 2.0 ** np.arange(-1074, 1024)
+    sizes = np.concatenate([powers, np.nextafter(powers, 0), np.nextafter(powers, INF)])
+    sizes = np.concatenate([sizes, powers * 1.4142, powers * (2 - 2**-52)])
+    places = sizes.view(np.int64)
+    assert evaluate(ordinal("x"), [*sizes, *-sizes], "double") == [*places, *-places]
 
 
-def\u00a0test_point_file_names(evaluate):
-\u00a0\u00a0\u00a0\u00a0names\u00a0=\u00a0{
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0"PowerData_Lat_1.0_Lon_2.0.json":\u00a0True,
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0"PowerData_Lat_1.0_Lon_2.0\u00a0(1).json":\u00a0True,
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0"PowerData_Lat__Lon_.json":\u00a0True,
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0"powerdata_lat_1.0_lon_2.0.json":\u00a0False,
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0"PowerData-Lat-1.0-Lon-2.0.json":\u00a0False,
-\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0\u00a0"PowerData_Lat_1.0_Lon_2.0.json.tmp":\u00a0False,
-\u00a0\u00a0\u00a0\u00a0}
-\u00a0\u00a0\u00a0\u00a0assert\u00a0evaluate(is_point_file_name(F.col("x")),\u00a0names)\u00a0==\u00a0list(names.values())
+def test_both_zeros_give_one_location_key(table):
+    places = table([(0.0, -3.0), (-0.0, -3.0)], "latitude double, longitude double")
+    assert [row[0] for row in places.select(location_key()).collect()] == ["0.0_-3.0"] * 2
 
 
-def\u00a0test_only_decimal_numbers_are_parsed(evaluate):
-\u00a0\u00a0\u00a0\u00a0numbers\u00a0=\u00a0{"1":\u00a01.0,\u00a0"-999":\u00a0-999.0,\u00a0"+.5":\u00a00.5,\u00a0"5.":\u00a05.0,\u00a0"1.5e2":\u00a0150.0,\u00a0"1E-1":\u00a00.1}
-\u00a0\u00a0\u00a0\u00a0others\u00a0=\u00a0dict.fromkeys(["",\u00a0"NaN",\u00a0"inf",\u00a0"Infinity",\u00a0"1d",\u00a0"0x1p3",\u00a0"\u00a01",\u00a0"1e",\u00a0".",\u00a0None])
-\u00a0\u00a0\u00a0\u00a0cases\u00a0=\u00a0numbers\u00a0|\u00a0others
-\u00a0\u00a0\u00a0\u00a0assert\u00a0evaluate(parse_decimal(F.col("x")),\u00a0cases)\u00a0==\u00a0list(cases.values())
+def test_point_file_names(evaluate):
+    names = {
+        "PowerData_Lat_1.0_Lon_2.0.json": True,
+        "PowerData_Lat_1.0_Lon_2.0 (1).json": True,
+        "PowerData_Lat__Lon_.json": True,
+        "powerdata_lat_1.0_lon_2.0.json": False,
+        "PowerData-Lat-1.0-Lon-2.0.json": False,
+        "PowerData_Lat_1.0_Lon_2.0.json.tmp": False,
+    }
+    assert evaluate(is_point_file_name(F.col("x")), names) == list(names.values())
 
 
-def\u00a0test_degree_days_are_clipped_but_keep_null(evaluate):
-\u00a0\u00a0\u00a0\u00a0degree_days\u00a0=\u00a0agronomy.growing_degree_days(F.col("x"))
-\u00a0\u00a0\u00a0\u00a0assert\u00a0evaluate(degree_days,\u00a0[8.0,\u00a010.0,\u00a020.0,\u00a0None],\u00a0"double")\u00a0==\u00a0[0,\u00a00,\u00a010,\u00a0None]
+def test_only_decimal_numbers_are_parsed(evaluate):
+    numbers = {"1": 1.0, "-999": -999.0, "+.5": 0.5, "5.": 5.0, "1.5e2": 150.0, "1E-1": 0.1}
+    others = dict.fromkeys(["", "NaN", "inf", "Infinity", "1d", "0x1p3", " 1", "1e", ".", None])
+    cases = numbers | others
+    assert evaluate(parse_decimal(F.col("x")), cases) == list(cases.values())
 
 
-def\u00a0test_vapor_pressure_deficit(table):
-\u00a0\u00a0\u00a0\u00a0air\u00a0=\u00a0[(20.0,\u00a050.0),\u00a0(20.0,\u00a0105.0),\u00a0(-237.3,\u00a050.0),\u00a0(-237.4,\u00a050.0),\u00a0(-237.4,\u00a0105.0),\u00a0(None,\u00a01.0)]
-\u00a0\u00a0\u00a0\u00a0deficit\u00a0=\u00a0agronomy.vapor_pressure_deficit(F.col("t"),\u00a0F.col("rh"))
-\u00a0\u00a0\u00a0\u00a0found\u00a0=\u00a0[row[0]\u00a0for\u00a0row\u00a0in\u00a0table(air,\u00a0"t\u00a0double,\u00a0rh\u00a0double").select(deficit).collect()]
-\u00a0\u00a0\u00a0\u00a0assert\u00a0found\u00a0==\u00a0[pytest.approx(1.169141,\u00a0abs=1e-6),\u00a00,\u00a0None,\u00a0None,\u00a0None,\u00a0None]
+def test_degree_days_are_clipped_but_keep_null(evaluate):
+    degree_days = agronomy.growing_degree_days(F.col("x"))
+    assert evaluate(degree_days, [8.0, 10.0, 20.0, None], "double") == [0, 0, 10, None]
 
 
-def\u00a0test_evapotranspiration_is_not_clipped(evaluate):
-\u00a0\u00a0\u00a0\u00a0mild,\u00a0frost\u00a0=\u00a0evaluate(agronomy.evapotranspiration(F.col("x"),\u00a0F.lit(20)),\u00a0[20,\u00a0-30],\u00a0"int")
-\u00a0\u00a0\u00a0\u00a0assert\u00a0mild\u00a0==\u00a0pytest.approx(2.006572,\u00a0abs=1e-6)
-\u00a0\u00a0\u00a0\u00a0assert\u00a0frost\u00a0<\u00a00
+def test_vapor_pressure_deficit(table):
+    air = [(20.0, 50.0), (20.0, 105.0), (None, 1.0)]
+    air += [(-237.3, 50.0), (-237.4, 50.0), (-237.4, 105.0)]
+    deficit = agronomy.vapor_pressure_deficit(F.col("t"), F.col("rh"))
+    found = [row[0] for row in table(air, "t double, rh double").select(deficit).collect()]
+    assert found == [pytest.approx(1.169141, abs=1e-6), 0, None, None, None, None]
 
 
-def\u00a0test_missing_probabilities_reach_no_threshold(evaluate):
-\u00a0\u00a0\u00a0\u00a0probs\u00a0=\u00a0[0.6,\u00a00.59,\u00a00.2,\u00a01.0,\u00a0None,\u00a0NAN]
-\u00a0\u00a0\u00a0\u00a0assert\u00a0evaluate(reaches("x",\u00a00.6),\u00a0probs,\u00a0"double")\u00a0==\u00a0[True,\u00a0False,\u00a0False,\u00a0True,\u00a0False,\u00a0False]
-\u00a0\u00a0\u00a0\u00a0assert\u00a0evaluate(thresholds_reached("x",\u00a0[0.3,\u00a00.6,\u00a0INF]),\u00a0probs,\u00a0"double")\u00a0==\u00a0[2,\u00a01,\u00a00,\u00a02,\u00a00,\u00a00]
+def test_evapotranspiration_is_not_clipped(evaluate):
+    mild, frost = evaluate(agronomy.evapotranspiration(F.col("x"), F.lit(20)), [20, -30], "int")
+    assert mild == pytest.approx(2.006572, abs=1e-6)
+    assert frost < 0
 
 
-def\u00a0test_score_bands_keep_the_order_of_scores(evaluate):
-\u00a0\u00a0\u00a0\u00a0scores\u00a0=\u00a0sorted([0.0,\u00a05e-324,\u00a01e-310,\u00a01e-30,\u00a01\u00a0-\u00a02**-53,\u00a01.0,\u00a0*np.linspace(0,\u00a01,\u00a0999).tolist()])
-\u00a0\u00a0\u00a0\u00a0bands\u00a0=\u00a0evaluate(score_band(F.col("x")),\u00a0scores,\u00a0"double")
-\u00a0\u00a0\u00a0\u00a0assert\u00a0bands\u00a0==\u00a0sorted(bands)
-\u00a0\u00a0\u00a0\u00a0assert\u00a0bands[-1]\u00a0-\u00a0bands[0]\u00a0<\u00a0100_000
+def test_missing_probabilities_reach_no_threshold(evaluate):
+    probs = [0.6, 0.59, 0.2, 1.0, None, NAN]
+    assert evaluate(reaches("x", 0.6), probs, "double") == [True, False, False, True, False, False]
+    assert evaluate(thresholds_reached("x", [0.3, 0.6, INF]), probs, "double") == [2, 1, 0, 2, 0, 0]
+
+
+def test_score_bands_keep_the_order_of_scores(evaluate):
+    scores = sorted([0.0, 5e-324, 1e-310, 1e-30, 1 - 2**-53, 1.0, *np.linspace(0, 1, 999).tolist()])
+    bands = evaluate(score_band(F.col("x")), scores, "double")
+    assert bands == sorted(bands)
+    assert bands[-1] - bands[0] < 100_000

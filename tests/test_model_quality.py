@@ -12,7 +12,8 @@ from tests.builders import pairwise_auc
 
 @pytest.fixture(scope="module")
 def labeled(spark, small_dir):
-    return read_table(spark, small_dir, "labeled_days").toPandas().replace([np.inf, -np.inf], np.nan)
+    rows = read_table(spark, small_dir, "labeled_days").toPandas()
+    return rows.replace([np.inf, -np.inf], np.nan)
 
 
 def assert_ranks_well(rows, min_auc):
@@ -67,7 +68,7 @@ def test_both_candidates_do_well_on_held_out_rows(spark, tiny_dir, query):
     assert len(summary) == 4
     assert all(row.n_folds > 0 and row.auc_mean >= 0.85 and row.f1_mean >= 0.25 for row in summary)
     for label in LABELS:
-        ranked = sorted((-row.auc_mean, row.model, row.best) for row in summary if row.label == label)
+        ranked = sorted((-r.auc_mean, r.model, r.best) for r in summary if r.label == label)
         assert [best for *_, best in ranked] == [True, False]
 
 

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from fieldcast.models import logistic
 from fieldcast.models.calibration import CalibratedEnsembles, calibrated_forest
 from fieldcast.models.classifiers import LogisticClassifier, TrainingSet, fit_and_score, fit_logreg
 from fieldcast.models.store import new_version
@@ -61,6 +62,13 @@ def test_regressions_reload_unchanged_and_survive_a_stopped_save(spark, labeled,
     assert LogisticClassifier.load(spark, str(tmp_path)) == model
 
 
+def test_the_fallback_solver_reaches_the_same_optimum(labeled, monkeypatch):
+    train, settings = TrainingSet.of(labeled, [PLANTING]), ModelSettings(inverse_penalty=0.2)
+    newton = fit_logreg(train, settings).coefficients[PLANTING]
+    monkeypatch.setattr(logistic, "MAX_NEWTON_STEPS", 1)
+    assert fit_logreg(train, settings).coefficients[PLANTING] == pytest.approx(newton, abs=1e-3)
+
+
 def test_a_backtest_skips_and_reports_folds_with_one_class(labeled):
     late_positives = F.when(F.year("date") >= 2022, F.col(PLANTING.label)).otherwise(0)
     result = time_backtest(labeled.withColumn(PLANTING.label, late_positives), SMALL)

@@ -7,9 +7,14 @@ import pytest
 
 from fieldcast.operators.features import add_agro_features, add_weather_features
 from fieldcast.operators.labels import add_labels
+from fieldcast.operators.metrics import join_truth
+from fieldcast.operators.ordering import in_panel_order
+from fieldcast.operators.panel_audits import identical_series
 from fieldcast.queries import advice, features, ingest, models, panel, scores
 from fieldcast.sources import scratch
-from fieldcast.sources.tables import read_table
+from fieldcast.sources.csv_exports import scan_csv_lines
+from fieldcast.sources.tables import SCHEMAS, read_table
+from tests.builders import LABELED, PANEL, day, labeled_rows
 
 
 @pytest.fixture
@@ -34,6 +39,46 @@ def test_all_features_and_labels_share_one_shuffle_and_one_sort(spark, tiny_dir,
     assert (nodes(text, "Exchange"), nodes(text, "Sort")) == (1, 1)
 
 
+def test_ordered_output_needs_no_further_shuffle_or_sort(spark, tiny_dir, plan):
+    text = plan(in_panel_order(read_table(spark, tiny_dir, "clean_days"), add_labels))
+    assert (nodes(text, "Exchange"), nodes(text, "Sort")) == (1, 1)
+
+
+@pytest.fixture
+def splits_skew(plan, settings):
+    """Whether Spark splits a join's hot key, with its limits scaled down to tiny tables."""
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        }
+    )
+
+    def run(result):
+        result.collect()
+        return "skew=true" in plan(result)
+
+    return run
+
+
+def test_a_huge_group_of_twins_is_split(table, splits_skew):
+    twins = [(day(0), float(n), 0.0, 1.0, 2.0, 3.0, 4.0) for n in range(3000)]
+    assert splits_skew(identical_series(table(twins, PANEL)))
+
+
+def test_a_day_that_is_scored_very_often_is_split(table, splits_skew):
+    hot = table([(day(0), 0.0, 0.5, n / 9000, 0.0) for n in range(9000)], SCHEMAS["day_scores"])
+    assert splits_skew(join_truth(hot, table(labeled_rows(), LABELED)))
+
+
+def test_a_huge_csv_file_is_split(spark, tmp_path, settings, splits_skew):
+    settings({"spark.sql.files.maxPartitionBytes": "4k"})
+    (tmp_path / "huge.csv").write_text("\n".join(["t2m", *map(str, range(5000))]))
+    assert splits_skew(scan_csv_lines(spark, str(tmp_path), max_whole_bytes=0))
+
+
 @pytest.mark.parametrize(
     ("query", "shuffles"),
     [

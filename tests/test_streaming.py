@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -152,8 +153,7 @@ def test_scoring_resumes_with_the_models_it_started_with(spark, table, deliver,
     rows = [*labeled_rows(n_locations=1), (day(1), 0.0, 0.5, NAN, None, 0, 0)]
     folder = str(tmp_path / "models")
     model(2.0).save(spark, folder)
-    advice = deliver(
-        ModelScoring, {"labeled_days": rows}, folder, between=lambda: model(-2.0).save(spark, folder)
-    )
+    retrain = partial(model(-2.0).save, spark, folder)
+    advice = deliver(ModelScoring, {"labeled_days": rows}, folder, between=retrain)
     assert_same_rows(advice, recommend(model(2.0).score(table(rows, LABELED))))
     assert advice.na.drop().count() == len(rows)
