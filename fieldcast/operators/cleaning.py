@@ -11,7 +11,7 @@ from fieldcast.functions.dates import parse_date
 from fieldcast.functions.numbers import finite_or_null, nan_to_null, total
 from fieldcast.functions.sql_text import quoted
 from fieldcast.operators.reshape import with_costly_column
-from fieldcast.schema import KEY, LOCATION, PANEL_COLUMNS, require_columns
+from fieldcast.schema import FILL_VALUE, KEY, LOCATION, MEASURES, PANEL_COLUMNS, require_columns
 
 COPIES = "copies"
 
@@ -38,6 +38,11 @@ def nonfinite_to_null(table: DataFrame, columns: Iterable[str]) -> DataFrame:
     return table.withColumns({name: finite_or_null(name) for name in columns})
 
 
+def fill_values_to_nulls(panel: DataFrame) -> DataFrame:
+    """Make the service's fill value a missing measure. The standard jobs take it as a number."""
+    return panel.replace(FILL_VALUE, None, list(MEASURES))
+
+
 def drop_null_rows(table: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     """Drop the rows with null or NaN in any column, or in any of ``subset``."""
     return table.na.drop("any", subset=subset)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldcast.functions.locations import point_file_name, spelled_location
 from fieldcast.operators.documents import OK, parse_point_files
-from fieldcast.schema import LOCATION
+from fieldcast.schema import FILL_VALUE, KEY, LOCATION, MEASURES
 from fieldcast.settings import RequestDefaults
 
 _URL = "%s?parameters=%s&community=%s&longitude=%s&latitude=%s&start=%s&end=%s&format=JSON"
@@ -28,26 +28,60 @@ def location_grid(runs: DataFrame) -> DataFrame:
     return spread.withColumn("longitude", _axis_points("longitudes")).drop("longitudes")
 
 
+def _request_url(start: Column, end: Column, variables: Column, site: RequestDefaults) -> Column:
+    latitude, longitude = spelled_location()
+    endpoint, community = F.lit(site.endpoint), F.lit(site.community)
+    names = F.array_join(variables, ",")
+    return F.format_string(_URL, endpoint, names, community, longitude, latitude, start, end)
+
+
 def request_manifest(runs: DataFrame, defaults: RequestDefaults = RequestDefaults()) -> DataFrame:
     """The request address and the target file name of every run and grid point."""
-    latitude, longitude = spelled_location()
     asked = F.array_compact("variables")
-    variables = F.when(F.size(asked) > 0, asked).otherwise(F.lit(list(defaults.variables)))
-    url = F.format_string(
-        _URL,
-        F.lit(defaults.endpoint),
-        F.array_join(variables, ","),
-        F.lit(defaults.community),
-        longitude,
-        latitude,
+    url = _request_url(
         F.coalesce("start_date", F.lit(defaults.start_date)),
         F.coalesce("end_date", F.lit(defaults.end_date)),
+        F.when(F.size(asked) > 0, asked).otherwise(F.lit(list(defaults.variables))),
+        defaults,
     )
     return location_grid(runs).select(
         "run_id", *LOCATION, url.alias("url"), point_file_name().alias("file_name")
     )
 
 
+def repair_requests(
+    panel: DataFrame, merge_days: int = 30, defaults: RequestDefaults = RequestDefaults()
+) -> DataFrame:
+    """Requests that fetch again the absent days of each series, and the days with a fill value.
+
+    Faults at most ``merge_days`` apart share a request. ``faulty_days`` counts the days that it
+    is sent for. The panel must have one row per location and date.
+    """
+    by_date = Window.partitionBy(*LOCATION).orderBy("date")
+    first, last = F.col("start_date"), F.col("end_date")
+    # A row stands for the absent days before it, and for itself if it holds a fill value.
+    faults = (
+        panel.select(*KEY, F.array_contains(F.array(*MEASURES), FILL_VALUE).alias("filled"))
+        .withColumn("start_date", F.coalesce(F.date_add(F.lag("date").over(by_date), 1), "date"))
+        .withColumn("end_date", F.date_sub("date", (~F.col("filled")).cast("int")))
+        .filter(first <= last)
+    )
+    far_from_previous = F.datediff(first, F.lag(last).over(by_date)) > merge_days
+    requests = (
+        faults.withColumn("opens", far_from_previous)
+        .withColumn("request", F.count_if("opens").over(by_date))
+        .groupBy(*LOCATION, "request")
+        .agg(
+            F.min(first).alias("start_date"),
+            F.max(last).alias("end_date"),
+            F.sum(F.datediff(last, first) + 1).alias("faulty_days"),
+        )
+    )
+    start, end = (F.date_format(day, "yyyyMMdd") for day in (first, last))
+    url = _request_url(start, end, F.lit(list(defaults.variables)), defaults)
+    return requests.withColumn("url", url).drop("request")
+
+
 def pending_requests(runs: DataFrame, files: DataFrame) -> DataFrame:
     """Requests whose file is ``missing`` from their run, or is there but ``unsound``."""
     landed = parse_point_files(files).select("run_id", "file_name", "status")

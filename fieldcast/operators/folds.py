@@ -13,6 +13,7 @@ from fieldcast.operators.ordering import total_before, with_totals_before
 from fieldcast.operators.preprocessing import ClassCounts, count_classes
 from fieldcast.schema import LABELS, LOCATION, Target
 from fieldcast.settings import FoldSettings
+from fieldcast.sources.scratch import materialize
 
 TRAIN, TEST = "train", "test"
 
@@ -36,6 +37,15 @@ def group_folds(
     return ranked.withColumn("fold", F.least(turn, 2 * k - 1 - turn).cast("int"))
 
 
+def twin_safe_folds(twins: DataFrame, k: int = FoldSettings.location_folds) -> DataFrame:
+    """Add a ``fold`` to the result of ``identical_series``, the same for all twins of a group."""
+    leader = [f"leader_{name}" for name in LOCATION]
+    locations = materialize(twins, "twins")
+    groups = locations.groupBy(*leader).agg(F.sum("n_days").alias("n_rows"))
+    assigned = locations.join(group_folds(groups, k, leader), leader)
+    return assigned.select(*twins.columns, "fold")
+
+
 def latest_years(table: DataFrame, n: int) -> list[int]:
     """The ``n`` latest calendar years that have rows, the latest first."""
     years = with_year(table).select("year").distinct()

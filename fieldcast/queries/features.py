@@ -106,3 +106,13 @@ def readings_to_planting_seasons(spark: SparkSession, data_dir: str) -> DataFram
         .transform(labels.label_planting)
         .transform(labels.planting_seasons)
     )
+
+
+def planting_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How reliably each week of the year has offered a planting day at each location."""
+    return labels.planting_calendar(labels.add_labels(read_table(spark, data_dir, "clean_days")))
+
+
+def fill_value_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many labels are owed to fill values that were taken for measurements."""
+    return labels.fill_value_impact(read_table(spark, data_dir, "clean_days"))

@@ -152,3 +152,27 @@ SELECT latitude, longitude, year(date)::INT AS year, count(*) AS n_days, sum(gdd
     max(date) FILTER (planting_window = 1) AS last_date
 FROM ({_labeled_without_et0(f"({complete_days()})")}) GROUP BY ALL
 """
+
+PLANTING_CALENDAR = f"""
+SELECT latitude, longitude, ((dayofyear(date) + 6) // 7)::INT AS week,
+    count(DISTINCT year(date))::INT AS years_seen,
+    (count(DISTINCT year(date)) FILTER (planting_window = 1))::INT AS years_open,
+    years_open / years_seen AS chance
+FROM ({LABELED_DAYS}) GROUP BY latitude, longitude, week HAVING years_open > 0
+"""
+
+_WITHOUT_FILLS = f"""
+SELECT *, if(t2m < 10, 0, t2m - 10) AS gdd, 0e0 AS et0_mm
+FROM (SELECT * REPLACE ({each("nullif({0}, -999) AS {0}", MEASURES)}) FROM clean_days)
+"""
+FILL_VALUE_IMPACT = f"""
+SELECT label, year, count(*) AS n_days, count(*) FILTER (was = 1) AS n_positive,
+    count(*) FILTER (becomes > was) AS n_gained, count(*) FILTER (becomes < was) AS n_lost
+FROM (
+    SELECT year(date)::INT AS year, unnest(['planting_window', 'irrigation_flag']) AS label,
+        unnest([a.planting_window, a.irrigation_flag]) AS was,
+        unnest([b.planting_window, b.irrigation_flag]) AS becomes
+    FROM ({LABELED_DAYS}) a JOIN ({_labeled(_WITHOUT_FILLS)}) b USING (date, latitude, longitude)
+)
+GROUP BY label, year
+"""

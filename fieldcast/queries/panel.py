@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcast.functions.dates import date_form
-from fieldcast.operators import cleaning, panel_audits
+from fieldcast.operators import cleaning, downloads, folds, panel_audits
 from fieldcast.operators.ordering import preview
 from fieldcast.plans import panel
 from fieldcast.schema import LOCATION
@@ -63,3 +63,13 @@ def fill_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def identical_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locations that were served the same series, and so would leak between location folds."""
     return panel_audits.identical_series(read_table(spark, data_dir, "clean_days"))
+
+
+def twin_safe_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five location folds of similar size in which no series is on both sides of a split."""
+    return folds.twin_safe_folds(identical_series(spark, data_dir))
+
+
+def repair_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The downloads that would close the clean panel's gaps and replace its fill values."""
+    return downloads.repair_requests(read_table(spark, data_dir, "clean_days"))

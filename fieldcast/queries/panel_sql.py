@@ -77,3 +77,24 @@ FROM (
 )
 WINDOW twins AS (PARTITION BY series ORDER BY latitude, longitude)
 """
+
+REPAIR_REQUESTS = f"""
+WITH calendar AS (
+    SELECT latitude, longitude,
+        unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
+    FROM clean_days GROUP BY latitude, longitude
+), faulty AS (
+    SELECT *, date - lag(date) OVER (PARTITION BY latitude, longitude ORDER BY date) > 30 AS opens
+    FROM calendar ANTI JOIN (FROM clean_days WHERE -999 NOT IN ({", ".join(MEASURES)}))
+    USING (latitude, longitude, date)
+), numbered AS (
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY latitude, longitude ORDER BY date) AS n
+    FROM faulty
+)
+SELECT latitude, longitude, min(date) AS start_date, max(date) AS end_date, count(*) AS faulty_days,
+    'https://weather.example/api/temporal/daily/point'
+    || '?parameters=T2M,PRECTOTCORR,RH2M,ALLSKY_SFC_SW_DWN&community=AG'
+    || '&longitude=' || longitude || '&latitude=' || latitude
+    || strftime(start_date, '&start=%Y%m%d') || strftime(end_date, '&end=%Y%m%d&format=JSON') AS url
+FROM numbered GROUP BY latitude, longitude, n
+"""

@@ -1,7 +1,12 @@
-from fieldcast.operators.downloads import location_grid, pending_requests, request_manifest
+from fieldcast.operators.downloads import (
+    location_grid,
+    pending_requests,
+    repair_requests,
+    request_manifest,
+)
 from fieldcast.settings import RequestDefaults
 from fieldcast.sources.tables import SCHEMAS
-from tests.builders import document
+from tests.builders import PANEL, day, document
 from tests.sql_comparison import assert_same_rows
 
 RUNS = SCHEMAS["download_runs"]
@@ -43,3 +48,13 @@ def test_only_a_sound_file_of_the_same_run_and_name_settles_a_request(table):
     pending = pending_requests(runs, table(files, "run_id bigint, file_name string, body string"))
     expected = [(2.0, "unsound"), (3.0, "missing"), (4.0, "missing")]
     assert_same_rows(pending.select("longitude", "reason"), expected)
+
+
+def test_nearby_gaps_and_fill_values_share_a_repair_request(table):
+    absent, filled = {3, 4, 12}, {0, 5, 8, 19}
+    rain = {n: -999.0 if n in filled else 0.0 for n in range(20) if n not in absent}
+    panel = table([(day(n), 1.0, 2.0, 9.0, mm, 50.0, 9.0) for n, mm in rain.items()], PANEL)
+    requests = sorted(repair_requests(panel, merge_days=3).collect())
+    spans = [(day(0), day(8), 5), (day(12), day(12), 1), (day(19), day(19), 1)]
+    assert [row[2:5] for row in requests] == spans
+    assert requests[0].url.endswith("&latitude=1.0&start=20200101&end=20200109&format=JSON")

@@ -76,6 +76,12 @@ def test_irrigation_needs_a_dry_warm_week_with_sun_or_a_deficit(table):
     assert labels.label_irrigation(weeks).filter("irrigation_flag <> expected").isEmpty()
 
 
+def test_one_fill_value_for_rain_flips_a_week_of_both_labels(table):
+    rows = [(day(n), 1.0, 2.0, 10.0, -999.0 if n == 10 else 5.0, 50.0, 20.0) for n in range(25)]
+    impact = labels.fill_value_impact(table(rows, PANEL)).select("label", "n_gained", "n_lost")
+    assert_same_rows(impact, [("planting_window", 7, 0), ("irrigation_flag", 0, 7)])
+
+
 @pytest.mark.parametrize("n_rule_sets", [0, 3])
 def test_rule_sets_beyond_one_pass_count_as_their_own_labels_do(table, n_rule_sets):
     panel = table(weather(range(60, 250)), PANEL)

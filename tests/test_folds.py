@@ -5,10 +5,11 @@ import numpy as np
 import pytest
 
 from fieldcast.operators import folds
+from fieldcast.operators.panel_audits import identical_series
 from fieldcast.queries import training
 from fieldcast.schema import TARGETS
 from fieldcast.settings import FoldSettings
-from tests.builders import LABELED, labeled_rows
+from tests.builders import LABELED, PANEL, labeled_rows, weather
 from tests.sql_comparison import assert_same_rows
 
 GROUPS = "latitude double, longitude double, n_rows bigint"
@@ -41,6 +42,13 @@ def test_location_folds_of_the_training_table(spark, small_dir):
     assert all(row.location_key == f"{row.latitude}_{row.longitude}" for row in assigned)
 
 
+def test_twins_share_a_fold(table):
+    twins = [(row[0], float(n), *row[2:]) for n in range(4) for row in weather(range(3))]
+    others = [row for n in range(4, 9) for row in weather(range(5), float(n))]
+    assigned = folds.twin_safe_folds(identical_series(table(twins + others, PANEL)))
+    assert [row.fold for row in sorted(assigned.collect())] == [0, 0, 0, 0, 1, 2, 3, 4, 4]
+
+
 def test_year_folds_expand_and_skip_absent_years(table):
     years = table(zip([2021, 2015, 2016, 2018, 2019]), "year int")
     layout = sorted(folds.year_folds(years).collect())

@@ -87,6 +87,7 @@ def test_a_huge_csv_file_is_split(spark, tmp_path, settings, splits_skew):
         (panel.panel_preview, 0),
         (features.label_feature_exports, 1),
         (features.sunny_cutoffs, 2),
+        (features.fill_value_impact, 2),
         (features.rule_set_comparison, 2),
         (features.readings_to_planting_seasons, 3),
         (scores.fold_metrics, 3),

@@ -40,6 +40,7 @@ STATEMENTS = {
     panel.date_gaps: panel_sql.DATE_GAPS,
     panel.fill_value_audit: panel_sql.FILL_VALUE_AUDIT,
     panel.identical_series: panel_sql.IDENTICAL_SERIES,
+    panel.repair_requests: panel_sql.REPAIR_REQUESTS,
     features.build_features: features_sql.FEATURE_TABLE,
     features.agro_features: features_sql.AGRO_FEATURES,
     features.et0_from_temperature_range: features_sql.MEASURED_RANGE_ET0,
@@ -50,6 +51,8 @@ STATEMENTS = {
     features.sunny_cutoffs: features_sql.SUNNY_CUTOFFS,
     features.rule_set_comparison: features_sql.RULE_SET_COMPARISON,
     features.readings_to_planting_seasons: features_sql.PLANTING_SEASONS,
+    features.planting_calendar: features_sql.PLANTING_CALENDAR,
+    features.fill_value_impact: features_sql.FILL_VALUE_IMPACT,
     training.top_missing_features: training_sql.MISSING_FEATURES,
     training.complete_case_report: training_sql.COMPLETE_CASES,
     training.label_prevalence: training_sql.LABEL_PREVALENCE,

@@ -88,7 +88,7 @@ def test_files_can_be_streamed_from_their_landing_folder(spark, tmp_path):
     assert_same_rows(pivot_mean(readings), rows)
 
 
-def test_late_and_repeated_readings_update_old_days(spark, table, deliver):
+def test_late_and_repeated_readings_update_old_days(spark, table, deliver, tmp_path):
     rng = random.Random(1)
     readings = [
         (n, datetime(2025, 1, 1), f"20{15 + n % 9}0101", rng.choice(VARIABLES), value, zero, 2.0)
@@ -101,6 +101,7 @@ def test_late_and_repeated_readings_update_old_days(spark, table, deliver):
     assert_same_rows(panel.drop("complete"), expected)
     assert panel.filter("complete").count() == expected.na.drop().count()
     assert spark.conf.getAll == before
+    assert any((tmp_path / "job" / "checkpoint" / "state").rglob("*.changelog"))
 
 
 def test_repeats_are_dropped_across_restarts(table, deliver):
