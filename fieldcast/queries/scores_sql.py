@@ -1,7 +1,7 @@
 """The results of :mod:`fieldcast.queries.scores`, in DuckDB SQL."""
 
 from fieldcast.queries.advice_sql import RECOMMENDED_ACTIONS
-from fieldcast.queries.shared_sql import number
+from fieldcast.queries.shared_sql import BOTH_LABELS, number
 
 SCORES_WITH_TRUTH = f"""
 SELECT date, latitude, longitude, planting_prob, irrigation_prob, planting_window, irrigation_flag
@@ -33,7 +33,7 @@ def _metrics(predictions: str, by: str) -> str:
     """
 
 
-def _sweep(by: str) -> str:
+def _sweep(predictions: str, by: str) -> str:
     return f"""
     SELECT {by}, step, threshold, count(*) FILTER (act AND truth = 1) AS tp,
         count(*) FILTER (act AND truth = 0) AS fp, count(*) FILTER (NOT act AND truth = 1) AS fn,
@@ -41,7 +41,7 @@ def _sweep(by: str) -> str:
         coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1
     FROM (
         SELECT *, step * 0.02e0 + 0.3e0 AS threshold, coalesce(prob >= threshold, false) AS act
-        FROM (SELECT *, unnest(range(26))::INT AS step FROM ({PREDICTIONS}))
+        FROM (SELECT *, unnest(range(26))::INT AS step FROM ({predictions}))
     )
     GROUP BY {by}, step, threshold
     """
@@ -59,7 +59,7 @@ SELECT label, least(floor(prob * 10), 9)::INT AS bin, count(*) AS n_rows, avg(pr
 FROM ({PREDICTIONS}) WHERE prob IS NOT NULL GROUP BY ALL
 """
 
-THRESHOLD_SWEEP = _sweep("label")
+THRESHOLD_SWEEP = _sweep(f"{PREDICTIONS} UNION ALL BY NAME {BOTH_LABELS}", "label")
 
 BEST_THRESHOLDS = f"""
 SELECT DISTINCT ON (label) label, threshold, f1 FROM ({THRESHOLD_SWEEP}) ORDER BY f1 DESC, step
@@ -69,7 +69,7 @@ LOCATION_THRESHOLDS = f"""
 SELECT label, latitude, longitude, max(tp + fp + fn + tn) AS n_rows, max(tp + fn) AS n_positive,
     first(threshold ORDER BY f1 DESC, step) AS threshold, max(f1) AS f1,
     max(f1) FILTER (threshold = 0.6e0) AS default_f1
-FROM ({_sweep("label, latitude, longitude")}) GROUP BY ALL
+FROM ({_sweep(PREDICTIONS, "label, latitude, longitude")}) GROUP BY ALL
 """
 
 RETUNED_ADVICE = f"""

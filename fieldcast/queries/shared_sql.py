@@ -35,6 +35,9 @@ def last_rows(n: int) -> str:
     return f"OVER (PARTITION BY latitude, longitude ORDER BY date ROWS {n - 1} PRECEDING)"
 
 
+# Rows without a value, added so that a label is listed even if nothing is counted for it.
+BOTH_LABELS = "SELECT unnest(['planting_window', 'irrigation_flag']) AS label"
+
 YEAR_SO_FAR = "OVER (PARTITION BY latitude, longitude, year(date) ORDER BY date)"
 
 USABLE_READINGS = f"""

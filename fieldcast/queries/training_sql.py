@@ -1,6 +1,6 @@
 """The results of :mod:`fieldcast.queries.training`, in DuckDB SQL."""
 
-from fieldcast.queries.shared_sql import each
+from fieldcast.queries.shared_sql import BOTH_LABELS, each
 from fieldcast.schema import MODEL_FEATURES
 
 _FINITE = f"""
@@ -9,6 +9,7 @@ SELECT * REPLACE ({each("if(isfinite({0}::DOUBLE), {0}::DOUBLE, NULL) AS {0}", M
 FROM labeled_days
 """
 _BY_LABEL = f"({_FINITE}) UNPIVOT (label_value FOR label IN (planting_window, irrigation_flag))"
+_EVERY_LABEL = f"(FROM {_BY_LABEL} UNION ALL BY NAME {BOTH_LABELS})"
 
 MISSING_FEATURES = f"""
 SELECT row_number() OVER (ORDER BY n_missing DESC, feature)::INT AS position, feature, n_missing
@@ -26,7 +27,7 @@ FROM {_BY_LABEL} GROUP BY label, label_value
 LABEL_PREVALENCE = f"SELECT label, label_value, count(*) AS n_rows FROM {_BY_LABEL} GROUP BY ALL"
 
 LABEL_POSITIVES = f"""
-SELECT label, count(*) FILTER (label_value = 1) AS n_positive FROM {_BY_LABEL} GROUP BY ALL
+SELECT label, count(*) FILTER (label_value = 1) AS n_positive FROM {_EVERY_LABEL} GROUP BY ALL
 """
 
 YEARLY_PREVALENCE = f"""
@@ -36,11 +37,12 @@ FROM {_BY_LABEL} GROUP BY ALL
 """
 
 CARDINALITIES = f"""
-SELECT label, count(*) AS n_rows, count(DISTINCT (latitude, longitude)) AS n_locations,
+SELECT label, count(date) AS n_rows,
+    count(DISTINCT (latitude, longitude)) FILTER (date IS NOT NULL) AS n_locations,
     count(DISTINCT year) AS n_years, 18 AS n_features, least(5, n_locations)::INT AS n_group_folds,
     greatest(n_years - 3, 0)::INT AS n_year_folds, count(*) FILTER (label_value = 1) AS n_positive,
     count(DISTINCT label_value) AS n_classes, n_classes = 2 AS trainable
-FROM {_BY_LABEL} GROUP BY label
+FROM {_EVERY_LABEL} GROUP BY label
 """
 
 FEATURE_MATRIX = f"""

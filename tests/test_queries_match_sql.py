@@ -1,5 +1,7 @@
 """Every query that SQL can state returns just what its SQL does."""
 
+from pathlib import Path
+
 import pytest
 
 from fieldcast.queries import (
@@ -18,7 +20,7 @@ from fieldcast.queries import (
     training,
     training_sql,
 )
-from tests.sql_comparison import assert_matches_sql
+from tests.sql_comparison import assert_matches_sql, connect
 
 STATEMENTS = {
     ingest.download_manifest: ingest_sql.REQUESTS,
@@ -98,3 +100,29 @@ STATEMENTS = {
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, dirty_dir, query):
     assert_matches_sql(query(spark, dirty_dir), STATEMENTS[query], dirty_dir)
+
+
+@pytest.fixture(scope="module")
+def empty_dir(tiny_dir, tmp_path_factory):
+    folder, connection = tmp_path_factory.mktemp("empty"), connect(tiny_dir)
+    for table in Path(tiny_dir).glob("*.parquet"):
+        connection.view(table.stem).limit(0).write_parquet(str(folder / table.name))
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        ingest.upsert_latest_readings,
+        panel.export_panel_csv,
+        features.label_days,
+        training.training_cardinalities,
+        training.standardize_features,
+        training.stratified_folds,
+        scores.tune_thresholds,
+        streams.stream_score_monitor,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_query_matches_its_sql_on_empty_tables(spark, empty_dir, query):
+    assert_matches_sql(query(spark, empty_dir), STATEMENTS[query], empty_dir)
