@@ -15,6 +15,7 @@ from fieldcast.plans.reports import JobResult
 from fieldcast.session import session_builder
 
 JOBS: Sequence[Callable[..., JobResult]] = (
+    ingest.write_grid_requests,
     ingest.write_request_list,
     ingest.rebuild_daily_panel,
     ingest.load_daily_csv,
@@ -43,7 +44,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, default: Any) -> Non
     if isinstance(default, bool):
         kind = {"action": "store_true"}
     elif isinstance(default, tuple):
-        kind = {"nargs": "+", "metavar": "VALUE"}
+        kind = {"nargs": "+", "type": type(default[0]) if default else str, "metavar": "VALUE"}
     else:
         kind = {"type": str if default is None else type(default), "metavar": "VALUE"}
     flag = "--" + name.replace("_", "-")

@@ -12,8 +12,9 @@ import numpy as np
 # own child, and its ``value`` is the probability of class 1.
 NODE = np.dtype([("feature", "<i2"), ("child", "<i4"), ("value", "<f8")])
 
-# A sampled row's tag is twice the number of times it was drawn, plus its class.
-_TAG_BITS = 6
+# A sampled row's tag is twice the number of times it was drawn, plus its class. About one row
+# in 10^14 is drawn more often than the 15 times that fit.
+_TAG_BITS = 5
 _MAX_TAG = (1 << _TAG_BITS) - 1
 # Negatives count in the low half of a word and positives in the high half, to share one sum.
 _HALF_BITS = 32
@@ -23,7 +24,7 @@ _VISITS_PER_BLOCK = 1 << 15
 
 
 class RankedRows(NamedTuple):
-    """Training rows as a (features x rows) matrix of indexes into the sorted ``values``."""
+    """Training rows as (features x rows) indexes into each feature's distinct, sorted values."""
 
     ranks: np.ndarray
     values: np.ndarray
@@ -38,107 +39,128 @@ class _Sample(NamedTuple):
 
     def within(self, chosen: np.ndarray) -> _Sample:
         """The rows in the chosen nodes, with those nodes numbered anew from 0."""
+        if chosen.all():
+            return self
         inside = np.flatnonzero(chosen.take(self.node))
         row, node, tag = (column.take(inside) for column in self)
         return _Sample(row, (chosen.cumsum() - 1).take(node), tag)
 
+    def ranks(self, rows: RankedRows, feature: np.ndarray) -> np.ndarray:
+        """Each row's rank in the feature of its node."""
+        return rows.ranks.take((feature * rows.ranks.shape[1]).take(self.node) + self.row)
+
 
 def rank_rows(matrix: np.ndarray) -> RankedRows:
     """Rank a (rows x features) matrix once, for all the trees that are grown from it."""
-    values, ranks = zip(*(np.unique(column, return_inverse=True) for column in matrix.T))
-    offsets = np.cumsum([0, *map(len, values[:-1])])
-    return RankedRows((np.stack(ranks) + offsets[:, None]).astype(np.int32), np.concatenate(values))
+    ranks, values = np.zeros(matrix.T.shape, np.int32), np.zeros(matrix.T.shape)
+    for feature, column in enumerate(matrix.T):
+        distinct, ranks[feature] = np.unique(column, return_inverse=True)
+        values[feature, : len(distinct)] = distinct
+    # Growing is mostly lookups in this matrix, so it pays to keep it small enough for the cache.
+    return RankedRows(ranks.astype(np.uint16) if ranks.max() < 1 << 16 else ranks, values)
 
 
 def _gini(counts: np.ndarray, odds: np.ndarray) -> np.ndarray:
-    negatives, positives = counts & ((1 << _HALF_BITS) - 1), (counts >> _HALF_BITS) * odds
+    halves = counts.view("<i4")
+    negatives, positives = halves[0::2], halves[1::2] * odds
     return negatives * positives / (negatives + positives)
 
 
 def _best_cuts(
-    rows: RankedRows, sample: _Sample, features: np.ndarray, odds: np.ndarray, min_leaf: int
-) -> tuple[np.ndarray, ...]:
-    """The nodes that one of their ``features`` can split, that feature, and the ranks at the cut.
+    rows: RankedRows, sample: _Sample, feature: np.ndarray, odds: np.ndarray, min_leaf: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The nodes that their ``feature`` can split, the least impurity, and the ranks at that cut.
 
-    Sorting keys of (node, feature, rank, tag) lines up every possible cut of the whole level, and
-    a running sum of the tags then gives the class counts on its left.
+    Sorting keys of (node, rank, tag) lines up every possible cut of the whole level, and a running
+    sum of the tags then gives the class counts on its left.
     """
-    width = features.shape[1]
-    rank_bits = len(rows.values).bit_length()
-    cells = (features.T * rows.ranks.shape[1]).take(sample.node, axis=1) + sample.row
-    keys = rows.ranks.take(cells).astype(np.int64) << _TAG_BITS
-    keys += (sample.node * width << rank_bits + _TAG_BITS) + sample.tag
-    keys += np.arange(width)[:, None] << rank_bits + _TAG_BITS
-    keys = keys.ravel()
+    rank_bits = rows.ranks.shape[1].bit_length()
+    narrow = len(odds).bit_length() + rank_bits + _TAG_BITS < 32
+    keys = sample.node.astype(np.int32 if narrow else np.int64) << rank_bits
+    keys = (keys | sample.ranks(rows, feature)) << _TAG_BITS | sample.tag
     keys.sort()
-    running = np.concatenate([[0], _TAG_COUNTS.take(keys & _MAX_TAG).cumsum()])
+    running = np.zeros(len(keys) + 1, "<i8")
+    _TAG_COUNTS.take(keys & _MAX_TAG).cumsum(out=running[1:])
     keys >>= _TAG_BITS
 
-    edges = keys.searchsorted(np.arange(features.size + 1) << rank_bits)
+    edges = keys.searchsorted(np.arange(len(odds) + 1, dtype=keys.dtype) << rank_bits)
     allowed = np.concatenate([[False], keys[1:] != keys[:-1], [False]])
     for step in range(min_leaf):
         allowed[edges[:-1] + step] = allowed[edges[1:] - step] = False
     cuts = np.flatnonzero(allowed)
-    per_feature = np.diff(cuts.searchsorted(edges))
-    per_node = per_feature.reshape(-1, width).sum(axis=1)
+    firsts = cuts.searchsorted(edges)
+    per_node = firsts[1:] - firsts[:-1]
 
     so_far, weight = running.take(cuts), odds.repeat(per_node)
-    impurity = _gini(so_far - running[edges[:-1]].repeat(per_feature), weight)
-    impurity += _gini(running[edges[1:]].repeat(per_feature) - so_far, weight)
+    impurity = _gini(so_far - running[edges[:-1]].repeat(per_node), weight)
+    impurity += _gini(running[edges[1:]].repeat(per_node) - so_far, weight)
 
     nodes = np.flatnonzero(per_node)
-    firsts = (per_node.cumsum() - per_node)[nodes]
-    purest = np.minimum.reduceat(impurity, firsts).repeat(per_node[nodes])
-    winners = np.flatnonzero(impurity == purest)
-    best = cuts[winners[winners.searchsorted(firsts)]]
-    below, above = keys[[best - 1, best]] % (1 << rank_bits)
-    return nodes, features.ravel()[keys[best] >> rank_bits], below, above
+    least = np.minimum.reduceat(impurity, firsts[nodes])
+    winners = np.flatnonzero(impurity == least.repeat(per_node[nodes]))
+    best = cuts[winners[winners.searchsorted(firsts[nodes])]]
+    return nodes, least, keys[best[:, None] + [-1, 0]] % (1 << rank_bits)
 
 
-def grow(
-    rows: RankedRows, labels: np.ndarray, n_trees: int, min_leaf: int, rng: np.random.Generator
-) -> np.ndarray:
-    """Grow Gini trees to full depth, level by level, each on a class-balanced bootstrap.
+def _choose_splits(
+    rows: RankedRows, sample: _Sample, odds: np.ndarray, min_leaf: int, rng: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which nodes can be split, and for those the feature and the ranks on both sides of the cut.
 
     A node tries a random square root of the features, and further ones only if none can split it.
     """
-    n_features, n_rows = rows.ranks.shape
-    width = math.isqrt(n_features)
-    picks = rng.integers(n_rows, size=(n_trees, n_rows))
-    draws = np.stack([np.bincount(tree, minlength=n_rows) for tree in picks]).clip(0, _MAX_TAG // 2)
+    n_nodes, n_features = len(odds), len(rows.ranks)
+    impurity = np.full(n_nodes, np.inf)
+    chosen, ranks = np.zeros(n_nodes, np.intp), np.zeros((n_nodes, 2), np.int32)
+    searching = np.arange(n_nodes)
+    for tried, feature in enumerate(rng.random((n_features, n_nodes)).argsort(axis=0)):
+        if tried >= math.isqrt(n_features):
+            unsplit = np.isinf(impurity[searching])
+            if not unsplit.any():
+                break
+            sample, searching = sample.within(unsplit), searching[unsplit]
+        found, least, at = _best_cuts(rows, sample, feature[searching], odds[searching], min_leaf)
+        better = least < impurity[searching[found]]
+        nodes = searching[found[better]]
+        impurity[nodes], chosen[nodes], ranks[nodes] = least[better], feature[nodes], at[better]
+    split = np.isfinite(impurity)
+    return split, chosen[split], ranks[split]
+
+
+def grow(
+    rows: RankedRows, labels: np.ndarray, n_trees: int, min_leaf: int, rng: np.random.Generator
+) -> np.ndarray:
+    """Grow Gini trees to full depth, level by level, each on a class-balanced bootstrap."""
+    picks = rng.integers(len(labels), size=(n_trees, len(labels)))
+    draws = np.stack([np.bincount(pick, minlength=len(labels)) for pick in picks])
     tree, row = np.nonzero(draws)
-    sample = _Sample(row, tree, 2 * draws[tree, row] + labels[row])
+    tags = 2 * np.minimum(draws[tree, row], _MAX_TAG // 2) + labels[row]
+    sample = _Sample(row, tree, tags.astype(np.int32))
     odds = np.maximum(draws @ (1 - labels), 1) / np.maximum(draws @ labels, 1)
 
     levels, first = [], 0
     while n_nodes := len(odds):
-        counts = np.bincount(2 * sample.node + (sample.tag & 1), sample.tag >> 1, 2 * n_nodes)
-        negatives, positives = counts[0::2], counts[1::2] * odds
+        tallies = np.bincount(sample.node << _TAG_BITS | sample.tag, minlength=n_nodes << _TAG_BITS)
+        tallies = tallies.reshape(n_nodes, -1)
+        positives, negatives = np.divmod(tallies @ _TAG_COUNTS, 1 << _HALF_BITS)
         level = np.zeros(n_nodes, NODE)
-        level["value"] = positives / (negatives + positives)
-        cut = np.full(n_nodes, -1)
-        mixed = (negatives * positives > 0) & (np.bincount(sample.node) >= 2 * min_leaf)
-        shuffled = rng.random((n_nodes, n_features)).argsort(axis=1)
-        for start in range(0, n_features, width):
-            waiting = mixed & (cut < 0)
-            if not waiting.any():
-                break
-            tried = shuffled[waiting, start : start + width]
-            found = _best_cuts(rows, sample.within(waiting), tried, odds[waiting], min_leaf)
-            split, feature, below, above = found
-            nodes = np.flatnonzero(waiting)[split]
-            low, high = rows.values[below], rows.values[above]
-            cut[nodes], level["feature"][nodes] = below, feature
-            level["value"][nodes] = np.clip(low / 2 + high / 2, low, np.nextafter(high, low))
-
-        inner = cut >= 0
-        level["child"] = first + np.where(inner, n_nodes + 2 * inner.cumsum() - 2, range(n_nodes))
+        level["child"] = first + np.arange(n_nodes)
+        level["value"] = positives * odds / (negatives + positives * odds)
         levels.append(level)
-        row, node, tag = sample.within(inner)
-        column = level["feature"][inner].astype(np.intp) * n_rows
-        goes_right = rows.ranks.take(column.take(node) + row) > cut[inner].take(node)
-        sample = _Sample(row, 2 * node + goes_right, tag)
-        odds, first = odds[inner].repeat(2), first + n_nodes
+        first += n_nodes
+
+        mixed = (negatives > 0) & (positives > 0) & (tallies.sum(axis=1) >= 2 * min_leaf)
+        sample = sample.within(mixed)
+        split, feature, ranks = _choose_splits(rows, sample, odds[mixed], min_leaf, rng)
+        inner = np.flatnonzero(mixed)[split]
+        low, high = rows.values[feature, ranks.T]
+        level["feature"][inner] = feature
+        level["child"][inner] = first + 2 * np.arange(len(inner))
+        level["value"][inner] = np.clip(low / 2 + high / 2, low, np.nextafter(high, low))
+
+        sample = sample.within(split)
+        goes_right = sample.ranks(rows, feature) > ranks[:, 0].take(sample.node)
+        sample, odds = sample._replace(node=2 * sample.node + goes_right), odds[inner].repeat(2)
     return np.concatenate(levels)
 
 

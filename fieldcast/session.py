@@ -7,11 +7,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Neither changes a result. The first lets Spark split a hot join key even when a later step needs
-# another shuffle for it; the second stops PySpark from tracing every column expression it builds.
+# None of these changes a result.
 RECOMMENDED_SETTINGS = {
+    # Split a hot join key even when a later step needs another shuffle for it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Don't trace where each column expression was built, which slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Unattended jobs are followed through their logs, and need no web server.
+    "spark.ui.enabled": "false",
 }
 
 

@@ -20,6 +20,14 @@ class RequestDefaults:
     variables: tuple[str, ...] = ("T2M", "PRECTOTCORR", "RH2M", "ALLSKY_SFC_SW_DWN")
 
 
+@dataclass(frozen=True)
+class Grid:
+    """The axes of an area's download points, in degrees."""
+
+    latitudes: tuple[float, ...] = (40.33, 40.38, 40.43, 40.48, 40.53)
+    longitudes: tuple[float, ...] = (-87.0, -86.95, -86.9, -86.85, -86.8)
+
+
 @dataclass(frozen=True)
 class PlantingRule:
     """Bounds on degree days so far this year, weekly mean °C, and mm of rain in 7 and 3 days."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldcast.schema import POINT_FILE_NAME
 from fieldcast.session import defaults
-from fieldcast.sources.tables import local_table
+from fieldcast.sources.tables import local_table, stream_reader
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -48,6 +48,9 @@ def scan_point_json(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_point_json(spark: SparkSession, folder: str) -> DataFrame:
-    """The point files under ``folder`` as they land. A file must appear whole, as by a rename."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    """The point files under ``folder`` as they land.
+
+    A file must appear whole, as by a rename. Files of no bytes are passed over.
+    """
+    reader = stream_reader(spark).format("binaryFile").schema(_FILE_SCHEMA)
     return _with_bodies(reader.options(**_MATCHING_FILES).load(folder))

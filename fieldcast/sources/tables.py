@@ -8,6 +8,7 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from fieldcast.schema import ADVICE_COLUMNS, KEY, PANEL_COLUMNS, PROBS, stage_schema
@@ -49,15 +50,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table as a stream of its files, in micro-batches sized to the cluster."""
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader for file streams whose micro-batches are sized to the cluster."""
     batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return (
-        spark.readStream.schema(read_table(spark, data_dir, name).schema)
-        .option("maxBytesPerTrigger", batch_bytes)
-        # As a pattern, the path may name a single file as well as a folder of files.
-        .parquet(table_path(data_dir, f"{{{name}}}"))
-    )
+    return spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table as a stream of its files."""
+    reader = stream_reader(spark).schema(read_table(spark, data_dir, name).schema)
+    # As a pattern, the path may name a single file as well as a folder of files.
+    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from fieldcast.operators.features import ensure_features
+from fieldcast.operators.features import ensure_features, with_year
 from fieldcast.operators.labels import label_planting
+from fieldcast.operators.ordering import PLACE, with_places
 from fieldcast.schema import KEY, PANEL_COLUMNS, PANEL_ORDER, PLANTING, stage_schema
 from fieldcast.sources.incremental import IncrementalTable
 from fieldcast.streaming.job import StreamingJob
@@ -22,7 +23,7 @@ LABEL_COLUMNS = (
 
 
 class PlantingLabels(StreamingJob):
-    """Labels clean days as they arrive, in any order and each once.
+    """Labels clean days as they arrive, in any order. A day sent again replaces the stored one.
 
     A late day shifts the windows and degree days of the days after it. So each batch relabels
     the locations that it touches from their stored days, and writes the rows that come out new.
@@ -40,8 +41,14 @@ class PlantingLabels(StreamingJob):
         return self.days.read().select(*KEY, *LABEL_COLUMNS)
 
     def _relabel(self, arrived: DataFrame, batch: int) -> None:
-        labels = F.struct(*LABEL_COLUMNS)
+        labels, stored = F.struct(*LABEL_COLUMNS), F.col("stored")
         history = self.days.read(arrived).select(*PANEL_COLUMNS, labels.alias("stored"))
-        series = arrived.unionByName(history, allowMissingColumns=True)
-        relabeled = label_planting(ensure_features(series))
-        self.days.commit(relabeled.filter(~labels.eqNullSafe(F.col("stored"))), batch)
+        versions = with_places(arrived.unionByName(history, allowMissingColumns=True))
+        arrived_first = Window.partitionBy(*PLACE, "year", "date").orderBy(stored.isNotNull())
+        series = (
+            with_year(versions.repartition(*PLACE))
+            .withColumn("version", F.row_number().over(arrived_first))
+            .filter(F.col("version") == 1)
+        )
+        relabeled = label_planting(ensure_features(series, by=PLACE))
+        self.days.commit(relabeled.filter(~labels.eqNullSafe(stored)), batch)

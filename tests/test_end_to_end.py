@@ -8,7 +8,7 @@ from fieldcast.plans import end_to_end
 from fieldcast.schema import TARGETS
 from fieldcast.settings import ModelSettings
 from fieldcast.sources.stages import read_stage, write_stage
-from tests.builders import PANEL, land_weather, weather
+from tests.builders import PANEL, land_weather, read_csv_folder, weather
 
 
 def test_a_stopped_run_resumes_without_its_half_written_stage(spark, table, tmp_path, monkeypatch):
@@ -53,6 +53,13 @@ def test_the_command_line_passes_paths_and_settings(table, tmp_path, capsys):
     assert positives["planting_window"] == 0 < positives["irrigation_flag"]
 
 
+def test_the_command_line_takes_a_grids_axes(spark, tmp_path):
+    cli.main(["write-grid-requests", str(tmp_path / "requests"), "--grid.latitudes", "-1.5", "2"])
+    header, lines = read_csv_folder(tmp_path / "requests")
+    assert header == ["latitude", "longitude", "url", "file_name"] and len(lines) == 10
+    assert lines[0][3] == "PowerData_Lat_-1.5_Lon_-87.0.json"
+
+
 @pytest.mark.parametrize("job", cli.JOBS, ids=lambda job: job.__name__)
 def test_every_job_explains_itself(job, capsys):
     with pytest.raises(SystemExit, match="0"):

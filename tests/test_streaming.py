@@ -124,6 +124,17 @@ def test_late_days_correct_the_labels_after_them(table, deliver):
     assert_same_rows(deliver(PlantingLabels, {"clean_days": days}), expected)
 
 
+def test_a_day_that_is_sent_again_replaces_the_stored_one(spark, table, tmp_path):
+    days = weather(range(100, 140))
+    flooded = (*days[20][:4], 99.0, *days[20][5:])
+    for delivery in (days, [flooded, days[0]]):
+        table(delivery, PANEL).write.mode("append").parquet(str(tmp_path / "clean_days.parquet"))
+        stream = stream_table(spark, str(tmp_path), "clean_days")
+        result = PlantingLabels(spark, str(tmp_path / "job")).catch_up(stream)
+    revised = table([*days[:20], flooded, *days[21:]], PANEL)
+    assert_same_rows(result, add_labels(revised).select(*KEY, *LABEL_COLUMNS))
+
+
 def scored_days(offsets):
     rng = random.Random(2)
     probs = [None, NAN, 0.1, 0.6, 0.7, 0.9]
