@@ -20,12 +20,12 @@ def parse_day_key(name: str) -> Column:
     This runs on every reading, so it uses arithmetic, which is several times faster than a date
     format. A sign or a space leaves at most seven digits and so falls before the first year.
     """
-    number = f"try_cast({quoted(name)} AS int)"
+    # A failing cast throws inside Spark, which is slow, so other lengths must never reach it.
+    number = f"try_cast(if(octet_length({quoted(name)}) = 8, {quoted(name)}, NULL) AS int)"
     year, month, day = f"int({number} div 10000)", f"int({number} div 100) % 100", f"{number} % 100"
     month_length = f"day(last_day(make_date({year}, {month}, 1)))"
     return F.expr(
-        f"""CASE WHEN octet_length({quoted(name)}) = 8
-            AND {year} BETWEEN {FIRST_YEAR} AND {LAST_YEAR} AND {month} BETWEEN 1 AND 12
+        f"""CASE WHEN {year} BETWEEN {FIRST_YEAR} AND {LAST_YEAR} AND {month} BETWEEN 1 AND 12
             AND {day} >= 1 AND ({day} <= 28 OR {day} <= {month_length})
         THEN make_date({year}, {month}, {day}) END"""
     )

@@ -53,16 +53,18 @@ def parse_decimal(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL), text.cast("double"))
 
 
-def plain_decimal(value: Column) -> Column:
-    """A finite double as text that reads back equal: no exponent, at least one fraction digit."""
+def plain_decimal(name: str) -> Column:
+    """A finite double as the shortest text that reads back equal, like ``-3.0`` or ``0.0005``."""
     # Adding zero turns -0.0 into 0.0, so that equal numbers get equal text.
-    text = (value + 0.0).cast("string")
-    digits = F.regexp_replace(text, r"[-.]|0?E.*", "")
-    exponent = F.substring_index(text, "E", -1).cast("int")
-    zero = F.lit("0")
-    small = F.concat(F.lit("0."), F.repeat(zero, -exponent - 1), digits)
-    padded = F.concat(digits, F.repeat(zero, exponent + 2 - F.length(digits)))
-    large = F.overlay(padded, F.lit("."), exponent + 2, 0)
-    sign = F.when(value < 0, "-").otherwise("")
-    spelled_out = F.concat(sign, F.when(exponent < 0, small).otherwise(large))
-    return F.when(text.contains("E"), spelled_out).otherwise(text)
+    value = f"({quoted(name)} + 0D)"
+    # Where a cast falls back on an exponent, it may also print a digit too many.
+    tries = [f"format_string('%.{precision}E', {value})" for precision in (14, 15, 16)]
+    shortest = f"CASE {' '.join(f'WHEN double({t}) = {value} THEN {t}' for t in tries)} END"
+    digits = f"regexp_replace({shortest}, '[-.]|0*E.*', '')"
+    exponent = f"int(substring_index({shortest}, 'E', -1))"
+    small = f"'0.' || repeat('0', -{exponent} - 1) || {digits}"
+    padded = f"{digits} || repeat('0', {exponent} + 2 - length({digits}))"
+    large = f"overlay({padded}, '.', {exponent} + 2, 0)"
+    spelled_out = f"if({value} < 0, '-', '') || if(abs({value}) < 1, {small}, {large})"
+    has_exponent = f"{value} <> 0 AND (abs({value}) < 1e-3 OR abs({value}) >= 1e7)"
+    return F.expr(f"if({has_exponent}, {spelled_out}, string({value}))")

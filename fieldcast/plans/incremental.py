@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcast.operators.features import add_weather_features
 from fieldcast.operators.ordering import PLACE, with_places
 from fieldcast.operators.readings import READING_KEY, TOTAL_COLUMNS, daily_totals, latest_readings
-from fieldcast.schema import KEY, MEASURES, PANEL_ORDER, stage_schema
+from fieldcast.schema import KEY, LOCATION, MEASURES, PANEL_ORDER, stage_schema
 from fieldcast.sources.incremental import IncrementalTable
 from fieldcast.sources.scratch import cached
 
+log = logging.getLogger(__name__)
+
 STORED_FEATURES = (
     *MEASURES,
     "t2m_7d_avg",
@@ -40,7 +44,8 @@ class CurrentReadings:
             self._table.commit(latest_readings(readings), batch)
             return
         with cached(latest_readings(readings)) as arrived:
-            new, old = arrived.alias("new"), self._table.read(arrived).alias("old")
+            new = arrived.alias("new")
+            old = self._table.read(arrived.select(*READING_KEY)).alias("old")
             new_version, old_version = (
                 F.struct(f"{side}.fetched_at", f"{side}.fetch_id") for side in ("new", "old")
             )
@@ -71,13 +76,14 @@ class FeatureStore:
         """
         last = self._table.last_batch()
         if batch <= last:
+            log.info("skipping batch %d: the store is already at batch %d", batch, last)
             return
         if last < 0:
             days = with_places(daily_totals(readings)).withColumn("complete_since", F.lit(None))
             self._table.commit(_with_features(days, batch), batch)
             return
         with cached(daily_totals(readings)) as arrived:
-            entries = self._table.read(arrived).unionByName(
+            entries = self._table.read(arrived.select(*LOCATION)).unionByName(
                 arrived.withColumn("has_news", F.lit(True)), allowMissingColumns=True
             )
             carried = (*STORED_FEATURES, "complete_since", "has_news")

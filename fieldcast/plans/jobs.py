@@ -1,14 +1,18 @@
-"""What a job tells its operator."""
+"""What all batch jobs share: a check of their paths, and a report."""
 
 from __future__ import annotations
 
+import inspect
 import logging
-from collections.abc import Iterable, Mapping
+import time
+from collections.abc import Callable, Iterable, Mapping
+from functools import wraps
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
 from fieldcast.concurrency import map_concurrently
+from fieldcast.sources.storage import Folder
 
 log = logging.getLogger(__name__)
 
@@ -34,3 +38,23 @@ class JobResult(NamedTuple):
 
     table: DataFrame
     report: Report
+
+
+def job[**P](run: Callable[P, JobResult]) -> Callable[P, JobResult]:
+    """Make a job report its paths and its time, and refuse to start if two paths are the same.
+
+    Spark empties an output folder before it reads the input, so writing in place would lose both.
+    """
+
+    @wraps(run)
+    def checked(*args: P.args, **kwargs: P.kwargs) -> JobResult:
+        given = inspect.signature(run).bind(*args, **kwargs).arguments
+        paths = {name: p for name, p in given.items() if name.endswith(("_path", "_dir")) and p}
+        if len({Folder(given["spark"], path).uri for path in paths.values()}) < len(paths):
+            raise ValueError(f"{run.__name__} needs a different path for each of {paths}")
+        start = time.monotonic()
+        result = run(*args, **kwargs)
+        result.report.add("run", [paths | {"seconds": round(time.monotonic() - start, 1)}])
+        return result
+
+    return checked

@@ -1,4 +1,4 @@
-"""Queries that judge stored probabilities and logged validation experiments."""
+"""Queries that assess stored probabilities and logged validation experiments."""
 
 from __future__ import annotations
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fieldcast.schema import LOCATION
 from fieldcast.sources.storage import Folder
 from fieldcast.sources.tables import local_table
 
@@ -53,15 +54,15 @@ class IncrementalTable:
             self._write(self.read(), batch, _SNAPSHOT)
         return True
 
-    def read(self, locations: DataFrame | None = None) -> DataFrame:
-        """The current rows: all, or those at the locations that occur in ``locations``."""
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows: all, or those that agree with a row of ``matching`` in its columns."""
         parts = self._current_parts()
         if not parts:
             return local_table(self._spark, [], self._schema)
         groups = [parts[:1], parts[1:]] if self._key and len(parts) > 1 else [parts]
         scans = [self._scan(names) for names in groups]
-        if locations is not None:
-            scans = _at_locations(scans, locations)
+        if matching is not None:
+            scans = _only_matching(scans, matching)
         current = scans[0] if len(scans) == 1 else self._overlay(*scans)
         return current.select(self._columns)
 
@@ -99,10 +100,9 @@ class IncrementalTable:
         target.commit()
 
 
-def _at_locations(scans: Sequence[DataFrame], locations: DataFrame) -> list[DataFrame]:
+def _only_matching(scans: Sequence[DataFrame], matching: DataFrame) -> list[DataFrame]:
     """Semi-join each scan, behind a bounding box that lets Parquet skip far-away pages."""
-    wanted = locations.select(*LOCATION)
-    box = wanted.agg(*(F.array(F.min(name), F.max(name)) for name in LOCATION)).first()
-    in_box = F.col("latitude").between(*box[0]) & F.col("longitude").between(*box[1])
-    wanted = wanted.distinct()
-    return [scan.filter(in_box).join(wanted, list(LOCATION), "left_semi") for scan in scans]
+    names, wanted = matching.columns, matching.distinct()
+    box = matching.agg(*(F.array(F.min(name), F.max(name)).alias(name) for name in names)).first()
+    in_box = reduce(and_, (F.col(name).between(*box[name]) for name in names))
+    return [scan.filter(in_box).join(wanted, names, "left_semi") for scan in scans]

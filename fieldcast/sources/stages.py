@@ -38,11 +38,12 @@ def read_stage(spark: SparkSession, path: str) -> DataFrame:
     if is_parquet(path):
         table = spark.read.parquet(path)
     else:
-        table = spark.read.options(**_CSV_READING).csv(path)
+        # Without an enforced schema, a file with other columns fails instead of being misread.
+        reader = spark.read.options(**_CSV_READING, enforceSchema=False)
+        table = reader.csv(path)
         types = {STAGE_TYPES.get(name.lower()) for name in table.columns}
         if types & {None, "string"}:
-            reader = spark.read.options(**_CSV_READING, multiLine="string" in types)
-            table = reader.csv(path, inferSchema=None in types)
+            table = reader.csv(path, multiLine="string" in types, inferSchema=None in types)
     known = {name: name.lower() for name in table.columns if name.lower() in STAGE_TYPES}
     table = table.withColumnsRenamed(known)
     mistyped = {name: kind for name, kind in table.dtypes if kind != STAGE_TYPES.get(name, kind)}

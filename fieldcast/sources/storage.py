@@ -24,6 +24,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, posixpath.join(self.path, name))
 
+    @property
+    def uri(self) -> str:
+        """The absolute address, which is the same however the path was spelled."""
+        return self._fs.makeQualified(self._location).toString()
+
     def commit(self) -> None:
         """Mark the content as complete. The marker is empty, so it can't be half-written."""
         self.write_text(_MARKER, "")

@@ -111,7 +111,7 @@ class ScoreMonitor(StreamingJob):
         """The ledger is committed last, so a replay still finds it as it was before the batch."""
         if batch <= self.ledger.last_batch():
             return
-        before = self.ledger.read(entries).join(entries.select(*KEY).distinct(), list(KEY), "semi")
+        before = self.ledger.read(entries.select(*KEY))
         with cached(before), cached(_per_day(entries.unionByName(before))) as after:
             changes = _confusion(after, sign=1).unionByName(_confusion(before, sign=-1))
             tp, fp, fn = map(F.col, _CONFUSION[:3])

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from fieldcast.operators.features import ensure_features, with_year
 from fieldcast.operators.labels import label_planting
 from fieldcast.operators.ordering import PLACE, with_places
-from fieldcast.schema import KEY, PANEL_COLUMNS, PANEL_ORDER, PLANTING, stage_schema
+from fieldcast.schema import KEY, LOCATION, PANEL_COLUMNS, PANEL_ORDER, PLANTING, stage_schema
 from fieldcast.sources.incremental import IncrementalTable
 from fieldcast.streaming.job import StreamingJob
 
@@ -42,7 +42,8 @@ class PlantingLabels(StreamingJob):
 
     def _relabel(self, arrived: DataFrame, batch: int) -> None:
         labels, stored = F.struct(*LABEL_COLUMNS), F.col("stored")
-        history = self.days.read(arrived).select(*PANEL_COLUMNS, labels.alias("stored"))
+        touched = self.days.read(arrived.select(*LOCATION))
+        history = touched.select(*PANEL_COLUMNS, labels.alias("stored"))
         versions = with_places(arrived.unionByName(history, allowMissingColumns=True))
         arrived_first = Window.partitionBy(*PLACE, "year", "date").orderBy(stored.isNotNull())
         series = (

@@ -1,4 +1,5 @@
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from fieldcast.operators.csv_lines import malformed_lines, parse_panel_lines
 from fieldcast.plans.ingest import load_daily_csv
@@ -79,6 +80,21 @@ def test_a_folder_with_foreign_files_is_not_replaced(table, tmp_path):
     assert (tmp_path / "thesis.txt").read_text() == "only copy"
 
 
+def test_a_job_does_not_write_over_its_input(spark, table, tmp_path):
+    rows = weather(range(3))
+    stored = write_stage(table(rows, PANEL), str(tmp_path / "panel"))
+    with pytest.raises(ValueError, match="needs a different path"):
+        export_panel_csv(spark, str(tmp_path / "panel"), f"file:{tmp_path}/./panel/")
+    assert_same_rows(stored, rows)
+
+
+def test_a_stage_whose_files_disagree_on_their_columns_is_not_misread(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("t2m,rh2m\n1,2\n")
+    (tmp_path / "b.csv").write_text("rh2m,t2m\n2,1\n")
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        read_stage(spark, str(tmp_path)).collect()
+
+
 def test_export_positions_follow_the_written_files(spark, table, tmp_path, monkeypatch, settings):
     monkeypatch.setattr(stages, "MAX_ROWS_PER_FILE", 4)
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})

@@ -60,10 +60,11 @@ def test_day_keys_take_nothing_but_eight_digits(evaluate):
 def test_plain_decimals_are_the_shortest_that_read_back(evaluate):
     rng = random.Random(1)
     values = [-3.0, 41.35, 0.0, 0.001, 0.0005, -1.25e-7, 1e7, -123456789.5, 2.5e10, 0.1 + 0.2]
+    values += [2.0**power for power in range(-60, 60)]
     values += [round(rng.uniform(-180, 180), rng.randrange(16)) for _ in range(2000)]
     values += [round(rng.uniform(1e-6, 1e-3), rng.randrange(6, 14)) for _ in range(500)]
     expected = [np.format_float_positional(value + 0.0, trim="0") for value in values]
-    assert evaluate(plain_decimal(F.col("x")), values, "double") == expected
+    assert evaluate(plain_decimal("x"), values, "double") == expected
 
 
 def test_ordinals_count_through_the_doubles(evaluate):

@@ -36,8 +36,8 @@ def test_later_batches_win_across_snapshots(spark, table, tmp_path):
     assert len(stored.superseded_paths()) == 6
 
     wanted = table([(1.0, 0.0, 0), (5.0, 0.0, 0), (5.0, 0.0, 1), (2.0, 9.0, 0)], PLACES)
-    assert_same_rows(stored.read(wanted), [(1.0, 0.0, 1), (5.0, 0.0, 5)])
-    assert stored.read(table([], PLACES)).isEmpty()
+    assert_same_rows(stored.read(wanted.drop("n")), [(1.0, 0.0, 1), (5.0, 0.0, 5)])
+    assert stored.read(table([], PLACES).drop("n")).isEmpty()
 
 
 def test_a_failed_batch_is_invisible_and_can_be_run_again(spark, table, tmp_path):

@@ -1,4 +1,4 @@
-"""The model queries with their standard settings, judged by accuracy."""
+"""The model queries with their standard settings, checked by accuracy."""
 
 import numpy as np
 import pytest
