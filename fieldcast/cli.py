@@ -11,7 +11,7 @@ from dataclasses import fields, is_dataclass, replace
 from typing import Any
 
 from fieldcast.plans import advice, end_to_end, ingest, panel, training
-from fieldcast.plans.reports import JobResult
+from fieldcast.plans.jobs import JobResult
 from fieldcast.session import session_builder
 
 JOBS: Sequence[Callable[..., JobResult]] = (
