@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldcast.functions.numbers import nan_to_null
+from fieldcast.functions.numbers import nan_to_null, ordinal
 from fieldcast.functions.scores import f1_score, reaches, score_band
 from fieldcast.operators.ordering import total_before
 from fieldcast.operators.reshape import stack
@@ -17,6 +17,8 @@ from fieldcast.sources.scratch import materialize
 
 # Mean AUCs this close are the same but for the order of summation.
 _AUC_TIE = 1e-12
+# There are under 2^62 doubles from 0 to 1, so three levels of this many bits cover them all.
+_LEVEL_BITS = 21
 
 
 def join_truth(scores: DataFrame, labeled: DataFrame, how: str = "inner") -> DataFrame:
@@ -71,8 +73,9 @@ def binary_metrics(
 ) -> DataFrame:
     """Exact ROC ``auc`` (null for one class) and class-1 ``f1`` per group.
 
-    Rows are counted per distinct score, scores are ranked within narrow bands, and only the
-    bands' totals are ranked within the group. So a huge group is still spread over many tasks.
+    Rows are counted per distinct score. Scores are then ranked within cells of neighbouring
+    doubles, cells within bands, and bands within the group. However large a group is, and however
+    its scores crowd, no window holds more than two million rows.
     """
     positives, n_rows = F.col("positives"), F.col("positives") + F.col("negatives")
     predicted = reaches("prob", threshold).cast("int")
@@ -82,15 +85,18 @@ def binary_metrics(
         .agg(*_class_counts())
         .withColumns(
             {
-                "band": score_band(F.col("prob")),
+                "cell": F.shiftright(ordinal("prob"), _LEVEL_BITS),
                 "wins": _pairs() / 2,
                 "hits": positives * predicted,
                 "predicted": n_rows * predicted,
             }
         )
     )
-    per_band = _merge_ranges(per_score, [*by, "band"], "prob", "hits", "predicted")
-    return _merge_ranges(per_band, by, "band", "hits", "predicted").select(
+    sums = "hits", "predicted"
+    per_cell = _merge_ranges(per_score, [*by, "cell"], "prob", *sums)
+    in_bands = per_cell.withColumn("band", F.shiftright("cell", _LEVEL_BITS))
+    per_band = _merge_ranges(in_bands, [*by, "band"], "cell", *sums)
+    return _merge_ranges(per_band, by, "band", *sums).select(
         *by,
         n_rows.alias("n_rows"),
         positives.alias("n_positive"),

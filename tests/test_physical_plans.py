@@ -90,7 +90,7 @@ def test_a_huge_csv_file_is_split(spark, tmp_path, settings, splits_skew):
         (features.fill_value_impact, 2),
         (features.rule_set_comparison, 2),
         (features.readings_to_planting_seasons, 3),
-        (scores.fold_metrics, 3),
+        (scores.fold_metrics, 4),
         (advice.latest_advice, 1),
         (advice.top_days, 0),
     ],
