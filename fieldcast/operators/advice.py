@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fieldcast.functions.numbers import nan_to_null
 from fieldcast.functions.scores import reaches
 from fieldcast.operators.cleaning import nans_to_nulls
-from fieldcast.operators.features import calendar_parts
+from fieldcast.operators.features import calendar_parts, with_year
 from fieldcast.operators.folds import class_totals
 from fieldcast.operators.ordering import panel_order, top_rows, with_position
 from fieldcast.operators.reshape import stack, union_parts
@@ -83,20 +83,16 @@ def yearly_action_summary(advice: DataFrame, targets: Sequence[Target] = TARGETS
     The dates seen are kept as a bitmap. That counts them exactly in one aggregation of fixed
     size, which also works on a stream. Undated rows come under a null year.
     """
-    day = F.dayofyear("date")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), day % _WORD_BITS)
-    days_per_word = [
-        F.bit_count(F.bit_or(F.when(F.col("word") == word, F.col("bit")).otherwise(0)))
-        for word in range(_WORDS_PER_YEAR)
-    ]
+    word = f"dayofyear(date) div {_WORD_BITS}"
+    bit = f"shiftleft(1L, dayofyear(date) % {_WORD_BITS})"
+    days = [f"bit_count(bit_or(if({word} = {n}, {bit}, 0)))" for n in range(_WORDS_PER_YEAR)]
     return (
-        actions(advice, targets)
-        .withColumns({"year": F.year("date"), "word": F.floor(day / _WORD_BITS), "bit": bit})
+        with_year(actions(advice, targets))
         .groupBy("kind", *LOCATION, "year")
         .agg(
             F.min("date").alias("first_date"),
             F.max("date").alias("last_date"),
-            sum(days_per_word).cast("bigint").alias("num_days"),
+            F.expr(" + ".join(days)).cast("bigint").alias("num_days"),
             F.max("prob").alias("max_prob"),
         )
     )

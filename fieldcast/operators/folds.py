@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldcast.functions.numbers import total
+from fieldcast.functions.sql_text import quoted
 from fieldcast.operators.features import with_year
 from fieldcast.operators.ordering import total_before, with_totals_before
 from fieldcast.operators.preprocessing import ClassCounts, count_classes
@@ -111,19 +112,17 @@ def stratified_folds(
         f"{name}_before": F.col(f"{name}_before") + total_before(weight, LOCATION, ["date"])
         for name, weight in weights.items()
     }
-    folds = []
+    folds = {}
     for target, counts in classes.items():
-        positives = F.col(f"{target.label}_before")
-        negatives = F.col("n_rows_before") - positives
-        fold = F.when(F.col(target.label) == 1, _block(positives, counts.positives, k))
-        fold = fold.otherwise(_block(negatives, counts.negatives, k))
-        folds.append(fold.alias(f"{target.kind}_fold"))
+        positive = _block(f"{target.label}_before", counts.positives, k)
+        negative = _block(f"n_rows_before - {target.label}_before", counts.negatives, k)
+        folds[f"{target.kind}_fold"] = F.expr(f"if({target.label} = 1, {positive}, {negative})")
     ranked = labeled.join(offsets, list(LOCATION)).withColumns(before)
-    return ranked.select(*labeled.columns, *folds)
+    return ranked.withColumns(folds).select(*map(quoted, labeled.columns), *folds)
 
 
-def _block(rank: Column, size: int, k: int) -> Column:
+def _block(rank: str, size: int, k: int) -> str:
     """Which of ``k`` near-equal blocks of ``size`` rows holds a rank; larger blocks come first."""
     small, n_large = divmod(size, k)
     starts = [block * small + min(block, n_large) for block in range(1, k)]
-    return sum(((rank >= start).cast("int") for start in starts), F.lit(0))
+    return " + ".join(["0", *(f"int({rank} >= {start})" for start in starts)])

@@ -8,6 +8,8 @@ from fieldcast.models.calibration import CalibratedEnsembles, calibrated_forest
 from fieldcast.models.classifiers import LogisticClassifier, TrainingSet, fit_and_score, fit_logreg
 from fieldcast.models.store import new_version
 from fieldcast.models.validation import grouped_cv, time_backtest
+from fieldcast.operators.features import add_agro_features, add_weather_features
+from fieldcast.operators.labels import add_labels
 from fieldcast.plans.training import (
     advise_out_of_sample,
     score_with_saved_models,
@@ -16,7 +18,17 @@ from fieldcast.plans.training import (
 from fieldcast.schema import ADVICE_COLUMNS, IRRIGATION, KEY, PLANTING, TARGETS
 from fieldcast.settings import ModelSettings
 from fieldcast.sources.stages import read_stage, write_stage
-from tests.builders import INF, LABELED, NAN, day, labeled_rows, pairwise_auc, read_csv_folder
+from tests.builders import (
+    INF,
+    LABELED,
+    NAN,
+    PANEL,
+    day,
+    labeled_rows,
+    pairwise_auc,
+    read_csv_folder,
+    weather,
+)
 from tests.sql_comparison import assert_same_rows
 
 SMALL = ModelSettings(trees=10)
@@ -42,6 +54,12 @@ def test_each_label_is_scored_by_its_own_model(labeled, families):
         assert pairwise_auc(rows[target.label], rows[target.prob]) > 0.99
 
 
+def test_extra_features_may_have_any_name(labeled):
+    renamed = labeled.withColumnsRenamed({"a": "soil.pH", "b": "rain `mm`"})
+    scored = fit_and_score(renamed, dict(zip(TARGETS, ("logreg", "rf"))), SMALL)
+    assert scored.na.drop().count() == labeled.count()
+
+
 def test_a_single_class_cannot_be_fitted(labeled):
     with pytest.raises(ValueError, match="irrigation_flag needs training rows of both classes"):
         TrainingSet.of(labeled.withColumn(IRRIGATION.label, F.lit(1)))
@@ -130,6 +148,16 @@ def test_saved_ensembles_refuse_input_that_lacks_a_feature(spark, labeled, ensem
     assert_same_rows(advice.select(advice.columns[:5]), ensembles.score(labeled))
 
 
+def test_a_clean_panel_gets_the_agronomic_features_its_models_need(spark, table, tmp_path):
+    models, source, output = (str(tmp_path / name) for name in ("models", "days.parquet", "advice"))
+    panel = write_stage(table(weather(range(365)), PANEL), source)
+    training = add_labels(add_agro_features(add_weather_features(panel)))
+    fitted = calibrated_forest(training, SMALL, k=2)
+    fitted.save(spark, models)
+    advice = score_with_saved_models(spark, source, models, output).table
+    assert_same_rows(advice.select(advice.columns[:5]), fitted.score(training))
+
+
 def test_calibration_needs_five_complete_rows_per_class(labeled):
     rare = (F.col("date") <= day(2)) & (F.col("latitude") < 3)
     with pytest.raises(ValueError, match="planting_window needs at least 5"):

@@ -117,6 +117,25 @@ def test_repeats_are_dropped_across_restarts(table, deliver):
     assert_same_rows(deliver(CleanRows, {"daily_weather": rows}), expected)
 
 
+def test_a_job_that_keeps_running_picks_up_new_files(spark, table, tmp_path):
+    def arrive(*dates):
+        rows = table([(date, *[1.0] * 6) for date in dates], SCHEMAS["daily_weather"])
+        rows.coalesce(1).write.mode("append").parquet(str(tmp_path / "daily_weather.parquet"))
+
+    arrive("20200101")
+    job = CleanRows(spark, str(tmp_path / "job"))
+    query = job.start(stream_table(spark, str(tmp_path), "daily_weather"), every="50 milliseconds")
+    try:
+        query.processAllAvailable()
+        arrive("2020-01-01", "2020-01-02")
+        # The first wait can end on a listing that began just before the file arrived.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(job.result().select("date"), [(day(0),), (day(1),)])
+
+
 def test_late_days_correct_the_labels_after_them(table, deliver):
     days = weather(range(60, 500)) + weather(range(0, 200, 3), 5.0) + weather([9], 6.0)
     expected = add_labels(table(days, PANEL)).select(*KEY, *LABEL_COLUMNS)
