@@ -79,6 +79,7 @@ def _argument(parameter: inspect.Parameter, options: dict[str, Any]) -> Any:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name."""
     options = vars(build_parser().parse_args(argv))
     job = options["job"]
     arguments = [_argument(parameter, options) for parameter in _parameters(job)]

@@ -107,10 +107,12 @@ def _after_imputation(n: int, mean: float, sd: float, span: Span, median: float)
 
 
 def imputed_sql(name: str, stats: FeatureStats) -> str:
+    """A feature with its median in place of null, NaN and infinite values."""
     return f"coalesce({finite(name)}, {double(stats.median)})"
 
 
 def standardized_sql(name: str, stats: FeatureStats) -> str:
+    """An imputed feature, centred and scaled."""
     return f"({imputed_sql(name, stats)} - {double(stats.center)}) / {double(stats.scale)}"
 
 
