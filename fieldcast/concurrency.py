@@ -12,10 +12,10 @@ MAX_CONCURRENT_JOBS = 8
 
 
 def map_concurrently[T, R](
-    spark: SparkSession, job: Callable[[T], R], items: Iterable[T]
+    spark: SparkSession, job: Callable[[T], R], items: Iterable[T], limit: int = MAX_CONCURRENT_JOBS
 ) -> list[R]:
     """``job`` of each item, in order. The jobs keep the caller's job group, tags and pool."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(min(limit, MAX_CONCURRENT_JOBS)) as pool:
         # Each job needs a wrapper of its own, or all would share one set of local properties.
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]

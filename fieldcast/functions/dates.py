@@ -52,6 +52,7 @@ def date_form(text: Column, parsed: Column) -> Column:
 
 
 def days_in_year(year: Column) -> Column:
+    """365, or 366 in a leap year."""
     return F.dayofyear(F.make_date(year, F.lit(12), F.lit(31)))
 
 

@@ -23,6 +23,7 @@ def double(number: float) -> str:
 
 
 def double_array(numbers: Iterable[float]) -> Column:
+    """A constant array of exactly these doubles."""
     return F.expr(f"array({', '.join(map(double, numbers))})")
 
 

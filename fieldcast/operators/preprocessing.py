@@ -139,6 +139,7 @@ def standardize(train: DataFrame, table: DataFrame, features: Sequence[str]) ->
 def count_classes(
     labeled: DataFrame, targets: Sequence[Target] = TARGETS
 ) -> Mapping[Target, ClassCounts]:
+    """The rows in each class of each target's label, from one scan."""
     n_rows, *positives = labeled.agg(F.count("*"), *(total(t.label) for t in targets)).first()
     return {t: ClassCounts(n_rows - n, n) for t, n in zip(targets, positives, strict=True)}
 

@@ -15,16 +15,19 @@ def each(template: str, names: Iterable[str], separator: str = ", ") -> str:
 
 
 def number(column: str) -> str:
+    """A column with null for NaN."""
     return f"if(isnan({column}), NULL, {column})"
 
 
 def compact_date(text: str) -> str:
+    """YYYYMMDD as a date, or null."""
     return f"""CASE WHEN regexp_full_match({text}, '[0-9]{{8}}')
         AND left({text}, 4) BETWEEN '1678' AND '2261'
         THEN try_strptime({text}, '%Y%m%d')::DATE END"""
 
 
 def mixed_date(text: str) -> str:
+    """Padded ISO or compact text as a date, or null."""
     bare = f"regexp_replace({text}, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
     return f"""CASE WHEN regexp_full_match({bare}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
         AND left({bare}, 4) BETWEEN '1678' AND '2261'
@@ -32,6 +35,7 @@ def mixed_date(text: str) -> str:
 
 
 def last_rows(n: int) -> str:
+    """The window over a location's last ``n`` rows."""
     return f"OVER (PARTITION BY latitude, longitude ORDER BY date ROWS {n - 1} PRECEDING)"
 
 
@@ -47,6 +51,7 @@ WHERE date IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL AND NO
 
 
 def daily_means(variables: Iterable[str] = VARIABLES, where: str = "true", extra: str = "") -> str:
+    """Each variable's mean per location and day, and any ``extra`` aggregates."""
     means = ", ".join(f"avg(value) FILTER (variable = '{v}') AS {v.lower()}" for v in variables)
     return f"""
     SELECT date, latitude, longitude, {means} {extra} FROM ({USABLE_READINGS})
@@ -55,4 +60,5 @@ def daily_means(variables: Iterable[str] = VARIABLES, where: str = "true", extra
 
 
 def complete_days(where: str = "true") -> str:
+    """The daily means of the days that have all four measures."""
     return f"SELECT * FROM ({daily_means(where=where)}) WHERE COLUMNS(*) IS NOT NULL"

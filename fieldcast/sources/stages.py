@@ -26,6 +26,7 @@ MAX_ROWS_PER_FILE = 2_000_000
 
 
 def is_parquet(path: str) -> bool:
+    """Whether a stage path names Parquet rather than CSV."""
     return path.rstrip("/").endswith(".parquet")
 
 

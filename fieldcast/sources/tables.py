@@ -42,10 +42,12 @@ _BATCH_BYTES_PER_CORE = 128 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies, as one file or as a folder of files."""
     return posixpath.join(data_dir, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table, under its declared schema if it has one."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(table_path(data_dir, name))
 
