@@ -40,6 +40,18 @@ def test_a_stopped_run_resumes_without_its_half_written_stage(spark, table, tmp_
         assert summary[target.kind, 3.0][-3:] == (None, None, None)
 
 
+def test_changed_settings_redo_their_stage_and_no_earlier_one(spark, tmp_path):
+    land_weather(tmp_path / "landing", weather(range(10)))
+    out, parts = tmp_path / "out", []
+    for agro in (False, True):
+        # Ten winter days have no planting window, so each run ends at the training stage.
+        with pytest.raises(ValueError, match="both classes"):
+            end_to_end.files_to_advice(spark, str(tmp_path / "landing"), str(out), agro=agro)
+        assert ("et0_mm" in read_stage(spark, str(out / "labeled.parquet")).columns) == agro
+        parts.append(set((out / "clean.parquet").iterdir()))
+    assert parts[0] == parts[1]
+
+
 def test_a_stage_with_a_repeated_day_is_refused(table):
     with pytest.raises(ValueError, match=r"clean has 2 rows for 2020-01-02 at \(1.0, 2.0\)"):
         end_to_end.require_one_row_per_day(table(weather([0, 1, 1]), PANEL), "clean")
