@@ -61,6 +61,12 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edges)
 
 
+def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Whether each of ``size`` places lies in any of the half-open intervals."""
+    changes = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
+    return changes.cumsum()[:-1] > 0
+
+
 def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default) -> np.ndarray:
     """The value of each wanted key in a table with sorted keys."""
     if not len(keys):

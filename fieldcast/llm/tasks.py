@@ -18,7 +18,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fieldcast.llm.arrays import offsets_of, run_offsets
-from fieldcast.sources.scratch import scratch_folder
+from fieldcast.session import defaults
+from fieldcast.sources.scratch import materialize, scratch_folder
 from fieldcast.sources.storage import Folder
 
 # Working arrays take a few dozen times the size of their texts.
@@ -26,9 +27,20 @@ CHUNK_BYTES = 1 << 20
 
 Fields = tuple[np.ndarray | pa.Array | list, ...]
 
+_STORE_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 _supplied_contexts = weakref.WeakSet()
 
 
+def store(table: DataFrame, name: str) -> DataFrame:
+    """Write a step to shared storage, splitting hot join keys, and free its shuffle files."""
+    with defaults(table.sparkSession, _STORE_SETTINGS):
+        return materialize(table, name)
+
+
 def ship_library(spark: SparkSession) -> None:
     """Send this package to the executors, so that it needn't be installed there."""
     context = spark.sparkContext
@@ -61,7 +73,7 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
 def map_batches(
     table: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[Fields]], schema: str
 ) -> DataFrame:
-    """Run ``work`` over each partition. It yields tuples with one array for each result column."""
+    """Run ``work`` over each partition. Columns go in, and come out as tuples, by position."""
     ship_library(table.sparkSession)
     struct = StructType.fromDDL(schema)
     layout = to_arrow_schema(struct)
@@ -70,7 +82,7 @@ def map_batches(
         for fields in work(batches):
             yield pa.record_batch(list(fields), schema=layout)
 
-    return table.mapInArrow(run, struct)
+    return table.toDF(*(f"_{place}" for place in range(len(table.columns)))).mapInArrow(run, struct)
 
 
 def map_chunks(table: DataFrame, work: Callable[..., Fields], schema: str) -> DataFrame:

@@ -72,13 +72,10 @@ class Words:
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
         return hashes[self.ids]
 
-    def expand(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Put the integer list of its vocabulary entry in place of each word.
-
-        Returns all the integers, and each word's offset among them.
-        """
-        taken = parts.take(self.ids)
-        return taken.values.to_numpy(), taken.offsets.to_numpy().astype(np.int64)
+    def ids_in(self, vocabulary: pa.Array) -> np.ndarray:
+        """Each word's place in another vocabulary, or that one's length if it isn't there."""
+        places = pc.index_in(self.vocabulary, vocabulary).fill_null(len(vocabulary))
+        return places.to_numpy()[self.ids]
 
 
 def split_words(texts: pa.Array) -> Words:
