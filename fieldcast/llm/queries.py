@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldcast.llm.decontamination import find_leaks
 from fieldcast.llm.language_id import identify_language, train_language_model
+from fieldcast.llm.licenses import scan_licenses
+from fieldcast.llm.mixing import plan_mix
+from fieldcast.llm.quality import apply_quality_rules
+from fieldcast.llm.repeated_passages import remove_repeated_passages
+from fieldcast.llm.simhash import near_duplicate_groups
+from fieldcast.llm.token_files import read_token_files, write_token_files
+from fieldcast.llm.toxicity import score_toxicity, train_toxicity_model
 from fieldcast.llm.url_filter import UrlRule, filter_urls
+from fieldcast.sources.scratch import scratch_path
 from fieldcast.sources.tables import read_table
 
 URL_RULES = (
@@ -16,6 +27,11 @@ URL_RULES = (
     UrlRule("com", "/fr/", allow=True),
     UrlRule("com", "/de/", allow=False),
 )
+# Sources take these weights in turn, in the order of their names.
+SOURCE_WEIGHTS = (5, 2, 1)
+# A file in the folder that the environment variable TOKENIZER_DIR names.
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_ID = 2
 
 
 def held_out() -> Column:
@@ -23,6 +39,19 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
 
 
+def source_weight() -> Column:
+    """The weight of each source in the standard mix."""
+    return F.lit(list(SOURCE_WEIGHTS))[F.col("rank") % len(SOURCE_WEIGHTS)]
+
+
+def write_and_verify_tokens(docs: DataFrame) -> DataFrame:
+    """Write token files to scratch space, and describe each document as read back from them."""
+    spark = docs.sparkSession
+    path = scratch_path(spark, "tokens")
+    write_token_files(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), END_ID)
+    return read_token_files(spark, path, with_ids=False)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to allow or block each page, by rule or else by the look of its URL."""
     judged = filter_urls(read_table(spark, data_dir, "pages"), URL_RULES)
@@ -36,3 +65,64 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     judged = identify_language(docs, train_language_model(docs.filter(~held_out())))
     return judged.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, and where."""
+    scanned = scan_licenses(read_table(spark, data_dir, "documents"))
+    return scanned.select("doc_id", "license", "dice", "licenses")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that the corpus had before."""
+    cut = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    has_repeats = (F.col("repeated_words") > 0).alias("has_repeats")
+    return cut.select(
+        "doc_id", has_repeats, "n_words", "repeated_words", "removed_words", "removed_spans", "text"
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a machine that has not seen the held-out labels."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").filter(~held_out()).select("doc_id", "toxic")
+    scored = score_toxicity(docs, train_toxicity_model(docs.join(labels, "doc_id")))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's measures, the boilerplate it shares within its source, and if it is kept."""
+    judged = apply_quality_rules(read_table(spark, data_dir, "documents"), host="source")
+    measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select(
+        "doc_id", *measures, "base_failed", "kept", "removed_lines", "removed_chars", "depleted"
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, the clearest one, and the evidence for all."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    clearest = F.get("leaks", 0)
+    return find_leaks(docs, benchmark).select(
+        "doc_id",
+        clearest.isNotNull().alias("contaminated"),
+        clearest.item_id.alias("item_id"),
+        F.coalesce(clearest.overlap, F.lit(0.0)).alias("overlap"),
+        "leaks",
+    )
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place, length and checksum in the binary token files of the corpus."""
+    return write_and_verify_tokens(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash in hexadecimal, and the smallest id in its group of near copies."""
+    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix of 150% of the corpus takes from each document, at most twice its own."""
+    return plan_mix(read_table(spark, data_dir, "documents"), source_weight())
