@@ -38,39 +38,46 @@ def sample_texts(examples: DataFrame, max_rows: int, seed: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class Calibration:
-    """A logistic curve from raw scores to probabilities (Platt scaling)."""
+    """A logistic curve from raw scores to probabilities (Platt scaling).
 
-    slope: float
-    intercept: float
+    By default, the first score is taken for log-odds as it is.
+    """
 
-    def probability(self, score: Column) -> Column:
-        return 1 / (1 + F.exp(-(self.slope * score + self.intercept)))
+    slopes: tuple[float, ...] = (1.0,)
+    intercept: float = 0.0
 
+    @classmethod
+    def fit(cls, scores: np.ndarray, truth: np.ndarray, mass: np.ndarray) -> Calibration:
+        """The likeliest curve for weighted rows of scores, if both classes are among them."""
+        positives, negatives = mass @ truth, mass @ (1 - truth)
+        if not positives or not negatives:
+            return cls()
 
-def calibrate(rows: DataFrame, score: Column, positive: Column, weight: Column) -> Calibration:
-    """Fit the curve to all rows, from a histogram of their scores.
+        # Targets just inside 0 and 1 keep the slopes finite when the classes don't overlap.
+        target = np.where(truth, (positives + 1) / (positives + 2), 1 / (negatives + 2))
+        design = np.column_stack([scores, np.ones(len(truth))])
+        ridge = 1e-6 * np.eye(design.shape[1])
 
-    Unless there are both classes, and higher scores are the likelier to be positive, scores are
-    taken for log-odds as they are.
-    """
+        def loss(curve: np.ndarray) -> float:
+            return mass @ (np.logaddexp(0, design @ curve) - target * (design @ curve))
+
+        curve = np.zeros(design.shape[1])
+        for _ in range(50):
+            predicted = 0.5 + 0.5 * np.tanh(design @ curve / 2)
+            curvature = design.T * (mass * predicted * (1 - predicted)) @ design + ridge
+            step = np.linalg.solve(curvature, design.T @ (mass * (predicted - target)))
+            curve = min((curve - step / 4**shrink for shrink in range(6)), key=loss)
+        return cls(tuple(curve[:-1].tolist()), float(curve[-1]))
+
+    def probability(self, *scores: Column) -> Column:
+        log_odds = sum(slope * score for slope, score in zip(self.slopes, scores)) + self.intercept
+        return 1 / (1 + F.exp(-log_odds))
+
+
+def calibrate(rows: DataFrame, score: Column, positive: Column) -> Calibration:
+    """Fit a rising curve to all rows, from a histogram of their scores; else the default one."""
     bounded = F.greatest(F.least(score, F.lit(_LARGEST_SCORE)), F.lit(-_LARGEST_SCORE))
-    bins = rows.groupBy(F.round(bounded / _BIN_WIDTH), positive.cast("int")).agg(F.sum(weight))
+    bins = rows.groupBy(F.round(bounded / _BIN_WIDTH), positive.cast("int")).count()
     steps, truth, mass = np.array(sorted(bins.collect()), float).reshape(-1, 3).T
-    positives, negatives = mass @ truth, mass @ (1 - truth)
-    if not positives or not negatives:
-        return Calibration(1.0, 0.0)
-
-    # Targets just inside 0 and 1 keep the slope finite when the classes don't overlap.
-    target = np.where(truth, (positives + 1) / (positives + 2), 1 / (negatives + 2))
-    design = np.column_stack([steps * _BIN_WIDTH, np.ones_like(steps)])
-
-    def loss(curve: np.ndarray) -> float:
-        return mass @ (np.logaddexp(0, design @ curve) - target * (design @ curve))
-
-    curve = np.zeros(2)
-    for _ in range(50):
-        predicted = 0.5 + 0.5 * np.tanh(design @ curve / 2)
-        curvature = design.T * (mass * predicted * (1 - predicted)) @ design + 1e-9 * np.eye(2)
-        step = np.linalg.solve(curvature, design.T @ (mass * (predicted - target)))
-        curve = min((curve - step / 4**shrink for shrink in range(6)), key=loss)
-    return Calibration(*curve.tolist()) if curve[0] > 0 else Calibration(1.0, 0.0)
+    curve = Calibration.fit(steps * _BIN_WIDTH, truth, mass)
+    return curve if curve.slopes[0] > 0 else Calibration()

@@ -1,12 +1,14 @@
 """Scoring texts for insults, including those disguised by gaps and inserted characters.
 
-One insult makes a sentence or a document toxic, however long the rest is. So a text's margin is that
-of its worst word, and a toxic training sentence is represented by the word that explains its label.
+A few insults make a sentence or a document toxic, however long the rest is. So a text is judged by its
+worst words, and a toxic training sentence is represented by the word that explains its label.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import random
+import string
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -33,10 +35,14 @@ from fieldcast.llm.words import Words, from_bytes, split_words, value_bytes
 # Up to a stop or the end of the line; a longer sentence comes in pieces of 400 characters.
 _SENTENCE = r"(?m)\S.{0,399}?(?:(?<=[.!?])(?=\s)|$)|\S.{0,399}"
 _LONGEST_WORD = 40
-_CUE_BYTES = 5
+_CUE_BYTES = (5, 7)
 _MAX_CUES = 20_000
-# From this log-odds ratio on, a cue marks a sentence even if the text has a stronger one.
-_STRONG_CUE = 2.5
+# A cue marks a sentence from these shares of the text's strongest cue and of the strongest of all.
+_SHARE_OF_OWN, _SHARE_OF_ALL = 0.7, 0.3
+# How a text's three worst words count, so that one doubtful word weighs less than several.
+_POOLING = (0.5, 0.3, 0.2)
+# An insult is also learned in so many spellings with a letter inserted, at this share of its weight.
+_DISGUISES, _DISGUISED_SHARE = 6, 0.1
 _CLEAN_MARGIN = -1.0
 
 
@@ -48,14 +54,14 @@ class ToxicityTraining:
     # Sentences that are collected of each kind: toxic, clean, and clean but scored high.
     max_sentences: int = 3000
     landmarks: int = 512
-    cost: float = 2.0
+    cost: float = 0.5
     kernel: SubsequenceKernel = SubsequenceKernel()
     seed: int = 42
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A machine that rates words, and the curve from a text's worst word to a probability."""
+    """A machine that rates words, and the curve from a text's worst words to a probability."""
 
     machine: KernelMachine
     calibration: Calibration
@@ -76,18 +82,23 @@ def undisguised_words(texts: pa.Array) -> Words:
 def label_sentences(examples: DataFrame) -> DataFrame:
     """Turn distinct rows of ``text`` and boolean ``label`` into labelled sentences.
 
-    All sentences of a clean text are clean. In a toxic text, a sentence is toxic if it has the
-    text's strongest cue or any strong one, and the word with the cue is its ``witness``. Cues are
-    the word fragments that are most out of proportion in toxic texts. A toxic text's other sentences
-    are left out as unknown. A row that is a single sentence thus keeps its label.
+    All sentences of a clean text are clean. In a toxic text, a sentence is toxic if it has one of
+    the text's strongest cues, and the word with the cue is its ``witness``. Cues are the word
+    fragments that are most out of proportion in toxic texts. A toxic text's other sentences are left
+    out as unknown.
     """
-    rated = _with_worst_word(_sentences(examples), partial(_cue_strengths, *_cues(examples)))
-    strongest = F.max("margin").over(Window.partitionBy("example"))
-    toxic = rated.filter("label").withColumn("needed", F.least(strongest, F.lit(_STRONG_CUE)))
-    toxic = toxic.filter((F.col("margin") >= F.col("needed")) & (F.col("margin") > 0))
-    clean = _sentences(examples.filter(~F.col("label"))).withColumn("word", F.lit(None))
-    labelled = toxic.drop("needed", "margin").unionByName(clean)
-    return labelled.select("text", "label", F.col("word").alias("witness"))
+    cues, strengths = _cues(examples)
+    rate = partial(_cue_strengths, cues, strengths)
+    own = F.max("margin").over(Window.partitionBy("example"))
+    needed = F.greatest(_SHARE_OF_OWN * own, F.lit(_SHARE_OF_ALL * strengths.max(initial=0)))
+    toxic = (
+        _with_worst_words(_sentences(examples.filter("label")), rate, pooling=(1,))
+        .withColumn("marked", F.col("margin") > needed)
+        .filter("marked")
+        .select("text", "label", F.col("word").alias("witness"))
+    )
+    clean = _sentences(examples.filter(~F.col("label")))
+    return toxic.union(clean.select("text", "label", F.lit(None)))
 
 
 def train_toxicity_model(
@@ -113,27 +124,28 @@ def train_toxicity_model(
     harmless = undisguised_words(some(clean)["text"].combine_chunks()).vocabulary
     if not len(witnesses) or not len(harmless):
         untrained = KernelMachine(settings.kernel, harmless[:0], np.zeros(0), _CLEAN_MARGIN)
-        return ToxicityModel(untrained, Calibration(1.0, 0.0))
+        return ToxicityModel(untrained, Calibration())
 
     machine = _fit(witnesses, harmless, settings)
-    rated = _with_worst_word(clean, machine.margins).dropna(subset="word")
+    rated = _with_worst_words(clean, machine.margins, pooling=(1,)).dropna(subset="word")
     hard = some(rated.select("margin", F.col("word").alias("text")).distinct(), F.desc("margin"))
     both = [hard["text"].combine_chunks().cast(harmless.type), harmless]
     machine = _fit(witnesses, pc.unique(pa.concat_arrays(both)), settings)
 
-    rated = _with_worst_word(sample, machine.margins)
-    return ToxicityModel(machine, calibrate(rated, *map(F.col, ("margin", "label", "weight"))))
+    rated = _with_worst_words(sample, machine.margins).orderBy("draw", "label")
+    rows = np.array(rated.select("label", "weight", *_evidence()).take(settings.max_examples))
+    return ToxicityModel(machine, Calibration.fit(rows[:, 2:], rows[:, 0], rows[:, 1]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add the worst ``word`` of ``text``, its ``margin``, the ``score`` and the ``predicted`` label.
+    """Add the ``score``, the probability that ``text`` is toxic, and ``predicted``: 1 from 0.5.
 
-    The score is the probability that the text is toxic, and 1 is predicted from 0.5. Of equally bad
-    words the first is named. A text without words, or null, has no word and the margin of clearly
-    clean text. Rows are scored one by one and nothing is shuffled.
+    Also adds the evidence: the worst ``word``, the first of equally bad ones, and the pooled
+    ``margin`` of the worst three. A text without words, or null, has no word and the margin of clean
+    words. Rows are scored one by one and nothing is shuffled.
     """
-    rated = _with_worst_word(docs, model.machine.margins)
-    score = model.calibration.probability(F.col("margin"))
+    rated = _with_worst_words(docs, model.machine.margins)
+    score = model.calibration.probability(*_evidence())
     return rated.withColumns({"score": score, "predicted": (score >= 0.5).cast("int")})
 
 
@@ -143,24 +155,41 @@ def _sentences(examples: DataFrame) -> DataFrame:
     return numbered.select("example", "label", sentence.alias("text"))
 
 
-def _with_worst_word(docs: DataFrame, rate: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+def _with_worst_words(
+    docs: DataFrame, rate: Callable[[pa.Array], np.ndarray], pooling: Sequence[float] = _POOLING
+) -> DataFrame:
     def worst_words(texts: pa.Array) -> Fields:
         words = undisguised_words(texts)
-        margins = rate(words.vocabulary)[words.ids]
-        worst = reduce_lists(np.maximum, margins, words.offsets, _CLEAN_MARGIN)
-        places = np.flatnonzero(margins == np.repeat(worst, np.diff(words.offsets)))
-        firsts = np.append(words.ids[places], 0)[np.searchsorted(places, words.offsets[:-1])]
-        return words.vocabulary.take(pa.array(firsts, mask=np.diff(words.offsets) == 0)), worst
+        margins, worded = rate(words.vocabulary)[words.ids], np.diff(words.offsets) > 0
+        ids, pooled = np.zeros((len(pooling), len(texts)), np.int64), np.zeros(len(texts))
+        for rank, weight in enumerate(pooling):
+            highest = reduce_lists(np.maximum, margins, words.offsets, _CLEAN_MARGIN)
+            places = np.flatnonzero(margins == np.repeat(highest, np.diff(words.offsets)))
+            firsts = places[np.searchsorted(places, words.offsets[:-1][worded])]
+            ids[rank, worded], margins[firsts] = words.ids[firsts], -np.inf
+            pooled += weight * highest.clip(min=_CLEAN_MARGIN)
+        return words.vocabulary.take(pa.array(ids[0], mask=~worded)), pooled
 
     return with_computed(docs, worst_words, "word string, margin double", whole_text())
 
 
+def _evidence() -> list[Column]:
+    """What the curve weighs. A long text has the more chances of a suspicious word by accident."""
+    return [F.col("margin"), F.log(F.greatest(F.octet_length(whole_text()) / 1000, F.lit(1)))]
+
+
 def _fragments(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each run of bytes in the words, their ends included, as an integer; and the words' offsets."""
+    """The runs of bytes in the words, their ends included, as integers; and the words' offsets."""
     data, bounds = value_bytes(words)
     data = np.insert(data, np.repeat(bounds, 2)[1:-1], ord(" ")).astype(np.int64)
-    starts, offsets = window_starts(bounds + 2 * np.arange(len(bounds)), _CUE_BYTES)
-    return sum(data[starts + step] << 8 * step for step in range(_CUE_BYTES)), offsets
+    fragments, word_of = [], []
+    for size in _CUE_BYTES:
+        starts, offsets = window_starts(bounds + 2 * np.arange(len(bounds)), size)
+        fragments.append(sum(data[starts + step] << 8 * step for step in range(size)))
+        word_of.append(owners(offsets))
+    word_of = np.concatenate(word_of)
+    by_word = np.concatenate(fragments)[np.argsort(word_of, stable=True)]
+    return by_word, offsets_of(np.bincount(word_of, minlength=len(words)))
 
 
 def _count_fragments(texts: pa.Array, labels: pa.Array) -> Fields:
@@ -180,8 +209,9 @@ def _cues(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     toxic, total = examples.agg(F.count_if("label"), F.count("*")).first()
     share = (toxic + 0.5) / (total + 1)
     schema = "fragment bigint, toxic bigint, clean bigint"
-    # Three imagined texts of the usual mix keep a fragment that is merely rare from standing out.
-    strength = F.log((F.sum("toxic") / share + 3) / (F.sum("clean") / (1 - share) + 3))
+    # Imagined texts of the usual mix keep a fragment that is merely rare from standing out.
+    prior = 1 + total**0.5 / 3
+    strength = F.log((F.sum("toxic") / share + prior) / (F.sum("clean") / (1 - share) + prior))
     cues = (
         map_chunks(examples.select("text", "label"), _count_fragments, schema)
         .groupBy("fragment")
@@ -204,7 +234,16 @@ def _fit(witnesses: pa.Array, harmless: pa.Array, settings: ToxicityTraining) ->
     insults, votes = pc.value_counts(witnesses.cast(harmless.type)).flatten()
     frequent = insults.take(np.argsort(-votes.to_numpy(), stable=True)[: settings.landmarks // 2])
     landmarks = pa.concat_arrays([frequent, harmless])[: settings.landmarks]
-    signs = np.repeat([1.0, -1.0], [len(insults), len(harmless)])
-    costs = settings.cost * np.concatenate([votes, np.ones(len(harmless))])
-    words = pa.concat_arrays([insults, harmless])
-    return fit_kernel_machine(settings.kernel, words, signs, costs, pa.concat_arrays([landmarks]))
+
+    chance = random.Random(settings.seed)
+    disguised = [
+        word[:place] + chance.choice(string.ascii_lowercase) + word[place:]
+        for word in insults.to_pylist()
+        for place in chance.choices(range(len(word) + 1), k=_DISGUISES)
+    ]
+    words = pa.concat_arrays([insults, pa.array(disguised, harmless.type), harmless])
+    signs = np.where(np.arange(len(words)) < len(words) - len(harmless), 1.0, -1.0)
+    balanced = votes.to_numpy() * len(harmless) / len(witnesses)
+    for_disguises = np.repeat(balanced * _DISGUISED_SHARE / _DISGUISES, _DISGUISES)
+    costs = settings.cost * np.concatenate([balanced, for_disguises, np.ones(len(harmless))])
+    return fit_kernel_machine(settings.kernel, words, signs, costs, landmarks)

@@ -67,7 +67,7 @@ class UrlModel:
 
     accepted: MarkovModel
     rejected: MarkovModel
-    calibration: Calibration = Calibration(1.0, 0.0)
+    calibration: Calibration = Calibration()
 
     def log_ratios(self, urls: pa.Array) -> Fields:
         """Each URL's log-likelihood as a rejected one less that as an accepted one, per byte."""
@@ -126,7 +126,7 @@ def train_url_model(
         for side in (False, True)
     )
     scored = score_urls(known.filter(calibrates), UrlModel(accepted, rejected))
-    curve = calibrate(scored, F.col("log_ratio"), F.col("rejected"), F.lit(1))
+    curve = calibrate(scored, F.col("log_ratio"), F.col("rejected"))
     return UrlModel(accepted, rejected, curve)
 
 
