@@ -34,9 +34,9 @@ class LeakSearch:
     """
 
     passage_words: int = 32
-    rank: int = 128
+    rank: int = 256
     fit_documents: int = 2000
-    min_cosine: float = 0.5
+    min_cosine: float = 0.45
     min_weight: float = 0.45
     min_overlap: float = 0.7
     min_overlap_with_answer: float = 0.5
