@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldcast.functions.sql_text import quoted
 from fieldcast.llm.tasks import spare_name
 
 KEY_TYPE = "struct<unnamed: boolean, id: bigint, digest: bigint>"
@@ -36,7 +37,7 @@ def with_findings(
     joint, found = spare_name(docs, "key"), spare_name(docs, "found")
     keyed = docs.withColumn(joint, key)
     if once:
-        others = F.to_json(F.struct(F.lit(0), *docs.drop("text")))
+        others = F.to_json(F.struct(*map(quoted, docs.drop("text").columns)))
         place = F.row_number().over(Window.partitionBy(joint).orderBy(others))
         keyed = keyed.withColumn(found, place).filter(F.col(found) == 1).drop(found)
     packed = findings.select(
