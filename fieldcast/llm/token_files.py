@@ -10,6 +10,7 @@ import posixpath
 import zlib
 from collections.abc import Iterator
 from functools import partial
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -21,12 +22,16 @@ from pyspark.sql import functions as F
 from fieldcast.llm.arrays import run_offsets
 from fieldcast.llm.documents import document_key, key_id
 from fieldcast.llm.tasks import Fields, chunks, map_batches, store, whole_text, with_computed
-from fieldcast.llm.token_shard import HEADER, TokenShard, pack_shard
+from fieldcast.llm.token_shard import HEADER, ShardBuilder, TokenShard
 from fieldcast.llm.tokenizing import shared_encoder
 from fieldcast.llm.words import value_bytes
 from fieldcast.operators.ordering import with_totals_before
+from fieldcast.session import defaults
 
 _TOKENS_PER_BATCH = 1 << 20
+# Enough text for most words to recur, and little beside the tokenizer and the shard in a worker.
+_TEXT_BYTES_AT_ONCE = 4 << 20
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_TEXT_BYTES_AT_ONCE)}
 
 
 def write_token_files(
@@ -54,7 +59,8 @@ def write_token_files(
     # The text sink writes a row's bytes as they are, and a newline. With one row to a file, shards
     # get Spark's commit protocol on every file system, so a retried task leaves nothing behind.
     writer = shards.select(F.col("file").cast("string")).write.option("maxRecordsPerFile", 1)
-    writer.text(posixpath.join(path, "shards"), compression="none")
+    with defaults(docs.sparkSession, _SMALL_BATCHES):
+        writer.text(posixpath.join(path, "shards"), compression="none")
 
     files = _shard_files(docs.sparkSession, path)
     heads = with_computed(
@@ -98,27 +104,18 @@ def _encode_shards(
     percentile: float,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[Fields]:
-    encoder = shared_encoder(definition)
-
-    def filled_shards() -> Iterator[list[tuple]]:
-        held, count = [], 0
-        for batch in batches:
-            texts, doc_ids = batch.columns
-            for rows in chunks(texts):
-                tokens, offsets = encoder.encode(texts[rows])
-                tokens = np.insert(tokens, offsets[1:], end_id)
-                held.append((doc_ids[rows], np.diff(offsets) + 1, tokens))
-                count += len(tokens)
-                if count >= shard_tokens:
-                    yield held
-                    held, count = [], 0
-        if held:
-            yield held
-
-    for number, held in enumerate(filled_shards(), TaskContext.get().partitionId() << 32):
-        doc_ids, lengths, tokens = zip(*held)
-        columns = pa.concat_arrays(doc_ids), np.concatenate(lengths), np.concatenate(tokens)
-        yield ([pack_shard(number, *columns, percentile)],)
+    encoder, shard = shared_encoder(definition), ShardBuilder(percentile)
+    numbers = count(TaskContext.get().partitionId() << 32)
+    for batch in batches:
+        texts, doc_ids = batch.columns
+        for rows in chunks(texts, _TEXT_BYTES_AT_ONCE):
+            tokens, offsets = encoder.encode(texts[rows])
+            shard.add(doc_ids[rows], np.diff(offsets) + 1, np.insert(tokens, offsets[1:], end_id))
+            if shard.n_tokens >= shard_tokens:
+                yield ([shard.content(next(numbers))],)
+                shard = ShardBuilder(percentile)
+    if shard.n_tokens:
+        yield ([shard.content(next(numbers))],)
 
 
 def _read_headers(heads: pa.Array) -> Fields:

@@ -23,20 +23,33 @@ HEADER = np.dtype(
 _BLOCKS_AT_ONCE = 1024
 
 
-def pack_shard(
-    number: int, doc_ids: pa.Array, lengths: np.ndarray, tokens: np.ndarray, percentile: float
-) -> bytes:
-    """The content of a file with these documents. Files are in the order of their numbers."""
-    step = _BLOCKS_AT_ONCE * BLOCK_VALUES
-    blocks, sizes = zip(
-        *(pack_blocks(tokens[at : at + step], percentile) for at in range(0, len(tokens), step))
-    )
-    index = offsets_of(np.concatenate(sizes))
-    if index[-1] >= 1 << 31:
-        raise ValueError("a token file must stay under 2 GB; lower shard_tokens")
-    header = np.array([(MAGIC, number, len(tokens), len(doc_ids), doc_ids.null_count)], HEADER)
-    tables = (doc_ids.fill_null(0).to_numpy().astype("<i8"), offsets_of(lengths).astype("<i8"))
-    return b"".join([header, *tables, index.astype("<u4"), *blocks])
+class ShardBuilder:
+    """Takes documents in order, and holds their ids only in packed form."""
+
+    def __init__(self, percentile: float = 90) -> None:
+        self.n_tokens = 0
+        self._percentile = percentile
+        self._doc_ids, self._lengths, self._packed = [], [], []
+        self._unpacked = np.zeros(0, np.uint32)
+
+    def add(self, doc_ids: pa.Array, lengths: np.ndarray, tokens: np.ndarray) -> None:
+        self.n_tokens += len(tokens)
+        self._doc_ids += doc_ids.to_pylist()
+        self._lengths.append(lengths)
+        waiting, step = np.concatenate([self._unpacked, tokens]), _BLOCKS_AT_ONCE * BLOCK_VALUES
+        *groups, self._unpacked = np.split(waiting, range(step, len(waiting), step))
+        self._packed += [pack_blocks(group, self._percentile) for group in groups]
+
+    def content(self, number: int) -> bytes:
+        """The file's bytes. Files are in the order of their numbers."""
+        blocks, sizes = zip(*self._packed, pack_blocks(self._unpacked, self._percentile))
+        index, doc_ids = offsets_of(np.concatenate(sizes)), pa.array(self._doc_ids, pa.int64())
+        if index[-1] >= 1 << 31:
+            raise ValueError("a token file must stay under 2 GB; lower shard_tokens")
+        fields = MAGIC, number, self.n_tokens, len(doc_ids), doc_ids.null_count
+        header = np.array([fields], HEADER)
+        tables = (doc_ids.fill_null(0).to_numpy(), offsets_of(np.concatenate(self._lengths)))
+        return b"".join([header, *(t.astype("<i8") for t in tables), index.astype("<u4"), *blocks])
 
 
 class TokenShard:

@@ -4,38 +4,40 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from fieldcast.llm.words import split_words, value_bytes
+from fieldcast.llm.words import from_bytes, split_words, value_bytes
 
-# The ids of so many words are remembered in a Python worker, at about 150 bytes each.
+# The ids of so many words are remembered in a Python worker, at about 130 bytes each.
 MAX_REMEMBERED_WORDS = 690_000
 
-# Steps of a tokenizer's definition that never look across white space, and those that discard it.
-_WORD_NORMALIZERS = (
+# How a lower-casing word tokenizer is defined. No step looks across white space, which is dropped.
+_WORD_NORMALIZERS = [
     {"type": "NFC"},
-    {"type": "NFD"},
-    {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-)
+    {"type": "Lowercase"},
+]
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_WORD_SPLITTERS = (
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
+_WORD_SPLITTERS = [
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
-)
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+# Those steps neither change nor split such a word, so it can go straight to the model's merges.
+_PLAIN_WORD = re.compile("[a-zß-öø-ÿа-я]+")
 
 
 class TextEncoder:
     """Gives the ids that the tokenizer gives each whole text, without added special tokens.
 
-    Where the tokenizer cuts at white space and discards it, a text's ids are those of its words in
-    a row. Then a word is encoded once rather than at each occurrence, several times faster.
+    With a word tokenizer, a text's ids are those of its words in a row. Then a word is encoded once
+    rather than at each occurrence, which is several times faster.
     """
 
     def __init__(self, definition: str) -> None:
@@ -44,33 +46,21 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.word_by_word = _keeps_words_apart(json.loads(definition))
-        self._remembered: dict[str, bytes] = {}
+        self.word_by_word = _is_word_tokenizer(json.loads(definition))
+        self._word_ids = _WordIds(self._tokenizer) if self.word_by_word else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the texts' offsets among them."""
         if not self.word_by_word:
-            data, offsets = value_bytes(pa.array(self._packed(texts.to_pylist()), pa.large_binary()))
+            packed = [_packed_ids(self._tokenizer, text) for text in texts.to_pylist()]
+            data, offsets = value_bytes(pa.array(packed, pa.large_binary()))
             return data.view(np.uint32), offsets // 4
-        words = split_words(texts)
-        data, offsets = value_bytes(self._of_vocabulary(words.vocabulary).take(words.ids))
+        words = split_words(_with_fewer_spellings(texts))
+        spellings = words.vocabulary.to_numpy(zero_copy_only=False)
+        packed = list(map(self._word_ids.__getitem__, spellings))
+        data, offsets = value_bytes(pa.array(packed, pa.large_binary()).take(words.ids))
         return data.view(np.uint32), offsets[words.offsets] // 4
 
-    def _of_vocabulary(self, vocabulary: pa.Array) -> pa.Array:
-        spellings = vocabulary.to_numpy(zero_copy_only=False)
-        packed = np.fromiter(map(self._remembered.get, spellings), object, len(spellings))
-        new = np.flatnonzero(np.equal(packed, None))
-        packed[new] = np.fromiter(self._packed(spellings[new].tolist()), object, len(new))
-        # Frequent words come early, so a full memory loses little by taking no more.
-        admitted = new[: MAX_REMEMBERED_WORDS - len(self._remembered)]
-        entries = zip(spellings[admitted], packed[admitted])
-        self._remembered.update(entry for entry in entries if len(entry[0]) <= 32)
-        return pa.array(packed, pa.large_binary())
-
-    def _packed(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
-
 
 @lru_cache(maxsize=1)
 def shared_encoder(definition: str) -> TextEncoder:
@@ -78,15 +68,49 @@ def shared_encoder(definition: str) -> TextEncoder:
     return TextEncoder(definition)
 
 
-def _keeps_words_apart(definition: dict) -> bool:
-    def steps(stage: str, members: str) -> list[dict]:
-        return definition[stage].get(members, [definition[stage]]) if definition[stage] else []
+class _WordIds(dict[str, bytes]):
+    """Each word's packed ids. Frequent words come early, so it loses little once it is full."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__({"": b""})
+        self._tokenizer = tokenizer
+        self._split = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._merge = tokenizer.model.tokenize
+
+    def __missing__(self, word: str) -> bytes:
+        if _PLAIN_WORD.fullmatch(word):
+            piece = word if word.isascii() else self._split(word)[0][0]
+            ids = array("I", [token.id for token in self._merge(piece)]).tobytes()
+        else:
+            ids = _packed_ids(self._tokenizer, word)
+        if len(self) < MAX_REMEMBERED_WORDS and len(word) <= 32:
+            self[word] = ids
+        return ids
+
+
+def _with_fewer_spellings(texts: pa.Array) -> pa.Array:
+    """Turn ``Word,`` into ``word ,``, which a word tokenizer encodes the same."""
+    data, offsets = value_bytes(texts)
+    # A capital stays if an accent may follow, or if lower case could spell a special token.
+    capitals = np.flatnonzero((data[:-1] - np.uint8(ord("A")) < 26) & (data[1:] < 0x80))
+    has_tag = pc.match_substring_regex(texts, "<[A-Za-z|/]+>").to_numpy(zero_copy_only=False)
+    data = data.copy()
+    data[capitals[~has_tag[np.searchsorted(offsets, capitals, "right") - 1]]] |= 0x20
+
+    stops = 1 + np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    cuts = stops[data[stops - 1] - np.uint8(ord("a")) < 26]
+    return from_bytes(np.insert(data, cuts, ord(" ")), offsets + np.searchsorted(cuts, offsets))
+
+
+def _packed_ids(tokenizer: Tokenizer, text: str) -> bytes:
+    (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return array("I", encoding.ids).tobytes()
+
 
-    first, *later = steps("pre_tokenizer", "pretokenizers") or [None]
+def _is_word_tokenizer(definition: dict) -> bool:
     return (
-        first in _WORD_SPLITTERS
-        and all(step["type"] in ("ByteLevel", "Digits", "Punctuation") for step in later)
-        and all(step in _WORD_NORMALIZERS for step in steps("normalizer", "normalizers"))
-        and all(added["content"].split() == [added["content"]] for added in definition["added_tokens"])
+        (definition["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
+        and (definition["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_SPLITTERS
+        and all(re.fullmatch("<[a-z|/]+>", tag["content"]) for tag in definition["added_tokens"])
         and not definition["model"].get("dropout")
     )
