@@ -9,13 +9,13 @@ from fieldcast.llm.tasks import store
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For links between the longs ``a`` and ``b``, each ``node`` with a label for its ``component``.
+    """For links between the longs ``a`` and ``b``, each ``node`` and its ``component`` label.
 
     In each step every node takes the name of the first among itself and its neighbours, in a new
-    random order, and nodes of one name merge. The graph shrinks by a steady factor even if it is one
-    long chain, and a component leaves it once it is a single node. Steps only aggregate and join, so
-    no task gathers a node's neighbours. The label is one of the component's nodes. A node linked
-    only to itself is left out.
+    random order, and nodes of one name merge. The graph shrinks by a steady factor even if it is
+    one long chain, and a component leaves it once it is a single node. Steps only aggregate and
+    join, so no task gathers a node's neighbours. The label is one of the component's nodes. A node
+    linked only to itself is left out.
     """
     edges, renamings = _stored_edges(links), []
     while not edges.isEmpty():

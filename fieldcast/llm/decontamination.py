@@ -15,7 +15,7 @@ from fieldcast.llm.latent import LatentSpace, Passages, fit_latent_space
 from fieldcast.llm.tasks import Fields, spare_name, store, whole_text, with_computed
 from fieldcast.operators.ordering import with_totals_before
 
-LEAKS_TYPE = "array<struct<overlap: double, answer_found: boolean, cosine: double, item_id: bigint>>"
+LEAKS_TYPE = "array<struct<overlap double, answer_found boolean, cosine double, item_id bigint>>"
 
 # Bounds on the working arrays: cosines computed at once, and candidates checked at once.
 _COSINES_AT_ONCE = 1 << 20
@@ -102,7 +102,8 @@ class LeakFinder:
         """Whether the answer's words stand in a row, within an item's length of the passage."""
         answer, width = self.answers[item], self.settings.passage_words
         start, text = passages.starts[passage], passages.texts[passage]
-        end = min(start + 2 * width + self.item_words[item] + len(answer), passages.offsets[text + 1])
+        reach = 2 * width + self.item_words[item] + len(answer)
+        end = min(start + reach, passages.offsets[text + 1])
         words = passages.ids[max(start - width, passages.offsets[text]) : end]
         if len(words) < len(answer):
             return False
@@ -137,7 +138,8 @@ def find_leaks(
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text"), answers)
     size = F.octet_length("text") + F.octet_length("answer") + 8
     items = with_totals_before(items.distinct(), {"before": size}, items.columns)
-    items = store(items.withColumn("block", F.floor(F.col("before") / settings.block_bytes)), "items")
+    items = items.withColumn("block", F.floor(F.col("before") / settings.block_bytes))
+    items = store(items, "items")
     blocks = items.agg(F.max("block") + 1).first()[0] or 0
 
     marked = docs.withColumn(into, F.array().cast(LEAKS_TYPE))
@@ -164,4 +166,5 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, unchanged, in which :func:`find_leaks` finds nothing."""
     leaks = spare_name(docs, "leaks")
-    return find_leaks(docs, benchmark, answer, settings, leaks).filter(F.size(leaks) == 0).drop(leaks)
+    marked = find_leaks(docs, benchmark, answer, settings, into=leaks)
+    return marked.filter(F.size(leaks) == 0).drop(leaks)

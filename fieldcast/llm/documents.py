@@ -12,7 +12,7 @@ KEY_TYPE = "struct<unnamed: boolean, id: bigint, digest: bigint>"
 
 
 def document_key(*also: str) -> Column:
-    """A key that sorts by ``doc_id``, nulls last, and differs where the text or ``also`` differs."""
+    """A key that sorts by ``doc_id``, nulls last, and differs where the text or ``also`` does."""
     doc_id = F.col("doc_id").cast("bigint")
     return F.struct(
         doc_id.isNull().alias("unnamed"),

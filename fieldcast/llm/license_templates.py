@@ -87,8 +87,9 @@ the GNU {} General Public License as published by the Free Software Foundation,
 the License, or (at your option) any later version."""
 
 _UNLICENSE = """This is free and unencumbered software released into the public domain. Anyone is
-free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code
-form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means."""
+free to copy, modify, publish, use, compile, sell, or distribute this software, either in source
+code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any
+means."""
 
 COMMON_TEMPLATES = (
     LicenseTemplate("MIT", _MIT),

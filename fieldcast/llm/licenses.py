@@ -50,7 +50,9 @@ class LicenseMatcher:
         self.required = [set(words.tolist()) for words in required]
 
         _, _, template_of, bigrams = self._known_bigrams(wording)
-        self.bigrams_of = [Counter(bigrams[template_of == n].tolist()) for n in range(len(templates))]
+        self.bigrams_of = [
+            Counter(bigrams[template_of == template].tolist()) for template in range(len(templates))
+        ]
         self.sizes = np.bincount(template_of, minlength=len(templates))
         self.fewest = np.ceil(self.sizes * min_dice / (2 - min_dice) - 1e-9)
         self.most = np.floor(self.sizes * (2 - min_dice) / min_dice + 1e-9)
@@ -113,13 +115,13 @@ class LicenseMatcher:
 def scan_licenses(
     docs: DataFrame, templates: Sequence[LicenseTemplate] = COMMON_TEMPLATES, min_dice: float = 0.8
 ) -> DataFrame:
-    """Add ``licenses``, all passages of ``text`` that are like a template, and the greatest of them.
+    """Add ``licenses``, all passages of ``text`` that are like a template, greatest first.
 
     Each has its licence, its Dice coefficient, and its ``start`` and ``end`` among the normalised
     words: the runs of letters and digits in lower case, with "licence" spelled "license". Where
-    passages overlap, the one sharing the most bigrams wins, then the higher coefficient. ``license``
-    and ``dice`` repeat the first entry; without any, as for a null text, they are null and 0. Rows
-    are scanned one by one and nothing is shuffled.
+    passages overlap, the one sharing the most bigrams wins, then the higher coefficient.
+    ``license`` and ``dice`` repeat the first entry; without any, as for a null text, they are null
+    and 0. Rows are scanned one by one and nothing is shuffled.
     """
     scanned = with_computed(docs, LicenseMatcher(templates, min_dice).scan, _MATCHES, whole_text())
     best = F.get("licenses", 0)
@@ -128,7 +130,8 @@ def scan_licenses(
 
 def _normalised(texts: pa.Array) -> Words:
     terms = split_terms(texts)
-    return Words(pc.replace_substring(terms.vocabulary, "licenc", "licens"), terms.ids, terms.offsets)
+    spellings = pc.replace_substring(terms.vocabulary, "licenc", "licens")
+    return Words(spellings, terms.ids, terms.offsets)
 
 
 def _without_overlaps(matches: list[Match]) -> list[tuple]:

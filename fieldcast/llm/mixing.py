@@ -41,10 +41,11 @@ def plan_mix(docs: DataFrame, source_weight: Column, mix: Mix = Mix()) -> DataFr
     0 in code point order. Null is a source of its own, and ranks last. Sources share the budget by
     weight, and what one can't supply is shared out again; that gives its ``target``.
 
-    A source is taken whole as often as it fits. For the rest its documents draw the exponential keys
-    of Efraimidis and Spirakis, ``-ln(u) / quality``, and are taken in key order for as long as that
-    brings the sum nearer to the target. So a source misses it by half a document at most. Keys are
-    hashes, so reruns agree. Texts without words are never taken, and each of repeated rows counts.
+    A source is taken whole as often as it fits. For the rest its documents draw the exponential
+    keys of Efraimidis and Spirakis, ``-ln(u) / quality``, and are taken in key order for as long as
+    that brings the sum nearer to the target. So a source misses it by half a document at most. Keys
+    are hashes, so reruns agree. Texts without words are never taken, and each of repeated rows
+    counts.
     """
     plan = _plan(docs, source_weight, mix)
     return plan.select(
@@ -63,7 +64,8 @@ def mix_documents(docs: DataFrame, source_weight: Column, mix: Mix = Mix()) -> D
     copies = _plan(docs, source_weight, mix).groupBy("key").agg(F.sum("copies").alias("copies"))
     chosen = store(copies.filter(F.col("copies") > 0), "chosen")
     joined, found = with_findings(docs, chosen, document_key("source"), "inner", once=True)
-    return joined.withColumn(found, F.explode(F.sequence(F.lit(1), F.col(found).copies))).drop(found)
+    each_copy = F.explode(F.sequence(F.lit(1), F.col(found).copies))
+    return joined.withColumn(found, each_copy).drop(found)
 
 
 def source_targets(sizes: DataFrame, source_weight: Column, mix: Mix = Mix()) -> DataFrame:
@@ -104,7 +106,8 @@ def _plan(docs: DataFrame, source_weight: Column, mix: Mix) -> DataFrame:
     epochs = F.floor(target / supply)
     once_more = F.col("before") + size / 2 <= target - epochs * supply
     copies = F.when(size > 0, epochs + once_more.cast("int")).otherwise(0)
-    return queued.join(targets, F.col("source").eqNullSafe(F.col("of"))).withColumn("copies", copies)
+    planned = queued.join(targets, F.col("source").eqNullSafe(F.col("of")))
+    return planned.withColumn("copies", copies)
 
 
 def _measure(texts: pa.Array) -> Fields:

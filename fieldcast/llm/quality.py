@@ -56,7 +56,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
 
 
 def normalised_line(line: Column) -> Column:
-    """A line's letters in lower case, with a 0 for each number, so that dates and counters agree."""
+    """A line's letters in lower case, with 0 for each number, so that dates and counters agree."""
     return F.regexp_replace(F.regexp_replace(F.lower(line), r"[^\p{L}0-9]+", ""), "[0-9]+", "0")
 
 
@@ -103,7 +103,8 @@ def strip_frequent_lines(
 
     joined, name = with_findings(docs, store(removals, "removals"), key)
     numbers, removed, chars = (F.col(name)[field] for field in ("numbers", "removed", "chars"))
-    depleted = chars - removed < F.greatest(F.lit(rules.min_chars_left), rules.min_share_left * chars)
+    needed = F.greatest(F.lit(rules.min_chars_left), rules.min_share_left * chars)
+    depleted = chars - removed < needed
     results = {
         "text": F.when(numbers.isNull(), F.col("text")).otherwise(_without(all_lines, numbers)),
         "removed_lines": F.coalesce(F.array_size(numbers), F.lit(0)).cast("bigint"),

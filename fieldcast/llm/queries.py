@@ -35,7 +35,7 @@ END_ID = 2
 
 
 def held_out() -> Column:
-    """Marks a fifth of the documents, and those without an id, as ones that no model learns from."""
+    """Marks the documents that no model learns from: a fifth of them, and those without an id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
 
 
@@ -124,5 +124,5 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that a mix of 150% of the corpus takes from each document, at most twice its own."""
+    """The words that a mix of 150% of the corpus, in two epochs at most, takes of each document."""
     return plan_mix(read_table(spark, data_dir, "documents"), source_weight())

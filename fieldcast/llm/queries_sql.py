@@ -3,7 +3,9 @@
 QUALITY_VERDICTS = r"""
 WITH docs AS MATERIALIZED (
     SELECT row_number() OVER () AS doc, *, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
-    FROM (SELECT doc_id, coalesce(text, '') AS body, source, count(*) AS n FROM documents GROUP BY ALL)
+    FROM (
+        SELECT doc_id, coalesce(text, '') AS body, source, count(*) AS n FROM documents GROUP BY ALL
+    )
 ), windows AS (
     SELECT doc, unnest(range(1, len(words) - 3)) AS place,
         unnest([array_to_string(words[i : i + 4], ' ') FOR i IN range(1, len(words) - 3)]) AS run
@@ -17,7 +19,7 @@ WITH docs AS MATERIALIZED (
     GROUP BY doc
 ), lines AS (
     SELECT *,
-        regexp_replace(regexp_replace(lower(line), '[^\pL0-9]+', '', 'g'), '[0-9]+', '0', 'g') AS bare
+        regexp_replace(lower(line), '[^\pL0-9]+', '', 'g').regexp_replace('\d+', '0', 'g') AS bare
     FROM (SELECT doc, source, unnest(string_split(body, chr(10))) AS line FROM docs)
     WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
 ), judged AS (
@@ -25,13 +27,14 @@ WITH docs AS MATERIALIZED (
         > greatest(3, 0.001 * count(DISTINCT doc) OVER (PARTITION BY source)) AS goes
     FROM lines WHERE bare <> ''
 ), removals AS (
-    SELECT doc, count(*) FILTER (goes) AS n_lines, sum(chars) FILTER (goes) AS gone, sum(chars) AS had
+    SELECT doc, count(*) FILTER (goes) AS n_lines, sum(chars) FILTER (goes) AS gone,
+        sum(chars) AS had
     FROM judged GROUP BY doc
 ), measured AS (
     SELECT doc_id, len(words) AS n_words,
         length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
         len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
-        (SELECT count(*) - count(DISTINCT line) FROM lines WHERE lines.doc = docs.doc) AS n_dup_lines,
+        (SELECT count(*) - count(DISTINCT line) FROM lines WHERE doc = docs.doc) AS n_dup_lines,
         coalesce(repeats.n_repeat_words, 0) AS n_repeat_words,
         coalesce(n_lines, 0) AS removed_lines, coalesce(gone, 0)::BIGINT AS removed_chars,
         coalesce(had - gone < greatest(40, 0.2 * had), false) AS depleted, unnest(range(n))

@@ -28,7 +28,9 @@ _MATCH = f"key {KEY_TYPE}, start int, end int, copy boolean, window bigint"
 _COUNTS = "n_words bigint, repeated_words bigint, removed_words bigint"
 
 
-def remove_repeated_passages(docs: DataFrame, index: SparseSuffixes = SparseSuffixes()) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, index: SparseSuffixes = SparseSuffixes()
+) -> DataFrame:
     """Cut from ``text`` every run of at least ``index.min_words`` words that has occurred before.
 
     The first occurrence, by ``doc_id`` and then by position, stays; repeats within a document count
@@ -38,7 +40,8 @@ def remove_repeated_passages(docs: DataFrame, index: SparseSuffixes = SparseSuff
     text stays null. Rows equal in id and text are one document, and get the same result.
     """
     spans = _repeated_spans(docs.select("doc_id", "text"), index)
-    found = spans.groupBy("key").agg(F.collect_list(F.struct("start", "end", "copy")).alias("spans"))
+    span = F.struct("start", "end", "copy")
+    found = spans.groupBy("key").agg(F.collect_list(span).alias("spans"))
     joined, name = with_findings(docs, store(found, "spans"), document_key())
 
     rest = spare_name(joined, "rest")
@@ -58,7 +61,8 @@ def _repeated_spans(docs: DataFrame, index: SparseSuffixes) -> DataFrame:
         .groupBy("key")
         .agg(F.collect_set("position").alias("positions"))
     )
-    involved, name = with_findings(docs, store(positions, "positions"), document_key(), "inner", True)
+    positions = store(positions, "positions")
+    involved, name = with_findings(docs, positions, document_key(), "inner", once=True)
     involved = involved.select(whole_text(), document_key(), F.col(name).positions)
     suffixes = store(map_chunks(involved, index.suffixes, _SUFFIX), "suffixes")
 

@@ -76,7 +76,8 @@ def linked_fingerprints(fingerprints: DataFrame, settings: SimHash = SimHash())
 
     a, b, half = F.col("a"), F.col("b"), settings.max_distance // 2
     met = spread(half, "a").join(spread(settings.max_distance - half, "b").hint("merge"), "cell")
-    return met.filter((a < b) & (F.bit_count(a.bitwiseXOR(b)) <= settings.max_distance)).drop("cell")
+    is_close = F.bit_count(a.bitwiseXOR(b)) <= settings.max_distance
+    return met.filter((a < b) & is_close).drop("cell")
 
 
 def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:

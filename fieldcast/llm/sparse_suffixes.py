@@ -1,9 +1,9 @@
 """Suffixes at minimiser positions, and the matches between neighbours in their sorted order.
 
-A *window* is a run of ``min_words`` words, and its *anchor* is the one run of ``anchor_words`` in it
-with the smallest hash. That choice depends only on the window's words, so equal windows have their
-anchors in the same place, and it is enough to keep the suffixes that start at anchors. A suffix
-carries the hashes of the words before and after its anchor, as far as its own windows reach.
+A *window* is a run of ``min_words`` words, and its *anchor* is the one run of ``anchor_words`` in
+it with the smallest hash. That choice depends only on the window's words, so equal windows have
+their anchors in the same place, and it is enough to keep the suffixes that start at anchors. A
+suffix carries the hashes of the words before and after its anchor, as far as its own windows reach.
 """
 
 from __future__ import annotations
@@ -70,7 +70,8 @@ class SparseSuffixes:
         text, place, digest, before, after = (column[wanted] for column in found)
 
         def context(places: np.ndarray, lengths: np.ndarray) -> pa.Array:
-            return from_bytes(hashes[places].astype("<u4"), 4 * offsets_of(lengths), pa.large_binary())
+            short_hashes = hashes[places].astype("<u4")
+            return from_bytes(short_hashes, 4 * offsets_of(lengths), pa.large_binary())
 
         return (
             keys.take(text),
@@ -84,8 +85,9 @@ class SparseSuffixes:
         """Compare sorted suffixes, one batch at a time.
 
         Yields key, start, end, whether the span is a later copy, and a window hash. Without a hash,
-        the span is known to be repeated. A batch's first and last anchor may go on in other batches,
-        so their windows that are new within the batch come with a hash, to be settled afterwards.
+        the span is known to be repeated. A batch's first and last anchor may go on in other
+        batches, so their windows that are new within the batch come with a hash, to be settled
+        afterwards.
         """
         for batch in batches:
             keys, position, digest, before, after = batch.columns
@@ -113,7 +115,8 @@ class SparseSuffixes:
                 sides = left.digest(open_rows, to_left), right.digest(open_rows, to_right)
                 hashes = scramble(scramble(scramble(digest[open_rows]) + sides[0]) + sides[1])
                 start, unknown = position[open_rows] - to_left, np.zeros(len(open_rows), bool)
-                yield keys.take(open_rows), start, start + self.min_words, unknown, hashes.view("i8")
+                end = start + self.min_words
+                yield keys.take(open_rows), start, end, unknown, hashes.view("i8")
 
             kind, rows = np.nonzero(most >= 0)
             start, end = position[rows] - most[kind, rows], position[rows] - least[kind, rows]
@@ -133,7 +136,8 @@ class SparseSuffixes:
         runs = run_offsets(chosen)
         place, first, last = chosen[runs[:-1]], starts[runs[:-1]], starts[runs[1:] - 1]
         text = np.searchsorted(offsets, place, "right") - 1
-        return _Anchors(text, place, digests[place].view("i8"), place - first, last + self.reach - place)
+        before, after = place - first, last + self.reach - place
+        return _Anchors(text, place, digests[place].view("i8"), before, after)
 
 
 class _Context:
@@ -146,11 +150,13 @@ class _Context:
         rows = np.column_stack([group.astype("<u4"), self.words])
         order = np.argsort(rows.view(f"S{4 * (reach + 1)}").ravel())
         agree = rows[order[1:]] == rows[order[:-1]]
-        self._common = np.concatenate([[0], np.logical_and.accumulate(agree, axis=1).sum(axis=1)]) - 1
+        columns = np.logical_and.accumulate(agree, axis=1).sum(axis=1)
+        # The words shared with the suffix before, or -1 where the anchor changes.
+        self._common = np.concatenate([[0], columns]) - 1
         self._rank = np.argsort(order)
 
     def classes(self, depth: int) -> np.ndarray:
-        """A number for each suffix, shared by those of one anchor that agree for ``depth`` words."""
+        """A number for each suffix, shared by those of an anchor that agree for ``depth`` words."""
         return np.cumsum(self._common < depth)[self._rank] - 1
 
     def digest(self, rows: np.ndarray, depth: int) -> np.ndarray:

@@ -87,7 +87,7 @@ class KernelMachine:
 
     @cached_property
     def _subsequence_weights(self) -> np.ndarray:
-        """The sum over the landmarks, taken once, so that scoring doesn't grow with their number."""
+        """The sum over the landmarks, taken once, so that scoring costs nothing per landmark."""
         word, subsequence, value = self.kernel.features(self.landmarks)
         weights = np.bincount(subsequence, value * self.coefficients[word], 1 << _FEATURE_BITS)
         return weights.astype(np.float32)

@@ -1,7 +1,7 @@
 """Scoring texts for insults, including those disguised by gaps and inserted characters.
 
-A few insults make a sentence or a document toxic, however long the rest is. So a text is judged by its
-worst words, and a toxic training sentence is represented by the word that explains its label.
+A few insults make a sentence or a document toxic, however long the rest is. So a text is judged by
+its worst words, and a toxic training sentence is represented by the word that explains its label.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from fieldcast.llm.arrays import (
     run_offsets,
     window_starts,
 )
-from fieldcast.llm.fitting import Calibration, calibrate, sample_texts
+from fieldcast.llm.fitting import Calibration, sample_texts
 from fieldcast.llm.string_kernel import KernelMachine, SubsequenceKernel, fit_kernel_machine
 from fieldcast.llm.tasks import Fields, map_chunks, store, whole_text, with_computed
 from fieldcast.llm.words import Words, from_bytes, split_words, value_bytes
@@ -41,7 +41,8 @@ _MAX_CUES = 20_000
 _SHARE_OF_OWN, _SHARE_OF_ALL = 0.7, 0.3
 # How a text's three worst words count, so that one doubtful word weighs less than several.
 _POOLING = (0.5, 0.3, 0.2)
-# An insult is also learned in so many spellings with a letter inserted, at this share of its weight.
+# An insult is also learned in so many spellings with a letter inserted, at this share of its
+# weight.
 _DISGUISES, _DISGUISED_SHARE = 6, 0.1
 _CLEAN_MARGIN = -1.0
 
@@ -84,8 +85,8 @@ def label_sentences(examples: DataFrame) -> DataFrame:
 
     All sentences of a clean text are clean. In a toxic text, a sentence is toxic if it has one of
     the text's strongest cues, and the word with the cue is its ``witness``. Cues are the word
-    fragments that are most out of proportion in toxic texts. A toxic text's other sentences are left
-    out as unknown.
+    fragments that are most out of proportion in toxic texts. A toxic text's other sentences are
+    left out as unknown.
     """
     cues, strengths = _cues(examples)
     rate = partial(_cue_strengths, cues, strengths)
@@ -106,11 +107,11 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Fit the machine to sentences, taken from rows of ``text`` that are labelled 0 or 1.
 
-    Rows may be sentences or whole documents; those with a null label are ignored. After a first fit,
-    the clean sentences that it scores highest join the training set. The curve is fitted to whole
-    rows. Without examples of both kinds, every text gets the same score, below 0.5.
+    Rows may be sentences or whole documents; those with a null label are ignored. After a first
+    fit, the clean sentences that it scores highest join the training set. The curve is fitted to
+    whole rows. Without examples of both kinds, every text gets the same score, below 0.5.
     """
-    labelled = examples.select(whole_text().alias("text"), F.col(label).cast("boolean").alias("label"))
+    labelled = examples.select(whole_text(), F.col(label).cast("boolean")).toDF("text", "label")
     sample = sample_texts(labelled.dropna(subset="label"), settings.max_examples, settings.seed)
     sample = store(sample.repartition(-(-settings.max_examples // 1000)), "examples")
     sentences = store(label_sentences(sample), "sentences")
@@ -141,8 +142,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add the ``score``, the probability that ``text`` is toxic, and ``predicted``: 1 from 0.5.
 
     Also adds the evidence: the worst ``word``, the first of equally bad ones, and the pooled
-    ``margin`` of the worst three. A text without words, or null, has no word and the margin of clean
-    words. Rows are scored one by one and nothing is shuffled.
+    ``margin`` of the worst three. A text without words, or null, has no word and the margin of
+    clean words. Rows are scored one by one and nothing is shuffled.
     """
     rated = _with_worst_words(docs, model.machine.margins)
     score = model.calibration.probability(*_evidence())
@@ -197,11 +198,13 @@ def _count_fragments(texts: pa.Array, labels: pa.Array) -> Fields:
     fragments, bounds = _fragments(words.vocabulary)
     distinct, numbers = np.unique(fragments, return_inverse=True)
     counts = np.diff(bounds)[words.ids]
-    pairs = np.repeat(owners(words.offsets), counts) << 32 | numbers[ranges(bounds[words.ids], counts)]
+    occurring = numbers[ranges(bounds[words.ids], counts)]
+    pairs = np.repeat(owners(words.offsets), counts) << 32 | occurring
     pairs.sort()
     text, number = np.divmod(pairs[run_offsets(pairs)[:-1]], 1 << 32)
     toxic = labels.to_numpy(zero_copy_only=False)[text]
-    return distinct, *(np.bincount(number[side], minlength=len(distinct)) for side in (toxic, ~toxic))
+    texts_with = (np.bincount(number[side], minlength=len(distinct)) for side in (toxic, ~toxic))
+    return distinct, *texts_with
 
 
 def _cues(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:

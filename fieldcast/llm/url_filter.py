@@ -75,7 +75,8 @@ class UrlModel:
             return (np.zeros(len(urls)),)
         grams, offsets = _longest_grams(urls, self.accepted.max_order)
         distinct, places = np.unique(grams, return_inverse=True)
-        ratios = self.rejected.log_probabilities(distinct) - self.accepted.log_probabilities(distinct)
+        ratios = self.rejected.log_probabilities(distinct)
+        ratios -= self.accepted.log_probabilities(distinct)
         return (reduce_lists(np.add, ratios[places], offsets) / np.diff(offsets),)
 
 
@@ -151,7 +152,7 @@ def filter_urls(
     """
     ruled = apply_url_rules(pages, rules)
     if model is None:
-        model = train_url_model(ruled.select("url", (F.col("verdict") == "block").alias("rejected")))
+        model = train_url_model(ruled.withColumn("rejected", F.col("verdict") == "block"))
     by_model = F.when(F.col("block_probability") > threshold, "block").otherwise("allow")
     return score_urls(ruled, model).withColumn("verdict", F.coalesce("verdict", by_model))
 

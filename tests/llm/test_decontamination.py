@@ -34,7 +34,9 @@ def test_subsequence_lengths_are_those_of_the_recursion():
     def longest(a, b):
         if not a or not b:
             return 0
-        return 1 + longest(a[1:], b[1:]) if a[0] == b[0] else max(longest(a[1:], b), longest(a, b[1:]))
+        if a[0] == b[0]:
+            return 1 + longest(a[1:], b[1:])
+        return max(longest(a[1:], b), longest(a, b[1:]))
 
     a, b = np.split(np.random.default_rng(0).integers(4, size=(50, 20)), [12], axis=1)
     expected = [longest(tuple(x), tuple(y)) for x, y in zip(a, b)]
@@ -42,7 +44,8 @@ def test_subsequence_lengths_are_those_of_the_recursion():
 
 
 def test_the_space_holds_nearly_as_much_as_that_of_an_exact_svd(table):
-    texts, asked = pa.array([text for _, text in CLEAN]), pa.array([prose(20, -n) for n in range(1, 9)])
+    texts = pa.array([text for _, text in CLEAN])
+    asked = pa.array([prose(20, -n) for n in range(1, 9)])
     space = fit_latent_space(table(CLEAN, DOCS).repartition(3), asked, rank=8)
     parts = []
     for terms in (space.cut(part).terms() for part in (texts, asked)):
@@ -99,7 +102,8 @@ def test_either_table_may_be_empty(table):
 
 def test_the_corpus_leaks_are_those_of_a_plain_search(spark, dirty_dir):
     docs, items = (
-        spark.read.parquet(f"{dirty_dir}/{name}.parquet").collect() for name in ("documents", "benchmark")
+        spark.read.parquet(f"{dirty_dir}/{name}.parquet").collect()
+        for name in ("documents", "benchmark")
     )
     expected = [(d.doc_id, i.item_id) for d in docs for i in items if i.text in (d.text or "")]
     found = queries.benchmark_leaks(spark, dirty_dir).selectExpr("doc_id", "explode(leaks.item_id)")

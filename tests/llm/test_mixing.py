@@ -17,13 +17,15 @@ SIZES = [("B", 10), ("a", 100), ("b", 290), ("é", 0), (None, 600)]
     [(0.02, [10, 4, 2, 0, 4]), (1.42, [20, 200, 400, 0, 800]), (3, [20, 200, 580, 0, 1200])],
 )
 def test_what_a_source_cannot_supply_is_shared_out_again(table, budget, targets):
-    result = source_targets(table(SIZES, "source string, source_size bigint"), source_weight(), Mix(budget))
+    sizes = table(SIZES, "source string, source_size bigint")
+    result = source_targets(sizes, source_weight(), Mix(budget))
     assert_same_rows(result, [(*source, float(target)) for source, target in zip(SIZES, targets)])
 
 
 def assert_near_targets(plan):
     for _, rows in plan.groupby("source", dropna=False):
-        (target,), (supply,), worded = set(rows.target), set(rows.source_size), rows[rows["size"] > 0]
+        (target,), (supply,) = set(rows.target), set(rows.source_size)
+        worded = rows[rows["size"] > 0]
         assert supply == rows["size"].sum()
         assert abs(rows.taken.sum() - target) <= rows["size"].max() / 2 + 1e-6
         assert all(target // supply <= n <= min(target // supply + 1, 2) for n in worded.copies)
@@ -51,7 +53,8 @@ def test_documents_are_drawn_in_proportion_to_their_quality(table):
 
 
 def test_odd_rows_and_a_flood_of_equal_ones_are_mixed_as_planned(table):
-    rows = [(*row, None) for row in ODD_DOCS] + [(1, prose(1000, 1), "equal")] * 400 + [(2, "", "void")]
+    rows = [(*row, None) for row in ODD_DOCS] + [(2, "", "void")]
+    rows += [(1, prose(1000, 1), "equal")] * 400
     docs = with_clashing_columns(table(rows, SOURCED), "size", "copies", "rank")
     plan = plan_mix(docs, F.lit(1)).toPandas()
     assert sorted(plan["size"]) == sorted(len(words_of(text)) for _, text, _ in rows)

@@ -40,13 +40,15 @@ def test_lines_go_where_their_host_has_them_in_too_many_documents(table):
     for n in (4, 5, 6, 6):
         text = f"page 1 of 2\n{body[n]}\npage 2 of 2"
         cases.append((n, text, "other", text, 0, True))
-    docs = with_clashing_columns(table([case[:3] for case in cases], SOURCED), "line", "host", "kept")
+    docs = table([case[:3] for case in cases], SOURCED)
+    docs = with_clashing_columns(docs, "line", "host", "kept")
     result = apply_quality_rules(docs).select("doc_id", "text", "source", "removed_lines", "kept")
     assert_same_rows(result, [(n, left, host, *rest) for n, _, host, left, *rest in cases])
 
 
 def test_the_limit_rises_with_the_hosts_size(table):
-    rows = [(n, "menu" if n < 5 else prose(5, n), host) for host, size in [("a", 20), ("b", 50)] for n in range(size)]
+    texts = ["menu"] * 5 + [prose(5, n) for n in range(45)]
+    rows = [(n, texts[n], host) for host, size in [("a", 20), ("b", 50)] for n in range(size)]
     result = strip_frequent_lines(table(rows, SOURCED), rules=QualityRules(max_line_share=0.1))
     assert_same_rows(result.filter("depleted").select("source", "text"), [("a", "")] * 5)
 

@@ -52,15 +52,18 @@ def test_the_grid_finds_exactly_the_close_pairs(table, distance, segment_bits):
     rng = random.Random(distance)
     centres = [0, 2**64 - 1, *(rng.getrandbits(64) for _ in range(3))]
     flips = [sum(1 << bit for bit in rng.sample(range(64), rng.randrange(4))) for _ in range(80)]
-    prints = sorted({signed(c ^ flip) for c in centres for flip in [*flips, 1 << 63, 3 << 62, 1, 2]})
+    flips += [1 << 63, 3 << 62, 1, 2]
+    prints = sorted({signed(centre ^ flip) for centre in centres for flip in flips})
     settings = SimHash(max_distance=distance, segment_bits=segment_bits)
     links = linked_fingerprints(table(zip(prints), "fingerprint bigint"), settings).distinct()
-    close = [(a, b) for a, b in combinations(prints, 2) if ((a ^ b) % 2**64).bit_count() <= distance]
+    pairs = combinations(prints, 2)
+    close = [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance]
     assert_same_rows(links, close)
 
 
 def test_a_long_chain_and_a_large_star_are_each_one_component(table):
-    links = [*pairwise(range(150)), *((-1, -n) for n in range(2, 3000)), (500, 501), (501, 500), (7, 7)]
+    links = [*pairwise(range(150)), *((-1, -n) for n in range(2, 3000))]
+    links += [(500, 501), (501, 500), (7, 7)]
     labels = connected_components(table(links, "a bigint, b bigint")).groupBy("component")
     spans = labels.agg({"node": "collect_list"}).collect()
     assert all(component in nodes for component, nodes in spans)
@@ -82,7 +85,8 @@ def test_exactly_one_row_of_each_group_stays(table):
     kept = drop_near_duplicates(docs)
     gone = {(901, ""), (902, ODD_DOCS[2][1]), (None, None)}
     assert kept.columns == docs.columns
-    assert_same_rows(kept.select("doc_id", "text"), {*ODD_DOCS[:-1], (0, "a flood of copies")} - gone)
+    expected = {*ODD_DOCS[:-1], (0, "a flood of copies")} - gone
+    assert_same_rows(kept.select("doc_id", "text"), expected)
     assert drop_near_duplicates(docs.limit(0)).collect() == []
 
 

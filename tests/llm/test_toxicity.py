@@ -40,7 +40,8 @@ def test_the_kernel_sums_over_all_shared_subsequences():
         return sum(weight * features(b)[part] for part, weight in features(a).items())
 
     words = ["banana", "bandana", "a", "ñandú", "nab", "xyz"]
-    expected = [[product(a, b) / (product(a, a) * product(b, b)) ** 0.5 for b in words] for a in words]
+    products = np.array([[product(a, b) for b in words] for a in words])
+    expected = products / np.sqrt(np.outer(products.diagonal(), products.diagonal()))
     kernel, landmarks = SubsequenceKernel(), pa.array(words)
     assert np.allclose(kernel.matrix(landmarks, landmarks), expected, atol=1e-6)
     machine = KernelMachine(kernel, landmarks, np.arange(6.0), bias=-2.0)
@@ -49,7 +50,9 @@ def test_the_kernel_sums_over_all_shared_subsequences():
 
 
 def test_a_documents_label_goes_to_the_sentence_that_explains_it(table):
-    toxic = [(f"{sentence(-n)} {sentence(n, INSULTS[0])}\n{sentence(n + 0.5)}", True) for n in range(20)]
+    toxic = [
+        (f"{sentence(-n)} {sentence(n, INSULTS[0])}\n{sentence(n + 0.5)}", True) for n in range(20)
+    ]
     clean = [(f"{sentence(n)} {sentence(-n)}", False) for n in range(100, 160)]
     rows = label_sentences(table(toxic + clean, "text string, label boolean")).collect()
     expected = {(sentence(n, INSULTS[0]), INSULTS[0]) for n in range(20)}
@@ -84,6 +87,7 @@ def test_without_both_kinds_of_example_nothing_is_toxic(table, rows):
 
 def test_held_out_toxic_documents_rank_first(spark, small_dir):
     labels = spark.read.parquet(f"{small_dir}/labels.parquet")
-    rows = queries.toxicity_scores(spark, small_dir).filter("held_out").join(labels, "doc_id").toPandas()
+    held_out = queries.toxicity_scores(spark, small_dir).filter("held_out")
+    rows = held_out.join(labels, "doc_id").toPandas()
     assert pairwise_auc(rows.toxic, rows.score) > 0.95
     assert (rows.toxic == rows.predicted).mean() > 0.95

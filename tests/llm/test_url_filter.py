@@ -23,7 +23,7 @@ def made_up_urls(count, seed):
 
 def test_the_longest_fitting_rule_decides(table):
     cases = [
-        ("https://WWW.Example.ORG/es/1?q=/x", "www.example.org", "/es/1", "example.org/es/", "block"),
+        ("https://M.Example.ORG/es/1?q=/x", "m.example.org", "/es/1", "example.org/es/", "block"),
         ("http://example.org/en/17#top", "example.org", "/en/17", "example.org/en/1", "block"),
         ("http://badexample.org/es/", "badexample.org", "/es/", "org/", "allow"),
         ("http://example.org/ES/", "example.org", "/ES/", "org/", "allow"),
@@ -58,14 +58,17 @@ def witten_bell(urls, order):
     def probability(context, symbol):
         shorter = probability(context[1:], symbol) if context else 1 / 256
         after = seen[context]
-        return (after[symbol] + len(after) * shorter) / (after.total() + len(after)) if after else shorter
+        if not after:
+            return shorter
+        return (after[symbol] + len(after) * shorter) / (after.total() + len(after))
 
     return lambda url: np.mean([math.log(probability(*step)) for step in steps(url)])
 
 
 def test_the_ratio_is_that_of_plain_smoothed_models(table):
     rows = made_up_urls(30, seed=1)
-    model = train_url_model(table(rows + rows[:9] + [(None, True), ("x", None)], LABELLED), held_out=0)
+    examples = table([*rows, *rows[:9], (None, True), ("x", None)], LABELLED)
+    model = train_url_model(examples, held_out=0)
     good, spam = (witten_bell([u for u, r in rows if r == side], 4) for side in (False, True))
     urls = [url for url, _ in made_up_urls(3, seed=2)] + ["", "ünknown"]
     (ratios,) = model.log_ratios(pa.array(urls))
