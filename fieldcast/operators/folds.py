@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -121,8 +122,12 @@ def stratified_folds(
     return ranked.withColumns(folds).select(*map(quoted, labeled.columns), *folds)
 
 
+def block_size(size: int, k: int, block: int) -> int:
+    """The rows in one of ``k`` near-equal blocks of ``size`` rows; larger blocks come first."""
+    return size // k + (block < size % k)
+
+
 def _block(rank: str, size: int, k: int) -> str:
-    """Which of ``k`` near-equal blocks of ``size`` rows holds a rank; larger blocks come first."""
-    small, n_large = divmod(size, k)
-    starts = [block * small + min(block, n_large) for block in range(1, k)]
+    """Which of those blocks holds a rank."""
+    starts = accumulate(block_size(size, k, block) for block in range(k - 1))
     return " + ".join(["0", *(f"int({rank} >= {start})" for start in starts)])

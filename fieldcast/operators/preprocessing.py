@@ -81,19 +81,36 @@ def feature_matrix(labeled: DataFrame) -> DataFrame:
 
 def learn_feature_stats(train: DataFrame, features: Sequence[str]) -> dict[str, FeatureStats]:
     """The exact statistics of each feature; one without any finite value is left out."""
+    return learn_subset_stats(train, features, [F.lit(True)])[0]
+
+
+def learn_subset_stats(
+    rows: DataFrame, features: Sequence[str], subsets: Sequence[Column]
+) -> list[dict[str, FeatureStats]]:
+    """The same for the rows that meet each of several conditions, all from the same few passes."""
+    marked = rows.select(F.array(*subsets).alias("within"), feature_array(features).alias("values"))
     figures = [F.avg, F.stddev_pop, F.min, F.max, F.count]
     summaries = (
-        train.select(F.posexplode(feature_array(features)).alias("index", "value"))
-        .groupBy("index")
+        marked.select(F.posexplode("within").alias("subset", "inside"), "values")
+        .filter("inside")
+        .select("subset", F.posexplode("values").alias("index", "value"))
+        .groupBy("subset", "index")
         .agg(F.count("*"), *(figure("value") for figure in figures))
     )
     observed = {
-        features[index]: (n_rows, mean, sd, Span(low, high, n_values))
-        for index, n_rows, mean, sd, low, high, n_values in sorted(summaries.collect())
+        (subset, index): (n_rows, mean, sd, Span(low, high, n_values))
+        for subset, index, n_rows, mean, sd, low, high, n_values in sorted(summaries.collect())
         if n_values
     }
-    medians = exact_medians(train, {name: span for name, (*_, span) in observed.items()})
-    return {name: _after_imputation(*summary, medians[name]) for name, summary in observed.items()}
+    names = {cell: f"_{place}" for place, cell in enumerate(observed)}
+    cells = [f"if(within[{s}], values[{i}], NULL) AS {name}" for (s, i), name in names.items()]
+    spans = {names[cell]: span for cell, (*_, span) in observed.items()}
+    medians = exact_medians(marked.selectExpr(*cells), spans)
+    learned = [{} for _ in subsets]
+    for (subset, index), summary in observed.items():
+        median = medians[names[subset, index]]
+        learned[subset][features[index]] = _after_imputation(*summary, median)
+    return learned
 
 
 def _after_imputation(n: int, mean: float, sd: float, span: Span, median: float) -> FeatureStats:

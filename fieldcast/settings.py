@@ -91,8 +91,8 @@ class FoldSettings:
 class ModelSettings:
     """Settings of the logistic regression (the first two) and of the random forest.
 
-    ``inverse_penalty`` is the usual C of an L2 penalty. ``shard_rows`` is about the most rows
-    that one forest task holds in memory; see :mod:`fieldcast.models.forest`.
+    ``inverse_penalty`` is the usual C of an L2 penalty. A forest is fitted on at most
+    ``max_fit_rows`` labelled rows, drawn evenly from both classes; the regression uses all.
     """
 
     max_iterations: int = 2000
@@ -100,8 +100,8 @@ class ModelSettings:
     trees: int = 300
     min_leaf_rows: int = 2
     seed: int = 42
-    shard_rows: int = 125_000
+    max_fit_rows: int = 3_000
 
     def __post_init__(self) -> None:
-        if min(self.inverse_penalty, self.trees, self.min_leaf_rows, self.shard_rows) <= 0:
-            raise ValueError("the penalty and the tree, leaf and shard sizes must be positive")
+        if min(self.inverse_penalty, self.trees, self.min_leaf_rows, self.max_fit_rows - 1) <= 0:
+            raise ValueError("the penalty and all sizes must be positive, and a fit needs two rows")

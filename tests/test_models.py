@@ -9,7 +9,10 @@ from fieldcast.models.classifiers import LogisticClassifier, TrainingSet, fit_an
 from fieldcast.models.store import new_version
 from fieldcast.models.validation import grouped_cv, time_backtest
 from fieldcast.operators.features import add_agro_features, add_weather_features
+from fieldcast.operators.folds import twin_safe_folds
 from fieldcast.operators.labels import add_labels
+from fieldcast.operators.panel_audits import identical_series
+from fieldcast.operators.preprocessing import learn_feature_stats, learn_subset_stats
 from fieldcast.plans.training import (
     advise_out_of_sample,
     score_with_saved_models,
@@ -177,3 +180,23 @@ def test_the_advised_year_shapes_neither_model_nor_threshold(spark, labeled, tmp
         results.append(sorted(advice.drop("truth").collect()))
     assert results[0] == results[1]
     assert {(row.date.year, row.role) for row in results[0]} == {(2023, "tune"), (2024, "advise")}
+
+
+def test_twins_can_be_kept_on_one_side_of_every_split(table, labeled):
+    series = {0.0: weather(range(3)), 1.0: weather(range(4)), 2.0: weather(range(3))}
+    panel = [(row[0], latitude, 0.5, *row[3:]) for latitude, rows in series.items() for row in rows]
+    folds = twin_safe_folds(identical_series(table(panel, PANEL)))
+    # The twins follow the opposite rule to the third location, so only a twin could teach theirs.
+    opposite = F.abs(F.col(PLANTING.label) - F.col("latitude") % 2).cast("int")
+    result = grouped_cv(labeled.withColumn(PLANTING.label, opposite), SMALL, locations=folds)
+    for row in result.summary.filter(F.col("label") == PLANTING.label).collect():
+        assert row.n_folds == 2 and row.auc_mean < 0.1
+    with pytest.raises(ValueError, match="every labelled location needs a fold"):
+        grouped_cv(labeled, SMALL, locations=folds.filter("latitude > 0"))
+
+
+def test_statistics_shared_between_folds_are_those_of_each_fold_alone(labeled):
+    sides = [F.year("date") < 2022, F.col("latitude") != 1, F.col("date") == day(2), F.lit(False)]
+    for side, shared in zip(sides, learn_subset_stats(labeled, ["a", "b"], sides), strict=True):
+        alone = learn_feature_stats(labeled.filter(side), ["a", "b"])
+        assert_same_rows(shared.items(), alone.items())
