@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldcast.functions.numbers import ordinal
-from fieldcast.schema import LOCATION, PANEL_ORDER
+from fieldcast.schema import KEY, LOCATION, PANEL_ORDER
 from fieldcast.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -41,9 +41,19 @@ def in_panel_order(panel: DataFrame, steps: Callable[..., DataFrame]) -> DataFra
     """Run ``steps(panel, by=...)``, which windows along each series, and sort its result.
 
     Locations are dealt into ordered ranges first, so both need just one shuffle and one sort.
+    A location that has a date twice fails the job, since its windows would depend on row order.
     """
     ranges = with_places(panel).repartitionByRange(*PLACE)
-    return steps(ranges, by=PLACE).sort(*PLACE, "year", "date").drop(*PLACE)
+    checked = _refuse_repeated_days(steps(ranges, by=PLACE))
+    return checked.sort(*PLACE, "year", "date").drop(*PLACE)
+
+
+def _refuse_repeated_days(series: DataFrame) -> DataFrame:
+    previous = F.lag("date").over(Window.partitionBy(*PLACE).orderBy("year", "date"))
+    day = (F.col(name).cast("string") for name in KEY)
+    fault = F.raise_error(F.format_string("there are several rows for %s at (%s, %s)", *day))
+    is_sound = F.when(F.col("_previous") == F.col("date"), fault).otherwise(True)
+    return series.withColumn("_previous", previous).filter(is_sound).drop("_previous")
 
 
 def top_rows(table: DataFrame, order: Order, k: int) -> DataFrame:

@@ -80,6 +80,31 @@ STAGE_TYPES = {
     **dict.fromkeys(RECOMMENDATIONS, "string"),
 }
 
+# The headers of the measures and features for readers that expect the weather service's spelling.
+SERVICE_HEADERS = {
+    header.lower(): header
+    for header in (
+        *VARIABLES,
+        "T2M_7d_avg",
+        "T2M_30d_avg",
+        "T2M_7d_avg_recalc",
+        "PRECTOTCORR_7d_sum",
+        "PRECTOTCORR_30d_sum",
+        "PRECTOTCORR_7d_sum_recalc",
+        "GDD",
+        "Cumulative_GDD_year",
+        "Cumulative_GDD",
+        "ALLSKY_7d_avg",
+        "RH2M_7d_avg",
+        "Rain_3d_sum",
+        "Rain_14d_sum",
+        "VPD_kPa",
+        "VPD_7d_avg",
+        "ET0_mm",
+        "ET0_7d_sum",
+    )
+}
+
 
 def stage_schema(columns: Iterable[str]) -> str:
     """The DDL schema of the given stage columns."""

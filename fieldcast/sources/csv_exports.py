@@ -34,11 +34,13 @@ def scan_csv_lines(
             )
         )
 
-    return _lines_of_bodies(text(whole=True)).unionByName(_lines_of_splits(text(whole=False)))
+    # Both ways cut at line feeds only, so that a file's size has no say in what its lines hold.
+    lines = _lines_of_bodies(text(whole=True)).unionByName(_lines_of_splits(text(whole=False)))
+    return lines.withColumns({name: F.rtrim(name, F.lit("\r")) for name in ("header", "line")})
 
 
 def _lines_of_bodies(bodies: DataFrame) -> DataFrame:
-    lines = F.split(F.regexp_replace("value", r"\A\uFEFF|\r?\n\z", ""), r"\r?\n")
+    lines = F.split(F.regexp_replace("value", r"\A\uFEFF|\n\z", ""), "\n")
     return (
         bodies.select("file", lines.alias("lines"))
         .withColumn("header", F.col("lines")[0])
@@ -47,7 +49,7 @@ def _lines_of_bodies(bodies: DataFrame) -> DataFrame:
 
 
 def _lines_of_splits(splits: DataFrame) -> DataFrame:
-    lines = splits.withColumn("line", F.regexp_replace("value", r"\r\z", ""))
+    lines = splits.withColumnRenamed("value", "line")
     headers = (
         lines.filter(F.col("split") == 0)
         .withColumn("place", F.monotonically_increasing_id())

@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterator
+from fnmatch import fnmatchcase
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcast.schema import POINT_FILE_NAME
 from fieldcast.session import defaults
+from fieldcast.sources.storage import Folder
 from fieldcast.sources.tables import local_table, stream_reader
 
+log = logging.getLogger(__name__)
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _MATCHING_FILES = {
@@ -17,10 +27,8 @@ _MATCHING_FILES = {
 }
 
 
-def _describe(uri: Column, body: Column) -> list[Column]:
-    """``file_id`` (the decoded path), ``file_name`` and ``body``."""
-    without_empty_host = F.regexp_replace(uri, r"\A(\w+):///", "$1:/")
-    path = F.url_decode(F.replace(without_empty_host, F.lit("+"), F.lit("%2B")))
+def _describe(path: Column, body: Column) -> list[Column]:
+    """``file_id`` (the path), ``file_name`` and ``body``."""
     return [
         path.alias("file_id"),
         F.substring_index(path, "/", -1).alias("file_name"),
@@ -29,22 +37,63 @@ def _describe(uri: Column, body: Column) -> list[Column]:
 
 
 def _with_bodies(files: DataFrame) -> DataFrame:
-    return files.select(_describe(F.col("_metadata.file_path"), F.col("content")))
+    without_empty_host = F.regexp_replace("_metadata.file_path", r"\A(\w+):///", "$1:/")
+    path = F.url_decode(F.replace(without_empty_host, F.lit("+"), F.lit("%2B")))
+    return files.select(_describe(path, F.col("content")))
+
+
+def _filled_files(spark: SparkSession, folder: str) -> DataFrame:
+    # Left alone, Spark starts a task for each of thousands of run folders just to list it.
+    with defaults(spark, {_LISTING_TASKS: str(2 * spark.sparkContext.defaultParallelism)}):
+        return spark.read.format("binaryFile").options(**_MATCHING_FILES).load(folder)
+
+
+def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of each point file of no bytes. Each task lists a share of the run folders."""
+    uri, pattern = Folder(spark, folder).uri, _MATCHING_FILES["pathGlobFilter"]
+    address = quote(uri.replace("s3a://", "s3://", 1), safe=":/@")
+    schema = "path string, open boolean"
+    try:
+        fs.FileSystem.from_uri(address)
+    except (pa.ArrowException, OSError) as error:
+        log.warning("files of no bytes under %s will get no verdict: %s", folder, error)
+        return local_table(spark, [], schema)
+
+    def look_inside(entries: DataFrame, recursive: bool) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            store, root = fs.FileSystem.from_uri(address)
+            for batch in batches:
+                found = [entry for entry in batch.to_pylist() if not entry["open"]]
+                for inner in batch.filter(batch["open"])["path"].to_pylist():
+                    for info in store.get_file_info(fs.FileSelector(root + inner, True, recursive)):
+                        is_open = info.type == fs.FileType.Directory and not recursive
+                        if is_open or info.size == 0 and fnmatchcase(info.base_name, pattern):
+                            found.append({"path": info.path.removeprefix(root), "open": is_open})
+                yield pa.RecordBatch.from_pylist(found, batch.schema)
+
+        # Like Spark's scan, pass over whatever is hidden.
+        return entries.mapInArrow(run, schema).filter(~F.col("path").rlike(r"/(\.|_[^/=]*(/|$))"))
+
+    runs = look_inside(local_table(spark, [("", True)], schema), recursive=False)
+    empty = look_inside(runs.repartition(spark.sparkContext.defaultParallelism, "path"), True)
+    return empty.withColumn("path", F.concat(F.lit(uri), "path"))
 
 
 def scan_point_json(spark: SparkSession, folder: str) -> DataFrame:
     """One row per point file anywhere under ``folder``, each read whole by an executor.
 
     Spark's scan passes over files of no bytes, which are just what a stopped download leaves.
-    They are added from the scan's own list of names, so that they get a verdict too.
+    They are looked for separately, so that they get a verdict too.
     """
-    # Left alone, Spark starts a task for each of thousands of run folders just to list it.
-    with defaults(spark, {_LISTING_TASKS: str(2 * spark.sparkContext.defaultParallelism)}):
-        files = spark.read.format("binaryFile").options(**_MATCHING_FILES).load(folder)
-    filled = _with_bodies(files)
-    names = local_table(spark, zip(files.inputFiles()), "uri string")
-    listed = names.select(_describe(F.col("uri"), F.lit("")))
-    return filled.unionByName(listed.join(filled, "file_id", "left_anti"))
+    empty = _empty_files(spark, folder).select(_describe(F.col("path"), F.lit("")))
+    return _with_bodies(_filled_files(spark, folder)).unionByName(empty)
+
+
+def landing_fingerprint(spark: SparkSession, folder: str) -> str:
+    """Text that changes when a point file with content is added, removed or written again."""
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    files, combined = _filled_files(spark, folder).agg(F.count("*"), digest).first()
+    return f"{Folder(spark, folder).uri}: {files} files, {combined}"
 
 
 def stream_point_json(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcast.functions.dates import parse_date
-from fieldcast.schema import STAGE_TYPES
-from fieldcast.sources.storage import Folder
+from fieldcast.schema import SERVICE_HEADERS, STAGE_TYPES
+from fieldcast.sources.storage import COMMIT_MARKER, Folder
 
 # Standard quoting, and text kept exactly as it is.
 _CSV = {
@@ -24,6 +24,16 @@ _CSV_READING = _CSV | {"nullValue": "\0"}
 # Bounds the work of a task that has to read one file from its start.
 MAX_ROWS_PER_FILE = 2_000_000
 
+# What jobs keep inside a stage's folder. Readers skip names that start with an underscore.
+QUARANTINE, OVERFLOW, REPORTS, RECIPE = "_quarantine", "_overflow", "_reports", "_RECIPE"
+_OWN_FILES = ",".join(["part-[0-9]*", "_SUCCESS", COMMIT_MARKER, RECIPE])
+_OWN_FOLDERS = ",".join(["_temporary", ".spark-staging-*", QUARANTINE, OVERFLOW, REPORTS])
+_OWN_ENTRIES = f"{{{_OWN_FILES},.{{{_OWN_FILES}}}.crc,{_OWN_FOLDERS}}}"
+
+# Spark pads a file's task number to five digits and its count to three. Longer ones sort wrongly.
+MAX_ORDERED_TASKS = 100_000
+_OVERLONG_NUMBERS = f"{{part-{'[0-9]' * 6}*,part-*-c{'[0-9]' * 4}.csv*}}"
+
 
 def is_parquet(path: str) -> bool:
     """Whether a stage path names Parquet rather than CSV."""
@@ -34,7 +44,8 @@ def read_stage(spark: SparkSession, path: str) -> DataFrame:
     """Read a stage table, with known columns under their lower-case names and declared types.
 
     Dates may be ISO or compact text. Unreadable dates and numbers become null. Only a CSV with
-    unknown columns costs an extra pass, to infer their types.
+    unknown or text columns costs an extra pass: to infer their types, or to see whether a text
+    holds a line break. Unless one does, a large file is read in parallel splits.
     """
     if is_parquet(path):
         table = spark.read.parquet(path)
@@ -43,8 +54,9 @@ def read_stage(spark: SparkSession, path: str) -> DataFrame:
         reader = spark.read.options(**_CSV_READING, enforceSchema=False)
         table = reader.csv(path)
         types = {STAGE_TYPES.get(name.lower()) for name in table.columns}
-        if types & {None, "string"}:
-            table = reader.csv(path, multiLine="string" in types, inferSchema=None in types)
+        multiline = "string" in types and _has_open_quote(spark, path)
+        if multiline or None in types:
+            table = reader.csv(path, multiLine=multiline, inferSchema=None in types)
     known = {name: name.lower() for name in table.columns if name.lower() in STAGE_TYPES}
     table = table.withColumnsRenamed(known)
     mistyped = {name: kind for name, kind in table.dtypes if kind != STAGE_TYPES.get(name, kind)}
@@ -54,6 +66,12 @@ def read_stage(spark: SparkSession, path: str) -> DataFrame:
     return table.withColumns({name: _as_declared(name) for name in mistyped})
 
 
+def _has_open_quote(spark: SparkSession, path: str) -> bool:
+    """Whether any line ends inside a quoted field."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return spark.read.text(path).filter(quotes % 2 == 1).count() > 0
+
+
 def _as_declared(name: str) -> Column:
     declared = STAGE_TYPES[name]
     # Tools without nullable integers write 1 as 1.0.
@@ -61,19 +79,33 @@ def _as_declared(name: str) -> Column:
     return F.expr(f"try_cast({value} AS {declared})")
 
 
-def write_stage(table: DataFrame, path: str) -> DataFrame:
+def write_stage(table: DataFrame, path: str, service_headers: bool = False) -> DataFrame:
     """Write a table in its row order, replacing an earlier output, and return it as stored.
 
-    Files taken in name order continue each other's order. A folder that holds anything but an
-    earlier Spark output is refused, so a mistyped path costs no data.
+    CSV files taken in name order continue each other's order; a write with too many files for that
+    fails. A folder that holds anything that no job wrote, even hidden, is refused, so a mistyped
+    path costs no data. ``service_headers`` spells the stored columns like ``T2M_7d_avg``.
     """
-    spark = table.sparkSession
-    if not Folder(spark, path).holds_only_spark_output():
+    spark, folder = table.sparkSession, Folder(table.sparkSession, path)
+    if folder.count() != folder.count(_OWN_ENTRIES):
         raise FileExistsError(f"{path} holds files that no job wrote; choose another output path")
-    writer = table.write.mode("overwrite")
-    reader = spark.read.schema(table.schema)
+    spelled = table.withColumnsRenamed(SERVICE_HEADERS) if service_headers else table
+    writer = spelled.write.mode("overwrite")
+    reader = spark.read.schema(spelled.schema)
     if is_parquet(path):
         writer.parquet(path)
-        return reader.parquet(path)
-    writer.options(**_CSV, maxRecordsPerFile=MAX_ROWS_PER_FILE).csv(path)
-    return reader.options(**_CSV_READING, multiLine=True, lineSep="\n").csv(path)
+        stored = reader.parquet(path)
+    else:
+        too_many = f"the CSV files in {path} are too many to keep their order; use Parquet"
+        if int(spark.conf.get("spark.sql.shuffle.partitions")) > MAX_ORDERED_TASKS:
+            raise ValueError(too_many)
+        writer.options(**_CSV, maxRecordsPerFile=MAX_ROWS_PER_FILE).csv(path)
+        if not names_keep_order(folder):
+            raise ValueError(too_many)
+        stored = reader.options(**_CSV_READING, multiLine=True, lineSep="\n").csv(path)
+    return stored.toDF(*table.columns) if service_headers else stored
+
+
+def names_keep_order(folder: Folder) -> bool:
+    """Whether the folder's CSV files, taken by name, are in the order of their writing."""
+    return folder.count(_OVERLONG_NUMBERS) == 0

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
-_MARKER = "_COMMITTED"
+COMMIT_MARKER = "_COMMITTED"
 
 
 class Folder:
@@ -31,24 +31,30 @@ class Folder:
 
     def commit(self) -> None:
         """Mark the content as complete. The marker is empty, so it can't be half-written."""
-        self.write_text(_MARKER, "")
+        self.write_text(COMMIT_MARKER, "")
 
     def is_committed(self) -> bool:
-        return self._fs.exists(self._file(_MARKER))
+        return self.has(COMMIT_MARKER)
+
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._file(name))
+
+    def count(self, pattern: str = "*") -> int:
+        """The number of entries whose name matches a glob pattern; 0 if the folder is absent."""
+        return len(self._entries(pattern))
+
+    def names(self, pattern: str) -> list[str]:
+        """The names of those entries, where they are known to be few."""
+        return [entry.getPath().getName() for entry in self._entries(pattern)]
 
     def committed_children(self) -> Iterator[str]:
         """The names of the committed subfolders, in descending order."""
         literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
-        markers = self._fs.globStatus(self._hadoop.Path(posixpath.join(literal, "*", _MARKER)))
+        pattern = posixpath.join(literal, "*", COMMIT_MARKER)
+        markers = self._fs.globStatus(self._hadoop.Path(pattern))
         for marker in reversed(markers or ()):
             yield marker.getPath().getParent().getName()
 
-    def holds_only_spark_output(self) -> bool:
-        """Whether the folder is absent, or all that is visible in it are Spark's part files."""
-        if not self._fs.exists(self._location):
-            return True
-        return self._count("[^_.]*") == self._count("part-*")
-
     def write_text(self, name: str, text: str) -> None:
         self.write_bytes(name, text.encode())
 
@@ -77,5 +83,7 @@ class Folder:
     def _file(self, name: str):
         return self._hadoop.Path(self._location, name)
 
-    def _count(self, pattern: str) -> int:
-        return len(self._fs.listStatus(self._location, self._hadoop.GlobFilter(pattern)))
+    def _entries(self, pattern: str):
+        if not self._fs.exists(self._location):
+            return ()
+        return self._fs.listStatus(self._location, self._hadoop.GlobFilter(pattern))

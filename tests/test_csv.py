@@ -1,13 +1,15 @@
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from fieldcast.operators.csv_lines import malformed_lines, parse_panel_lines
 from fieldcast.plans.ingest import load_daily_csv
-from fieldcast.plans.panel import export_panel_csv
+from fieldcast.plans.panel import build_features, clean_daily_panel, export_panel_csv, label_days
 from fieldcast.schema import PANEL_COLUMNS
 from fieldcast.sources import stages
 from fieldcast.sources.csv_exports import scan_csv_lines
 from fieldcast.sources.stages import read_stage, write_stage
+from fieldcast.sources.storage import Folder
 from tests.builders import ADVICE, INF, PANEL, day, read_csv_folder, weather
 from tests.sql_comparison import assert_same_rows
 
@@ -107,3 +109,59 @@ def test_export_positions_follow_the_written_files(spark, table, tmp_path, monke
     assert_same_rows(exported, [(place, *row) for place, row in enumerate(rows, start=1)])
     assert len(list(output.glob("*.csv"))) > 8
     assert read_csv_folder(output) == (list(PANEL_COLUMNS), [list(map(str, row)) for row in rows])
+
+
+@pytest.mark.parametrize("ending", ["", "\r", "\r\n", "\n\r", "\r\r\n", "\n\n"])
+def test_a_files_size_has_no_say_in_its_lines(spark, tmp_path, ending):
+    (tmp_path / "a.csv").write_bytes(f"date,t2m\r\n2020-01-02,2{ending}".encode())
+    whole, split = (scan_csv_lines(spark, str(tmp_path), limit) for limit in (1 << 20, 0))
+    assert_same_rows(whole, split)
+    assert_same_rows(parse_panel_lines(whole).select("date", "t2m"), [(day(1), 2.0)])
+
+
+def test_one_large_advice_file_is_read_in_several_partitions(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "4k"})
+    file = tmp_path / "advice.csv"
+    file.write_text("date,planting_recommendation\n" + '2020-01-01,"Hold, ""maybe"""\n' * 1000)
+    advice = read_stage(spark, str(file))
+    assert advice.rdd.getNumPartitions() > 4
+    assert_same_rows(advice, [(day(0), 'Hold, "maybe"')] * 1000)
+
+
+@pytest.mark.parametrize("name", ["_archive/old.csv", ".notes", "part-time.txt"])
+def test_a_folder_with_hidden_foreign_files_is_not_replaced(table, tmp_path, name):
+    (tmp_path / name).parent.mkdir(exist_ok=True)
+    (tmp_path / name).write_text("only copy")
+    with pytest.raises(FileExistsError):
+        write_stage(table([], PANEL), str(tmp_path))
+
+
+@pytest.mark.parametrize("name", ["part-100000-c1234-c000.csv", "part-00000-c1234-c1000.csv"])
+def test_files_too_many_to_sort_by_name_are_an_error(spark, table, tmp_path, settings, name):
+    (tmp_path / "part-99999-c1234-c999.csv").touch()
+    assert stages.names_keep_order(Folder(spark, str(tmp_path)))
+    (tmp_path / name).touch()
+    assert not stages.names_keep_order(Folder(spark, str(tmp_path)))
+
+    settings({"spark.sql.shuffle.partitions": "100001"})
+    with pytest.raises(ValueError, match="too many to keep their order"):
+        write_stage(table([], PANEL), str(tmp_path / "new"))
+
+
+def test_jobs_can_write_and_read_the_services_spelling_and_show_first_rows(spark, table, tmp_path):
+    wide, clean, features, labeled = (str(tmp_path / name) for name in "abcd")
+    write_stage(table(weather(range(9, 0, -1)), PANEL), wide)
+    for job, paths in [(clean_daily_panel, (wide, clean)), (build_features, (clean, features))]:
+        report = job(spark, *paths, service_headers=True).report
+        assert [row["date"] for row in report["first_rows"]] == list(map(day, range(1, 6)))
+    result = label_days(spark, features, labeled, service_headers=True).table
+    header, lines = read_csv_folder(tmp_path / "d")
+    assert {"T2M", "T2M_7d_avg", "Cumulative_GDD_year", "Rain_3d_sum", "year"} < set(header)
+    assert result.columns == [name.lower() for name in header] and len(lines) == 9
+
+
+def test_features_are_not_built_over_a_repeated_day(spark, table, tmp_path):
+    source = str(tmp_path / "clean")
+    write_stage(table(weather([0, 1, 1, 2]), PANEL), source)
+    with pytest.raises(PySparkException, match=r"several rows for 2020-01-02 at \(1.0, 2.0\)"):
+        build_features(spark, source, str(tmp_path / "features"))

@@ -8,7 +8,7 @@ from fieldcast.plans import end_to_end
 from fieldcast.schema import TARGETS
 from fieldcast.settings import ModelSettings
 from fieldcast.sources.stages import read_stage, write_stage
-from tests.builders import PANEL, land_weather, read_csv_folder, weather
+from tests.builders import PANEL, document, land_weather, read_csv_folder, weather
 
 
 def test_a_stopped_run_resumes_without_its_half_written_stage(spark, table, tmp_path, monkeypatch):
@@ -52,6 +52,18 @@ def test_changed_settings_redo_their_stage_and_no_earlier_one(spark, tmp_path):
     assert parts[0] == parts[1]
 
 
+def test_a_rerun_takes_in_new_files_however_odd(spark, tmp_path):
+    landing, out = tmp_path / "landing", tmp_path / "out"
+    for latitude in (1.0, 2.0):
+        land_weather(landing, weather(range(10), latitude))
+        with pytest.raises(ValueError, match="both classes"):
+            end_to_end.files_to_advice(spark, str(landing), str(out))
+        assert read_stage(spark, str(out / "labeled.parquet")).count() == 10 * latitude
+        # A made-up document with a flood of names, for the second run.
+        odd = document({f"A{n}": {"20200101": n} for n in range(2001)})
+        (landing / "PowerData_Lat_odd_Lon_odd.json").write_text(odd)
+
+
 def test_a_stage_with_a_repeated_day_is_refused(table):
     with pytest.raises(ValueError, match=r"clean has 2 rows for 2020-01-02 at \(1.0, 2.0\)"):
         end_to_end.require_one_row_per_day(table(weather([0, 1, 1]), PANEL), "clean")

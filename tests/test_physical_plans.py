@@ -5,16 +5,21 @@ from types import SimpleNamespace
 
 import pytest
 
+from fieldcast.models.calibration import calibrated_forest
+from fieldcast.models.classifiers import TrainingSet, fit_forest
 from fieldcast.operators.features import add_agro_features, add_weather_features
 from fieldcast.operators.labels import add_labels
 from fieldcast.operators.metrics import join_truth
 from fieldcast.operators.ordering import in_panel_order
 from fieldcast.operators.panel_audits import identical_series
-from fieldcast.queries import advice, features, ingest, models, panel, scores
+from fieldcast.queries import advice, features, ingest, panel, scores
+from fieldcast.settings import ModelSettings
 from fieldcast.sources import scratch
 from fieldcast.sources.csv_exports import scan_csv_lines
+from fieldcast.sources.point_files import scan_point_json
+from fieldcast.sources.stages import write_stage
 from fieldcast.sources.tables import SCHEMAS, read_table
-from tests.builders import LABELED, PANEL, day, labeled_rows
+from tests.builders import LABELED, PANEL, day, labeled_rows, land_weather, weather
 
 
 @pytest.fixture
@@ -117,14 +122,24 @@ def test_latest_advice_is_cut_to_five_rows_before_the_shuffle(spark, tiny_dir, p
     assert "WindowGroupLimit" in text.partition("Exchange")[2]
 
 
-def test_forest_scoring_shuffles_rows_and_trees_once_each(spark, tiny_dir, plan):
-    text = plan(models.fit_forest(spark, tiny_dir))
-    assert nodes(text, "Exchange") == 2 and "Broadcast" not in text
+def test_forests_score_in_the_jvm_without_a_shuffle(table, tmp_path, plan):
+    labeled = write_stage(table(labeled_rows(2), LABELED), str(tmp_path / "labeled.parquet"))
+    small = ModelSettings(trees=2)
+    plain = fit_forest(TrainingSet.of(labeled), small)
+    for model in (plain, calibrated_forest(labeled, small, k=2)):
+        assert not re.search("Exchange|Python|Arrow|Join", plan(model.score(labeled)))
+
+
+def test_the_names_of_point_files_are_not_part_of_the_plan(spark, tmp_path, plan):
+    land_weather(tmp_path, weather([0]))
+    text = plan(scan_point_json(spark, str(tmp_path)))
+    assert nodes(text, "FileScan") == 1 and "Join" not in text
 
 
 def test_scratch_tables_go_to_the_configured_shared_folder(spark):
     (file,) = scratch.materialize(spark.range(1, numPartitions=1), "one").inputFiles()
-    assert spark.conf.get(scratch.CHECKPOINT_SETTING) in file
+    folder = spark.conf.get(scratch.CHECKPOINT_SETTING, spark.sparkContext.getCheckpointDir())
+    assert folder.removeprefix("file:") in file
 
 
 def test_a_cluster_must_name_its_shared_folder():
