@@ -70,15 +70,15 @@ class FeatureStore:
         self._table = IncrementalTable(spark, path, schema, key=PANEL_ORDER)
 
     def refresh(self, readings: DataFrame, batch: int) -> None:
-        """Apply a batch of readings, unless one of this or a higher number was applied before.
+        """Apply a batch of readings, unless one of this number was applied before.
 
-        Only the locations in the batch are recomputed, and only rows that change are written.
+        Only the locations in the batch are recomputed, and only rows that change are written. A new
+        batch with a lower number than the latest is a ``ValueError``; send it under a higher one.
         """
-        last = self._table.last_batch()
-        if batch <= last:
-            log.info("skipping batch %d: the store is already at batch %d", batch, last)
+        if self._table.has_batch(batch):
+            log.info("skipping batch %d, which has been applied before", batch)
             return
-        if last < 0:
+        if self._table.last_batch() < 0:
             days = with_places(daily_totals(readings)).withColumn("complete_since", F.lit(None))
             self._table.commit(_with_features(days, batch), batch)
             return

@@ -2,27 +2,65 @@
 
 from __future__ import annotations
 
+import json
 import posixpath
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Sequence
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fieldcast.schema import LOCATION
 from fieldcast.sources.storage import Folder
 from fieldcast.sources.tables import local_table
 
+MAX_BUCKETS = 1024
+
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
+# In each subfolder, the table's state after it; in the table's folder, the last two subfolders.
+_STATE, _RECENT = "_STATE", "_RECENT"
+
+
+class _Part(NamedTuple):
+    """A subfolder, its buckets that are still current, and how often its rows were folded."""
+
+    name: str
+    buckets: list[int]
+    level: int
+
+
+class _State(NamedTuple):
+    """The latest subfolder, the ranges of batch numbers applied, and the parts, oldest first."""
+
+    name: str
+    n_buckets: int
+    applied: list[list[int]]
+    parts: list[_Part]
+
+    @property
+    def last_batch(self) -> int:
+        return self.applied[-1][1] if self.applied else -1
+
+    def after(self, batch: int) -> _State:
+        if self.applied and batch == self.last_batch + 1:
+            return self._replace(applied=[*self.applied[:-1], [self.applied[-1][0], batch]])
+        return self._replace(applied=[*self.applied, [batch, batch]])
 
 
 class IncrementalTable:
     """Every batch writes only its changed rows, to a new subfolder that counts once committed.
 
-    A batch that stops half-way is therefore invisible and can be run again. With a ``key``, a
-    row replaces the earlier row of its key, and every ``snapshot_every`` batches are folded into
-    one snapshot. Without a key, batches append. There must be one writer at a time.
+    A batch that stops half-way is therefore invisible and can be run again. There must be one
+    writer at a time.
+
+    With a ``key``, a row replaces the earlier row of its key. If the key holds the location, rows
+    are hashed into ``buckets`` by it: by default one for each shuffle partition at the first batch.
+    A lookup reads only its own buckets, and a bucket is folded into one part once it has more than
+    ``snapshot_every``. Without a key, batches append, and so many parts of one size become one.
     """
 
     def __init__(
@@ -32,6 +70,7 @@ class IncrementalTable:
         schema: str,
         key: Sequence[str] = (),
         snapshot_every: int = 50,
+        buckets: int | None = None,
     ) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
@@ -39,70 +78,137 @@ class IncrementalTable:
         self._columns = StructType.fromDDL(schema).names
         self._key = list(key)
         self._snapshot_every = snapshot_every
+        wanted = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._first_buckets = min(wanted, MAX_BUCKETS) if set(LOCATION) <= set(key) else 1
 
     def last_batch(self) -> int:
         """The number of the latest committed batch, or -1."""
-        latest = next(self._folder.committed_children(), None)
-        return -1 if latest is None else int(latest.partition("-")[0])
+        return self._state().last_batch
+
+    def has_batch(self, batch: int) -> bool:
+        """Whether a batch of this number has been committed."""
+        return any(first <= batch <= last for first, last in self._state().applied)
 
     def commit(self, rows: DataFrame, batch: int) -> bool:
-        """Store a batch with at most one row per key. Returns false if it was stored before."""
-        if batch <= self.last_batch():
-            return False
-        self._write(rows, batch, _CHANGES)
-        if self._key and len(self._current_parts()) > self._snapshot_every:
-            self._write(self.read(), batch, _SNAPSHOT)
+        """Store a batch with at most one row per key. Returns false if it was stored before.
+
+        Numbers may be skipped, but a skipped one can't follow later: that is a ``ValueError``.
+        """
+        state = self._state()
+        if batch <= state.last_batch:
+            if self.has_batch(batch):
+                return False
+            raise ValueError(f"batch {batch} is new, but follows batch {state.last_batch}")
+        state = self._add_part(state.after(batch), rows, _CHANGES, level=0)
+        if self._key:
+            self._fold_crowded_buckets(state)
+        else:
+            self._fold_latest_parts(state)
         return True
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows: all, or those that agree with a row of ``matching`` in its columns."""
-        parts = self._current_parts()
-        if not parts:
-            return local_table(self._spark, [], self._schema)
-        groups = [parts[:1], parts[1:]] if self._key and len(parts) > 1 else [parts]
-        scans = [self._scan(names) for names in groups]
-        if matching is not None:
-            scans = _only_matching(scans, matching)
-        current = scans[0] if len(scans) == 1 else self._overlay(*scans)
-        return current.select(self._columns)
+        state = self._state()
+        if matching is None or not state.parts:
+            return self._current(self._scans(state.parts, range(state.n_buckets)))
+
+        names, buckets = matching.columns, F.sequence(F.lit(0), F.lit(state.n_buckets - 1))
+        if set(LOCATION) <= set(names):
+            buckets = F.collect_set(_bucket(state.n_buckets))
+        touched, *box = matching.agg(buckets, *(F.array(F.min(n), F.max(n)) for n in names)).first()
+        # Inside a bucket, the bounding box lets Parquet skip far-away pages.
+        in_box = reduce(and_, (F.col(name).between(*ends) for name, ends in zip(names, box)))
+        scans, wanted = self._scans(state.parts, set(touched)), matching.distinct()
+        return self._current([scan.filter(in_box).join(wanted, names, "semi") for scan in scans])
 
     def superseded_paths(self) -> list[str]:
-        """Subfolders that a snapshot has replaced. A retention job may remove them."""
-        names = set(self._folder.committed_children()) - set(self._current_parts())
-        return [posixpath.join(self._folder.path, name) for name in sorted(names)]
-
-    def _current_parts(self) -> list[str]:
-        """The latest snapshot, if any, and the batches after it, oldest first."""
-        parts = []
-        for name in self._folder.committed_children():
-            parts.append(name)
-            if name.endswith(_SNAPSHOT):
-                break
-        return parts[::-1]
-
-    def _scan(self, names: Sequence[str]) -> DataFrame:
-        paths = [posixpath.join(self._folder.path, name) for name in names]
-        return self._spark.read.schema(f"{self._schema}, _batch bigint").parquet(*paths)
-
-    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        """Folders whose rows have been folded into others. A retention job may remove them."""
+        state, paths = self._state(), []
+        current = {state.name: []} | {part.name: part.buckets for part in state.parts}
+        for name in sorted(self._folder.committed_children()):
+            folder = self._folder / name
+            if name in current:
+                gone = set(_buckets_in(folder)).difference(current[name])
+                paths += [self._path(name, bucket) for bucket in sorted(gone)]
+            elif name < state.name:
+                paths.append(folder.path)
+        return paths
+
+    def _state(self) -> _State:
+        """Found by the note of the last two subfolders, and by listing all only if that is torn."""
+        note = self._folder.read_text(_RECENT) if self._folder.has(_RECENT) else ""
+        names = note.split() if note.endswith("\n") else self._folder.committed_children()
+        latest = next(filter(Folder.is_committed, (self._folder / name for name in names)), None)
+        if latest is None:
+            return _State("", self._first_buckets, [], [])
+        state = _State(**json.loads(latest.read_text(_STATE)))
+        return state._replace(parts=[_Part(*part) for part in state.parts])
+
+    def _add_part(self, state: _State, rows: DataFrame, kind: str, level: int) -> _State:
+        name = f"{state.last_batch:019d}-{kind}"
+        target = self._folder / name
+        batch = F.lit(state.last_batch).cast("bigint")
+        stamps = {"_batch": batch, "_bucket": _bucket(state.n_buckets)}
+        stamped = rows.select(*self._columns).withColumns(stamps)
+        if state.n_buckets > 1 or level > 0:
+            stamped = stamped.hint("rebalance", "_bucket")
+        writer = stamped.sortWithinPartitions("_bucket", *self._key).write.partitionBy("_bucket")
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(target.path)
+
+        parts = [*state.parts, _Part(name, _buckets_in(target), level)]
+        after = state._replace(name=name, parts=[part for part in parts if part.buckets])
+        target.write_text(_STATE, json.dumps(after._asdict()))
+        self._folder.write_text(_RECENT, f"{name} {state.name}\n")
+        target.commit()
+        return after
+
+    def _fold_crowded_buckets(self, state: _State) -> None:
+        counts = Counter(bucket for part in state.parts for bucket in part.buckets)
+        if crowded := {bucket for bucket, n in counts.items() if n > self._snapshot_every}:
+            rows = self._current(self._scans(state.parts, crowded))
+            others = [p._replace(buckets=sorted(set(p.buckets) - crowded)) for p in state.parts]
+            self._add_part(state._replace(parts=others), rows, _SNAPSHOT, level=1)
+
+    def _fold_latest_parts(self, state: _State) -> None:
+        """Like carrying in a count, so a row is rewritten once for each power of the limit."""
+        while True:
+            older = state.parts[: -self._snapshot_every]
+            latest = state.parts[len(older) :]
+            if len(latest) < max(self._snapshot_every, 2) or latest[0].level != latest[-1].level:
+                return
+            rows, level = self._current(self._scans(latest, [0])), latest[0].level + 1
+            kind = f"{_SNAPSHOT}{level:02d}"
+            state = self._add_part(state._replace(parts=older), rows, kind, level)
+
+    def _scans(self, parts: Sequence[_Part], buckets: Collection[int]) -> list[DataFrame]:
+        """A scan of each bucket's oldest part and, if rows replace others, one of the rest."""
+        base, changes, seen = [], [], set()
+        for part in parts:
+            for bucket in filter(buckets.__contains__, part.buckets):
+                paths = changes if self._key and bucket in seen else base
+                paths.append(self._path(part.name, bucket))
+                seen.add(bucket)
+        reader = self._spark.read.schema(f"{self._schema}, _batch bigint")
+        return [reader.parquet(*paths) for paths in (base, changes) if paths]
+
+    def _current(self, scans: Sequence[DataFrame]) -> DataFrame:
         """An anti-join, so that the large base is not shuffled while the changes are small."""
+        if len(scans) < 2:
+            return scans[0].drop("_batch") if scans else local_table(self._spark, [], self._schema)
+        base, changes = scans
         newest_first = Window.partitionBy(*self._key).orderBy(F.desc("_batch"))
         ranked = changes.withColumn("_age", F.row_number().over(newest_first))
         latest = ranked.filter(F.col("_age") == 1).drop("_age")
-        return base.join(changes, self._key, "left_anti").unionByName(latest)
+        return base.join(changes, self._key, "left_anti").unionByName(latest).select(self._columns)
 
-    def _write(self, rows: DataFrame, batch: int, kind: str) -> None:
-        target = self._folder / f"{batch:019d}-{kind}"
-        stamped = rows.select(*self._columns, F.lit(batch).cast("bigint").alias("_batch"))
-        if self._key:
-            stamped = stamped.sortWithinPartitions(*self._key)
-        stamped.write.mode("overwrite").parquet(target.path)
-        target.commit()
+    def _path(self, name: str, bucket: int) -> str:
+        return posixpath.join(self._folder.path, name, f"_bucket={bucket}")
+
+
+def _bucket(n_buckets: int) -> Column:
+    coordinates = (F.col(name).cast("double") for name in LOCATION)
+    return F.pmod(F.xxhash64(*coordinates), F.lit(n_buckets)) if n_buckets > 1 else F.lit(0)
 
 
-def _only_matching(scans: Sequence[DataFrame], matching: DataFrame) -> list[DataFrame]:
-    """Semi-join each scan, behind a bounding box that lets Parquet skip far-away pages."""
-    names, wanted = matching.columns, matching.distinct()
-    box = matching.agg(*(F.array(F.min(name), F.max(name)).alias(name) for name in names)).first()
-    in_box = reduce(and_, (F.col(name).between(*box[name]) for name in names))
-    return [scan.filter(in_box).join(wanted, names, "left_semi") for scan in scans]
+def _buckets_in(folder: Folder) -> list[int]:
+    return sorted(int(name.partition("=")[2]) for name in folder.names("_bucket=*"))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from fieldcast.operators.features import add_weather_features
 from fieldcast.operators.readings import pivot_mean
 from fieldcast.plans.incremental import STORED_FEATURES, CurrentReadings, FeatureStore
-from fieldcast.schema import KEY, LOCATION, VARIABLES
+from fieldcast.schema import KEY, LOCATION, VARIABLES, stage_schema
 from fieldcast.sources.incremental import IncrementalTable
+from fieldcast.sources.storage import Folder
 from fieldcast.sources.tables import SCHEMAS
 from tests.builders import day, weather
 from tests.sql_comparison import assert_same_rows
@@ -20,11 +21,11 @@ PLACES = "latitude double, longitude double, n int"
 
 def rows_written(spark, folder, batch):
     (path,) = folder.glob(f"*0{batch}-changes")
-    return spark.read.parquet(str(path))
+    return spark.read.schema(stage_schema(KEY)).parquet(str(path))
 
 
 def test_later_batches_win_across_snapshots(spark, table, tmp_path):
-    stored = IncrementalTable(spark, str(tmp_path), PLACES, LOCATION, snapshot_every=2)
+    stored = IncrementalTable(spark, str(tmp_path), PLACES, LOCATION, snapshot_every=2, buckets=1)
     assert stored.last_batch() == -1 and stored.read().isEmpty()
     expected = {}
     for batch in range(6):
@@ -96,3 +97,40 @@ def test_a_refresh_equals_a_rebuild_and_writes_only_what_changes(spark, table, t
     assert_same_rows(added, [(day(200),), (day(500),)])
     written = rows_written(spark, tmp_path, 1).select("latitude", "date")
     assert_same_rows(written, [(1.0, day(offset)) for offset in [*range(190, 366), 500]])
+
+
+def test_a_batch_that_comes_out_of_order_is_refused_rather_than_lost(spark, table, tmp_path):
+    store = FeatureStore(spark, str(tmp_path))
+    batches = [table(as_readings(weather([n])), READINGS) for n in range(3)]
+    for batch in (0, 2, 0):
+        store.refresh(batches[batch], batch)
+    with pytest.raises(ValueError, match="batch 1 is new, but follows batch 2"):
+        store.refresh(batches[1], 1)
+    store.refresh(batches[1], 3)
+    assert store.read().count() == 3
+
+
+def test_two_far_apart_locations_read_and_fold_only_their_buckets(spark, table, tmp_path):
+    stored = IncrementalTable(spark, str(tmp_path), PLACES, LOCATION, snapshot_every=2, buckets=16)
+    places = [(float(n), -float(n)) for n in range(100)]
+    stored.commit(table([(*place, 0) for place in places], PLACES), 0)
+    for batch in (1, 2):
+        corners = table([(*places[0], batch), (*places[-1], batch)], PLACES)
+        stored.commit(corners, batch)
+        found = stored.read(corners.drop("n"))
+        assert_same_rows(found, corners)
+        assert len({file.split("/")[-2] for file in found.inputFiles()}) == 2
+    assert len(list(tmp_path.glob("*-snapshot/_bucket=*"))) == 2
+    assert dict(stored.read().groupBy("n").count().collect()) == {0: 98, 2: 2}
+    unused, used = stored.superseded_paths(), stored.read().inputFiles()
+    assert len(unused) == 4 and not any(f"{path}/" in file for path in unused for file in used)
+
+
+def test_appended_batches_are_folded_and_found_even_if_the_note_is_torn(spark, table, tmp_path):
+    stored = IncrementalTable(spark, str(tmp_path), "n int", snapshot_every=2)
+    for batch in range(5):
+        stored.commit(table([(batch,)], "n int"), batch)
+    Folder(spark, str(tmp_path)).write_text("_RECENT", "0000")
+    assert stored.last_batch() == 4
+    assert_same_rows(stored.read(), zip(range(5)))
+    assert len({file.split("/")[-3] for file in stored.read().inputFiles()}) == 2
