@@ -13,6 +13,7 @@ from fieldcast.operators.readings import (
     usable_readings,
 )
 from fieldcast.schema import FILL_VALUE, KEY, LOCATION, VARIABLES
+from fieldcast.sources.scratch import materialize
 
 
 def variable_inventory(readings: DataFrame) -> DataFrame:
@@ -63,22 +64,27 @@ def delivery_summary(readings: DataFrame) -> DataFrame:
 def reading_conflicts(readings: DataFrame) -> DataFrame:
     """The readings about whose value fetches disagree.
 
-    A fetch has one value for a reading, so fetches counted per value add up without overlap.
+    Few readings are in conflict, so values and fetches are counted for those alone. A fetch has one
+    value for a reading, so fetches counted per value add up without overlap.
     """
-    reading, value, copies = [*KEY, "variable"], F.col("value"), F.col("count")
-    per_fetch = usable_readings(readings).groupBy(*reading, "value", "fetch_id").count()
-    per_value = per_fetch.groupBy(*reading, "value").agg(
-        F.sum(copies).alias("count"), F.count("*").alias("n_fetches")
+    reading, usable = [*KEY, "variable"], usable_readings(readings)
+    spans = usable.groupBy(*reading).agg(
+        F.count("*").alias("n_readings"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.avg("value").alias("mean_value"),
+    )
+    conflicts = materialize(spans.filter(F.col("min_value") < F.col("max_value")), "conflicts")
+    counts = (
+        usable.join(conflicts, reading, "semi")
+        .groupBy(*reading, "value")
+        .agg(F.count_distinct(F.struct("fetch_id")).alias("n_fetches"))
+        .groupBy(*reading)
+        .agg(F.sum("n_fetches").alias("n_fetches"), F.count("*").alias("n_values"))
     )
-    per_reading = per_value.groupBy(*reading).agg(
-        F.sum(copies).alias("n_readings"),
-        F.sum("n_fetches").alias("n_fetches"),
-        F.count("*").alias("n_values"),
-        F.min(value).alias("min_value"),
-        F.max(value).alias("max_value"),
-        (F.sum(value * copies) / F.sum(copies)).alias("mean_value"),
+    return conflicts.join(counts, reading).select(
+        *reading, "n_readings", "n_fetches", "n_values", "min_value", "max_value", "mean_value"
     )
-    return per_reading.filter(F.col("n_values") > 1)
 
 
 def coverage_by_year(readings: DataFrame) -> DataFrame:

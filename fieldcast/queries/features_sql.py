@@ -158,7 +158,7 @@ SELECT latitude, longitude, ((dayofyear(date) + 6) // 7)::INT AS week,
     count(DISTINCT year(date))::INT AS years_seen,
     (count(DISTINCT year(date)) FILTER (planting_window = 1))::INT AS years_open,
     years_open / years_seen AS chance
-FROM ({LABELED_DAYS}) GROUP BY latitude, longitude, week HAVING years_open > 0
+FROM ({LABELED_DAYS}) GROUP BY latitude, longitude, week
 """
 
 _WITHOUT_FILLS = f"""

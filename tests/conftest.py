@@ -24,8 +24,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
+    # The setting itself can't be changed on a running session, but the folder it names can.
     if session.conf.get(CHECKPOINT_SETTING, None) is None:
-        session.conf.set(CHECKPOINT_SETTING, str(tmp_path_factory.mktemp("shared")))
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
