@@ -28,8 +28,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder under the shared root, which lasts as long as the application."""
-    root = Folder(spark, shared_root(spark))
-    return root.make_temporary_child(f"fieldcast-{purpose}-{uuid.uuid4().hex}").path
+    return Folder(spark, shared_root(spark)).make_temporary_child(_new_name(purpose)).path
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -39,10 +38,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 def materialize(table: DataFrame, name: str) -> DataFrame:
     """Compute a table once into shared storage and return it from there, its lineage cut."""
+    return _written_to(scratch_path(table.sparkSession, name), table)
+
+
+@contextmanager
+def materialized(table: DataFrame, name: str) -> Iterator[DataFrame]:
+    """The same for a large table that only a block of code needs. Its files go when that ends."""
     spark = table.sparkSession
-    path = scratch_path(spark, name)
-    table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    with Folder(spark, shared_root(spark)).temporary_child(_new_name("table")) as folder:
+        yield _written_to((folder / name).path, table)
 
 
 @contextmanager
@@ -56,3 +60,12 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
         yield table
     finally:
         table.unpersist()
+
+
+def _new_name(purpose: str) -> str:
+    return f"fieldcast-{purpose}-{uuid.uuid4().hex}"
+
+
+def _written_to(path: str, table: DataFrame) -> DataFrame:
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import posixpath
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -80,6 +81,15 @@ class Folder:
         self._fs.deleteOnExit(child._location)
         return child
 
+    @contextmanager
+    def temporary_child(self, name: str) -> Iterator[Folder]:
+        """Create a new subfolder that is removed when the block ends."""
+        child = self.make_temporary_child(name)
+        try:
+            yield child
+        finally:
+            self._fs.delete(child._location, True)
+
     def _file(self, name: str):
         return self._hadoop.Path(self._location, name)
 

@@ -1,7 +1,9 @@
 """The shapes of plans that matter at scale: shuffles, sorts, and what reaches the scan."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -146,3 +148,10 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
         scratch.shared_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_table_stored_for_a_block_is_gone_after_it(spark):
+    with scratch.materialized(spark.range(1, numPartitions=1), "one") as stored:
+        (file,) = (Path(urlparse(uri).path) for uri in stored.inputFiles())
+        assert file.exists()
+    assert not file.parents[1].exists() and file.parents[2].exists()
