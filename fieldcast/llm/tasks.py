@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-import io
-import posixpath
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -19,8 +20,7 @@ from pyspark.sql.types import StructType
 
 from fieldcast.llm.arrays import offsets_of, run_offsets
 from fieldcast.session import defaults
-from fieldcast.sources.scratch import materialize, scratch_folder
-from fieldcast.sources.storage import Folder
+from fieldcast.sources.scratch import materialize, materialized
 
 # Working arrays take a few dozen times the size of their texts.
 CHUNK_BYTES = 1 << 20
@@ -41,19 +41,25 @@ def store(table: DataFrame, name: str) -> DataFrame:
         return materialize(table, name)
 
 
+@contextmanager
+def stored(table: DataFrame, name: str) -> Iterator[DataFrame]:
+    """The same for a large step that only a block of code needs. Its files go when that ends."""
+    with defaults(table.sparkSession, _STORE_SETTINGS), materialized(table, name) as written:
+        yield written
+
+
 def ship_library(spark: SparkSession) -> None:
     """Send this package to the executors, so that it needn't be installed there."""
     context = spark.sparkContext
     if context in _supplied_contexts:
         return
-    package, archive = Path(__file__).parents[1], io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as files:
+    # Spark serves this folder to every executor, also to one that replaces a lost one.
+    archive = Path(SparkFiles.getRootDirectory(), f"fieldcast-{uuid.uuid4().hex}.zip")
+    package = Path(__file__).parents[1]
+    with zipfile.ZipFile(archive, "x") as files:
         for source in package.rglob("*.py"):
             files.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    folder = Folder(spark, scratch_folder(spark, "code"))
-    name = f"{posixpath.basename(folder.path)}.zip"
-    folder.write_bytes(name, archive.getvalue())
-    context.addPyFile(posixpath.join(folder.uri, name))
+    context.addPyFile(archive.as_uri())
     _supplied_contexts.add(context)
 
 
