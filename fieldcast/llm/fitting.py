@@ -8,6 +8,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldcast.llm.tasks import whole_text
+
 MAX_CLASSES = 1000
 
 # Scores are counted in bins of this width up to this size, so in 20,001 bins at most.
@@ -23,16 +25,30 @@ def sample_texts(examples: DataFrame, max_rows: int, seed: int) -> DataFrame:
     """About ``max_rows`` distinct rows of ``text`` and ``label`` at most, shared evenly by label.
 
     ``draw`` is a row's random number, and ``weight`` the number of rows it stands for. The choice
-    depends on the texts alone, not on their order or partitioning.
+    depends on the texts alone, not on their order or partitioning. Null labels are left out.
     """
-    counts = examples.groupBy("label").count().limit(MAX_CLASSES + 1).collect()
+    return _sample(examples.withColumn("text", whole_text()), "text", max_rows, seed)
+
+
+def sample_texts_by_id(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int) -> DataFrame:
+    """The same where the labels are a table of their own, with ``doc_id`` and ``label``.
+
+    The ids are drawn first. Being few, they can be broadcast, so that no other text is shuffled.
+    """
+    drawn = _sample(labels, "doc_id", max_rows, seed).orderBy("draw", "label").limit(max_rows)
+    texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
+    return texts.groupBy("text", "label", "weight").agg(F.min("draw").alias("draw"))
+
+
+def _sample(rows: DataFrame, by: str, max_rows: int, seed: int) -> DataFrame:
+    labelled = rows.select(by, "label").dropna(subset="label")
+    counts = labelled.groupBy("label").count().take(MAX_CLASSES + 1)
     if len(counts) > MAX_CLASSES:
         raise ValueError(f"the labels have more than {MAX_CLASSES} distinct values")
-    rates = {label: min(1.0, max_rows / len(counts) / rows) for label, rows in counts}
+    rates = {label: min(1.0, max_rows / len(counts) / size) for label, size in counts}
     entries = [F.lit(value) for entry in rates.items() for value in entry]
     rate = F.create_map(*entries)[F.col("label")] if rates else F.lit(1.0)
-    draw = uniform(F.lit(seed), "text") / rate
-    drawn = examples.select("text", "label", draw.alias("draw"), (1 / rate).alias("weight"))
+    drawn = labelled.withColumns({"draw": uniform(F.lit(seed), by) / rate, "weight": 1 / rate})
     return drawn.filter(F.col("draw") < 1).distinct()
 
 

@@ -71,8 +71,8 @@ def train_language_model(
     a letter teach nothing, and a model without any example answers ``und``. More languages need
     more ``units`` and ``updates``.
     """
-    labelled = examples.select(whole_text(), F.col(label).cast("string")).toDF("text", "label")
-    sample = sample_texts(labelled.dropna(subset="label"), max_examples, seed)
+    labelled = examples.select("text", F.col(label).cast("string").alias("label"))
+    sample = sample_texts(labelled, max_examples, seed)
     start = F.pmod(F.xxhash64("draw", "cut"), F.length("raw")).cast("int") + 1
     cuts = (
         sample.filter(F.col("text").rlike(_LETTER))

@@ -84,9 +84,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, by a machine that has not seen the held-out labels."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, data_dir, "labels").filter(~held_out()).select("doc_id", "toxic")
-    scored = score_toxicity(docs, train_toxicity_model(docs.join(labels, "doc_id")))
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    scored = score_toxicity(docs, train_toxicity_model(docs, labels.filter(~held_out())))
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 

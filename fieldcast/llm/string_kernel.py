@@ -42,6 +42,10 @@ class SubsequenceKernel:
     decay: float = 0.7
     max_gap: int = 3
 
+    def __post_init__(self) -> None:
+        if not 0 <= self.max_gap < 1 << _GAP_BITS:
+            raise ValueError(f"max_gap must be from 0 to {(1 << _GAP_BITS) - 1}")
+
     def features(self, words: pa.Array) -> Features:
         text = value_bytes(words)[0].tobytes().decode()
         bounds = offsets_of(pc.utf8_length(words).to_numpy())
@@ -55,7 +59,8 @@ class SubsequenceKernel:
             triple = points[at] << 42 | points[at + middle] << 21 | points[at + last]
             subsequence = (scramble(triple) >> 64 - _FEATURE_BITS).view(np.int64)
             found.append((word_of[at] << _FEATURE_BITS | subsequence) << _GAP_BITS | last - 2)
-        cells, gaps = np.divmod(np.sort(np.concatenate(found)), 1 << _GAP_BITS)
+        found = np.sort(np.concatenate(found))
+        cells, gaps = found >> _GAP_BITS, found & (1 << _GAP_BITS) - 1
 
         firsts = run_offsets(cells)[:-1]
         value = np.add.reduceat((self.decay ** np.arange(self.max_gap + 1))[gaps], firsts)

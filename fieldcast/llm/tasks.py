@@ -103,7 +103,11 @@ def map_chunks(table: DataFrame, work: Callable[..., Fields], schema: str) -> Da
 
 
 def with_computed(
-    table: DataFrame, work: Callable[..., Fields], schema: str, *inputs: Column
+    table: DataFrame,
+    work: Callable[..., Fields],
+    schema: str,
+    *inputs: Column,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``work`` computes row for row from chunks of ``inputs``.
 
@@ -114,7 +118,8 @@ def with_computed(
     layout = to_arrow_schema(struct)
 
     def run(*columns: pa.Array) -> pa.Array:
-        results = (work(*(column[rows] for column in columns)) for rows in chunks(columns[0]))
+        slices = chunks(columns[0], chunk_bytes)
+        results = (work(*(column[rows] for column in columns)) for rows in slices)
         batches = [pa.record_batch(list(fields), schema=layout) for fields in results]
         return pa.concat_batches(batches).to_struct_array()
 

@@ -27,9 +27,9 @@ from fieldcast.llm.arrays import (
     run_offsets,
     window_starts,
 )
-from fieldcast.llm.fitting import Calibration, sample_texts
+from fieldcast.llm.fitting import Calibration, sample_texts, sample_texts_by_id
 from fieldcast.llm.string_kernel import KernelMachine, SubsequenceKernel, fit_kernel_machine
-from fieldcast.llm.tasks import Fields, map_chunks, store, whole_text, with_computed
+from fieldcast.llm.tasks import CHUNK_BYTES, Fields, map_chunks, store, whole_text, with_computed
 from fieldcast.llm.words import Words, from_bytes, split_words, value_bytes
 
 # Up to a stop or the end of the line; a longer sentence comes in pieces of 400 characters.
@@ -103,16 +103,23 @@ def label_sentences(examples: DataFrame) -> DataFrame:
 
 
 def train_toxicity_model(
-    examples: DataFrame, label: str = "toxic", settings: ToxicityTraining = ToxicityTraining()
+    examples: DataFrame,
+    labels: DataFrame | None = None,
+    label: str = "toxic",
+    settings: ToxicityTraining = ToxicityTraining(),
 ) -> ToxicityModel:
     """Fit the machine to sentences, taken from rows of ``text`` that are labelled 0 or 1.
 
-    Rows may be sentences or whole documents; those with a null label are ignored. After a first
-    fit, the clean sentences that it scores highest join the training set. The curve is fitted to
-    whole rows. Without examples of both kinds, every text gets the same score, below 0.5.
+    Rows may be sentences or whole documents; those without a label are ignored. The ``label``
+    column is their own, or one of ``labels``, which is matched by ``doc_id``. After a first fit,
+    the clean sentences that it scores highest join the training set. The curve is fitted to whole
+    rows. Without examples of both kinds, every text gets the same score, below 0.5.
     """
-    labelled = examples.select(whole_text(), F.col(label).cast("boolean")).toDF("text", "label")
-    sample = sample_texts(labelled.dropna(subset="label"), settings.max_examples, settings.seed)
+    is_toxic, drawing = F.col(label).cast("boolean"), (settings.max_examples, settings.seed)
+    if labels is None:
+        sample = sample_texts(examples.withColumn("label", is_toxic), *drawing)
+    else:
+        sample = sample_texts_by_id(examples, labels.withColumn("label", is_toxic), *drawing)
     sample = store(sample.repartition(-(-settings.max_examples // 1000)), "examples")
     sentences = store(label_sentences(sample), "sentences")
 
@@ -171,7 +178,9 @@ def _with_worst_words(
             pooled += weight * highest.clip(min=_CLEAN_MARGIN)
         return words.vocabulary.take(pa.array(ids[0], mask=~worded)), pooled
 
-    return with_computed(docs, worst_words, "word string, margin double", whole_text())
+    # Each distinct word of a chunk is rated once, so larger chunks cost less.
+    schema = "word string, margin double"
+    return with_computed(docs, worst_words, schema, whole_text(), chunk_bytes=4 * CHUNK_BYTES)
 
 
 def _evidence() -> list[Column]:

@@ -80,9 +80,8 @@ def test_odd_rows_are_clean(table, model):
 @pytest.mark.parametrize("rows", [[], [("only clean words", 0)], [("only grobwyx", 1)]])
 def test_without_both_kinds_of_example_nothing_is_toxic(table, rows):
     untrained = train_toxicity_model(table(rows, LABELLED))
-    assert [r.predicted for r in score_toxicity(table(rows, LABELLED), untrained).collect()] == [
-        0
-    ] * len(rows)
+    scored = score_toxicity(table(rows, LABELLED), untrained).collect()
+    assert [row.predicted for row in scored] == [0] * len(rows)
 
 
 def test_held_out_toxic_documents_rank_first(spark, small_dir):

@@ -4,10 +4,11 @@ import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fieldcast.llm.fitting import Calibration, sample_texts
+from fieldcast.llm.fitting import Calibration, sample_texts, sample_texts_by_id
 from fieldcast.llm.tasks import chunks
 from fieldcast.llm.words import split_terms, split_words
-from tests.llm.corpus import words_of
+from tests.llm.corpus import DOCS, words_of
+from tests.sql_comparison import assert_same_rows
 
 TEXTS = st.lists(st.text("aB1é“—ß😀я.,\t\n\r\x0b\x0c\x1c\u00a0\u0301 "), max_size=6)
 
@@ -46,6 +47,13 @@ def test_a_sample_is_bounded_even_by_label_and_counts_copies_once(table):
     assert 70 < sum(row.label == "many" and row.weight == 30 for row in samples[0]) < 130
 
 
+def test_labels_from_another_table_find_their_texts_once(table):
+    docs = table([(1, "a"), (1, "a"), (2, None), (3, "c"), (4, "d"), (None, "e")], DOCS)
+    labels = [(1, 1), (1, 1), (2, 0), (3, None), (9, 0), (None, 1)]
+    sample = sample_texts_by_id(docs, table(labels, "doc_id bigint, label int"), 100, seed=1)
+    assert_same_rows(sample.select("text", "label"), [("a", 1), ("", 0)])
+
+
 def test_calibration_recovers_a_logistic_curve():
     scores = np.repeat(np.linspace(-3, 3, 25), 2)
     truth, rate = np.tile([0.0, 1.0], 25), 1 / (1 + np.exp(1 - 2 * scores))
