@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import uuid
+import io
+import os
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator
@@ -12,7 +13,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -20,7 +20,8 @@ from pyspark.sql.types import StructType
 
 from fieldcast.llm.arrays import offsets_of, run_offsets
 from fieldcast.session import defaults
-from fieldcast.sources.scratch import materialize, materialized
+from fieldcast.sources.scratch import materialize, materialized, scratch_folder
+from fieldcast.sources.storage import Folder
 
 # Working arrays take a few dozen times the size of their texts.
 CHUNK_BYTES = 1 << 20
@@ -32,6 +33,7 @@ _STORE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
+_ARCHIVE = "fieldcast-for-tasks.zip"
 _supplied_contexts = weakref.WeakSet()
 
 
@@ -49,17 +51,20 @@ def stored(table: DataFrame, name: str) -> Iterator[DataFrame]:
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Send this package to the executors, so that it needn't be installed there."""
-    context = spark.sparkContext
+    """Let the executors import this package, even if it isn't installed there."""
+    context, package = spark.sparkContext, Path(__file__).parents[1]
     if context in _supplied_contexts:
         return
-    # Spark serves this folder to every executor, also to one that replaces a lost one.
-    archive = Path(SparkFiles.getRootDirectory(), f"fieldcast-{uuid.uuid4().hex}.zip")
-    package = Path(__file__).parents[1]
-    with zipfile.ZipFile(archive, "x") as files:
-        for source in package.rglob("*.py"):
-            files.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    context.addPyFile(archive.as_uri())
+    if context.master.partition("[")[0] == "local":
+        paths = [context.environment.get("PYTHONPATH"), str(package.parent)]
+        context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, paths))
+    else:
+        archive, folder = io.BytesIO(), Folder(spark, scratch_folder(spark, "code"))
+        with zipfile.ZipFile(archive, "w") as files:
+            for source in package.rglob("*.py"):
+                files.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        folder.write_bytes(_ARCHIVE, archive.getvalue())
+        context.addPyFile((folder / _ARCHIVE).uri)
     _supplied_contexts.add(context)
 
 

@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldcast.llm.arrays import (
@@ -41,8 +41,7 @@ _MAX_CUES = 20_000
 _SHARE_OF_OWN, _SHARE_OF_ALL = 0.7, 0.3
 # How a text's three worst words count, so that one doubtful word weighs less than several.
 _POOLING = (0.5, 0.3, 0.2)
-# An insult is also learned in so many spellings with a letter inserted, at this share of its
-# weight.
+# An insult is also learned in so many spellings with an extra letter, at this share of its weight.
 _DISGUISES, _DISGUISED_SHARE = 6, 0.1
 _CLEAN_MARGIN = -1.0
 
