@@ -17,7 +17,7 @@ def document_key(*also: str) -> Column:
     return F.struct(
         doc_id.isNull().alias("unnamed"),
         F.coalesce(doc_id, F.lit(0)).alias("id"),
-        F.xxhash64(F.coalesce("text", F.lit("")), *also).alias("digest"),
+        F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")), *also).alias("digest"),
     )
 
 
