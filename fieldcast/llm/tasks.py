@@ -92,6 +92,8 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for fields in work(batches):
             yield pa.record_batch(list(fields), schema=layout)
+        # The worker outlives the task, and would otherwise sit on its peak memory.
+        pa.default_memory_pool().release_unused()
 
     return table.toDF(*(f"_{place}" for place in range(len(table.columns)))).mapInArrow(run, struct)
 

@@ -16,15 +16,14 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcast.llm.arrays import run_offsets
 from fieldcast.llm.documents import document_key, key_id
-from fieldcast.llm.tasks import Fields, chunks, map_batches, store, whole_text, with_computed
+from fieldcast.llm.tasks import Fields, chunks, map_batches, store, whole_text
 from fieldcast.llm.token_shard import HEADER, ShardBuilder, TokenShard
 from fieldcast.llm.tokenizing import shared_encoder
-from fieldcast.llm.words import value_bytes
 from fieldcast.operators.ordering import with_totals_before
 from fieldcast.session import defaults
 
@@ -62,14 +61,9 @@ def write_token_files(
     with defaults(docs.sparkSession, _SMALL_BATCHES):
         writer.text(posixpath.join(path, "shards"), compression="none")
 
-    files = _shard_files(docs.sparkSession, path)
-    heads = with_computed(
-        files.select("file", F.substring("content", 1, HEADER.itemsize).alias("head")),
-        _read_headers,
-        "shard bigint, n_docs bigint, n_tokens bigint",
-        F.col("head"),
-    )
-    sizes = store(heads.drop("head"), "shards")
+    fields = {"shard": "number", "n_docs": "docs", "n_tokens": "tokens"}
+    heads = [_header_number(field).alias(name) for name, field in fields.items()]
+    sizes = store(_shard_files(docs.sparkSession, path).select("file", *heads), "shards")
     manifest = with_totals_before(sizes, {"start": F.col("n_tokens")}, ["shard"])
     manifest.write.parquet(posixpath.join(path, "manifest"))
 
@@ -118,9 +112,10 @@ def _encode_shards(
         yield ([shard.content(next(numbers))],)
 
 
-def _read_headers(heads: pa.Array) -> Fields:
-    headers = value_bytes(heads)[0].view(HEADER)
-    return headers["number"], headers["docs"], headers["tokens"]
+def _header_number(field: str) -> Column:
+    kind, offset = HEADER.fields[field]
+    high_first = (F.substring("content", offset + n, 1) for n in range(kind.itemsize, 0, -1))
+    return F.conv(F.hex(F.concat(*high_first)), 16, 10).cast("bigint")
 
 
 def _decode_shards(with_ids: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[Fields]:

@@ -6,6 +6,7 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -15,8 +16,9 @@ from tokenizers import Tokenizer
 
 from fieldcast.llm.words import from_bytes, split_words, value_bytes
 
-# The ids of so many words are remembered in a Python worker, at about 130 bytes each.
+# The ids of so many words are remembered in a Python worker, at about 50 bytes each.
 MAX_REMEMBERED_WORDS = 690_000
+_WORD_IDS = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()})
 
 # How a lower-casing word tokenizer is defined. No step looks across white space, which is dropped.
 _WORD_NORMALIZERS = [
@@ -47,20 +49,48 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.word_by_word = _is_word_tokenizer(json.loads(definition))
-        self._word_ids = _WordIds(self._tokenizer) if self.word_by_word else None
+        self._remembered = _WORD_IDS.empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the texts' offsets among them."""
         if not self.word_by_word:
-            packed = [_packed_ids(self._tokenizer, text) for text in texts.to_pylist()]
-            data, offsets = value_bytes(pa.array(packed, pa.large_binary()))
+            packed = pa.array(map(self._of_text, texts.to_pylist()), pa.large_binary())
+            data, offsets = value_bytes(packed)
             return data.view(np.uint32), offsets // 4
         words = split_words(_with_fewer_spellings(texts))
-        spellings = words.vocabulary.to_numpy(zero_copy_only=False)
-        packed = list(map(self._word_ids.__getitem__, spellings))
-        data, offsets = value_bytes(pa.array(packed, pa.large_binary()).take(words.ids))
+        data, offsets = value_bytes(self._of_vocabulary(words.vocabulary).take(words.ids))
         return data.view(np.uint32), offsets[words.offsets] // 4
 
+    def _of_vocabulary(self, vocabulary: pa.Array) -> pa.Array:
+        places = pc.index_in(self._remembered["word"], vocabulary)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(vocabulary)), known)
+        new_words = vocabulary.take(new)
+        new_ids = pa.array(self._of_words(new_words.to_pylist()), pa.large_binary())
+        ids = pa.concat_arrays([*self._remembered["ids"].filter(places.is_valid()).chunks, new_ids])
+
+        # Frequent words come early, so a full memory loses little by taking no more.
+        learned = pa.table([new_words, new_ids], schema=_WORD_IDS)
+        learned = learned[: MAX_REMEMBERED_WORDS - len(self._remembered)]
+        learned = learned.filter(pc.less(pc.binary_length(learned["word"]), 32))
+        if len(learned):
+            self._remembered = pa.concat_tables([self._remembered, learned])
+        return ids.take(np.argsort(np.concatenate([known, new])))
+
+    def _of_words(self, words: list[str]) -> Iterator[bytes]:
+        split = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        merge = self._tokenizer.model.tokenize
+        for word in words:
+            if _PLAIN_WORD.fullmatch(word):
+                piece = word if word.isascii() else split(word)[0][0]
+                yield array("I", [token.id for token in merge(piece)]).tobytes()
+            else:
+                yield self._of_text(word)
+
+    def _of_text(self, text: str) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return array("I", encoding.ids).tobytes()
+
 
 @lru_cache(maxsize=1)
 def shared_encoder(definition: str) -> TextEncoder:
@@ -68,26 +98,6 @@ def shared_encoder(definition: str) -> TextEncoder:
     return TextEncoder(definition)
 
 
-class _WordIds(dict[str, bytes]):
-    """Each word's packed ids. Frequent words come early, so it loses little once it is full."""
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        super().__init__({"": b""})
-        self._tokenizer = tokenizer
-        self._split = tokenizer.pre_tokenizer.pre_tokenize_str
-        self._merge = tokenizer.model.tokenize
-
-    def __missing__(self, word: str) -> bytes:
-        if _PLAIN_WORD.fullmatch(word):
-            piece = word if word.isascii() else self._split(word)[0][0]
-            ids = array("I", [token.id for token in self._merge(piece)]).tobytes()
-        else:
-            ids = _packed_ids(self._tokenizer, word)
-        if len(self) < MAX_REMEMBERED_WORDS and len(word) <= 32:
-            self[word] = ids
-        return ids
-
-
 def _with_fewer_spellings(texts: pa.Array) -> pa.Array:
     """Turn ``Word,`` into ``word ,``, which a word tokenizer encodes the same."""
     data, offsets = value_bytes(texts)
@@ -102,11 +112,6 @@ def _with_fewer_spellings(texts: pa.Array) -> pa.Array:
     return from_bytes(np.insert(data, cuts, ord(" ")), offsets + np.searchsorted(cuts, offsets))
 
 
-def _packed_ids(tokenizer: Tokenizer, text: str) -> bytes:
-    (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
-    return array("I", encoding.ids).tobytes()
-
-
 def _is_word_tokenizer(definition: dict) -> bool:
     return (
         (definition["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
