@@ -31,7 +31,7 @@ def assert_sound_advice(advice, truth):
         assert (rows[target.recommendation] == texts).all()
 
 
-def test_regression_loss_is_within_a_thousandth_of_its_minimum(spark, small_dir, labeled):
+def test_regression_loss_is_at_its_minimum(spark, small_dir, labeled):
     fitted = models.fit_logistic(spark, small_dir).toPandas().set_index(["label", "term"])
     filled = labeled[list(MODEL_FEATURES)].fillna(labeled[list(MODEL_FEATURES)].median())
     center, scale = filled.mean(), filled.std(ddof=0).replace(0, 1)
@@ -51,7 +51,7 @@ def test_regression_loss_is_within_a_thousandth_of_its_minimum(spark, small_dir,
             weights @ np.logaddexp(0, (1 - 2 * y) * (x @ beta)) + beta @ penalty @ beta / 2
             for beta in (terms.coefficient.to_numpy(), best)
         )
-        assert minimum <= reached <= 1.001 * minimum
+        assert reached == pytest.approx(minimum, rel=1e-9)
         assert terms.center.tolist() == pytest.approx([*center, 0])
         assert terms.scale.tolist() == pytest.approx([*scale, 1])
 
