@@ -25,6 +25,8 @@ from fieldcast.sources.storage import Folder
 
 # Working arrays take a few dozen times the size of their texts.
 CHUNK_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Fields = tuple[np.ndarray | pa.Array | list, ...]
 
@@ -50,7 +52,18 @@ def stored(table: DataFrame, name: str) -> Iterator[DataFrame]:
         yield written
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Get a session ready for Python tasks. Results are lazy, so this outlasts the call.
+
+    Unless the user has chosen a size, Arrow batches are kept to ``BATCH_BYTES``. Each is held
+    several times over, in the JVM and in Python, and larger ones would only be cut into chunks.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let the executors import this package, even if it isn't installed there."""
     context, package = spark.sparkContext, Path(__file__).parents[1]
     if context in _supplied_contexts:
@@ -85,7 +98,7 @@ def map_batches(
     table: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[Fields]], schema: str
 ) -> DataFrame:
     """Run ``work`` over each partition. Columns go in, and come out as tuples, by position."""
-    ship_library(table.sparkSession)
+    prepare_session(table.sparkSession)
     struct = StructType.fromDDL(schema)
     layout = to_arrow_schema(struct)
 
@@ -120,7 +133,7 @@ def with_computed(
 
     Texts are the first input. Only the inputs travel to Python, and nothing is shuffled.
     """
-    ship_library(table.sparkSession)
+    prepare_session(table.sparkSession)
     struct = StructType.fromDDL(schema)
     layout = to_arrow_schema(struct)
 

@@ -21,16 +21,12 @@ from pyspark.sql import functions as F
 
 from fieldcast.llm.arrays import run_offsets
 from fieldcast.llm.documents import document_key, key_id
-from fieldcast.llm.tasks import Fields, chunks, map_batches, store, whole_text
+from fieldcast.llm.tasks import BATCH_BYTES, Fields, chunks, map_batches, store, whole_text
 from fieldcast.llm.token_shard import HEADER, ShardBuilder, TokenShard
 from fieldcast.llm.tokenizing import shared_encoder
 from fieldcast.operators.ordering import with_totals_before
-from fieldcast.session import defaults
 
 _TOKENS_PER_BATCH = 1 << 20
-# Enough text for most words to recur, and little beside the tokenizer and the shard in a worker.
-_TEXT_BYTES_AT_ONCE = 4 << 20
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_TEXT_BYTES_AT_ONCE)}
 
 
 def write_token_files(
@@ -58,8 +54,7 @@ def write_token_files(
     # The text sink writes a row's bytes as they are, and a newline. With one row to a file, shards
     # get Spark's commit protocol on every file system, so a retried task leaves nothing behind.
     writer = shards.select(F.col("file").cast("string")).write.option("maxRecordsPerFile", 1)
-    with defaults(docs.sparkSession, _SMALL_BATCHES):
-        writer.text(posixpath.join(path, "shards"), compression="none")
+    writer.text(posixpath.join(path, "shards"), compression="none")
 
     fields = {"shard": "number", "n_docs": "docs", "n_tokens": "tokens"}
     heads = [_header_number(field).alias(name) for name, field in fields.items()]
@@ -102,7 +97,8 @@ def _encode_shards(
     numbers = count(TaskContext.get().partitionId() << 32)
     for batch in batches:
         texts, doc_ids = batch.columns
-        for rows in chunks(texts, _TEXT_BYTES_AT_ONCE):
+        # Each distinct word of a chunk is looked up once, so larger chunks cost less.
+        for rows in chunks(texts, BATCH_BYTES):
             tokens, offsets = encoder.encode(texts[rows])
             shard.add(doc_ids[rows], np.diff(offsets) + 1, np.insert(tokens, offsets[1:], end_id))
             if shard.n_tokens >= shard_tokens:

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fieldcast.llm.fitting import Calibration, sample_texts, sample_texts_by_id
-from fieldcast.llm.tasks import chunks
+from fieldcast.llm.tasks import BATCH_BYTES, chunks, map_batches
 from fieldcast.llm.words import split_terms, split_words
 from tests.llm.corpus import DOCS, words_of
 from tests.sql_comparison import assert_same_rows
@@ -59,3 +59,9 @@ def test_calibration_recovers_a_logistic_curve():
     truth, rate = np.tile([0.0, 1.0], 25), 1 / (1 + np.exp(1 - 2 * scores))
     curve = Calibration.fit(scores, truth, 1e6 * np.where(truth, rate, 1 - rate))
     assert np.allclose([*curve.slopes, curve.intercept], [2, -1], atol=1e-3)
+
+
+def test_tasks_get_their_texts_in_batches_of_bounded_size(spark):
+    texts = spark.range(200, numPartitions=1).selectExpr("repeat('x', 100000)")
+    sizes = map_batches(texts, lambda batches: (([b.nbytes],) for b in batches), "size bigint")
+    assert max(row.size for row in sizes.collect()) < BATCH_BYTES + 200_000
