@@ -17,6 +17,7 @@ from fieldcast.llm.tasks import (
     map_chunks,
     spare_name,
     store,
+    stored,
     whole_text,
     with_computed,
 )
@@ -40,9 +41,7 @@ def remove_repeated_passages(
     text stays null. Rows equal in id and text are one document, and get the same result.
     """
     spans = _repeated_spans(docs.select("doc_id", "text"), index)
-    span = F.struct("start", "end", "copy")
-    found = spans.groupBy("key").agg(F.collect_list(span).alias("spans"))
-    joined, name = with_findings(docs, store(found, "spans"), document_key())
+    joined, name = with_findings(docs, spans, document_key())
 
     rest = spare_name(joined, "rest")
     schema = f"{rest} string, {_COUNTS}, removed_spans array<struct<start: int, end: int>>"
@@ -51,32 +50,41 @@ def remove_repeated_passages(
 
 
 def _repeated_spans(docs: DataFrame, index: SparseSuffixes) -> DataFrame:
-    """Overlapping spans that cover each repeated passage, and whether they are a later ``copy``."""
-    # Most anchors occur once. Finding that out first spares their suffixes the sort.
-    anchors = map_chunks(docs.select(whole_text(), document_key()), index.anchors, _ANCHOR)
-    anchors = store(anchors, "anchors")
-    recurring = anchors.groupBy("anchor").count().filter(F.col("count") > 1)
-    positions = (
-        anchors.join(store(recurring, "recurring"), "anchor", "semi")
-        .groupBy("key")
-        .agg(F.collect_set("position").alias("positions"))
-    )
-    positions = store(positions, "positions")
+    """Per document with repeats, overlapping ``spans`` over them, marked if a later ``copy``."""
+    positions = _recurring_anchors(docs, index)
     involved, name = with_findings(docs, positions, document_key(), "inner", once=True)
     involved = involved.select(whole_text(), document_key(), F.col(name).positions)
-    suffixes = store(map_chunks(involved, index.suffixes, _SUFFIX), "suffixes")
 
     # Ranges cut through the suffixes of one anchor, so a passage may be in any number of documents.
+    # Their number is fixed, or Spark would merge the many ranges of monotonous text that packs
+    # well.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = ["anchor", "after", "key", "position"]
-    suffix_array = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-    matches = store(map_batches(suffix_array, index.matches, _MATCH), "matches")
+    with stored(map_chunks(involved, index.suffixes, _SUFFIX), "suffixes") as suffixes:
+        suffix_array = suffixes.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+        matches = store(map_batches(suffix_array, index.matches, _MATCH), "matches")
+
+    within_batches = matches.filter(F.col("window").isNull()).drop("window")
+    spans = within_batches.unionByName(_across_batches(matches.dropna(subset="window")))
+    listed = F.collect_list(F.struct("start", "end", "copy")).alias("spans")
+    return store(spans.groupBy("key").agg(listed), "spans")
+
+
+def _recurring_anchors(docs: DataFrame, index: SparseSuffixes) -> DataFrame:
+    """Their ``positions`` per document. Most anchors occur once, and need not be sorted."""
+    found = map_chunks(docs.select(whole_text(), document_key()), index.anchors, _ANCHOR)
+    with stored(found, "anchors") as anchors:
+        recurring = store(anchors.groupBy("anchor").count().filter(F.col("count") > 1), "recurring")
+        per_document = anchors.join(recurring, "anchor", "semi").groupBy("key")
+        return store(per_document.agg(F.collect_set("position").alias("positions")), "positions")
+
 
-    at_edges = matches.filter(F.col("window").isNotNull())
+def _across_batches(windows: DataFrame) -> DataFrame:
+    """The spans of the windows that were the first of their kind in more than one batch."""
     place = F.struct("key", "start")
-    across = at_edges.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    settled = at_edges.join(across.filter(F.col("n") > 1), "window")
-    settled = settled.select("key", "start", "end", (place != F.col("first")).alias("copy"))
-    return matches.filter(F.col("window").isNull()).drop("window").unionByName(settled)
+    firsts = windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    repeated = windows.join(firsts.filter(F.col("n") > 1), "window")
+    return repeated.select("key", "start", "end", (place != F.col("first")).alias("copy"))
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> Fields:

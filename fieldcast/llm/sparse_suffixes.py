@@ -29,6 +29,9 @@ from fieldcast.llm.arrays import (
 from fieldcast.llm.tasks import Fields
 from fieldcast.llm.words import from_bytes, split_words, value_bytes
 
+# The kinds of window: found anywhere else, and found earlier.
+_REPEAT, _COPY = 0, 1
+
 
 class _Anchors(NamedTuple):
     text: np.ndarray
@@ -82,7 +85,7 @@ class SparseSuffixes:
         )
 
     def matches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Fields]:
-        """Compare sorted suffixes, one batch at a time.
+        """Compare sorted suffixes with their neighbours, and extend the matches left and right.
 
         Yields key, start, end, whether the span is a later copy, and a window hash. Without a hash,
         the span is known to be repeated. A batch's first and last anchor may go on in other
@@ -91,36 +94,47 @@ class SparseSuffixes:
         """
         for batch in batches:
             keys, position, digest, before, after = batch.columns
-            position, digest = position.to_numpy(), digest.to_numpy()
-            parts = (part.to_numpy(zero_copy_only=False) for part in reversed(keys.flatten()))
-            by_age = np.lexsort((position, *parts))
-            group = owners(run_offsets(digest))
-            at_edge = (group == 0) | (group == group[-1])
-            left, right = (_Context(side, group, self.reach) for side in (before, after))
-
-            # The least and most words to the left among the repeated, then the copied windows.
-            least = np.full((2, len(batch)), self.reach)
-            most = np.full((2, len(batch)), -1)
-            for to_left in range(self.reach + 1):
-                to_right = self.reach - to_left
-                rows = by_age[((left.lengths >= to_left) & (right.lengths >= to_right))[by_age]]
-                window = left.classes(to_left)[rows] * len(batch) + right.classes(to_right)[rows]
-                equal = np.unique_all(window)
-                is_copy = equal.indices[equal.inverse_indices] != np.arange(len(rows))
-                for kind, chosen in enumerate([equal.counts[equal.inverse_indices] > 1, is_copy]):
-                    least[kind, rows[chosen]] = least[kind, rows[chosen]].clip(max=to_left)
-                    most[kind, rows[chosen]] = to_left
-
-                open_rows = rows[~is_copy & at_edge[rows]]
-                sides = left.digest(open_rows, to_left), right.digest(open_rows, to_right)
-                hashes = scramble(scramble(scramble(digest[open_rows]) + sides[0]) + sides[1])
-                start, unknown = position[open_rows] - to_left, np.zeros(len(open_rows), bool)
-                end = start + self.min_words
-                yield keys.take(open_rows), start, end, unknown, hashes.view("i8")
-
-            kind, rows = np.nonzero(most >= 0)
-            start, end = position[rows] - most[kind, rows], position[rows] - least[kind, rows]
-            yield keys.take(rows), start, end + self.min_words, kind == 1, pa.nulls(len(rows))
+            yield from self._extend(keys, position.to_numpy(), digest.to_numpy(), before, after)
+
+    def _extend(
+        self,
+        keys: pa.Array,
+        position: np.ndarray,
+        digest: np.ndarray,
+        before: pa.Array,
+        after: pa.Array,
+    ) -> Iterator[Fields]:
+        key_parts = (part.to_numpy(zero_copy_only=False) for part in reversed(keys.flatten()))
+        by_age = np.lexsort((position, *key_parts))
+        group = owners(run_offsets(digest))
+        at_edge = (group == 0) | (group == group[-1])
+        left, right = (_Context(side, group, self.reach) for side in (before, after))
+
+        # A match is long enough if its two extensions add up to the reach. Each way to divide that
+        # is tried, since the neighbour that agrees furthest right may not agree to the left at all.
+        # Kept for each suffix: the least and the most that its windows of either kind extend left.
+        least, most = np.full((2, len(keys)), self.reach), np.full((2, len(keys)), -1)
+        for to_left, to_right in enumerate(range(self.reach, -1, -1)):
+            rows = by_age[((left.lengths >= to_left) & (right.lengths >= to_right))[by_age]]
+            windows = left.classes(to_left)[rows] * len(keys) + right.classes(to_right)[rows]
+            _, oldest, window, occurrences = np.unique_all(windows)
+            is_copy = oldest[window] != np.arange(len(rows))
+            for kind, found in [(_REPEAT, rows[occurrences[window] > 1]), (_COPY, rows[is_copy])]:
+                least[kind, found] = least[kind, found].clip(max=to_left)
+                most[kind, found] = to_left
+
+            unsettled = rows[~is_copy & at_edge[rows]]
+            hashes = scramble(scramble(digest[unsettled]) + left.digest(unsettled, to_left))
+            hashes = scramble(hashes + right.digest(unsettled, to_right))
+            start, not_yet = position[unsettled] - to_left, np.zeros(len(unsettled), bool)
+            yield keys.take(unsettled), start, start + self.min_words, not_yet, hashes.view("i8")
+
+        # A copy is a repeat too, so its span needn't be listed twice.
+        most[_REPEAT, (least[_REPEAT] == least[_COPY]) & (most[_REPEAT] == most[_COPY])] = -1
+        kind, rows = np.nonzero(most >= 0)
+        start, last_start = position[rows] - most[kind, rows], position[rows] - least[kind, rows]
+        end = last_start + self.min_words
+        yield keys.take(rows), start, end, kind == _COPY, pa.nulls(len(rows))
 
     def _select(self, hashes: np.ndarray, offsets: np.ndarray) -> _Anchors:
         digests = window_hashes(hashes, self.anchor_words)
