@@ -20,7 +20,7 @@ from fieldcast.llm.arrays import (
     window_starts,
 )
 from fieldcast.llm.documents import document_key, with_findings
-from fieldcast.llm.tasks import Fields, store, whole_text, with_computed
+from fieldcast.llm.tasks import Fields, store, stored, whole_text, with_computed
 from fieldcast.llm.words import in_word, split_words, value_bytes
 
 REPEAT_WINDOW_WORDS = 5
@@ -70,48 +70,7 @@ def strip_frequent_lines(
     without a letter or digit are neither removed nor counted, and a null text stays null. Counting
     moves only hashes; texts are shuffled once, and only if the result's ``text`` is used.
     """
-    key, all_lines = document_key(host), F.split(whole_text(), "\n")
-    lines = docs.select(key.alias("key"), F.xxhash64(host).alias("host"), all_lines.alias("lines"))
-    lines = lines.select("key", "host", F.posexplode("lines").alias("number", "line")).withColumns(
-        {"line": F.xxhash64(normalised_line(F.col("line"))), "chars": F.length("line")}
-    )
-    lines = store(lines, "lines").filter(F.col("line") != F.xxhash64(F.lit("")))
-
-    documents = F.count_distinct("key")
-    frequent = (
-        lines.groupBy("host", "line")
-        .agg(documents.alias("documents"))
-        .filter(F.col("documents") > rules.max_line_documents)
-        .join(lines.groupBy("host").agg(documents.alias("host_documents")), "host")
-        .filter(F.col("documents") > rules.max_line_share * F.col("host_documents"))
-    )
-    goes = F.col("documents").isNotNull()
-    removals = (
-        lines.join(store(frequent, "frequent"), ["host", "line"], "left")
-        .groupBy("key")
-        .agg(
-            F.collect_set(F.when(goes, F.col("number"))).alias("numbers"),
-            F.count_if(goes).alias("lines"),
-            F.sum(F.when(goes, F.col("chars"))).alias("removed"),
-            F.sum("chars").alias("chars"),
-        )
-        .filter(F.col("lines") > 0)
-        # A row that is repeated has had each of its lines summed that often.
-        .withColumn("rows", F.expr("lines DIV size(numbers)"))
-        .selectExpr("key", "numbers", "removed DIV rows AS removed", "chars DIV rows AS chars")
-    )
-
-    joined, name = with_findings(docs, store(removals, "removals"), key)
-    numbers, removed, chars = (F.col(name)[field] for field in ("numbers", "removed", "chars"))
-    needed = F.greatest(F.lit(rules.min_chars_left), rules.min_share_left * chars)
-    depleted = chars - removed < needed
-    results = {
-        "text": F.when(numbers.isNull(), F.col("text")).otherwise(_without(all_lines, numbers)),
-        "removed_lines": F.coalesce(F.array_size(numbers), F.lit(0)).cast("bigint"),
-        "removed_chars": F.coalesce(removed, F.lit(0)),
-        "depleted": F.coalesce(depleted, F.lit(False)),
-    }
-    return joined.withColumns(results).drop(name)
+    return _remove(docs, _frequent_lines(docs, host, rules), host, rules)
 
 
 def apply_quality_rules(
@@ -124,17 +83,66 @@ def apply_quality_rules(
     """
     words, repeated = F.col("n_words"), F.col("n_repeat_words")
     failed = (words < rules.min_words) | (100 * repeated > rules.max_repeat_percent * words)
-    stripped = strip_frequent_lines(measure_texts(docs), host, rules)
+    stripped = _remove(measure_texts(docs), _frequent_lines(docs, host, rules), host, rules)
     return stripped.withColumns({"base_failed": failed, "kept": ~failed & ~F.col("depleted")})
 
 
-def _without(all_lines: Column, numbers: Column) -> Column:
+def _frequent_lines(docs: DataFrame, host: str, rules: QualityRules) -> DataFrame:
+    """Per document that has any, their ``numbers``, and their characters next to all lines'."""
+    # Selected next to the lines, the key would be hashed from the whole text for each of them.
+    keyed = docs.select(document_key(host).alias("key"), F.xxhash64(host).alias("host"), "text")
+    each_line = F.posexplode(F.split(whole_text(), "\n")).alias("number", "line")
+    hashed = keyed.select("key", "host", each_line).withColumns(
+        {"line": F.xxhash64(normalised_line(F.col("line"))), "chars": F.length("line")}
+    )
+
+    with stored(hashed, "lines") as all_lines:
+        lines = all_lines.filter(F.col("line") != F.xxhash64(F.lit("")))
+        documents, goes = F.count_distinct("key"), F.col("documents").isNotNull()
+        frequent = (
+            lines.groupBy("host", "line")
+            .agg(documents.alias("documents"))
+            .filter(F.col("documents") > rules.max_line_documents)
+            .join(lines.groupBy("host").agg(documents.alias("host_documents")), "host")
+            .filter(F.col("documents") > rules.max_line_share * F.col("host_documents"))
+        )
+        removals = (
+            lines.join(store(frequent, "frequent"), ["host", "line"], "left")
+            .groupBy("key")
+            .agg(
+                F.collect_set(F.when(goes, F.col("number"))).alias("numbers"),
+                F.count_if(goes).alias("lines"),
+                F.sum(F.when(goes, F.col("chars"))).alias("removed"),
+                F.sum("chars").alias("chars"),
+            )
+            .filter(F.col("lines") > 0)
+            # A row that is repeated has had each of its lines summed that often.
+            .withColumn("rows", F.expr("lines DIV size(numbers)"))
+            .selectExpr("key", "numbers", "removed DIV rows AS removed", "chars DIV rows AS chars")
+        )
+        return store(removals, "removals")
+
+
+def _remove(docs: DataFrame, removals: DataFrame, host: str, rules: QualityRules) -> DataFrame:
+    joined, name = with_findings(docs, removals, document_key(host))
+    numbers, removed, chars = (F.col(name)[field] for field in ("numbers", "removed", "chars"))
+    needed = F.greatest(F.lit(rules.min_chars_left), rules.min_share_left * chars)
+    results = {
+        "text": F.when(numbers.isNull(), F.col("text")).otherwise(_text_without(numbers)),
+        "removed_lines": F.coalesce(F.array_size(numbers), F.lit(0)).cast("bigint"),
+        "removed_chars": F.coalesce(removed, F.lit(0)),
+        "depleted": F.coalesce(chars - removed < needed, F.lit(False)),
+    }
+    return joined.withColumns(results).drop(name)
+
+
+def _text_without(numbers: Column) -> Column:
     def join_others(lines: Column) -> Column:
         others = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
         return F.array_join(F.transform(others, lambda number: lines[number]), "\n")
 
     # As a lambda's argument, the text is split once rather than once for each line.
-    return F.transform(F.array(all_lines), join_others)[0]
+    return F.transform(F.array(F.split(whole_text(), "\n")), join_others)[0]
 
 
 def _measure(texts: pa.Array) -> Fields:

@@ -60,6 +60,12 @@ def test_odd_rows_keep_their_text_and_an_empty_table_stays_empty(table):
     assert apply_quality_rules(docs.limit(0)).collect() == []
 
 
+def test_a_text_of_very_many_lines_is_stripped(table):
+    rows = [(0, "menu\nown\n" * 150_000, None), *((n, "menu", None) for n in range(1, 4))]
+    result = strip_frequent_lines(table(rows, SOURCED)).filter("doc_id = 0")
+    assert result.select("text", "removed_lines").first() == ("own\n" * 150_000, 150_000)
+
+
 def test_the_corpus_verdicts_match_sql(spark, dirty_dir):
     result = queries.quality_verdicts(spark, dirty_dir)
     assert_matches_sql(result, queries_sql.QUALITY_VERDICTS, dirty_dir)
