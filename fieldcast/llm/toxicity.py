@@ -29,7 +29,7 @@ from fieldcast.llm.arrays import (
 )
 from fieldcast.llm.fitting import Calibration, sample_texts, sample_texts_by_id
 from fieldcast.llm.string_kernel import KernelMachine, SubsequenceKernel, fit_kernel_machine
-from fieldcast.llm.tasks import CHUNK_BYTES, Fields, map_chunks, store, whole_text, with_computed
+from fieldcast.llm.tasks import BATCH_BYTES, Fields, map_chunks, store, whole_text, with_computed
 from fieldcast.llm.words import Words, from_bytes, split_words, value_bytes
 
 # Up to a stop or the end of the line; a longer sentence comes in pieces of 400 characters.
@@ -122,9 +122,9 @@ def train_toxicity_model(
     sample = store(sample.repartition(-(-settings.max_examples // 1000)), "examples")
     sentences = store(label_sentences(sample), "sentences")
 
-    def some(rows: DataFrame, *order) -> pa.Table:
+    def some(rows: DataFrame, *order: Column) -> pa.Table:
         chance = F.xxhash64(F.lit(settings.seed), "text")
-        return rows.orderBy(*order, chance).limit(settings.max_sentences).toArrow()
+        return rows.distinct().orderBy(*order, chance).limit(settings.max_sentences).toArrow()
 
     clean = sentences.filter(~F.col("label"))
     witnesses = some(sentences.filter("label"))["witness"].combine_chunks()
@@ -135,12 +135,14 @@ def train_toxicity_model(
 
     machine = _fit(witnesses, harmless, settings)
     rated = _with_worst_words(clean, machine.margins, pooling=(1,)).dropna(subset="word")
-    hard = some(rated.select("margin", F.col("word").alias("text")).distinct(), F.desc("margin"))
+    hard = some(rated.select("margin", F.col("word").alias("text")), F.desc("margin"))
     both = [hard["text"].combine_chunks().cast(harmless.type), harmless]
     machine = _fit(witnesses, pc.unique(pa.concat_arrays(both)), settings)
 
-    rated = _with_worst_words(sample, machine.margins).orderBy("draw", "label")
-    rows = np.array(rated.select("label", "weight", *_evidence()).take(settings.max_examples))
+    # The texts are dropped ahead of the sort, whose rows are collected whole.
+    rated = _with_worst_words(sample, machine.margins)
+    rated = rated.select("draw", "label", "weight", *_evidence()).orderBy("draw", "label")
+    rows = np.array(rated.drop("draw").take(settings.max_examples))
     return ToxicityModel(machine, Calibration.fit(rows[:, 2:], rows[:, 0], rows[:, 1]))
 
 
@@ -179,7 +181,7 @@ def _with_worst_words(
 
     # Each distinct word of a chunk is rated once, so larger chunks cost less.
     schema = "word string, margin double"
-    return with_computed(docs, worst_words, schema, whole_text(), chunk_bytes=4 * CHUNK_BYTES)
+    return with_computed(docs, worst_words, schema, whole_text(), chunk_bytes=BATCH_BYTES)
 
 
 def _evidence() -> list[Column]:
