@@ -31,6 +31,9 @@ class LeakSearch:
     surroundings, as a share of the item passage. A leak has ``min_overlap``, or
     ``min_overlap_with_answer`` and the item's answer close behind. Either way the shared terms must
     carry ``min_weight`` of the item passage's IDF weight, so that function words prove nothing.
+
+    An item shorter than half a passage is diluted by the words around it, so the cosine that it
+    needs falls with the square root of its length.
     """
 
     passage_words: int = 32
@@ -42,8 +45,10 @@ class LeakSearch:
     min_overlap_with_answer: float = 0.5
     # An item without an answer is taken for a completion task, answered by its last words.
     closing_words: int = 3
-    # Shorter items occur in clean text by chance, and are not searched for.
+    # Shorter items occur in clean text by chance. They leak only word for word, with a given answer
+    # nearby, and from ``min_question_words``.
     min_item_words: int = 8
+    min_question_words: int = 4
     # Benchmark bytes that are collected and sent to the tasks at a time.
     block_bytes: int = 1 << 20
 
@@ -56,13 +61,18 @@ class LeakFinder:
         self.item_ids = items["item_id"].to_pylist()
         asked, given = (space.cut(items[name].combine_chunks()) for name in ("text", "answer"))
         self.item_words = np.diff(asked.offsets)
+        self.items = np.split(asked.ids, asked.offsets[1:-1])
         self.answers = [
             answer if len(answer) else words[-settings.closing_words :]
-            for words, answer in zip(*(np.split(p.ids, p.offsets[1:-1]) for p in (asked, given)))
+            for words, answer in zip(self.items, np.split(given.ids, given.offsets[1:-1]))
         ]
-        searched = self.item_words[asked.texts] >= settings.min_item_words
+        has_answer = np.diff(given.offsets) > 0
+        fewest = np.where(has_answer, settings.min_question_words, settings.min_item_words)
+        searched = (self.item_words >= fewest)[asked.texts]
         self.query_items, self.query_terms = asked.texts[searched], asked.terms()[searched]
         self.query_directions = space.directions(asked)[searched]
+        filled = np.minimum(2 * self.item_words[self.query_items] / settings.passage_words, 1)
+        self.min_cosines = settings.min_cosine * np.sqrt(filled, dtype=np.float32)
 
     def find(self, texts: pa.Array) -> Fields:
         """For each text, the best evidence for every item that has leaked into it."""
@@ -71,13 +81,13 @@ class LeakFinder:
         step = _COSINES_AT_ONCE // max(len(self.query_items), 1) + 1
         for first in range(0, len(directions), step):
             cosines = directions[first : first + step] @ self.query_directions.T
-            near = np.flatnonzero(cosines >= self.settings.min_cosine)
+            near = np.flatnonzero(cosines >= self.min_cosines)
             for at in range(0, len(near), _CANDIDATES_AT_ONCE):
                 rows, queries = np.divmod(near[at : at + _CANDIDATES_AT_ONCE], cosines.shape[1])
                 for passage, query, overlap in self._aligned(passages, rows + first, queries):
                     item, leaks = self.query_items[query], best[passages.texts[passage]]
-                    answered = self._has_answer(passages, passage, item)
-                    if answered or overlap >= self.settings.min_overlap:
+                    leaked, answered = self._verdict(passages, passage, item, overlap)
+                    if leaked:
                         leak = overlap, answered, round(float(cosines[passage - first, query]), 3)
                         leaks[item] = max(leak, leaks.get(item, leak))
         return ([[(*leak, self.item_ids[item]) for item, leak in leaks.items()] for leaks in best],)
@@ -98,16 +108,25 @@ class LeakFinder:
         close = overlaps >= self.settings.min_overlap_with_answer
         return zip(rows[heavy][close], queries[heavy][close], overlaps[close].tolist())
 
-    def _has_answer(self, passages: Passages, passage: int, item: int) -> bool:
-        """Whether the answer's words stand in a row, within an item's length of the passage."""
+    def _verdict(
+        self, passages: Passages, passage: int, item: int, overlap: float
+    ) -> tuple[bool, bool]:
+        """Whether the item has leaked, and whether its answer is within an item's length."""
         answer, width = self.answers[item], self.settings.passage_words
         start, text = passages.starts[passage], passages.texts[passage]
         reach = 2 * width + self.item_words[item] + len(answer)
         end = min(start + reach, passages.offsets[text + 1])
         words = passages.ids[max(start - width, passages.offsets[text]) : end]
-        if len(words) < len(answer):
-            return False
-        return bool((sliding_window_view(words, len(answer)) == answer).all(axis=1).any())
+        answered = _has_run(words, answer)
+        if self.item_words[item] < self.settings.min_item_words:
+            return answered and _has_run(words, self.items[item]), answered
+        return answered or overlap >= self.settings.min_overlap, answered
+
+
+def _has_run(words: np.ndarray, run: np.ndarray) -> bool:
+    if len(words) < len(run):
+        return False
+    return bool((sliding_window_view(words, len(run)) == run).all(axis=1).any())
 
 
 def longest_common_subsequences(equal: np.ndarray) -> np.ndarray:

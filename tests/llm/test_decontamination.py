@@ -7,6 +7,7 @@ import pytest
 
 from fieldcast.llm import queries
 from fieldcast.llm.decontamination import (
+    LeakFinder,
     LeakSearch,
     drop_contaminated,
     find_leaks,
@@ -86,6 +87,35 @@ def test_recall_holds_with_more_items_than_dimensions_and_in_blocks(table, searc
     assert len(pairs) >= 0.97 * len(items)
 
 
+@pytest.mark.parametrize("n_words", [8, 12, 40])
+def test_retrieval_finds_what_a_check_of_all_pairs_finds(table, n_words):
+    asked = [prose(n_words, (n, "item")) for n in range(60)]
+    texts = [around(reworded(text, {3}), n) for n, text in enumerate(asked)]
+    space = fit_latent_space(table([*enumerate(texts), *CLEAN], DOCS), pa.array(asked))
+    items = pa.table({"item_id": range(60), "text": asked, "answer": [""] * 60})
+
+    def pairs(search):
+        (found,) = LeakFinder(space, items, search).find(pa.array(texts))
+        return {(doc, leak[-1]) for doc, leaks in enumerate(found) for leak in leaks}
+
+    retrieved, exhaustive = pairs(LeakSearch()), pairs(LeakSearch(min_cosine=-np.inf))
+    assert retrieved <= exhaustive and len(exhaustive) >= 60
+    assert len(retrieved) >= 0.9 * len(exhaustive)
+
+
+def test_a_short_question_leaks_only_word_for_word_and_with_its_answer(table):
+    items = [(1, "Which whale is the largest?", "blue"), (2, "Who painted the ceiling?", None)]
+    cases = {
+        around("which whale is the largest: the blue one", 1): [1],
+        around("Which whale is the largest? The grey one.", 2): [],
+        around("which blue whale is not the largest", 3): [],
+        around("Who painted the ceiling?", 4): [],
+    }
+    found = find_leaks(table([*enumerate(cases), *CLEAN], DOCS), table(items, BENCHMARK), "answer")
+    expected = [*enumerate(cases.values()), *((doc_id, []) for doc_id, _ in CLEAN)]
+    assert_same_rows(found.select("doc_id", "leaks.item_id"), expected)
+
+
 def test_an_item_that_is_in_most_documents_is_dropped_from_all(table):
     item = prose(14, "hot")
     docs = table([*((n, around(item, n)) for n in range(200)), *CLEAN], DOCS)
