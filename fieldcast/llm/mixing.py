@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldcast.functions.sql_text import quoted
 from fieldcast.llm.arrays import reduce_lists
 from fieldcast.llm.documents import document_key, key_id, with_findings
 from fieldcast.llm.fitting import uniform
@@ -60,12 +61,20 @@ def plan_mix(docs: DataFrame, source_weight: Column, mix: Mix = Mix()) -> DataFr
 
 
 def mix_documents(docs: DataFrame, source_weight: Column, mix: Mix = Mix()) -> DataFrame:
-    """The mix itself: each row, unchanged, as often as :func:`plan_mix` takes it."""
-    copies = _plan(docs, source_weight, mix).groupBy("key").agg(F.sum("copies").alias("copies"))
-    chosen = store(copies.filter(F.col("copies") > 0), "chosen")
-    joined, found = with_findings(docs, chosen, document_key("source"), "inner", once=True)
-    each_copy = F.explode(F.sequence(F.lit(1), F.col(found).copies))
-    return joined.withColumn(found, each_copy).drop(found)
+    """The mix itself: each row, unchanged, as often as :func:`plan_mix` takes it.
+
+    Every row makes its own copies, so a flood of repeated rows stays spread over the tasks. Where a
+    source's budget ends among repeated rows, as many of them as fit are taken once more.
+    """
+    least = F.min("copies")
+    shares = [least.alias("copies"), (F.sum("copies") - least * F.count("*")).alias("more")]
+    counted = _plan(docs, source_weight, mix).groupBy("key").agg(*shares)
+    chosen = store(counted.filter(F.col("copies") + F.col("more") > 0), "chosen")
+    joined, found = with_findings(docs, chosen, document_key("source"), "inner")
+    each_copy = F.explode(F.array_repeat(F.lit(0), F.col(found).copies.cast("int")))
+    mixed = joined.withColumn(found, each_copy).drop(found)
+    divided = chosen.filter(F.col("more") > 0)
+    return mixed if divided.isEmpty() else mixed.union(_some_repeats(docs, divided))
 
 
 def source_targets(sizes: DataFrame, source_weight: Column, mix: Mix = Mix()) -> DataFrame:
@@ -110,6 +119,15 @@ def _plan(docs: DataFrame, source_weight: Column, mix: Mix) -> DataFrame:
     return planned.withColumn("copies", copies)
 
 
+def _some_repeats(docs: DataFrame, divided: DataFrame) -> DataFrame:
+    """For each ``key``, ``more`` of its rows. They are numbered by ranges, as they may be many."""
+    whole = F.struct(*map(quoted, docs.columns)).alias("row")
+    rows = docs.select(document_key("source").alias("key"), whole).join(divided, "key")
+    rows = rows.withColumn("draw", F.xxhash64(F.to_json("row")))
+    numbered = with_totals_before(rows, {"before": F.lit(1)}, ["draw"], by=["key"])
+    return numbered.filter(F.col("before") < F.col("more")).select("row.*")
+
+
 def _measure(texts: pa.Array) -> Fields:
     data, offsets = value_bytes(texts)
     is_letter = ((data | 0x20) - np.uint8(ord("a")) < 26) | (data >= 0x80)

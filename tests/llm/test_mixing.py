@@ -68,3 +68,16 @@ def test_odd_rows_and_a_flood_of_equal_ones_are_mixed_as_planned(table):
 
 def test_an_empty_table_gives_an_empty_mix(table):
     assert mix_documents(table([], SOURCED), source_weight()).collect() == []
+
+
+@pytest.mark.parametrize("budget", [0.25, 1.5])
+def test_a_flood_of_repeated_rows_meets_the_budget_and_each_keeps_its_columns(spark, budget):
+    flood = spark.range(4000, numPartitions=4).selectExpr(
+        "7L AS doc_id", "'the same words' AS text", "'hot' AS source", "id AS arrival"
+    )
+    flood = with_clashing_columns(flood, "row", "more", "before")
+    mixed = mix_documents(flood, F.lit(1), Mix(budget=budget))
+    assert mixed.dtypes == flood.dtypes
+    copies = [count for _, count in mixed.groupBy("arrival").count().collect()]
+    assert sum(copies) == 4000 * budget
+    assert (len(copies), max(copies)) == ((4000, 2) if budget > 1 else (1000, 1))
