@@ -35,6 +35,8 @@ from fieldcast.llm.words import Words, from_bytes, split_words, value_bytes
 # Up to a stop or the end of the line; a longer sentence comes in pieces of 400 characters.
 _SENTENCE = r"(?m)\S.{0,399}?(?:(?<=[.!?])(?=\s)|$)|\S.{0,399}"
 _LONGEST_WORD = 40
+# Digits that are written in place of the letters they look like.
+_LOOK_ALIKES = bytes.maketrans(b"013457", b"oieast")
 _CUE_BYTES = (5, 7)
 _MAX_CUES = 20_000
 # A cue marks a sentence from these shares of the text's strongest cue and of the strongest of all.
@@ -68,9 +70,15 @@ class ToxicityModel:
 
 
 def undisguised_words(texts: pa.Array) -> Words:
-    """Words in lower case and without punctuation, with spaced-out letters joined again."""
+    """Words in lower case and without punctuation, with spaced-out letters joined again.
+
+    In a word that has a letter, digits that look like letters are read as those.
+    """
     tokens = split_words(pc.replace_substring_regex(texts, rf"\S{{{_LONGEST_WORD}}}", r"\0 "))
     bare = pc.replace_substring_regex(pc.utf8_lower(tokens.vocabulary), r"[^\pL\pM\pN]+", "")
+    data, bounds = value_bytes(bare)
+    respelled = from_bytes(np.frombuffer(data.tobytes().translate(_LOOK_ALIKES), np.uint8), bounds)
+    bare = pc.if_else(pc.match_substring_regex(bare, r"\pL"), respelled, bare)
     single = pc.utf8_length(bare).to_numpy()[tokens.ids] <= 1
     begins = np.ones(len(single) + 1, bool)
     begins[1:-1] = ~(single[:-1] & single[1:])

@@ -69,6 +69,14 @@ def test_gaps_and_inserted_characters_do_not_hide_an_insult(table, model):
     assert [row for row in scored if row.predicted != row.doc_id] == []
 
 
+def test_digits_stand_for_letters_but_numbers_stay(table, model):
+    texts = ["gr0bwyx", "grobwyx", "PL1MFZ", "plimfz", "dw3czby", "dweczby", "1057"]
+    rows = score_toxicity(table(list(enumerate(texts)), DOCS), model).sort("doc_id").collect()
+    *insults, number = [(row.word, row.score) for row in rows]
+    assert insults[::2] == insults[1::2] and number[0] == "1057"
+    assert [row.predicted for row in rows] == [1] * 6 + [0]
+
+
 def test_odd_rows_are_clean(table, model):
     docs = with_clashing_columns(table([*ODD_DOCS, (1, "x" * 300_000)], DOCS), "score", "word")
     rows = score_toxicity(docs, model).collect()
