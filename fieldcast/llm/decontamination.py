@@ -11,6 +11,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldcast.llm.item_index import TermIndex
 from fieldcast.llm.latent import LatentSpace, Passages, fit_latent_space
 from fieldcast.llm.tasks import Fields, spare_name, store, whole_text, with_computed
 from fieldcast.operators.ordering import with_totals_before
@@ -33,7 +34,9 @@ class LeakSearch:
     carry ``min_weight`` of the item passage's IDF weight, so that function words prove nothing.
 
     An item shorter than half a passage is diluted by the words around it, so the cosine that it
-    needs falls with the square root of its length.
+    needs falls with the square root of its length. The space also keeps less of each item the more
+    items there are, so a passage whose surroundings may share ``min_weight`` is a candidate at any
+    cosine. The leaks are therefore those that a check of all pairs would find.
     """
 
     passage_words: int = 32
@@ -73,6 +76,7 @@ class LeakFinder:
         self.query_directions = space.directions(asked)[searched]
         filled = np.minimum(2 * self.item_words[self.query_items] / settings.passage_words, 1)
         self.min_cosines = settings.min_cosine * np.sqrt(filled, dtype=np.float32)
+        self.term_index = TermIndex(self.query_terms, space.idf, settings.min_weight)
 
     def find(self, texts: pa.Array) -> Fields:
         """For each text, the best evidence for every item that has leaked into it."""
@@ -81,29 +85,33 @@ class LeakFinder:
         step = _COSINES_AT_ONCE // max(len(self.query_items), 1) + 1
         for first in range(0, len(directions), step):
             cosines = directions[first : first + step] @ self.query_directions.T
-            near = np.flatnonzero(cosines >= self.min_cosines)
+            around = self._surroundings(passages, slice(first, first + step))
+            near = np.flatnonzero((cosines >= self.min_cosines) | self.term_index.reached(around))
             for at in range(0, len(near), _CANDIDATES_AT_ONCE):
                 rows, queries = np.divmod(near[at : at + _CANDIDATES_AT_ONCE], cosines.shape[1])
-                for passage, query, overlap in self._aligned(passages, rows + first, queries):
-                    item, leaks = self.query_items[query], best[passages.texts[passage]]
-                    leaked, answered = self._verdict(passages, passage, item, overlap)
+                for row, query, overlap in self._aligned(around, rows, queries):
+                    item, leaks = self.query_items[query], best[passages.texts[first + row]]
+                    leaked, answered = self._verdict(passages, first + row, item, overlap)
                     if leaked:
-                        leak = overlap, answered, round(float(cosines[passage - first, query]), 3)
+                        leak = overlap, answered, round(float(cosines[row, query]), 3)
                         leaks[item] = max(leak, leaks.get(item, leak))
         return ([[(*leak, self.item_ids[item]) for item, leak in leaks.items()] for leaks in best],)
 
-    def _aligned(self, passages: Passages, rows: np.ndarray, queries: np.ndarray) -> zip:
-        """The candidates with enough weight and overlap for the answer to matter."""
+    def _surroundings(self, passages: Passages, rows: slice) -> np.ndarray:
+        """Each passage with half a passage on either side, and -1 where there is no known term."""
         width, text = self.query_terms.shape[1], passages.texts[rows, None]
         places = passages.starts[rows, None] + np.arange(-width // 2, width + width // 2)
         inside = (places >= passages.offsets[text]) & (places < passages.offsets[text + 1])
         around = passages.ids.take(places, mode="clip")
         around[~inside | (around == passages.unknown)] = -1
+        return around
 
+    def _aligned(self, around: np.ndarray, rows: np.ndarray, queries: np.ndarray) -> zip:
+        """The candidates with enough weight and overlap for the answer to matter."""
         terms = self.query_terms[queries]
-        equal, weights = around[:, :, None] == terms[:, None, :], self.space.idf[terms]
+        equal, weights = around[rows, :, None] == terms[:, None, :], self.space.idf[terms]
         heavy = (weights * equal.any(axis=1)).sum(1) >= self.settings.min_weight * weights.sum(1)
-        lengths = (terms[heavy] != passages.unknown).sum(axis=1)
+        lengths = (terms[heavy] != len(self.space.vocabulary)).sum(axis=1)
         overlaps = longest_common_subsequences(equal[heavy]) / lengths
         close = overlaps >= self.settings.min_overlap_with_answer
         return zip(rows[heavy][close], queries[heavy][close], overlaps[close].tolist())

@@ -103,6 +103,25 @@ def test_retrieval_finds_what_a_check_of_all_pairs_finds(table, n_words):
     assert len(retrieved) >= 0.9 * len(exhaustive)
 
 
+def test_a_full_block_finds_every_short_item_in_another_language(spark, table, small_dir):
+    corpus, rng = spark.read.parquet(f"{small_dir}/documents.parquet"), random.Random(0)
+    texts = [(row.lang, (row.text or "").split()) for row in corpus.orderBy("doc_id").collect()]
+    english = [words for lang, words in texts if lang == "en" and len(words) > 100]
+    foreign = [words for lang, words in texts if lang != "en" and len(words) > 100]
+
+    def excerpt(sources, size):
+        words = rng.choice(sources)
+        start = rng.randrange(len(words) - size)
+        return " ".join(words[start : start + size])
+
+    items = [(n, excerpt(english, 15 + n % 45), None) for n in range(4400)]
+    short = [(n, text) for n, text, _ in items if len(text.split()) < 25]
+    planted = [(-1 - n, f"{excerpt(foreign, 40)} {t} {excerpt(foreign, 40)}") for n, t in short]
+    docs = corpus.select("doc_id", "text").union(table(planted, DOCS))
+    found = find_leaks(docs, table(items, BENCHMARK)).filter("doc_id < 0")
+    assert found.filter("array_contains(leaks.item_id, -1 - doc_id)").count() == len(planted)
+
+
 def test_a_short_question_leaks_only_word_for_word_and_with_its_answer(table):
     items = [(1, "Which whale is the largest?", "blue"), (2, "Who painted the ceiling?", None)]
     cases = {
