@@ -11,7 +11,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldcast.llm.item_index import TermIndex
+from fieldcast.llm.arrays import reduce_lists
+from fieldcast.llm.item_index import RunIndex, TermIndex
 from fieldcast.llm.latent import LatentSpace, Passages, fit_latent_space
 from fieldcast.llm.tasks import Fields, spare_name, store, whole_text, with_computed
 from fieldcast.operators.ordering import with_totals_before
@@ -32,6 +33,9 @@ class LeakSearch:
     surroundings, as a share of the item passage. A leak has ``min_overlap``, or
     ``min_overlap_with_answer`` and the item's answer close behind. Either way the shared terms must
     carry ``min_weight`` of the item passage's IDF weight, so that function words prove nothing.
+    An excerpt of ``run_words`` unbroken words whose IDF sums to ``min_run_weight`` is a leak too,
+    however small a share of its item it is. As a much-quoted item makes its own terms common,
+    ``min_weight`` of what so many of its words weigh on average is enough as well.
 
     An item shorter than half a passage is diluted by the words around it, so the cosine that it
     needs falls with the square root of its length. The space also keeps less of each item the more
@@ -46,6 +50,9 @@ class LeakSearch:
     min_weight: float = 0.45
     min_overlap: float = 0.7
     min_overlap_with_answer: float = 0.5
+    run_words: int = 13
+    # Independent terms of this summed IDF meet, in any order, in one of three million documents.
+    min_run_weight: float = 15.0
     # An item without an answer is taken for a completion task, answered by its last words.
     closing_words: int = 3
     # Shorter items occur in clean text by chance. They leak only word for word, with a given answer
@@ -77,22 +84,28 @@ class LeakFinder:
         filled = np.minimum(2 * self.item_words[self.query_items] / settings.passage_words, 1)
         self.min_cosines = settings.min_cosine * np.sqrt(filled, dtype=np.float32)
         self.term_index = TermIndex(self.query_terms, space.idf, settings.min_weight)
+        mean = reduce_lists(np.add, space.idf[asked.ids], asked.offsets) / self.item_words.clip(1)
+        needed = (settings.min_weight * settings.run_words * mean).clip(max=settings.min_run_weight)
+        self.run_index = RunIndex(asked, searched, space.idf, settings.run_words, needed)
 
     def find(self, texts: pa.Array) -> Fields:
         """For each text, the best evidence for every item that has leaked into it."""
         passages, best = self.space.cut(texts), [{} for _ in range(len(texts))]
         directions = self.space.directions(passages)
+        _, run_passages, run_hashes = self.run_index.runs(passages)
         step = _COSINES_AT_ONCE // max(len(self.query_items), 1) + 1
         for first in range(0, len(directions), step):
             cosines = directions[first : first + step] @ self.query_directions.T
             around = self._surroundings(passages, slice(first, first + step))
-            near = np.flatnonzero((cosines >= self.min_cosines) | self.term_index.reached(around))
+            quoted = self.run_index.shared(run_passages - first, run_hashes, cosines.shape)
+            alike = (cosines >= self.min_cosines) | self.term_index.reached(around)
+            near = np.flatnonzero(alike | quoted)
             for at in range(0, len(near), _CANDIDATES_AT_ONCE):
                 rows, queries = np.divmod(near[at : at + _CANDIDATES_AT_ONCE], cosines.shape[1])
-                for row, query, overlap in self._aligned(around, rows, queries):
+                for row, query, overlap in self._aligned(around, quoted, rows, queries):
                     item, leaks = self.query_items[query], best[passages.texts[first + row]]
                     leaked, answered = self._verdict(passages, first + row, item, overlap)
-                    if leaked:
+                    if leaked or quoted[row, query]:
                         leak = overlap, answered, round(float(cosines[row, query]), 3)
                         leaks[item] = max(leak, leaks.get(item, leak))
         return ([[(*leak, self.item_ids[item]) for item, leak in leaks.items()] for leaks in best],)
@@ -106,14 +119,17 @@ class LeakFinder:
         around[~inside | (around == passages.unknown)] = -1
         return around
 
-    def _aligned(self, around: np.ndarray, rows: np.ndarray, queries: np.ndarray) -> zip:
-        """The candidates with enough weight and overlap for the answer to matter."""
-        terms = self.query_terms[queries]
+    def _aligned(
+        self, around: np.ndarray, quoted: np.ndarray, rows: np.ndarray, queries: np.ndarray
+    ) -> zip:
+        """The candidates with an excerpt, or enough weight and overlap for the answer to matter."""
+        terms, excerpt = self.query_terms[queries], quoted[rows, queries]
         equal, weights = around[rows, :, None] == terms[:, None, :], self.space.idf[terms]
         heavy = (weights * equal.any(axis=1)).sum(1) >= self.settings.min_weight * weights.sum(1)
+        heavy |= excerpt
         lengths = (terms[heavy] != len(self.space.vocabulary)).sum(axis=1)
         overlaps = longest_common_subsequences(equal[heavy]) / lengths
-        close = overlaps >= self.settings.min_overlap_with_answer
+        close = (overlaps >= self.settings.min_overlap_with_answer) | excerpt[heavy]
         return zip(rows[heavy][close], queries[heavy][close], overlaps[close].tolist())
 
     def _verdict(

@@ -4,7 +4,15 @@ from __future__ import annotations
 
 import numpy as np
 
-from fieldcast.llm.arrays import offsets_of, ranges
+from fieldcast.llm.arrays import (
+    equal_pairs,
+    offsets_of,
+    ranges,
+    scramble,
+    window_hashes,
+    window_starts,
+)
+from fieldcast.llm.latent import Passages
 
 
 class TermIndex:
@@ -38,3 +46,43 @@ class TermIndex:
         pairs = np.repeat(places // rows.shape[1] * shape[1], counts) + self.queries[posted]
         shared = np.bincount(pairs, self.weights[posted], shape[0] * shape[1])
         return shared.reshape(shape) >= self.needed
+
+
+class RunIndex:
+    """Finds the items' unbroken runs of ``size`` terms that weigh enough, by their hashes.
+
+    ``needed`` has that weight for each item. A run belongs to the last passage that starts at or
+    before it. Item passages are numbered among the ``searched`` ones.
+    """
+
+    def __init__(
+        self, items: Passages, searched: np.ndarray, idf: np.ndarray, size: int, needed: np.ndarray
+    ) -> None:
+        self.size, self.foreign = size, np.bincount(items.ids, minlength=len(idf)) == 0
+        starts, passages, hashes = self.runs(items)
+        weights = distinct_weights(items.ids[starts[:, None] + np.arange(size)], idf)
+        kept = searched[passages] & (weights >= needed[items.texts[passages]])
+        queries = (np.cumsum(searched) - 1)[passages[kept]].astype(np.uint64)
+        self.hashes, self.queries = np.unique([hashes[kept], queries], axis=1)
+
+    def runs(self, passages: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The place, passage and hash of each run that has only terms of the items, in order."""
+        starts, _ = window_starts(passages.offsets, self.size)
+        foreign_before = offsets_of(self.foreign[passages.ids])
+        starts = starts[foreign_before[starts] == foreign_before[starts + self.size]]
+        hashes = window_hashes(scramble(passages.ids), self.size)[starts]
+        return starts, np.searchsorted(passages.starts, starts, "right") - 1, hashes
+
+    def shared(self, rows: np.ndarray, hashes: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+        """For each row and item passage, whether they share a run. Rows outside are skipped."""
+        inside = slice(*np.searchsorted(rows, [0, shape[0]]))
+        posted, seen = equal_pairs(self.hashes, hashes[inside])
+        shared = np.zeros(shape, bool)
+        shared[rows[inside][seen], self.queries[posted]] = True
+        return shared
+
+
+def distinct_weights(rows: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """The summed IDF of each row of terms, in which a repeated term counts once."""
+    rows = np.sort(rows, axis=1)
+    return (idf[rows] * (np.diff(rows, axis=1, prepend=-1) > 0)).sum(axis=1)

@@ -122,6 +122,19 @@ def test_a_full_block_finds_every_short_item_in_another_language(spark, table, s
     assert found.filter("array_contains(leaks.item_id, -1 - doc_id)").count() == len(planted)
 
 
+def test_thirteen_unbroken_words_of_a_long_item_leak_unless_they_are_common(table):
+    words, common = prose(59, "long item").split(), "ka ri tok nu hel va kii suo ja lak ka nu ri"
+    items = [(0, "ka", None), (1, " ".join(words), None), (2, f"{common} {prose(40, -2)}", None)]
+    cases = {around(" ".join(words[at : at + 13]), at): [1] for at in range(47)}
+    cases[around(" ".join(words[:12]), 1)] = []
+    cases[around(" ".join([*words[:7], "gap", *words[7:13]]), 2)] = []
+    cases[around(common, 3)] = []
+    cases |= {" ".join(words[:7]): [], " ".join(words[7:14]): []}
+    found = find_leaks(table([*enumerate(cases), *CLEAN], DOCS), table(items, BENCHMARK))
+    expected = [*enumerate(cases.values()), *((doc_id, []) for doc_id, _ in CLEAN)]
+    assert_same_rows(found.select("doc_id", "leaks.item_id"), expected)
+
+
 def test_a_short_question_leaks_only_word_for_word_and_with_its_answer(table):
     items = [(1, "Which whale is the largest?", "blue"), (2, "Who painted the ceiling?", None)]
     cases = {
