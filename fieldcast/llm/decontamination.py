@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldcast.llm.arrays import reduce_lists
-from fieldcast.llm.item_index import RunIndex, TermIndex
+from fieldcast.llm.item_index import RunIndex, TermIndex, distinct_weights
 from fieldcast.llm.latent import LatentSpace, Passages, fit_latent_space
 from fieldcast.llm.tasks import Fields, spare_name, store, whole_text, with_computed
 from fieldcast.operators.ordering import with_totals_before
@@ -55,8 +55,8 @@ class LeakSearch:
     min_run_weight: float = 15.0
     # An item without an answer is taken for a completion task, answered by its last words.
     closing_words: int = 3
-    # Shorter items occur in clean text by chance. They leak only word for word, with a given answer
-    # nearby, and from ``min_question_words``.
+    # Shorter items occur in clean text by chance. They leak only word for word: on their own from
+    # ``min_run_weight``, else with a given answer nearby and from ``min_question_words``.
     min_item_words: int = 8
     min_question_words: int = 4
     # Benchmark bytes that are collected and sent to the tasks at a time.
@@ -78,7 +78,9 @@ class LeakFinder:
         ]
         has_answer = np.diff(given.offsets) > 0
         fewest = np.where(has_answer, settings.min_question_words, settings.min_item_words)
-        searched = (self.item_words >= fewest)[asked.texts]
+        weights = [distinct_weights(words[None], space.idf)[0] for words in self.items]
+        self.distinctive = np.array(weights) >= settings.min_run_weight
+        searched = ((self.item_words >= fewest) | self.distinctive)[asked.texts]
         self.query_items, self.query_terms = asked.texts[searched], asked.terms()[searched]
         self.query_directions = space.directions(asked)[searched]
         filled = np.minimum(2 * self.item_words[self.query_items] / settings.passage_words, 1)
@@ -143,7 +145,8 @@ class LeakFinder:
         words = passages.ids[max(start - width, passages.offsets[text]) : end]
         answered = _has_run(words, answer)
         if self.item_words[item] < self.settings.min_item_words:
-            return answered and _has_run(words, self.items[item]), answered
+            telling = answered or self.distinctive[item]
+            return telling and _has_run(words, self.items[item]), answered
         return answered or overlap >= self.settings.min_overlap, answered
 
 

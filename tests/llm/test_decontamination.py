@@ -148,6 +148,24 @@ def test_a_short_question_leaks_only_word_for_word_and_with_its_answer(table):
     assert_same_rows(found.select("doc_id", "leaks.item_id"), expected)
 
 
+def test_a_short_item_without_an_answer_leaks_word_for_word_if_its_words_are_rare(table):
+    # The questions are made up for the test.
+    seven, five = "Which glacier feeds Lake Orvane every spring?", "Who tuned Velmar's harp?"
+    common = "ka ri tok nu hel va kii"
+    cases = {
+        around(seven.upper(), 1): [1],
+        around(five, 2): [2],
+        around(seven.replace("feeds", "fills"), 3): [],
+        around(common, 4): [],
+        around("hush " * 7, 5): [],
+    }
+    items = [(1, seven), (2, five), (3, common), (4, "hush " * 7)]
+    items = table(items, "item_id bigint, text string")
+    found = find_leaks(table([*enumerate(cases), *CLEAN], DOCS), items)
+    expected = [*enumerate(cases.values()), *((doc_id, []) for doc_id, _ in CLEAN)]
+    assert_same_rows(found.select("doc_id", "leaks.item_id"), expected)
+
+
 def test_an_item_that_is_in_most_documents_is_dropped_from_all(table):
     item = prose(14, "hot")
     docs = table([*((n, around(item, n)) for n in range(200)), *CLEAN], DOCS)
