@@ -41,6 +41,8 @@ class QualityRules:
     # A document that lost lines is depleted below either of these.
     min_chars_left: int = 40
     min_share_left: float = 0.2
+    # However large the host, ``max_line_share`` allows a line in no more documents than this.
+    line_documents_ceiling: int = 300
 
 
 def measure_texts(docs: DataFrame) -> DataFrame:
@@ -99,12 +101,13 @@ def _frequent_lines(docs: DataFrame, host: str, rules: QualityRules) -> DataFram
     with stored(hashed, "lines") as all_lines:
         lines = all_lines.filter(F.col("line") != F.xxhash64(F.lit("")))
         documents, goes = F.count_distinct("key"), F.col("documents").isNotNull()
+        by_share = rules.max_line_share * F.col("host_documents")
         frequent = (
             lines.groupBy("host", "line")
             .agg(documents.alias("documents"))
             .filter(F.col("documents") > rules.max_line_documents)
             .join(lines.groupBy("host").agg(documents.alias("host_documents")), "host")
-            .filter(F.col("documents") > rules.max_line_share * F.col("host_documents"))
+            .filter(F.col("documents") > F.least(by_share, F.lit(rules.line_documents_ceiling)))
         )
         removals = (
             lines.join(store(frequent, "frequent"), ["host", "line"], "left")

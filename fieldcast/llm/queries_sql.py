@@ -24,7 +24,7 @@ WITH docs AS MATERIALIZED (
     WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
 ), judged AS (
     SELECT doc, length(line) AS chars, count(DISTINCT doc) OVER (PARTITION BY source, bare)
-        > greatest(3, 0.001 * count(DISTINCT doc) OVER (PARTITION BY source)) AS goes
+        > greatest(3, least(300, 0.001 * count(DISTINCT doc) OVER (PARTITION BY source))) AS goes
     FROM lines WHERE bare <> ''
 ), removals AS (
     SELECT doc, count(*) FILTER (goes) AS n_lines, sum(chars) FILTER (goes) AS gone,

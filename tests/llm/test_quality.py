@@ -53,6 +53,13 @@ def test_the_limit_rises_with_the_hosts_size(table):
     assert_same_rows(result.filter("depleted").select("source", "text"), [("a", "")] * 5)
 
 
+def test_a_line_in_hundreds_of_documents_goes_however_large_the_host(spark):
+    text = "CASE WHEN id < 301 THEN 'footer' WHEN id < 601 THEN 'rarer' ELSE 'menu' END AS text"
+    docs = spark.range(400_000).selectExpr("id AS doc_id", text, "'large' AS source")
+    left = strip_frequent_lines(docs).groupBy("text").count()
+    assert_same_rows(left, [("rarer", 300), ("", 399_700)])
+
+
 def test_odd_rows_keep_their_text_and_an_empty_table_stays_empty(table):
     docs = table([(*row, None) for row in ODD_DOCS], SOURCED)
     expected = [(*row, len(words_of(row[1])) >= 10) for row in ODD_DOCS]
