@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from fieldcast.llm import license_bodies as bodies
+
 
 @dataclass(frozen=True)
 class LicenseTemplate:
@@ -91,6 +93,14 @@ free to copy, modify, publish, use, compile, sell, or distribute this software,
 code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any
 means."""
 
+# Relatives share most of their terms, so each is matched by that wording under its own name.
+_AGPL_TERMS = (
+    bodies.GPL_3.replace("\n", " ")
+    .replace("GNU General", "GNU Affero General")
+    .replace("13. Use with the GNU Affero General Public License.", bodies.AGPL_3_SECTION_13)
+)
+_COMMONS_BODY = bodies.CC_BY_SA_4.replace("Attribution-ShareAlike", "{0}")
+
 COMMON_TEMPLATES = (
     LicenseTemplate("MIT", _MIT),
     LicenseTemplate("ISC", _ISC),
@@ -102,6 +112,17 @@ COMMON_TEMPLATES = (
     LicenseTemplate("GPL-3.0", _GNU.format("", 3), "GNU 3"),
     LicenseTemplate("LGPL-3.0", _GNU.format("Lesser", 3), "Lesser 3"),
     LicenseTemplate("AGPL-3.0", _GNU.format("Affero", 3), "Affero 3"),
+    LicenseTemplate("Apache-2.0", bodies.APACHE_2),
+    LicenseTemplate("MPL-2.0", bodies.MPL_2),
+    LicenseTemplate("GPL-2.0", bodies.GPL_2),
+    LicenseTemplate("GPL-3.0", bodies.GPL_3),
+    LicenseTemplate("LGPL-3.0", bodies.LGPL_3, "Lesser"),
+    LicenseTemplate("AGPL-3.0", _AGPL_TERMS, "Affero remotely"),
+    LicenseTemplate("CC0-1.0", bodies.CC0_1, "CC0"),
+    *(
+        LicenseTemplate(f"CC-{short}-4.0", _COMMONS_BODY.format(full), full)
+        for short, full in _COMMONS_TERMS.items()
+    ),
     LicenseTemplate("Unlicense", _UNLICENSE),
     LicenseTemplate("All-Rights-Reserved", "All rights reserved"),
     *(

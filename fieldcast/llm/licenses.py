@@ -96,20 +96,22 @@ class LicenseMatcher:
         """The greatest match from each of the text's bigrams that the template has."""
         wanted, size = self.bigrams_of[template], int(self.sizes[template])
         most, required = int(self.most[template]), self.required[template]
-        hits = [hit for hit in zip(places.tolist(), bigrams.tolist()) if hit[1] in wanted]
-        for first in range(len(hits) - int(self.fewest[template]) + 1):
-            start, unused, shared, best = hits[first][0], dict(wanted), 0, None
-            for place, bigram in hits[first : first + most]:
-                if place - start >= most:
-                    break
-                if unused[bigram]:
-                    unused[bigram] -= 1
-                    shared += 1
-                    dice = 2 * shared / (place - start + 1 + size)
-                    if dice >= self.min_dice:
-                        best = Match(shared, dice, start, place + 2, self.licenses[template])
-            if best and required.issubset(ids[best.start : best.end].tolist()):
-                yield best
+        allowed = np.array([wanted.get(bigram, 0) for bigram in bigrams.tolist()])
+        places, bigrams, allowed = (values[allowed > 0] for values in (places, bigrams, allowed))
+        # A bigram is shared unless the passage already has it as often as the template does.
+        used_up_from = _earlier_occurrences(bigrams, allowed)
+        for first in range(len(places) - int(self.fewest[template]) + 1):
+            start = int(places[first])
+            hits = slice(first, places.searchsorted(start + most))
+            if hits.stop - first < self.fewest[template]:
+                continue
+            counted = used_up_from[hits] < first
+            shared = counted.cumsum()
+            dice = 2 * shared / (places[hits] + (1 + size - start))
+            for last in np.flatnonzero(counted & (dice >= self.min_dice))[-1:]:
+                end, name = int(places[first + last]) + 2, self.licenses[template]
+                if all(word in ids[start:end] for word in required):
+                    yield Match(int(shared[last]), float(dice[last]), start, end, name)
 
 
 def scan_licenses(
@@ -134,6 +136,14 @@ def _normalised(texts: pa.Array) -> Words:
     return Words(spellings, terms.ids, terms.offsets)
 
 
+def _earlier_occurrences(values: np.ndarray, back: np.ndarray) -> np.ndarray:
+    """The place of each value ``back`` occurrences earlier, or -1 if there were fewer."""
+    order = np.argsort(values, kind="stable")
+    ranks = np.argsort(order) - back
+    earlier = order[ranks.clip(min=0)]
+    return np.where((ranks >= 0) & (values[earlier] == values), earlier, -1)
+
+
 def _without_overlaps(matches: list[Match]) -> list[tuple]:
     chosen, taken = [], set()
     for match in sorted(matches, reverse=True):
