@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -12,9 +12,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldcast.llm.arrays import look_up, offsets_of, ranges, reduce_lists, run_offsets
+from fieldcast.llm.arrays import look_up, offsets_of, owners, ranges, reduce_lists, run_offsets
 from fieldcast.llm.fitting import Calibration, calibrate, uniform
-from fieldcast.llm.tasks import Fields, map_chunks, whole_text, with_computed
+from fieldcast.llm.tasks import (
+    Fields,
+    map_chunks,
+    spare_name,
+    store,
+    stored,
+    whole_text,
+    with_computed,
+)
 from fieldcast.llm.words import value_bytes
 from fieldcast.sources.scratch import materialize
 
@@ -79,6 +87,49 @@ class UrlModel:
         ratios -= self.accepted.log_probabilities(distinct)
         return (reduce_lists(np.add, ratios[places], offsets) / np.diff(offsets),)
 
+    def with_log_ratios(self, pages: DataFrame) -> DataFrame:
+        return with_computed(pages, self.log_ratios, "log_ratio double", whole_text("url"))
+
+
+@dataclass(frozen=True)
+class StoredUrlModel:
+    """The same, too large to send to the tasks: a table of ``rejected``, ``gram`` and ``share``."""
+
+    max_order: int
+    shares: DataFrame
+    calibration: Calibration = Calibration()
+
+    def with_log_ratios(self, pages: DataFrame) -> DataFrame:
+        url = spare_name(pages, "whole_url")
+        keyed = pages.drop("log_ratio").withColumn(url, whole_text("url"))
+        urls = keyed.select(url).distinct().withColumn("id", F.monotonically_increasing_id())
+        urls = store(urls, "urls")
+        listed = map_chunks(urls, partial(_list_grams, self.max_order), "id bigint, longest bigint")
+        with stored(listed, "steps") as steps:
+            ratios = store(self._ratios(steps.select("longest").distinct()), "ratios")
+            means = steps.join(ratios, "longest").groupBy("id").agg(F.avg("ratio").alias("ratio"))
+            scores = store(urls.join(means, "id").selectExpr(url, "ratio AS log_ratio"), "scores")
+        return keyed.join(scores, url, "left").drop(url)
+
+    def _ratios(self, longest: DataFrame) -> DataFrame:
+        """The log-likelihood ``ratio`` of each gram of full length."""
+        context = F.shiftright("gram", 8).alias("context")
+        left_over = (1 - F.sum("share")).alias("left_over")
+        contexts = self.shares.groupBy("rejected", context).agg(left_over)
+        orders = F.sort_array(F.collect_list(F.struct("gram", "left_over", "share")))
+        probability = F.aggregate(orders, F.lit(1 / 256), lambda p, o: p * o.left_over + o.share)
+        return (
+            _with_shorter_grams(longest, self.max_order)
+            .select("*", context, F.explode(F.lit([False, True])).alias("rejected"))
+            .join(self.shares, ["rejected", "gram"], "left")
+            .join(contexts, ["rejected", "context"], "left")
+            .fillna({"left_over": 1.0, "share": 0.0})
+            .groupBy("longest", "rejected")
+            .agg(F.log(probability).alias("log"))
+            .groupBy("longest")
+            .agg(F.expr("sum(if(rejected, log, -log)) AS ratio"))
+        )
+
 
 def apply_url_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     """Add the ``host`` and ``path`` of ``url``, the longest fitting ``rule`` and its ``verdict``.
@@ -105,12 +156,17 @@ def apply_url_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
 
 
 def train_url_model(
-    examples: DataFrame, max_order: int = 4, min_share: float = 1e-5, held_out: float = 0.2
-) -> UrlModel:
+    examples: DataFrame,
+    max_order: int = 4,
+    min_share: float = 0.0,
+    held_out: float = 0.2,
+    max_sent_grams: int = 1_000_000,
+) -> UrlModel | StoredUrlModel:
     """Fit both models to all distinct rows of ``url`` and boolean ``rejected`` that have no null.
 
-    Counts are exact. A model keeps the grams found at ``min_share`` of its positions or more, so
-    at most ``(max_order + 1) / min_share``; the mass of the others falls to shorter contexts. The
+    Counts are exact, and every gram is kept. Models of more than ``max_sent_grams`` in all stay in
+    a table and give the same scores through joins. A ``min_share`` drops the grams found at a
+    smaller share of a model's positions; their mass falls to shorter contexts. The
     ``held_out`` share of the URLs is not counted, but calibrates the ratio.
     """
     if not 0 <= max_order <= 6:
@@ -119,28 +175,32 @@ def train_url_model(
     known = known.select(whole_text("url").alias("url"), "rejected").distinct()
     calibrates = uniform("url") < held_out
 
-    schema = "rejected boolean, gram bigint, n bigint"
+    schema = "rejected boolean, longest bigint, n bigint"
     counts = map_chunks(known.filter(~calibrates), partial(_count_grams, max_order), schema)
-    counts = materialize(counts.groupBy("rejected", "gram").agg(F.sum("n").alias("n")), "grams")
-    accepted, rejected = (
-        _fit_markov_model(counts.filter(F.col("rejected") == side), max_order, min_share)
-        for side in (False, True)
-    )
-    scored = score_urls(known.filter(calibrates), UrlModel(accepted, rejected))
-    curve = calibrate(scored, F.col("log_ratio"), F.col("rejected"))
-    return UrlModel(accepted, rejected, curve)
-
-
-def score_urls(pages: DataFrame, model: UrlModel) -> DataFrame:
+    counts = counts.groupBy("rejected", "longest").agg(F.sum("n").alias("n"))
+    shares = materialize(_gram_shares(counts, max_order, min_share), "shares")
+    sizes = dict(shares.groupBy("rejected").count().collect())
+    if len(sizes) < 2:
+        # Without both kinds of example there is no ratio to take.
+        shares, sizes = shares.limit(0), {}
+    if sum(sizes.values()) > max_sent_grams:
+        model = StoredUrlModel(max_order, shares)
+    else:
+        model = UrlModel(*(_collect_model(shares, side, max_order) for side in (False, True)))
+    scored = model.with_log_ratios(known.filter(calibrates))
+    return replace(model, calibration=calibrate(scored, F.col("log_ratio"), F.col("rejected")))
+
+
+def score_urls(pages: DataFrame, model: UrlModel | StoredUrlModel) -> DataFrame:
     """Add the ``log_ratio`` of ``url`` and its calibrated ``block_probability``."""
-    scored = with_computed(pages, model.log_ratios, "log_ratio double", whole_text("url"))
+    scored = model.with_log_ratios(pages)
     return scored.withColumn("block_probability", model.calibration.probability(F.col("log_ratio")))
 
 
 def filter_urls(
     pages: DataFrame,
     rules: Sequence[UrlRule],
-    model: UrlModel | None = None,
+    model: UrlModel | StoredUrlModel | None = None,
     threshold: float = 0.5,
 ) -> DataFrame:
     """Give every row a ``verdict``: its rule's, else ``block`` above the threshold probability.
@@ -180,18 +240,29 @@ def _count_grams(max_order: int, urls: pa.Array, rejected: pa.Array) -> Fields:
     return distinct & 1 == 1, distinct >> 1, counts
 
 
-def _fit_markov_model(longest: DataFrame, max_order: int, min_share: float) -> MarkovModel:
-    positions = longest.agg(F.sum("n")).first()[0] or 0
+def _list_grams(max_order: int, urls: pa.Array, ids: pa.Array) -> Fields:
+    grams, offsets = _longest_grams(urls, max_order)
+    return ids.take(owners(offsets)), grams
+
+
+def _with_shorter_grams(table: DataFrame, max_order: int) -> DataFrame:
+    """A row for the ``gram`` of each order that ``longest`` ends in."""
     marker = F.col("marker")
-    followers = Window.partitionBy(F.shiftright("gram", 8))
+    marked = table.withColumn("marker", F.explode(F.lit(_markers(max_order))))
+    return marked.withColumn("gram", F.col("longest").bitwiseAND(marker - 1).bitwiseOR(marker))
+
+
+def _gram_shares(counts: DataFrame, max_order: int, min_share: float) -> DataFrame:
+    followers = Window.partitionBy("rejected", F.shiftright("gram", 8))
     share = F.col("n") / (F.sum("n").over(followers) + F.count("n").over(followers))
-    kept = (
-        longest.withColumn("marker", F.explode(F.lit(_markers(max_order))))
-        .groupBy(F.col("gram").bitwiseAND(marker - 1).bitwiseOR(marker).alias("gram"))
-        .agg(F.sum("n").alias("n"))
-        .withColumn("share", share)
-        .filter(F.col("n") >= min_share * positions)
-        .toArrow()
-        .sort_by("gram")
-    )
-    return MarkovModel(max_order, kept["gram"].to_numpy(), kept["share"].to_numpy())
+    grams = _with_shorter_grams(counts, max_order).groupBy("rejected", "gram")
+    grams = grams.agg(F.sum("n").alias("n")).withColumn("share", share)
+    if min_share:
+        fewest = counts.groupBy("rejected").agg((min_share * F.sum("n")).alias("fewest"))
+        grams = grams.join(F.broadcast(fewest), "rejected").filter("n >= fewest")
+    return grams.select("rejected", "gram", "share")
+
+
+def _collect_model(shares: DataFrame, rejected: bool, max_order: int) -> MarkovModel:
+    side = shares.filter(F.col("rejected") == rejected).toArrow().sort_by("gram")
+    return MarkovModel(max_order, side["gram"].to_numpy(), side["share"].to_numpy())

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from fieldcast.llm.queries import URL_RULES
-from fieldcast.llm.url_filter import filter_urls, score_urls, train_url_model
+from fieldcast.llm.url_filter import StoredUrlModel, filter_urls, score_urls, train_url_model
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.sql_comparison import assert_same_rows
 
@@ -75,6 +75,23 @@ def test_the_ratio_is_that_of_plain_smoothed_models(table):
     assert ratios == pytest.approx([spam(url) - good(url) for url in urls])
 
 
+def test_a_rare_host_keeps_its_contexts_among_many_urls(table):
+    rare = "http://qzxjq.example/"
+    rows = [*made_up_urls(4000, seed=1), (rare, True)]
+    model = train_url_model(table(rows, LABELLED), held_out=0)
+    good, spam = (witten_bell([u for u, r in rows if r == side], 4) for side in (False, True))
+    assert model.log_ratios(pa.array([rare]))[0] == pytest.approx([spam(rare) - good(rare)])
+
+
+def test_a_model_too_large_to_send_gives_the_same_scores_through_joins(table):
+    examples = table(made_up_urls(60, seed=1), LABELLED)
+    sent, joined = train_url_model(examples), train_url_model(examples, max_sent_grams=100)
+    assert isinstance(joined, StoredUrlModel)
+    rows = [*made_up_urls(5, seed=2) * 2, (None, None), ("", True), ("ünknown", False)]
+    pages = with_clashing_columns(table(rows, LABELLED), "id", "whole_url", "ratio")
+    assert_same_rows(score_urls(pages, joined), score_urls(pages, sent))
+
+
 def test_a_pruned_model_is_bounded_sums_to_one_and_judges_new_urls(table):
     model = train_url_model(table(made_up_urls(400, seed=1), LABELLED), min_share=0.005)
     assert len(model.accepted.grams) <= 5 / 0.005
