@@ -13,7 +13,6 @@ from fieldcast.operators.readings import (
     usable_readings,
 )
 from fieldcast.schema import FILL_VALUE, KEY, LOCATION, VARIABLES
-from fieldcast.sources.scratch import materialize
 
 
 def variable_inventory(readings: DataFrame) -> DataFrame:
@@ -64,26 +63,36 @@ def delivery_summary(readings: DataFrame) -> DataFrame:
 def reading_conflicts(readings: DataFrame) -> DataFrame:
     """The readings about whose value fetches disagree.
 
-    Few readings are in conflict, so values and fetches are counted for those alone. A fetch has one
-    value for a reading, so fetches counted per value add up without overlap.
+    Rows are shuffled once, a month of one series at a time: that spreads a busy location over all
+    tasks, and neighbours compress well. Values and fetches are counted only where there is a
+    conflict. A fetch has one value for a reading, so fetches counted per value add up.
     """
-    reading, usable = [*KEY, "variable"], usable_readings(readings)
-    spans = usable.groupBy(*reading).agg(
-        F.count("*").alias("n_readings"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        F.avg("value").alias("mean_value"),
-    )
-    conflicts = materialize(spans.filter(F.col("min_value") < F.col("max_value")), "conflicts")
-    counts = (
-        usable.join(conflicts, reading, "semi")
-        .groupBy(*reading, "value")
-        .agg(F.count_distinct(F.struct("fetch_id")).alias("n_fetches"))
-        .groupBy(*reading)
-        .agg(F.sum("n_fetches").alias("n_fetches"), F.count("*").alias("n_values"))
+    reading = [*KEY, "variable"]
+    month = F.hash(*LOCATION, "variable", F.trunc("date", "month"))
+    months = usable_readings(readings).withColumn("_month", month).repartition("_month")
+    versions = Window.partitionBy("_month", *reading)
+    differs = F.min("value").over(versions) < F.max("value").over(versions)
+    per_value = (
+        months.withColumns({"_differs": differs, "_mean": F.avg("value").over(versions)})
+        .filter(F.col("_differs") & F.isnotnull("variable"))
+        .groupBy("_month", *reading, "value")
+        .agg(
+            F.count("*").alias("n_readings"),
+            F.count_distinct(F.struct("fetch_id")).alias("n_fetches"),
+            F.first("_mean").alias("_mean"),
+        )
     )
-    return conflicts.join(counts, reading).select(
-        *reading, "n_readings", "n_fetches", "n_values", "min_value", "max_value", "mean_value"
+    return (
+        per_value.groupBy("_month", *reading)
+        .agg(
+            F.sum("n_readings").alias("n_readings"),
+            F.sum("n_fetches").alias("n_fetches"),
+            F.count("*").alias("n_values"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            F.first("_mean").alias("mean_value"),
+        )
+        .drop("_month")
     )
 
 

@@ -87,3 +87,14 @@ def test_estimated_panel_size_is_close_and_ignores_repeats(spark, dirty_dir):
     readings = read_table(spark, dirty_dir, "weather_readings")
     doubled = reading_audits.approx_panel_size(readings.union(readings).repartition(5))
     assert [row[2:] for row in sorted(doubled.collect())] == [row[2:] for row in estimates]
+
+
+def test_conflicts_take_one_scan_one_shuffle_and_one_sort(spark, table, tmp_path, capsys):
+    places = [(-0.0, 1.0), (0.0, 2.0), (NAN, 1.0), (NAN, 3.0), (4.0, 1.0)]
+    rows = [reading(value=v, fetch=n, latitude=latitude) for n, (latitude, v) in enumerate(places)]
+    table(rows, READINGS).write.parquet(str(tmp_path / "weather_readings.parquet"))
+    conflicts = ingest.reading_conflicts(spark, str(tmp_path))
+    conflicts.explain()
+    plan = capsys.readouterr().out
+    assert [plan.count(f"- {node} ") for node in ("FileScan", "Exchange", "Sort")] == [1, 1, 1]
+    assert_same_rows(conflicts.select("n_fetches", "mean_value"), [(2, 1.5), (2, 2.0)])
