@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcast.operators.features import add_weather_features
 from fieldcast.operators.ordering import PLACE, with_places
 from fieldcast.operators.readings import READING_KEY, TOTAL_COLUMNS, daily_totals, latest_readings
 from fieldcast.schema import KEY, LOCATION, MEASURES, PANEL_ORDER, stage_schema
-from fieldcast.sources.incremental import IncrementalTable
+from fieldcast.sources.incremental import BUCKET, IncrementalTable
 from fieldcast.sources.scratch import cached
 
 log = logging.getLogger(__name__)
@@ -79,22 +79,23 @@ class FeatureStore:
             log.info("skipping batch %d, which has been applied before", batch)
             return
         if self._table.last_batch() < 0:
-            days = with_places(daily_totals(readings)).withColumn("complete_since", F.lit(None))
+            days = with_places(self._table.in_buckets(daily_totals(readings)))
+            days = days.withColumn("complete_since", F.lit(None))
             self._table.commit(_with_features(days, batch), batch)
             return
         with cached(daily_totals(readings)) as arrived:
-            entries = self._table.read(arrived.select(*LOCATION)).unionByName(
+            stored = self._table.read(arrived.select(*LOCATION), stored=_digest())
+            entries = stored.unionByName(
                 arrived.withColumn("has_news", F.lit(True)), allowMissingColumns=True
             )
-            carried = (*STORED_FEATURES, "complete_since", "has_news")
-            series = with_places(entries).repartition(*PLACE)
-            days = series.groupBy(*PLACE, *KEY).agg(
+            carried = ("stored", "complete_since", "has_news")
+            series = self._table.in_buckets(entries)
+            days = series.groupBy(BUCKET, *KEY).agg(
                 *(F.expr(f"sum({name}) AS {name}") for name in TOTAL_COLUMNS),
                 *(F.expr(f"max({name}) AS {name}") for name in carried),
             )
-            features = F.struct(*STORED_FEATURES)
-            refreshed = _with_features(days.withColumn("stored", features), batch)
-            changed = F.col("has_news") | (features != F.col("stored"))
+            refreshed = _with_features(with_places(days), batch)
+            changed = F.col("has_news") | (_digest() != F.col("stored"))
             self._table.commit(refreshed.filter(changed), batch)
 
     def read(self) -> DataFrame:
@@ -103,6 +104,11 @@ class FeatureStore:
         return complete.drop(*TOTAL_COLUMNS)
 
 
+def _digest() -> Column:
+    """A 64-bit hash of a day's features, so that they need not travel just to be compared."""
+    return F.xxhash64(*STORED_FEATURES, *map(F.isnull, STORED_FEATURES))
+
+
 def _with_features(days: DataFrame, batch: int) -> DataFrame:
     complete = F.least(*(f"{name}_count" for name in MEASURES)) > 0
     means = {
@@ -110,4 +116,4 @@ def _with_features(days: DataFrame, batch: int) -> DataFrame:
     }
     since = F.when(complete, F.coalesce("complete_since", F.lit(batch)).cast("bigint"))
     panel = days.withColumns(means | {"complete": complete, "complete_since": since})
-    return add_weather_features(panel, by=[*PLACE, "complete"])
+    return add_weather_features(panel, by=[BUCKET, *PLACE, "complete"])

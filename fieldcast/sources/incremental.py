@@ -19,6 +19,7 @@ from fieldcast.sources.storage import Folder
 from fieldcast.sources.tables import local_table
 
 MAX_BUCKETS = 1024
+BUCKET = "_bucket"
 
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
 # In each subfolder, the table's state after it; in the table's folder, the last two subfolders.
@@ -89,6 +90,16 @@ class IncrementalTable:
         """Whether a batch of this number has been committed."""
         return any(first <= batch <= last for first, last in self._state().applied)
 
+    def in_buckets(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``BUCKET``, and give every bucket a partition of its own.
+
+        Steps that group by that column first need no further shuffle. Nor does :meth:`commit`,
+        which writes rows that still have the column from where they are, in their own order.
+        """
+        n_buckets = self._state().n_buckets
+        bucket = _bucket(n_buckets).cast("int")
+        return rows.withColumn(BUCKET, bucket).repartitionById(n_buckets, BUCKET)
+
     def commit(self, rows: DataFrame, batch: int) -> bool:
         """Store a batch with at most one row per key. Returns false if it was stored before.
 
@@ -106,11 +117,14 @@ class IncrementalTable:
             self._fold_latest_parts(state)
         return True
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows: all, or those that agree with a row of ``matching`` in its columns."""
+    def read(self, matching: DataFrame | None = None, **derived: Column) -> DataFrame:
+        """The current rows: all, or those that agree with a row of ``matching`` in its columns.
+
+        ``derived`` columns are added in the scan, so that their inputs need not be shuffled.
+        """
         state = self._state()
         if matching is None or not state.parts:
-            return self._current(self._scans(state.parts, range(state.n_buckets)))
+            return self._current(self._scans(state.parts, range(state.n_buckets), **derived))
 
         names, buckets = matching.columns, F.sequence(F.lit(0), F.lit(state.n_buckets - 1))
         if set(LOCATION) <= set(names):
@@ -118,7 +132,7 @@ class IncrementalTable:
         touched, *box = matching.agg(buckets, *(F.array(F.min(n), F.max(n)) for n in names)).first()
         # Inside a bucket, the bounding box lets Parquet skip far-away pages.
         in_box = reduce(and_, (F.col(name).between(*ends) for name, ends in zip(names, box)))
-        scans, wanted = self._scans(state.parts, set(touched)), matching.distinct()
+        scans, wanted = self._scans(state.parts, set(touched), **derived), matching.distinct()
         return self._current([scan.filter(in_box).join(wanted, names, "semi") for scan in scans])
 
     def superseded_paths(self) -> list[str]:
@@ -148,11 +162,14 @@ class IncrementalTable:
         name = f"{state.last_batch:019d}-{kind}"
         target = self._folder / name
         batch = F.lit(state.last_batch).cast("bigint")
-        stamps = {"_batch": batch, "_bucket": _bucket(state.n_buckets)}
-        stamped = rows.select(*self._columns).withColumns(stamps)
-        if state.n_buckets > 1 or level > 0:
-            stamped = stamped.hint("rebalance", "_bucket")
-        writer = stamped.sortWithinPartitions("_bucket", *self._key).write.partitionBy("_bucket")
+        if BUCKET in rows.columns:
+            placed = rows.select(*self._columns, BUCKET)
+        else:
+            placed = rows.select(*self._columns).withColumn(BUCKET, _bucket(state.n_buckets))
+            if state.n_buckets > 1 or level > 0:
+                placed = placed.hint("rebalance", BUCKET)
+            placed = placed.sortWithinPartitions(BUCKET, *self._key)
+        writer = placed.withColumn("_batch", batch).write.partitionBy(BUCKET)
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(target.path)
 
         parts = [*state.parts, _Part(name, _buckets_in(target), level)]
@@ -180,7 +197,9 @@ class IncrementalTable:
             kind = f"{_SNAPSHOT}{level:02d}"
             state = self._add_part(state._replace(parts=older), rows, kind, level)
 
-    def _scans(self, parts: Sequence[_Part], buckets: Collection[int]) -> list[DataFrame]:
+    def _scans(
+        self, parts: Sequence[_Part], buckets: Collection[int], **derived: Column
+    ) -> list[DataFrame]:
         """A scan of each bucket's oldest part and, if rows replace others, one of the rest."""
         base, changes, seen = [], [], set()
         for part in parts:
@@ -188,18 +207,21 @@ class IncrementalTable:
                 paths = changes if self._key and bucket in seen else base
                 paths.append(self._path(part.name, bucket))
                 seen.add(bucket)
-        reader = self._spark.read.schema(f"{self._schema}, _batch bigint")
-        return [reader.parquet(*paths) for paths in (base, changes) if paths]
+        schema = f"{self._schema}, _batch bigint"
+        reader = self._spark.read.schema(schema)
+        scans = [reader.parquet(*paths) for paths in (base, changes) if paths]
+        return [s.withColumns(derived) for s in scans or [local_table(self._spark, [], schema)]]
 
     def _current(self, scans: Sequence[DataFrame]) -> DataFrame:
         """An anti-join, so that the large base is not shuffled while the changes are small."""
         if len(scans) < 2:
-            return scans[0].drop("_batch") if scans else local_table(self._spark, [], self._schema)
+            return scans[0].drop("_batch")
         base, changes = scans
         newest_first = Window.partitionBy(*self._key).orderBy(F.desc("_batch"))
         ranked = changes.withColumn("_age", F.row_number().over(newest_first))
         latest = ranked.filter(F.col("_age") == 1).drop("_age")
-        return base.join(changes, self._key, "left_anti").unionByName(latest).select(self._columns)
+        current = base.join(changes, self._key, "left_anti").unionByName(latest)
+        return current.select(base.columns).drop("_batch")
 
     def _path(self, name: str, bucket: int) -> str:
         return posixpath.join(self._folder.path, name, f"_bucket={bucket}")

@@ -134,3 +134,18 @@ def test_appended_batches_are_folded_and_found_even_if_the_note_is_torn(spark, t
     assert stored.last_batch() == 4
     assert_same_rows(stored.read(), zip(range(5)))
     assert len({file.split("/")[-3] for file in stored.read().inputFiles()}) == 2
+
+
+def test_features_are_written_from_where_they_are_computed(spark, table, tmp_path, monkeypatch):
+    rows = [row for place in range(12) for row in weather(range(20), float(place))]
+    batches = [table(as_readings(rows[start::2]), READINGS) for start in (0, 1)]
+    store = FeatureStore(spark, str(tmp_path))
+    with monkeypatch.context() as patch:
+        for step in ("hint", "sortWithinPartitions"):
+            patch.setattr(type(batches[0]), step, lambda *_: pytest.fail("features were moved"))
+        for batch, readings in enumerate(batches):
+            store.refresh(readings, batch)
+    assert {len(list(bucket.glob("part-*"))) for bucket in tmp_path.glob("*/_bucket=*")} == {1}
+    rebuilt = add_weather_features(pivot_mean(table(as_readings(rows), READINGS)))
+    columns = [*KEY, *STORED_FEATURES]
+    assert_same_rows(store.read().select(columns), rebuilt.select(columns))
