@@ -165,3 +165,15 @@ def test_features_are_not_built_over_a_repeated_day(spark, table, tmp_path):
     write_stage(table(weather([0, 1, 1, 2]), PANEL), source)
     with pytest.raises(PySparkException, match=r"several rows for 2020-01-02 at \(1.0, 2.0\)"):
         build_features(spark, source, str(tmp_path / "features"))
+
+
+def test_large_written_files_are_read_back_in_splits_and_in_order(spark, table, tmp_path, settings):
+    rows, source = weather(range(400)), str(tmp_path / "clean.parquet")
+    write_stage(table(rows, PANEL), source)
+    whole = label_days(spark, source, str(tmp_path / "labeled.parquet")).table.collect()
+    settings({"spark.sql.files.maxPartitionBytes": "4k"})
+    labeled = label_days(spark, source, str(tmp_path / "labeled")).table
+    assert labeled.rdd.getNumPartitions() > 10 * len(labeled.inputFiles())
+    assert_same_rows(labeled, whole)
+    exported = export_panel_csv(spark, source, str(tmp_path / "export")).table
+    assert_same_rows(exported, [(place, *row) for place, row in enumerate(rows, start=1)])
