@@ -45,7 +45,6 @@ class LeakSearch:
 
     passage_words: int = 32
     rank: int = 256
-    fit_documents: int = 2000
     min_cosine: float = 0.45
     min_weight: float = 0.45
     min_overlap: float = 0.7
@@ -193,9 +192,7 @@ def find_leaks(
     for block in range(blocks):
         held = items.filter(F.col("block") == block).toArrow().sort_by("before")
         queries = pc.binary_join_element_wise(held["text"], held["answer"], " ").combine_chunks()
-        space = fit_latent_space(
-            docs, queries, settings.passage_words, settings.rank, settings.fit_documents
-        )
+        space = fit_latent_space(docs, queries, settings.passage_words, settings.rank)
         # Storing the earlier blocks' results keeps all but one block out of the tasks.
         marked = store(marked, "marked") if block else marked
         finder = LeakFinder(space, held, settings)

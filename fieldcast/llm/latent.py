@@ -12,14 +12,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldcast.llm.arrays import cut_into_rows, owners, ranges, run_offsets
-from fieldcast.llm.fitting import uniform
-from fieldcast.llm.tasks import Fields, chunks, map_batches, map_chunks, store, whole_text
-from fieldcast.llm.words import split_terms, value_bytes
+from fieldcast.llm.arrays import cut_into_rows, offsets_of, owners, ranges, run_offsets
+from fieldcast.llm.tasks import Fields, chunks, map_batches, map_chunks, stored, whole_text
+from fieldcast.llm.words import from_bytes, split_terms, value_bytes
 
 # Tasks' partial sums are added up in pieces of so many numbers.
 _PIECE = 4096
 _OVERSAMPLING = 10
+# The bytes of term numbers in one chunk. Their passages' positions take a hundred times as many.
+_ID_BYTES = 1 << 19
+# Rows of a table that are fetched and added at once, few enough to stay in the processor's cache.
+_ROWS_AT_ONCE = 256
+_LONGEST_LIST = 32
+# Terms' counts that a task gathers before it combines them and passes them on.
+_COUNTS_AT_ONCE = 500_000
 
 
 @dataclass(frozen=True)
@@ -40,16 +46,22 @@ class Passages:
 
     @classmethod
     def cut(cls, texts: pa.Array, vocabulary: pa.Array, passage_words: int) -> Passages:
-        terms, unknown, half = split_terms(texts), len(vocabulary), passage_words // 2
-        ids = terms.ids_in(vocabulary)
-        halves, bounds = cut_into_rows(ids, terms.offsets, half, unknown)
+        terms = split_terms(texts)
+        return cls.of_ids(terms.ids_in(vocabulary), terms.offsets, len(vocabulary), passage_words)
+
+    @classmethod
+    def of_ids(
+        cls, ids: np.ndarray, offsets: np.ndarray, unknown: int, passage_words: int
+    ) -> Passages:
+        half = passage_words // 2
+        halves, bounds = cut_into_rows(ids, offsets, half, unknown)
         counts = np.diff(bounds) - (np.diff(bounds) > 1)
-        text, place = np.repeat(np.arange(len(texts)), counts), ranges(0, counts)
+        text, place = np.repeat(np.arange(len(counts)), counts), ranges(0, counts)
         first = bounds[text] + place
         second = np.where(first + 1 < bounds[text + 1], first + 1, len(halves))
         halves = np.vstack([halves, np.full(half, unknown, halves.dtype)])
-        starts = terms.offsets[text] + half * place
-        return cls(ids, terms.offsets, unknown, halves, np.stack([first, second]), text, starts)
+        starts = offsets[text] + half * place
+        return cls(ids, offsets, unknown, halves, np.stack([first, second]), text, starts)
 
     def terms(self) -> np.ndarray:
         """Each passage's terms as one padded row."""
@@ -89,52 +101,54 @@ def fit_latent_space(
     queries: pa.Array,
     passage_words: int = 32,
     rank: int = 256,
-    fit_documents: int = 2000,
     corpus_terms: int = 4096,
     power_iterations: int = 2,
     seed: int = 42,
 ) -> LatentSpace:
     """Fit the space in which passages of ``docs`` are compared with passages of ``queries``.
 
-    The vocabulary is the queries' terms and ``corpus_terms`` frequent ones. Their document
-    frequencies are counted over all documents. The matrix that is decomposed holds the passages of
-    about ``fit_documents`` documents, which stay on the executors, and those of the queries. The
-    two parts weigh the same, so that the space has both the corpus's topics and the queries' rare
-    terms.
+    The vocabulary is the queries' terms and the corpus's ``corpus_terms`` most frequent ones. The
+    matrix that is decomposed holds every passage of every document, which stay on the executors,
+    and those of the queries. The two parts weigh the same, so that the space has both the corpus's
+    topics and the queries' rare terms. Texts are stored as term numbers for the repeated passes.
     """
     texts = docs.select(whole_text().alias("text"))
-    total = texts.count()
-    drawn = texts.filter(uniform(F.lit(seed), "text") * total < fit_documents).distinct()
-    sample = store(drawn.repartition(-(-fit_documents // 250)), "passages")
-    both = [split_terms(queries).vocabulary, _frequent_terms(sample, corpus_terms)]
+    both = [split_terms(queries).vocabulary, _frequent_terms(texts, corpus_terms)]
     vocabulary = pc.unique(pa.concat_arrays(both)).sort()
-    cut = partial(Passages.cut, vocabulary=vocabulary, passage_words=passage_words)
+    unknown, id_type = len(vocabulary), np.min_scalar_type(len(vocabulary))
+    asked = Passages.cut(queries, vocabulary, passage_words)
 
-    in_docs = sum_over_texts(texts, partial(_documents_with, vocabulary), len(vocabulary) + 1)
-    in_queries = _documents_with(vocabulary, queries)
-    idf = np.log((2 + total) / (1 + in_docs))
-    # A query that is all over the corpus has frequent terms there, but still rare ones among
-    # queries.
-    pooled = (idf + np.log((1 + len(queries)) / in_queries.clip(min=1))) / 2
-    idf = np.where(in_queries > 0, np.maximum(idf, pooled), idf).astype(np.float32)
-    idf[-1] = 0
-
-    asked = cut(queries)
-    sampled = sum_over_texts(sample, lambda chunk: np.array([len(cut(chunk).starts)]), 1)[0]
-
-    def gram_times(basis: np.ndarray) -> np.ndarray:
-        def of_chunk(chunk: pa.Array) -> np.ndarray:
-            return _gram_times(cut(chunk), idf, basis)
-
-        of_corpus = sum_over_texts(sample, of_chunk, basis.size)
-        of_queries = _gram_times(asked, idf, basis) / max(len(asked.starts), 1)
-        return of_corpus.reshape(basis.shape) / max(sampled, 1) + of_queries
-
-    shape = len(idf), min(rank + _OVERSAMPLING, len(idf))
-    basis = np.random.default_rng(seed).standard_normal(shape, np.float32)
-    for _ in range(max(power_iterations, 1)):
-        basis = np.linalg.qr(gram_times(basis)).Q.astype(np.float32)
-    rotation = np.linalg.eigh(basis.T @ gram_times(basis)).eigenvectors[:, ::-1][:, :rank]
+    def encode(chunk: pa.Array) -> Fields:
+        terms = split_terms(chunk)
+        ids, offsets = terms.ids_in(vocabulary).astype(id_type), terms.offsets * id_type.itemsize
+        return (from_bytes(ids, offsets, pa.large_binary()).cast(pa.binary()),)
+
+    def cut(chunk: pa.Array) -> Passages:
+        data, offsets = value_bytes(chunk)
+        ids, offsets = data.view(id_type), offsets // id_type.itemsize
+        return Passages.of_ids(ids, offsets, unknown, passage_words)
+
+    with stored(map_chunks(texts, encode, "ids binary"), "terms") as encoded:
+        counts = sum_over_texts(encoded, lambda chunk: _counts(cut(chunk)), unknown + 3)
+        idf, n_passages = _idf(counts, _counts(asked)), counts[1]
+        # Every task hands on a matrix as large as the basis, so there is only one for each core.
+        encoded = encoded.coalesce(docs.sparkSession.sparkContext.defaultParallelism)
+
+        def gram_times(basis: np.ndarray) -> np.ndarray:
+            product = partial(_gram_times, idf=idf, scaled=idf[:, None] * basis)
+            of_corpus = sum_over_texts(encoded, lambda chunk: product(cut(chunk)), basis.size)
+            of_queries = product(asked) / max(len(asked.starts), 1)
+            return idf[:, None] * (of_corpus.reshape(basis.shape) / max(n_passages, 1) + of_queries)
+
+        shape = len(idf), min(rank + _OVERSAMPLING, len(idf))
+        basis = np.random.default_rng(seed).standard_normal(shape, np.float32)
+        for _ in range(max(power_iterations, 1)):
+            image = gram_times(basis)
+            core, (basis, factor) = basis.T @ image, np.linalg.qr(image)
+            basis = basis.astype(np.float32, order="C")
+    # Nyström's approximation ranks the directions of the basis without one more pass.
+    within = factor @ np.linalg.pinv(core, rcond=1e-6, hermitian=True) @ factor.T
+    rotation = np.linalg.eigh(within).eigenvectors[:, ::-1][:, :rank]
     term_vectors = (idf[:, None] * basis @ rotation).astype(np.float32)
     return LatentSpace(vocabulary, idf, term_vectors, passage_words)
 
@@ -150,9 +164,11 @@ def sum_over_texts(
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[Fields]:
         columns = (batch.column(0) for batch in batches)
-        total = sum(term(column[rows]).ravel() for column in columns for rows in chunks(column))
+        total = np.zeros(size)
+        for chunk in (column[rows] for column in columns for rows in chunks(column, _ID_BYTES)):
+            total += term(chunk).ravel()
         if np.any(total):
-            pieces = np.split(total.astype(float), range(_PIECE, size, _PIECE))
+            pieces = np.split(total, range(_PIECE, size, _PIECE))
             yield np.arange(len(pieces)), [piece.tobytes() for piece in pieces]
 
     def add(group: pa.Table) -> pa.Table:
@@ -168,32 +184,85 @@ def sum_over_texts(
 
 
 def _frequent_terms(texts: DataFrame, count: int) -> pa.Array:
-    def count_terms(chunk: pa.Array) -> Fields:
-        terms = split_terms(chunk)
-        return terms.vocabulary, np.bincount(terms.ids)
-
-    counts = map_chunks(texts, count_terms, "term string, n bigint").groupBy("term").sum("n")
+    def combined(parts: list[pa.Table]) -> Fields:
+        sums = pa.concat_tables(parts).group_by("term", use_threads=False).aggregate([("n", "sum")])
+        return sums["term"].combine_chunks(), sums["n_sum"].combine_chunks()
+
+    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Fields]:
+        parts, columns = [], (batch.column(0) for batch in batches)
+        for terms in (split_terms(column[rows]) for column in columns for rows in chunks(column)):
+            spellings = terms.vocabulary.cast(pa.string())
+            parts.append(pa.table({"term": spellings, "n": np.bincount(terms.ids)}))
+            if sum(map(len, parts)) >= _COUNTS_AT_ONCE:
+                yield combined(parts)
+                parts = []
+        if parts:
+            yield combined(parts)
+
+    counts = map_batches(texts, count_terms, "term string, n bigint").groupBy("term").sum("n")
     top = counts.orderBy(F.desc("sum(n)"), "term").limit(count).toArrow()
     return top["term"].combine_chunks().cast(pa.large_string())
 
 
-def _documents_with(vocabulary: pa.Array, texts: pa.Array) -> np.ndarray:
-    terms, size = split_terms(texts), len(vocabulary) + 1
-    pairs = np.sort(owners(terms.offsets) * size + terms.ids_in(vocabulary))
-    return np.bincount(pairs[run_offsets(pairs)[:-1]] % size, minlength=size)
+def _counts(passages: Passages) -> np.ndarray:
+    """The number of texts, that of passages, and then for each term that of the texts with it."""
+    size = passages.unknown + 1
+    pairs = np.sort(owners(passages.offsets) * size + passages.ids)
+    with_term = np.bincount(pairs[run_offsets(pairs)[:-1]] % size, minlength=size)
+    return np.concatenate([[len(passages.offsets) - 1, len(passages.starts)], with_term])
+
+
+def _idf(of_docs: np.ndarray, of_queries: np.ndarray) -> np.ndarray:
+    """Each term's weight, from the :func:`_counts` of both sides; 0 for the unknown term."""
+    in_docs, in_queries = of_docs[2:], of_queries[2:]
+    idf = np.log((2 + of_docs[0]) / (1 + in_docs))
+    # A query that is all over the corpus has frequent terms there, but still rare ones among
+    # queries.
+    pooled = (idf + np.log((1 + of_queries[0]) / in_queries.clip(min=1))) / 2
+    idf = np.where(in_queries > 0, np.maximum(idf, pooled), idf).astype(np.float32)
+    idf[-1] = 0
+    return idf
+
 
+def _gram_times(passages: Passages, idf: np.ndarray, scaled: np.ndarray) -> np.ndarray:
+    """``A.T @ A @ basis`` for the passages' TF-IDF matrix with unit rows, which is never built.
 
-def _gram_times(passages: Passages, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """``A.T @ A @ basis`` for the passages' TF-IDF matrix with unit rows, which is never built."""
-    rows = passages.terms()
-    repeats = (rows[:, :, None] == rows[:, None, :]).sum(axis=1, dtype=np.float32)
-    squared_norms = (idf[rows] ** 2 * repeats).sum(axis=1).clip(min=1e-12)
-    images = passages.sum_rows(idf[:, None] * basis) / squared_norms[:, None]
-    by_half = np.zeros((len(passages.halves), basis.shape[1]), images.dtype)
-    for half in passages.pairs:
-        by_half[half] += images
+    The basis comes ``scaled`` by ``idf``, and the result still has to be.
+    """
+    rows = np.sort(passages.terms().astype(np.int32), axis=1)
+    places = np.arange(rows.shape[1], dtype=np.int32)
+    earlier = places - np.maximum.accumulate(places * (np.diff(rows, prepend=rows[:, :1]) > 0), 1)
+    # The first n odd numbers add up to the square of n, which is what n repeats of a term weigh.
+    squared_norms = np.einsum("ij,ij->i", (idf**2).take(rows), (2 * earlier + 1).astype(np.float32))
+    images = passages.sum_rows(scaled)
+    images /= squared_norms.clip(min=1e-12)[:, None]
+    pairs = passages.pairs.T.ravel()
+    by_half = _sum_rows_by(images, np.arange(len(pairs)) // 2, pairs, len(passages.halves))
     known = passages.halves != passages.unknown
-    half_of, terms = np.nonzero(known)[0], passages.halves[known].astype(np.int64)
-    columns = np.ascontiguousarray(by_half.T, float)
-    sums = [np.bincount(terms, column.take(half_of), len(idf)) for column in columns]
-    return idf[:, None] * np.array(sums, np.float32).T
+    return _sum_rows_by(by_half, np.nonzero(known)[0], passages.halves[known], len(idf))
+
+
+def _sum_rows_by(table: np.ndarray, rows: np.ndarray, keys: np.ndarray, size: int) -> np.ndarray:
+    """For each key below ``size``, the sum of the table's ``rows`` that have it."""
+    order = np.argsort(keys, kind="stable")
+    return _sum_listed_rows(table, rows[order], np.bincount(keys, minlength=size))
+
+
+def _sum_listed_rows(table: np.ndarray, rows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The sum of the table's ``rows`` for each of consecutive lists with these lengths."""
+    if lengths.max(initial=0) > _LONGEST_LIST:
+        pieces = -(-lengths // _LONGEST_LIST)
+        remaining = np.repeat(lengths, pieces) - _LONGEST_LIST * ranges(0, pieces)
+        parts = _sum_listed_rows(table, rows, remaining.clip(max=_LONGEST_LIST))
+        return _sum_listed_rows(parts, np.arange(len(parts)), pieces)
+    sums, starts = np.zeros((len(lengths), table.shape[1]), table.dtype), offsets_of(lengths)
+    for length in np.unique(lengths[lengths > 0]):
+        lists = np.flatnonzero(lengths == length)
+        listed = rows[starts[lists] + np.arange(length)[:, None]].astype(np.intp)
+        for at in range(0, len(lists), _ROWS_AT_ONCE):
+            first, *others = listed[:, at : at + _ROWS_AT_ONCE]
+            total = table.take(first, axis=0)
+            for column in others:
+                total += table.take(column, axis=0)
+            sums[lists[at : at + _ROWS_AT_ONCE]] = total
+    return sums

@@ -188,3 +188,16 @@ def test_the_corpus_leaks_are_those_of_a_plain_search(spark, dirty_dir):
     expected = [(d.doc_id, i.item_id) for d in docs for i in items if i.text in (d.text or "")]
     found = queries.benchmark_leaks(spark, dirty_dir).selectExpr("doc_id", "explode(leaks.item_id)")
     assert_same_rows(found, expected)
+
+
+def test_every_document_of_a_large_corpus_shapes_the_vocabulary_and_the_space(table):
+    # The texts are made up for the test: each topic's two words occur in one document only.
+    topics = [(-1 - n, f"left{n} right{n} " * 40) for n in range(20)]
+    filler = [(n, f"plain filler {n}") for n in range(10_000)]
+    docs = table(topics + filler, DOCS)
+    space = fit_latent_space(docs, pa.array(["some question"]), rank=22, corpus_terms=42)
+    sides = [[f"{side}{n}" for n in range(20)] for side in ("left", "right")]
+    terms = {"some", "question", "plain", "filler", *sides[0], *sides[1]}
+    assert set(space.vocabulary.to_pylist()) == terms
+    left, right = (space.directions(space.cut(pa.array(words))) for words in sides)
+    assert np.allclose(left @ right.T, np.eye(20), atol=1e-3)
