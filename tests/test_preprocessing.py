@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from fieldcast.operators import diagnostics, preprocessing
 from fieldcast.operators.medians import Span, exact_medians
@@ -99,3 +100,25 @@ def test_estimated_medians_are_within_a_thousandth_in_rank(spark, small_dir):
 def test_a_feature_without_values_has_no_estimated_median(table):
     rows = table([(day(0), 1.0, 2.0, NAN, 4.0, 0, 0)], LABELED)
     assert_same_rows(diagnostics.approx_feature_medians(rows), [("a", 0, None), ("b", 1, 4.0)])
+
+
+def test_many_folds_do_not_widen_the_rows_that_medians_are_taken_from(spark, monkeypatch):
+    features = [f"f{n}" for n in range(18)]
+    rows = spark.range(100).selectExpr(*(f"id * {n} AS {f}" for n, f in enumerate(features)))
+    frame, widths = type(rows), []
+
+    def watched(project):
+        def run(*args):
+            result = project(*args)
+            widths.append(len(result.columns))
+            return result
+
+        return run
+
+    for name in ("select", "selectExpr"):
+        monkeypatch.setattr(frame, name, watched(getattr(frame, name)))
+    sizes = range(30, 100, 9)
+    learned = preprocessing.learn_subset_stats(rows, features, [F.col("f1") < n for n in sizes])
+    assert max(widths) <= len(features)
+    medians = [[stats[name].median for name in features] for stats in learned]
+    assert medians == [[n * (size - 1) / 2 for n in range(18)] for size in sizes]
