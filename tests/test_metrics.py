@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pytest
@@ -122,3 +123,10 @@ def test_isotonic_calibration_of_stored_scores_is_the_least_squares_fit(spark, d
         assert found.n_fit.tolist() == observed["count"].reindex(found.score, fill_value=0).tolist()
         expected = np.interp(found.score, observed.index, fit)
         assert found.calibrated.to_numpy() == pytest.approx(expected, abs=1e-12)
+
+
+def test_the_large_sorts_of_an_auc_start_with_a_number(table, capsys):
+    measured = metrics.binary_metrics(table(FIVE, PREDICTIONS).repartition(2), ["label"])
+    measured.explain()
+    assert re.findall(r"- Sort \[(\w+)#", capsys.readouterr().out) == ["label", "band", "cell"]
+    assert measured.first().auc == pytest.approx(5.5 / 6)
