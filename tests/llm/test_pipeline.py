@@ -1,6 +1,7 @@
 from collections import Counter
 
 import corpus_pipeline
+from fieldcast.llm import decontamination
 from fieldcast.llm.tasks import store
 from tests.llm.corpus import ODD_DOCS, SYLLABLES, prose, with_clashing_columns
 
@@ -36,3 +37,19 @@ def test_empty_tables_run_through(spark, table, tmp_path):
         table([], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert (result.columns, result.count()) == (["doc_id", "start", "n_tokens", "ids_crc32"], 0)
+
+
+def test_decontamination_learns_its_terms_from_all_documents(spark, table, tmp_path, monkeypatch):
+    # The texts are made up for the test: each has a word of its own.
+    item, spaces, fit = prose(30, "item"), [], decontamination.fit_latent_space
+    rows = [(n, f"word{n}", None, None, None) for n in range(3000)] + [(-1, item, None, None, None)]
+    table([(1, item)], BENCHMARK).write.parquet(str(tmp_path / "benchmark.parquet"))
+
+    def recorded(*args):
+        spaces.append(fit(*args))
+        return spaces[-1]
+
+    monkeypatch.setattr(decontamination, "fit_latent_space", recorded)
+    kept = corpus_pipeline.decontaminate(spark, table(rows, DOCUMENTS), str(tmp_path))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(3000))
+    assert set(spaces[0].vocabulary.to_pylist()) >= {f"word{n}" for n in range(3000)}
