@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fieldcast.models import logistic
 from fieldcast.models.calibration import CalibratedEnsembles, calibrated_forest
 from fieldcast.models.classifiers import LogisticClassifier, TrainingSet, fit_and_score, fit_logreg
+from fieldcast.models.forest import Forest
 from fieldcast.models.store import new_version
 from fieldcast.models.validation import grouped_cv, time_backtest
 from fieldcast.operators.features import add_agro_features, add_weather_features
@@ -200,3 +201,13 @@ def test_statistics_shared_between_folds_are_those_of_each_fold_alone(labeled):
     for side, shared in zip(sides, learn_subset_stats(labeled, ["a", "b"], sides), strict=True):
         alone = learn_feature_stats(labeled.filter(side), ["a", "b"])
         assert_same_rows(shared.items(), alone.items())
+
+
+def test_out_of_sample_advice_walks_no_tree_row_by_row(spark, labeled, tmp_path, monkeypatch):
+    source, output = str(tmp_path / "labeled.parquet"), str(tmp_path / "advice.parquet")
+    write_stage(labeled, source)
+    monkeypatch.setattr(Forest, "transform", lambda *_: pytest.fail("a walk for every row"))
+    advice = advise_out_of_sample(spark, source, output, ModelSettings(trees=20)).table.toPandas()
+    assert len(advice) == 2 * labeled.filter("year(date) >= 2023").count()
+    for _, rows in advice.groupby("label"):
+        assert pairwise_auc(rows.truth, rows.prob) > 0.95
