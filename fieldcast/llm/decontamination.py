@@ -92,18 +92,19 @@ class LeakFinder:
     def find(self, texts: pa.Array) -> Fields:
         """For each text, the best evidence for every item that has leaked into it."""
         passages, best = self.space.cut(texts), [{} for _ in range(len(texts))]
-        directions = self.space.directions(passages)
+        directions, surroundings = self.space.directions(passages), passages.surroundings()
         _, run_passages, run_hashes = self.run_index.runs(passages)
         step = _COSINES_AT_ONCE // max(len(self.query_items), 1) + 1
         for first in range(0, len(directions), step):
             cosines = directions[first : first + step] @ self.query_directions.T
-            around = self._surroundings(passages, slice(first, first + step))
+            around = surroundings[first : first + step]
             quoted = self.run_index.shared(run_passages - first, run_hashes, cosines.shape)
-            alike = (cosines >= self.min_cosines) | self.term_index.reached(around)
+            alike = (cosines >= self.min_cosines) | self.term_index.reached(passages.halves, around)
             near = np.flatnonzero(alike | quoted)
             for at in range(0, len(near), _CANDIDATES_AT_ONCE):
                 rows, queries = np.divmod(near[at : at + _CANDIDATES_AT_ONCE], cosines.shape[1])
-                for row, query, overlap in self._aligned(around, quoted, rows, queries):
+                words = passages.halves.take(around[rows], axis=0).reshape(len(rows), -1)
+                for row, query, overlap in self._aligned(words, quoted, rows, queries):
                     item, leaks = self.query_items[query], best[passages.texts[first + row]]
                     leaked, answered = self._verdict(passages, first + row, item, overlap)
                     if leaked or quoted[row, query]:
@@ -111,24 +112,18 @@ class LeakFinder:
                         leaks[item] = max(leak, leaks.get(item, leak))
         return ([[(*leak, self.item_ids[item]) for item, leak in leaks.items()] for leaks in best],)
 
-    def _surroundings(self, passages: Passages, rows: slice) -> np.ndarray:
-        """Each passage with half a passage on either side, and -1 where there is no known term."""
-        width, text = self.query_terms.shape[1], passages.texts[rows, None]
-        places = passages.starts[rows, None] + np.arange(-width // 2, width + width // 2)
-        inside = (places >= passages.offsets[text]) & (places < passages.offsets[text + 1])
-        around = passages.ids.take(places, mode="clip")
-        around[~inside | (around == passages.unknown)] = -1
-        return around
-
     def _aligned(
-        self, around: np.ndarray, quoted: np.ndarray, rows: np.ndarray, queries: np.ndarray
+        self, words: np.ndarray, quoted: np.ndarray, rows: np.ndarray, queries: np.ndarray
     ) -> zip:
         """The candidates with an excerpt, or enough weight and overlap for the answer to matter."""
         terms, excerpt = self.query_terms[queries], quoted[rows, queries]
-        equal, weights = around[rows, :, None] == terms[:, None, :], self.space.idf[terms]
+        unknown, weights = len(self.space.vocabulary), self.space.idf[terms]
+        words = np.where(words == unknown, -1, words)
+        # In memory the candidates come last, so that each step works on all of them in one run.
+        equal = (words.T.copy()[:, None] == terms.T.copy()).transpose(2, 0, 1)
         heavy = (weights * equal.any(axis=1)).sum(1) >= self.settings.min_weight * weights.sum(1)
         heavy |= excerpt
-        lengths = (terms[heavy] != len(self.space.vocabulary)).sum(axis=1)
+        lengths = (terms[heavy] != unknown).sum(axis=1)
         overlaps = longest_common_subsequences(equal[heavy]) / lengths
         close = (overlaps >= self.settings.min_overlap_with_answer) | excerpt[heavy]
         return zip(rows[heavy][close], queries[heavy][close], overlaps[close].tolist())

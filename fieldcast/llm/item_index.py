@@ -8,9 +8,9 @@ from fieldcast.llm.arrays import (
     equal_pairs,
     offsets_of,
     ranges,
+    run_offsets,
     scramble,
     window_hashes,
-    window_starts,
 )
 from fieldcast.llm.latent import Passages
 
@@ -25,27 +25,37 @@ class TermIndex:
     def __init__(self, terms: np.ndarray, idf: np.ndarray, min_weight: float) -> None:
         terms = np.take_along_axis(terms, np.argsort(idf[terms], axis=1), axis=1)
         weights = idf[terms].astype(float)
-        # A little is left for rounding, as the final check adds the weights in single precision.
+        # A little is left for rounding, as the weights are added in single precision.
         wanted = (1 - 1e-5) * min_weight * weights.sum(axis=1)
         posted = weights.cumsum(axis=1) > wanted[:, None] / 2
         self.needed = wanted - (weights * ~posted).sum(axis=1)
         order = np.argsort(terms[posted])
-        self.queries, self.weights = np.nonzero(posted)[0][order], weights[posted][order]
+        self.queries, self.weights = np.nonzero(posted)[0][order], idf[terms[posted][order]]
         self.counts = np.bincount(terms[posted], minlength=len(idf))
         self.offsets = offsets_of(self.counts)
 
-    def reached(self, rows: np.ndarray) -> np.ndarray:
-        """For each row and item passage, whether they may share enough. Rows are padded with -1."""
-        rows, shape = np.sort(rows, axis=1), (len(rows), len(self.needed))
-        counted = (self.counts > 0).take(rows)
-        counted[:, 1:] &= rows[:, 1:] != rows[:, :-1]
-        places = np.flatnonzero(counted)
-        terms = rows.take(places)
+    def reached(self, halves: np.ndarray, around: np.ndarray) -> np.ndarray:
+        """For each row and item passage, whether they may share enough.
+
+        A row's terms are those of the ``halves`` that ``around`` lists for it.
+        """
+        shape = len(around), len(self.needed)
+        used, around = np.unique(around, return_inverse=True)
+        halves = halves.take(used, axis=0)
+        places = np.flatnonzero((self.counts > 0).take(halves))
+        held = np.bincount(places // halves.shape[1], minlength=len(halves))
+        terms = halves.take(places)[ranges(offsets_of(held)[around].ravel(), held[around].ravel())]
+        keys = np.sort(np.repeat(np.arange(shape[0]) << 32, held[around].sum(axis=1)) | terms)
+        keys = keys[run_offsets(keys)[:-1]]
+        rows, terms = keys >> 32, keys & 0xFFFFFFFF
         counts = self.counts[terms]
         posted = ranges(self.offsets[terms], counts)
-        pairs = np.repeat(places // rows.shape[1] * shape[1], counts) + self.queries[posted]
-        shared = np.bincount(pairs, self.weights[posted], shape[0] * shape[1])
-        return shared.reshape(shape) >= self.needed
+        queries, reached = self.queries[posted], np.zeros(shape, bool)
+        pairs = np.repeat(rows * shape[1], counts) + queries
+        shared = np.zeros(reached.size, np.float32)
+        np.add.at(shared, pairs, self.weights[posted])
+        reached.put(pairs[shared[pairs] >= self.needed[queries]], True)
+        return reached
 
 
 class RunIndex:
@@ -67,10 +77,12 @@ class RunIndex:
 
     def runs(self, passages: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The place, passage and hash of each run that has only terms of the items, in order."""
-        starts, _ = window_starts(passages.offsets, self.size)
-        foreign_before = offsets_of(self.foreign[passages.ids])
-        starts = starts[foreign_before[starts] == foreign_before[starts + self.size]]
-        hashes = window_hashes(scramble(passages.ids), self.size)[starts]
+        own = np.flatnonzero(~self.foreign.take(passages.ids))
+        lasts = own[self.size - 1 :]
+        places = np.flatnonzero(lasts - own[: len(lasts)] == self.size - 1)
+        text_ends = passages.offsets[np.searchsorted(passages.offsets, own[places], "right")]
+        places = places[lasts[places] < text_ends]
+        starts, hashes = own[places], window_hashes(scramble(passages.ids[own]), self.size)[places]
         return starts, np.searchsorted(passages.starts, starts, "right") - 1, hashes
 
     def shared(self, rows: np.ndarray, hashes: np.ndarray, shape: tuple[int, int]) -> np.ndarray:

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldcast.llm.arrays import cut_into_rows, offsets_of, owners, ranges, run_offsets
 from fieldcast.llm.tasks import Fields, chunks, map_batches, map_chunks, stored, whole_text
-from fieldcast.llm.words import from_bytes, split_terms, value_bytes
+from fieldcast.llm.term_pairs import TermPairs
+from fieldcast.llm.words import from_bytes, split_terms, term_ids, value_bytes
 
 # Tasks' partial sums are added up in pieces of so many numbers.
 _PIECE = 4096
@@ -22,8 +25,12 @@ _OVERSAMPLING = 10
 # The bytes of term numbers in one chunk. Their passages' positions take a hundred times as many.
 _ID_BYTES = 1 << 19
 # Rows of a table that are fetched and added at once, few enough to stay in the processor's cache.
-_ROWS_AT_ONCE = 256
-_LONGEST_LIST = 32
+_ROWS_AT_ONCE = 512
+_LONGEST_LIST = 64
+# The terms whose pairs a task adds up, in 105 MB. Passages with a rarer term are kept as they are.
+_PAIRED_TERMS = 5120
+# Rows of those sums that are passed on at once.
+_TRIANGLE_ROWS = 32
 # Terms' counts that a task gathers before it combines them and passes them on.
 _COUNTS_AT_ONCE = 500_000
 
@@ -46,8 +53,7 @@ class Passages:
 
     @classmethod
     def cut(cls, texts: pa.Array, vocabulary: pa.Array, passage_words: int) -> Passages:
-        terms = split_terms(texts)
-        return cls.of_ids(terms.ids_in(vocabulary), terms.offsets, len(vocabulary), passage_words)
+        return cls.of_ids(*term_ids(texts, vocabulary), len(vocabulary), passage_words)
 
     @classmethod
     def of_ids(
@@ -65,15 +71,36 @@ class Passages:
 
     def terms(self) -> np.ndarray:
         """Each passage's terms as one padded row."""
-        return np.hstack(self.halves[self.pairs])
-
-    def sum_rows(self, table: np.ndarray) -> np.ndarray:
-        """For each passage, the sum of the rows that ``table`` has for its terms."""
-        sums = np.zeros((len(self.halves), table.shape[1]), table.dtype)
-        for at in range(0, len(sums), 512):
-            for column in self.halves[at : at + 512].T:
-                sums[at : at + 512] += table.take(column, axis=0)
-        return sums[self.pairs[0]] + sums[self.pairs[1]]
+        return self.halves.take(self.pairs.T, axis=0).reshape(-1, 2 * self.halves.shape[1])
+
+    def surroundings(self) -> np.ndarray:
+        """Each passage's rows in ``halves``, between those before and after it in its text."""
+        (first, second), padding = self.pairs, len(self.halves) - 1
+        before = np.where(np.diff(self.texts, prepend=-1) == 0, first - 1, padding)
+        after = np.where(np.diff(self.texts, append=-1) == 0, second + 1, padding)
+        return np.stack([before, first, second, after], axis=1)
+
+    def stretches(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The terms and offsets of texts that, when cut, give just the ``chosen`` passages."""
+        joined = chosen[:-1] & chosen[1:] & (self.texts[:-1] == self.texts[1:])
+        first, last = chosen & ~np.append(False, joined), chosen & ~np.append(joined, False)
+        ends = np.minimum(self.starts + 2 * self.halves.shape[1], self.offsets[self.texts + 1])
+        lengths = ends[last] - self.starts[first]
+        return self.ids[ranges(self.starts[first], lengths)], offsets_of(lengths)
+
+    @cached_property
+    def known(self) -> tuple[np.ndarray, np.ndarray]:
+        """The known terms of all halves in order, and how many of them each half has."""
+        places = np.flatnonzero(self.halves != self.unknown)
+        counts = np.bincount(places // self.halves.shape[1], minlength=len(self.halves))
+        return self.halves.take(places), counts
+
+    def sum_rows(self, table: np.ndarray) -> Iterator[np.ndarray]:
+        """For each passage, the sum of the rows that ``table`` has for its terms, in blocks."""
+        by_half = _sum_listed_rows(table, *self.known)
+        for at in range(0, len(self.starts), _ROWS_AT_ONCE):
+            first, second = by_half.take(self.pairs[:, at : at + _ROWS_AT_ONCE], axis=0)
+            yield np.add(first, second, out=first)
 
 
 @dataclass(frozen=True)
@@ -91,8 +118,10 @@ class LatentSpace:
 
     def directions(self, passages: Passages) -> np.ndarray:
         """Each passage as a unit vector; one without a known term is zero."""
-        vectors = passages.sum_rows(self.term_vectors)
-        vectors /= np.sqrt(np.einsum("ij,ij->i", vectors, vectors)).clip(min=1e-12)[:, None]
+        vectors = np.empty((len(passages.starts), self.term_vectors.shape[1]), np.float32)
+        blocks = np.split(vectors, range(_ROWS_AT_ONCE, len(vectors), _ROWS_AT_ONCE))
+        for sums, block in zip(passages.sum_rows(self.term_vectors), blocks):
+            np.divide(sums, np.sqrt(np.vecdot(sums, sums)).clip(min=1e-12)[:, None], out=block)
         return vectors
 
 
@@ -110,7 +139,10 @@ def fit_latent_space(
     The vocabulary is the queries' terms and the corpus's ``corpus_terms`` most frequent ones. The
     matrix that is decomposed holds every passage of every document, which stay on the executors,
     and those of the queries. The two parts weigh the same, so that the space has both the corpus's
-    topics and the queries' rare terms. Texts are stored as term numbers for the repeated passes.
+    topics and the queries' rare terms.
+
+    The iterations read a condensed form of the corpus, which gives the same products: passages of
+    common terms are added up into the weights of pairs of terms, and all others stay as they are.
     """
     texts = docs.select(whole_text().alias("text"))
     both = [split_terms(queries).vocabulary, _frequent_terms(texts, corpus_terms)]
@@ -119,25 +151,32 @@ def fit_latent_space(
     asked = Passages.cut(queries, vocabulary, passage_words)
 
     def encode(chunk: pa.Array) -> Fields:
-        terms = split_terms(chunk)
-        ids, offsets = terms.ids_in(vocabulary).astype(id_type), terms.offsets * id_type.itemsize
-        return (from_bytes(ids, offsets, pa.large_binary()).cast(pa.binary()),)
+        ids, offsets = term_ids(chunk, vocabulary)
+        return (_packed(ids.astype(id_type), offsets),)
 
-    def cut(chunk: pa.Array) -> Passages:
-        data, offsets = value_bytes(chunk)
-        ids, offsets = data.view(id_type), offsets // id_type.itemsize
-        return Passages.of_ids(ids, offsets, unknown, passage_words)
+    def cut(column: pa.Array) -> Iterator[Passages]:
+        for rows in chunks(column, _ID_BYTES):
+            yield Passages.of_ids(*_unpacked(column[rows], id_type), unknown, passage_words)
 
-    with stored(map_chunks(texts, encode, "ids binary"), "terms") as encoded:
-        counts = sum_over_texts(encoded, lambda chunk: _counts(cut(chunk)), unknown + 3)
+    with stored(map_chunks(texts, encode, "ids binary"), "terms") as encoded, ExitStack() as stack:
+        counts = sum_over_texts(encoded, lambda column: map(_counts, cut(column)), unknown + 3)
         idf, n_passages = _idf(counts, _counts(asked)), counts[1]
-        # Every task hands on a matrix as large as the basis, so there is only one for each core.
-        encoded = encoded.coalesce(docs.sparkSession.sparkContext.defaultParallelism)
+        pairs = TermPairs(np.argsort(-counts[2:-1], kind="stable")[:_PAIRED_TERMS], unknown)
+        # Every task hands on a whole matrix, so there is only one for each core.
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        condensed = _condense(encoded.coalesce(cores), cut, idf, pairs)
+        condensed = stack.enter_context(stored(condensed, "condensed")).coalesce(cores)
+
+        def products(scaled: np.ndarray, lists: pa.Array, paired: pa.Array) -> Iterator[np.ndarray]:
+            for passages in cut(lists.filter(pc.invert(paired))):
+                yield _gram_times(passages, idf, scaled)
+            if paired.true_count:
+                yield pairs.times(*_unpacked(lists.filter(paired), np.dtype(np.float32)), scaled)
 
         def gram_times(basis: np.ndarray) -> np.ndarray:
-            product = partial(_gram_times, idf=idf, scaled=idf[:, None] * basis)
-            of_corpus = sum_over_texts(encoded, lambda chunk: product(cut(chunk)), basis.size)
-            of_queries = product(asked) / max(len(asked.starts), 1)
+            scaled = idf[:, None] * basis
+            of_corpus = sum_over_texts(condensed, partial(products, scaled), basis.size)
+            of_queries = _gram_times(asked, idf, scaled) / max(len(asked.starts), 1)
             return idf[:, None] * (of_corpus.reshape(basis.shape) / max(n_passages, 1) + of_queries)
 
         shape = len(idf), min(rank + _OVERSAMPLING, len(idf))
@@ -154,19 +193,19 @@ def fit_latent_space(
 
 
 def sum_over_texts(
-    texts: DataFrame, term: Callable[[pa.Array], np.ndarray], size: int
+    texts: DataFrame, arrays: Callable[..., Iterator[np.ndarray]], size: int
 ) -> np.ndarray:
-    """The sum over all chunks of texts of an array of ``size`` numbers.
+    """The sum of the ``arrays`` of ``size`` numbers that the columns of all batches give.
 
-    Each task adds up its own chunks. A shuffle adds the tasks' sums piece by piece, first in groups
+    Each task adds up its own arrays. A shuffle adds the tasks' sums piece by piece, first in groups
     of tasks, so that only one array is collected however many tasks there are.
     """
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[Fields]:
-        columns = (batch.column(0) for batch in batches)
         total = np.zeros(size)
-        for chunk in (column[rows] for column in columns for rows in chunks(column, _ID_BYTES)):
-            total += term(chunk).ravel()
+        for batch in batches:
+            for array in arrays(*batch.columns):
+                total += array.ravel()
         if np.any(total):
             pieces = np.split(total, range(_PIECE, size, _PIECE))
             yield np.arange(len(pieces)), [piece.tobytes() for piece in pieces]
@@ -183,6 +222,38 @@ def sum_over_texts(
     return total if len(total) else np.zeros(size)
 
 
+def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each list of numbers as one binary value."""
+    return from_bytes(values, offsets * values.itemsize, pa.large_binary()).cast(pa.binary())
+
+
+def _unpacked(lists: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = value_bytes(lists)
+    return data.view(kind), offsets // kind.itemsize
+
+
+def _condense(
+    encoded: DataFrame, cut: Callable[..., Iterator[Passages]], idf: np.ndarray, pairs: TermPairs
+) -> DataFrame:
+    """Each task's triangle of ``pairs`` as ``paired`` rows, and the passages that it can't hold."""
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[Fields]:
+        triangle = np.zeros(pairs.offsets[-1])
+        for passages in (passages for batch in batches for passages in cut(batch.column(0))):
+            terms, weights = passages.terms(), _unit_weights(passages, idf)
+            rare = pairs.outside.take(terms).any(axis=1)
+            pairs.add(triangle, terms[~rare], weights[~rare])
+            kept = _packed(*passages.stretches(rare))
+            yield kept, np.full(len(kept), False)
+        for first in range(0, len(pairs.terms), _TRIANGLE_ROWS):
+            offsets = pairs.offsets[first : first + _TRIANGLE_ROWS + 1]
+            values = triangle[offsets[0] : offsets[-1]].astype(np.float32)
+            if np.any(values):
+                yield _packed(values, offsets - offsets[0]), np.full(len(offsets) - 1, True)
+
+    return map_batches(encoded, per_task, "numbers binary, paired boolean")
+
+
 def _frequent_terms(texts: DataFrame, count: int) -> pa.Array:
     def combined(parts: list[pa.Table]) -> Fields:
         sums = pa.concat_tables(parts).group_by("term", use_threads=False).aggregate([("n", "sum")])
@@ -229,23 +300,32 @@ def _gram_times(passages: Passages, idf: np.ndarray, scaled: np.ndarray) -> np.n
 
     The basis comes ``scaled`` by ``idf``, and the result still has to be.
     """
+    (terms, counts), (first, second) = passages.known, passages.pairs
+    weights = _unit_weights(passages, idf)
+    # A half gets back the weighted images of its passages: a mix of itself and its two neighbours.
+    mix, joined = np.zeros((len(counts), 1, 3), np.float32), second < len(counts) - 1
+    mix[first, 0, 1] = weights
+    mix[first[joined], 0, 2] = weights[joined]
+    mix[second[joined], 0, :2] += weights[joined, None]
+    images = _sum_listed_rows(scaled, terms, np.pad(counts, 1))
+    by_half = (mix @ sliding_window_view(images, 3, axis=0).mT)[:, 0]
+    halves = np.repeat(np.arange(len(counts)), counts)[np.argsort(terms, kind="stable")]
+    return _sum_listed_rows(by_half, halves, np.bincount(terms, minlength=len(idf)))
+
+
+def _unit_weights(passages: Passages, idf: np.ndarray) -> np.ndarray:
+    """One over the squared length of each passage's TF-IDF row."""
+    squares = idf**2
+    once = np.einsum("ij->i", squares.take(passages.halves))[passages.pairs].sum(axis=0)
     rows = np.sort(passages.terms().astype(np.int32), axis=1)
-    places = np.arange(rows.shape[1], dtype=np.int32)
-    earlier = places - np.maximum.accumulate(places * (np.diff(rows, prepend=rows[:, :1]) > 0), 1)
+    terms, width = rows.ravel(), rows.shape[1]
+    repeated = (terms[1:] == terms[:-1]) & (terms[1:] != passages.unknown)
+    repeated[width - 1 :: width] = False
+    places = np.flatnonzero(repeated)
+    earlier = ranges(1, np.diff(run_offsets(places - np.arange(len(places)))))
     # The first n odd numbers add up to the square of n, which is what n repeats of a term weigh.
-    squared_norms = np.einsum("ij,ij->i", (idf**2).take(rows), (2 * earlier + 1).astype(np.float32))
-    images = passages.sum_rows(scaled)
-    images /= squared_norms.clip(min=1e-12)[:, None]
-    pairs = passages.pairs.T.ravel()
-    by_half = _sum_rows_by(images, np.arange(len(pairs)) // 2, pairs, len(passages.halves))
-    known = passages.halves != passages.unknown
-    return _sum_rows_by(by_half, np.nonzero(known)[0], passages.halves[known], len(idf))
-
-
-def _sum_rows_by(table: np.ndarray, rows: np.ndarray, keys: np.ndarray, size: int) -> np.ndarray:
-    """For each key below ``size``, the sum of the table's ``rows`` that have it."""
-    order = np.argsort(keys, kind="stable")
-    return _sum_listed_rows(table, rows[order], np.bincount(keys, minlength=size))
+    again = np.bincount(places // width, squares[terms[places]] * 2 * earlier, len(rows))
+    return 1 / (once + again).clip(min=1e-12)
 
 
 def _sum_listed_rows(table: np.ndarray, rows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -255,14 +335,14 @@ def _sum_listed_rows(table: np.ndarray, rows: np.ndarray, lengths: np.ndarray) -
         remaining = np.repeat(lengths, pieces) - _LONGEST_LIST * ranges(0, pieces)
         parts = _sum_listed_rows(table, rows, remaining.clip(max=_LONGEST_LIST))
         return _sum_listed_rows(parts, np.arange(len(parts)), pieces)
-    sums, starts = np.zeros((len(lengths), table.shape[1]), table.dtype), offsets_of(lengths)
-    for length in np.unique(lengths[lengths > 0]):
-        lists = np.flatnonzero(lengths == length)
+    sums, starts = np.empty((len(lengths), table.shape[1]), table.dtype), offsets_of(lengths)
+    sums[lengths == 0] = 0
+    for length in np.flatnonzero(np.bincount(lengths)[1:]) + 1:
+        lists, step = np.flatnonzero(lengths == length), _ROWS_AT_ONCE // length
         listed = rows[starts[lists] + np.arange(length)[:, None]].astype(np.intp)
-        for at in range(0, len(lists), _ROWS_AT_ONCE):
-            first, *others = listed[:, at : at + _ROWS_AT_ONCE]
-            total = table.take(first, axis=0)
-            for column in others:
-                total += table.take(column, axis=0)
-            sums[lists[at : at + _ROWS_AT_ONCE]] = total
+        # A product with ones reads each row once, and writes no sums in between.
+        ones = np.ones(length, table.dtype)
+        for at in range(0, len(lists), step):
+            fetched = table.take(listed[:, at : at + step], axis=0).reshape(length, -1)
+            sums[lists[at : at + step]] = ones.dot(fetched).reshape(-1, table.shape[1])
     return sums

@@ -85,6 +85,17 @@ def split_words(texts: pa.Array) -> Words:
 
 def split_terms(texts: pa.Array) -> Words:
     """The runs of letters, marks and digits of any script, in lower case."""
+    return Words.encode(*term_list(texts))
+
+
+def term_ids(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The terms' places in a vocabulary, with its length for unknown ones, and their offsets."""
+    terms, offsets = term_list(texts)
+    return pc.index_in(terms, vocabulary).fill_null(len(vocabulary)).to_numpy(), offsets
+
+
+def term_list(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All terms in order, and the texts' offsets among them."""
     data, offsets = value_bytes(pc.utf8_lower(texts))
     spaced = np.frombuffer(bytearray(data).translate(_ASCII_TERM_BYTES), np.uint8)
     wide = np.flatnonzero(spaced >= 0x80)
@@ -94,4 +105,4 @@ def split_terms(texts: pa.Array) -> Words:
     separates = pc.match_substring_regex(characters, r"[^\pL\pM\pN]").to_numpy(zero_copy_only=False)
     sizes = 2 + (points >= 0x800) + (points >= 0x10000)
     spaced[wide[np.repeat(np.isin(points, distinct[separates]), sizes)]] = 0x20
-    return split_words(from_bytes(spaced, offsets))
+    return word_list(from_bytes(spaced, offsets))

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fieldcast.llm import queries
+from fieldcast.llm import latent, queries
 from fieldcast.llm.decontamination import (
     LeakFinder,
     LeakSearch,
@@ -13,7 +13,7 @@ from fieldcast.llm.decontamination import (
     find_leaks,
     longest_common_subsequences,
 )
-from fieldcast.llm.latent import fit_latent_space
+from fieldcast.llm.latent import Passages, fit_latent_space
 from tests.llm.corpus import DOCS, ODD_DOCS, prose, with_clashing_columns
 from tests.sql_comparison import assert_same_rows
 
@@ -201,3 +201,33 @@ def test_every_document_of_a_large_corpus_shapes_the_vocabulary_and_the_space(ta
     assert set(space.vocabulary.to_pylist()) == terms
     left, right = (space.directions(space.cut(pa.array(words))) for words in sides)
     assert np.allclose(left @ right.T, np.eye(20), atol=1e-3)
+
+
+def test_iterations_do_not_go_through_passages_of_common_terms_again(spark, table, monkeypatch):
+    seen, multiply = spark.sparkContext.accumulator(0), latent._gram_times
+
+    def counted(passages, *args, **named):
+        seen.add(len(passages.starts))
+        return multiply(passages, *args, **named)
+
+    monkeypatch.setattr(latent, "_gram_times", counted)
+    fit_latent_space(table(CLEAN, DOCS), pa.array([prose(20, -1)]), rank=8, corpus_terms=500)
+    assert seen.value == 2
+
+
+def test_the_space_is_the_same_however_many_terms_are_paired(table, monkeypatch):
+    docs = table([*CLEAN, *((n, prose(n, -n)) for n in range(50))], DOCS)
+    asked, products = pa.array([prose(20, -n) for n in range(1, 9)]), []
+    for paired in (0, 280, 4096):
+        monkeypatch.setattr(latent, "_PAIRED_TERMS", paired)
+        vectors = fit_latent_space(docs, asked, rank=8, corpus_terms=250).term_vectors
+        products.append(vectors @ vectors.T)
+    assert all(np.allclose(product, products[0], atol=1e-4) for product in products)
+
+
+def test_surroundings_reach_half_a_passage_and_never_into_another_text():
+    offsets = np.cumsum([0, 1, 0, 2, 3, 4, 5, 9, 0, 8])
+    passages = Passages.of_ids(np.arange(offsets[-1]), offsets, 99, passage_words=4)
+    for start, text, rows in zip(passages.starts, passages.texts, passages.surroundings()):
+        expected = range(max(start - 2, offsets[text]), min(start + 6, offsets[text + 1]))
+        assert [term for term in passages.halves[rows].ravel() if term != 99] == list(expected)
