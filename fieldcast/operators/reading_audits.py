@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,8 +14,11 @@ from fieldcast.operators.readings import (
     parse_compact_dates,
     usable_readings,
 )
+from fieldcast.operators.reshape import with_costly_column
 from fieldcast.schema import FILL_VALUE, KEY, LOCATION, VARIABLES
 
+_DAYS = range(1, 32)
+
 
 def variable_inventory(readings: DataFrame) -> DataFrame:
     """Per variable: its rows and their faults, and the locations and days its usable rows span."""
@@ -63,36 +68,76 @@ def delivery_summary(readings: DataFrame) -> DataFrame:
 def reading_conflicts(readings: DataFrame) -> DataFrame:
     """The readings about whose value fetches disagree.
 
-    Rows are shuffled once, a month of one series at a time: that spreads a busy location over all
-    tasks, and neighbours compress well. Values and fetches are counted only where there is a
-    conflict. A fetch has one value for a reading, so fetches counted per value add up.
+    Readings are shuffled and sorted once, packed by series and month: that spreads a busy location
+    over all tasks, and keys are not repeated for every day. Values and fetches are counted only on
+    days that may have a conflict.
     """
-    reading = [*KEY, "variable"]
-    month = F.hash(*LOCATION, "variable", F.trunc("date", "month"))
-    months = usable_readings(readings).withColumn("_month", month).repartition("_month")
-    versions = Window.partitionBy("_month", *reading)
-    differs = F.min("value").over(versions) < F.max("value").over(versions)
-    per_value = (
-        months.withColumns({"_differs": differs, "_mean": F.avg("value").over(versions)})
-        .filter(F.col("_differs") & F.isnotnull("variable"))
-        .groupBy("_month", *reading, "value")
+    packs = _pack_months(usable_readings(readings).filter(F.isnotnull("variable")))
+    n_fetches = F.size(F.collect_set("fetch_id")) + F.max(F.isnull("fetch_id").cast("bigint"))
+    # Adding zero makes one value of 0.0 and -0.0.
+    value = F.col("value") + 0.0
+    return (
+        _disputed_days(packs)
+        .groupBy("_group", *KEY, "variable")
         .agg(
             F.count("*").alias("n_readings"),
-            F.count_distinct(F.struct("fetch_id")).alias("n_fetches"),
-            F.first("_mean").alias("_mean"),
+            n_fetches.alias("n_fetches"),
+            F.size(F.collect_set(value)).cast("bigint").alias("n_values"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            F.avg(value).alias("mean_value"),
         )
+        .filter(F.col("n_values") > 1)
+        .drop("_group")
     )
+
+
+def _pack_months(usable: DataFrame) -> DataFrame:
+    """The ``day`` and ``value`` lists of each fetch, series and ``month``, in one or more rows.
+
+    Each batch is packed on its own. To collect such lists itself, Spark would sort all readings.
+    """
+    keys = [*LOCATION, "variable", "fetch_id", "month"]
+
+    def pack(*columns: pa.Array) -> pa.Array:
+        """Each pack's lists in the place of its first row, and null for all other rows."""
+        rows = pa.table([*columns, np.arange(len(columns[0]))], [*keys, "day", "value", "row"])
+        lists = [("day", "list"), ("value", "list"), ("row", "min")]
+        packs = rows.group_by(keys, use_threads=False).aggregate(lists)
+        places = np.full(len(rows), -1)
+        places[packs["row_min"].to_numpy()] = np.arange(len(packs))
+        fields = [packs[name].combine_chunks() for name in ("day_list", "value_list")]
+        packed = pa.StructArray.from_arrays(fields, ["day", "value"])
+        return packed.take(pa.array(places, mask=places < 0))
+
+    inputs = *keys, F.dayofmonth("date").cast("tinyint"), F.col("value").cast("double")
+    lists = F.arrow_udf(pack, "day array<tinyint>, value array<double>")(*inputs)
+    packs = with_costly_column(usable.withColumn("month", F.trunc("date", "month")), "_pack", lists)
+    return packs.filter(F.isnotnull("_pack")).select(*keys, "_pack.*")
+
+
+def _disputed_days(packs: DataFrame) -> DataFrame:
+    """The single readings of all days with a conflict and of a few more, dealt by ``_group``.
+
+    Packs are compared by their first value for each day, so a month is kept whole if one of its
+    packs has two values for a day. Months that share a hash can only add days.
+    """
+    grouped = packs.withColumn("_group", F.xxhash64(*LOCATION, "variable", "month"))
+    # Sorted first, since the window's own sort would also carry a column for each day.
+    ordered = grouped.repartition("_group").sortWithinPartitions("_group")
+    on_day = {f"_{n}": F.expr(f"get(value, int(array_position(day, {n}Y)) - 1)") for n in _DAYS}
+    over = "OVER (PARTITION BY _group)"
+    differs = " + ".join(f"if(min(_{n}) {over} < max(_{n}) {over}, {1 << n}L, 0)" for n in _DAYS)
+    uneven = """size(array_distinct(day)) < size(day)
+        AND value != transform(day, n -> value[array_position(day, n) - 1])"""
     return (
-        per_value.groupBy("_month", *reading)
-        .agg(
-            F.sum("n_readings").alias("n_readings"),
-            F.sum("n_fetches").alias("n_fetches"),
-            F.count("*").alias("n_values"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            F.first("_mean").alias("mean_value"),
-        )
-        .drop("_month")
+        ordered.withColumns(on_day)
+        .withColumn("_disputed", F.expr(f"if(max({uneven}) {over}, -1, {differs})"))
+        .filter(F.col("_disputed") != 0)
+        .withColumn("_reading", F.explode(F.arrays_zip("day", "value")))
+        .filter(F.bit_get("_disputed", "_reading.day") == 1)
+        .withColumn("date", F.date_add("month", F.col("_reading.day") - 1))
+        .select("_group", *KEY, "variable", "fetch_id", "_reading.value")
     )
 
 

@@ -98,3 +98,29 @@ def test_conflicts_take_one_scan_one_shuffle_and_one_sort(spark, table, tmp_path
     plan = capsys.readouterr().out
     assert [plan.count(f"- {node} ") for node in ("FileScan", "Exchange", "Sort")] == [1, 1, 1]
     assert_same_rows(conflicts.select("n_fetches", "mean_value"), [(2, 1.5), (2, 2.0)])
+
+
+def test_conflicts_are_found_on_every_day_without_shuffling_single_readings(spark, table, tmp_path):
+    days = [day(n).strftime("%Y%m%d") for n in range(366)]
+    rows = [reading(key, fetch=fetch) for fetch in (1, 2) for key in days]
+    rows += [reading(key, value=4.0 if n < 31 else 1.0, fetch=3) for n, key in enumerate(days)]
+    table(rows, READINGS).coalesce(1).write.parquet(str(tmp_path / "weather_readings.parquet"))
+    conflicts = ingest.reading_conflicts(spark, str(tmp_path))
+    expected = [(day(n), 1.0, 2.0, "T2M", 3, 3, 2, 1.0, 4.0, 2.0) for n in range(31)]
+    assert sorted(map(tuple, conflicts.collect())) == expected
+    last_stage = conflicts._jdf.queryExecution().executedPlan().executedPlan().plan()
+    shuffled = last_stage.collectLeaves().head().plan().metrics().apply("shuffleRecordsWritten")
+    assert shuffled.value() == 3 * 12
+
+
+def test_conflicts_depend_on_neither_row_order_nor_batches(table, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    rows = [reading("20200131", value=value) for value in (0.0, -0.0, 6.0)]
+    rows += [reading("20200229", value=float(n % 2), fetch=n % 4) for n in range(8)]
+    rows += [reading("20200130", fetch=n) for n in range(4)]
+    expected = [
+        (day(30), 1.0, 2.0, "T2M", 3, 1, 2, 0.0, 6.0, 2.0),
+        (day(59), 1.0, 2.0, "T2M", 8, 4, 2, 0.0, 1.0, 0.5),
+    ]
+    for readings in (table(rows, READINGS).coalesce(1), table(rows[::-1], READINGS).repartition(4)):
+        assert_same_rows(reading_audits.reading_conflicts(readings), expected)
